@@ -1,0 +1,188 @@
+"""What one task does with the bytes of CSV files; `csv_files` decides which bytes it gets.
+
+Spark's own CSV source cannot serve here: it matches columns by position across files, does not
+report a quote left open, and reads a file with quoted line breaks in a single task.
+"""
+
+import csv
+import io
+import os
+import re
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import batched, chain
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+
+from spendlake.functions.headers import (
+    clean_name,
+    period_column,
+    silver_name,
+    silver_type,
+    staged_name,
+)
+
+ENCODING = "latin-1"
+SEPARATOR = ";"
+
+# Fields that stand for a missing value, whether quoted or not.
+NULL_TOKENS = (
+    *("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+RECORDS_PER_BLOCK = 2_000
+
+_HEADER = pa.struct([(name, pa.string()) for name in ("raw", "staged", "clean", "silver", "type")])
+BLOCK_SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
+        "headers": pa.list_(_HEADER),
+        "period_column": pa.string(),
+        "widest": pa.int32(),
+        "open_quote": pa.bool_(),
+        "read_error": pa.string(),
+        "n_records": pa.int64(),
+        "records": pa.list_(pa.list_(pa.string())),
+    }
+)
+CUT_SCHEMA = pa.schema(
+    {"file_path": pa.string()} | dict.fromkeys(("end", "cut_outside", "cut_inside"), pa.int64())
+)
+
+# Latin-1 text cannot hold these two characters.
+_END_MARK = "␃"
+_BARE_RETURN_MARK = "␍"
+
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^;\n]*+'
+_WHOLE_RECORDS = re.compile(rb"(?:%s(?:;%s)*+\n)*+" % (_FIELD, _FIELD))
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and root for a folder that is written the way Spark writes paths."""
+    if remote := re.fullmatch(r"(?!file:)(\w+)://([^/]*)(.*)", folder):
+        scheme, authority, path = remote.groups()
+        scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path.rstrip('/'))}")
+    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", folder))
+
+
+def find_cuts(
+    folder: str, stretch_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For the lines that begin in each stretch of a file, find where the last whole record ends.
+
+    A task cannot know whether its first line continues a quoted field, so it answers for both
+    cases. The cut is null where no record ends.
+    """
+    files, root = open_folder(folder)
+    for stretch in _rows(batches):
+        raw = files.open_input_file(f"{root}/{stretch['file_path']}")
+        with io.BufferedReader(raw, 1 << 20) as stream:
+            if stretch["offset"]:
+                stream.seek(stretch["offset"] - 1)
+                stream.readline(stretch_bytes + 1)
+            start = stream.tell()
+            lines = stream.read(stretch["offset"] + stretch_bytes - start)
+            if not lines:
+                continue
+            lines += b"" if lines.endswith(b"\n") else stream.readline()
+        end = start + len(lines)
+        cuts = {"file_path": stretch["file_path"], "end": end}
+        for case, opening in (("cut_outside", b""), ("cut_inside", b'"')):
+            whole = _WHOLE_RECORDS.match(opening + lines + b"\n").end()
+            cuts[case] = min(start + whole - len(opening), end) if whole else None
+        yield pa.RecordBatch.from_pylist([cuts], CUT_SCHEMA)
+
+
+def parse_pieces(
+    folder: str | None, keep_records: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Split pieces of files into blocks of records; each block repeats what is known of its file.
+
+    A piece is a byte range of a file in `folder` or, without a folder, brings its `content`.
+    One that follows its file's header brings that as `header`.
+    """
+    files, root = open_folder(folder) if folder else (None, None)
+    describe = cache(_describe_header)
+    for piece in _rows(batches):
+        try:
+            content = _read_range(files, root, piece) if files else piece["content"]
+        except (FileNotFoundError, PermissionError) as error:
+            if keep_records:
+                raise
+            content, piece["read_error"] = b"", str(error)
+        records = _records(content, piece)
+        header = piece.get("header") or next(records, [])
+        widest, blocks = max(piece.get("widest") or 0, len(header)), []
+        for block in batched(records, RECORDS_PER_BLOCK):
+            widest = max(widest, *map(len, block))
+            blocks.append((len(block), _to_arrow(block if keep_records else ())))
+        known = piece | describe(tuple(header)) | {"widest": widest}
+        shared = pa.RecordBatch.from_pylist([known], BLOCK_SCHEMA).columns[:-2]
+        for count, block in blocks or [(0, _to_arrow(()))]:
+            yield pa.record_batch([*shared, pa.array([count]), block], schema=BLOCK_SCHEMA)
+
+
+def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each row's `file_bytes` to its `file_path`. A file appears only once it is whole."""
+    files, root = open_folder(folder)
+    for row in _rows(batches):
+        target = f"{root}/{row['file_path']}"
+        parent = target.rpartition("/")[0]
+        files.create_dir(parent)
+        draft = f"{parent}/.draft-{uuid4().hex}"
+        with files.open_output_stream(draft, compression=None) as stream:
+            stream.write(row["file_bytes"])
+        files.move(draft, target)
+        yield pa.record_batch({"file_path": [row["file_path"]]})
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _read_range(files: fs.FileSystem, root: str, piece: dict) -> bytes:
+    if piece["stop"] == piece["start"]:
+        return b""
+    with files.open_input_file(f"{root}/{piece['file_path']}") as file:
+        return file.read_at(piece["stop"] - piece["start"], piece["start"])
+
+
+def _records(content: bytes, piece: dict) -> Iterator[list[str]]:
+    """The records of a piece without empty lines. Notes in `piece` if a quote is left open.
+
+    An extra last line tells: it comes back as fields of its own only from outside a quote.
+    """
+    csv.field_size_limit(2**31 - 1)
+    lines = io.TextIOWrapper(io.BytesIO(content), ENCODING, newline="\n")
+    if bare_returns := re.search(rb"\r(?!\n)", content):
+        lines = (re.sub(r"\r(?!\n)", _BARE_RETURN_MARK, line) for line in lines)
+    for record in csv.reader(chain(lines, [SEPARATOR + _END_MARK]), delimiter=SEPARATOR):
+        if bare_returns:
+            record = [value.replace(_BARE_RETURN_MARK, "\r") for value in record]
+        if record and not record[-1].endswith(_END_MARK):
+            yield record
+        elif record and record[-1] != _END_MARK:
+            piece["open_quote"] = True
+
+
+def _describe_header(header: tuple[str, ...]) -> dict:
+    headers = [
+        (raw, staged_name(raw), clean_name(raw), silver, silver_type(silver) or "string")
+        for raw, silver in zip(header, map(silver_name, header), strict=True)
+    ]
+    return {"headers": headers, "period_column": period_column(list(map(clean_name, header)))}
+
+
+def _to_arrow(block: Iterable[list[str]]) -> pa.ListArray:
+    records = pa.array(block, pa.list_(pa.string()))
+    missing = pc.is_in(records.values, pa.array(NULL_TOKENS))
+    records = pa.ListArray.from_arrays(records.offsets, pc.if_else(missing, None, records.values))
+    return pa.ListArray.from_arrays([0, len(records)], records)
