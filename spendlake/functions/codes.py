@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.text import quoted
 
-_CODE = r"^ *+[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
+# Plain digits come first only because they are by far the commonest spelling.
+_CODE = r"^(?:\d{1,9}\z| *[+-]?0*\d{1,10}(?:\.\d*)? *\z)"
 
 
 def code_sql(text_sql: str) -> str:

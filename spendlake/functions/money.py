@@ -12,36 +12,38 @@ from pyspark.sql import functions as F
 from spendlake.functions.text import quoted
 from spendlake.model import MEASURES, MONEY_TYPE, TOTAL_TYPE
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-DECIMAL_NUMBER = rf"^ *+({_MANTISSA}(?:[eE][+-]?[0-9]++)?) *\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+DECIMAL_NUMBER = rf"^ *+({_MANTISSA}(?:[eE][+-]?\d++)?) *\z"
 
-# Spark's decimal cast stalls or fails on exponents such as e-999999999 and refuses 0e99, so
-# numbers that can only round to zero never reach it.
-_CASTABLE_NUMBER = rf"^ *+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?) *\z"
-_VANISHING_NUMBER = rf"^ *+(?:{_MANTISSA}[eE]-0*+[0-9]{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE]\+?[0-9]++) *\z"
+# Spark's decimal cast is exact for text of blanks, punctuation and digits. Beyond that it accepts
+# tabs and foreign digits, refuses 0e99 and stalls on 1e-999999999. So other text must be a decimal
+# number, of which the cast sees a zero without its exponent, and at most four exponent digits.
+_PLAIN_TEXT = r"^[ -9]*\z"
+_CASTABLE_PART = (
+    rf"^ *+(?={_MANTISSA}[eE][+-]?\d++ *\z)"
+    rf"([+-]?[0.]++(?=[eE])|{_MANTISSA}[eE](?:-0*\d{{1,4}}|\+?0*\d{{1,4}}\b))"
+)
 
 
 def _with_decimal_point(text_sql: str) -> str:
     return f"replace(replace({text_sql}, '.', ''), ',', '.')"
 
 
-def _cast_match(text_sql: str, pattern: str, data_type: str) -> str:
-    return f"try_cast(nullif(regexp_extract({text_sql}, r'{pattern}'), '') AS {data_type})"
-
-
 def parse_money(column: str) -> Column:
     """'R$ 1.500,00' as 1500.00, rounded half away from zero; unreadable or too large is null.
 
     Every point is a thousands separator, so '12.5' is 125.00.
     """
     number = _with_decimal_point(f"replace({quoted(column)}, 'R$', '')")
-    vanishing = f"if({number} RLIKE r'{_VANISHING_NUMBER}', 0.00, NULL)"
-    return F.expr(f"coalesce({_cast_match(number, _CASTABLE_NUMBER, MONEY_TYPE)}, {vanishing})")
+    checked = f"regexp_extract({number}, r'{_CASTABLE_PART}')"
+    castable = f"if({number} RLIKE r'{_PLAIN_TEXT}', {number}, {checked})"
+    return F.expr(f"try_cast({castable} AS {MONEY_TYPE})")
 
 
 def parse_float(column: str) -> Column:
     """'1.500,255' as the double 1500.255. Text with a currency sign is unreadable: null."""
-    return F.expr(_cast_match(_with_decimal_point(quoted(column)), DECIMAL_NUMBER, "double"))
+    number = _with_decimal_point(quoted(column))
+    return F.expr(f"try_cast(regexp_extract({number}, r'{DECIMAL_NUMBER}') AS double)")
 
 
 def format_money(amount: Column) -> Column:

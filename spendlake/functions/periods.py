@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.codes import code_sql
 from spendlake.functions.text import quoted
 
-# Spark copies the parsing of a column into a filter once per mention, so these two tests mention
-# theirs once where BETWEEN would mention it twice.
-_FOUR_DIGIT_YEAR = f"ano div 1000 IN {tuple(range(1, 10))}"
-_CALENDAR_MONTH = f"mes IN {tuple(range(1, 13))}"
+_FOUR_DIGIT_YEAR = "ano BETWEEN 1000 AND 9999"
 
 
 def parse_period(column: str) -> dict[str, Column]:
@@ -21,8 +18,8 @@ def parse_period(column: str) -> dict[str, Column]:
 
 
 def valid_period() -> Column:
-    """Whether `ano` is 1000 to 9999 and `mes` 1 to 12. As in SQL, a null may give null."""
-    return F.expr(f"{_FOUR_DIGIT_YEAR} AND {_CALENDAR_MONTH}")
+    """Whether `ano` is 1000 to 9999 and `mes` 1 to 12; never null."""
+    return F.expr(f"({_FOUR_DIGIT_YEAR} AND mes BETWEEN 1 AND 12) IS TRUE")
 
 
 def semester() -> Column:

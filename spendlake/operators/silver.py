@@ -11,6 +11,7 @@ from spendlake.functions.headers import clean_name, period_column, silver_name,
 from spendlake.functions.money import parse_money
 from spendlake.functions.periods import parse_period, valid_period
 from spendlake.model import MEASURES, MONEY_TEXTS, MONEY_TYPE
+from spendlake.operators.filters import where_typed
 
 ACTION = "action"
 QUARANTINE_FLAGS = ("bad_period", "bad_key", "bad_amount")
@@ -69,11 +70,11 @@ def split_by_validity(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     flagged = to_silver(raw.withColumn("raw", F.struct("*"))).withColumns(
         {
-            "bad_period": ~F.coalesce(valid_period(), F.lit(False)),
+            "bad_period": ~valid_period(),
             "bad_key": F.expr("(cd_orgao_superior > 0 AND cd_unidade_gestora > 0) IS NOT TRUE"),
             "bad_amount": F.expr(" OR ".join(lost_amounts)),
         }
     )
     unusable = F.expr(" OR ".join(QUARANTINE_FLAGS))
-    accepted = flagged.where(~unusable).drop("raw", *QUARANTINE_FLAGS)
-    return accepted, flagged.where(unusable).select("raw.*", *QUARANTINE_FLAGS)
+    accepted = where_typed(flagged, ~unusable).drop("raw", *QUARANTINE_FLAGS)
+    return accepted, where_typed(flagged, unusable).select("raw.*", *QUARANTINE_FLAGS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.functions.periods import valid_period
+from spendlake.operators.filters import in_valid_period
 from spendlake.queries.inputs import BUDGET_YEAR, fact_rows, line_rows, silver_rows
 from spendlake.reports import estimates, learning
 from spendlake.sources.scratch import store
@@ -28,7 +28,7 @@ def sampled_paid_estimate(spark: SparkSession, data_dir: str, rows_per_year: int
     """Store a small weighted sample of the fact, and estimate yearly payments from it."""
     fact = fact_rows(spark, data_dir)
     sample = store(estimates.weighted_sample(fact, rows_per_year), "sample")
-    groups = fact.where(valid_period()).select("ano", "id_orgao").distinct()
+    groups = in_valid_period(fact).select("ano", "id_orgao").distinct()
     return estimates.paid_estimates(sample, groups)
 
 

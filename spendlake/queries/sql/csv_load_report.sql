@@ -2,7 +2,7 @@ SELECT
     file_path,
     CASE
         WHEN file_path LIKE '%/%' OR file_path NOT LIKE '%.csv' THEN 'skipped'
-        WHEN n_records IS NULL THEN 'empty'
+        WHEN hex(file_bytes) SIMILAR TO '(0A|0D0A)*' THEN 'empty'
         WHEN is_loadable IS NULL THEN 'malformed'
         WHEN is_loadable THEN 'loaded'
         ELSE 'bad_header'

@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import cents, ratio, total, total_or_zero
-from spendlake.functions.periods import month_index, month_start, valid_period
+from spendlake.functions.periods import month_index, month_start
 from spendlake.model import COMMITTED, LIQUIDATED, PAID, PERIOD
+from spendlake.operators.filters import in_valid_period
 from spendlake.operators.running_totals import systematic_draws
 from spendlake.operators.silver import ACTION
 
 LINE = ("cd_unidade_gestora", ACTION)
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    return lines.where(valid_period()).dropna(subset=LINE)
+def _above_zero(measure: str) -> Column:
+    return F.when(F.col(measure) > 0, F.col(measure))
 
 
 def stage_order_breaches(lines: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def stage_order_breaches(lines: DataFrame) -> DataFrame:
     }
     since_january = Window.partitionBy(*LINE, "ano").orderBy("mes")
     return (
-        _placed(lines)
+        in_valid_period(lines, *LINE)
         .groupBy(*LINE, *PERIOD)
         .agg(*(lead.alias(rule) for rule, lead in rules.items()))
         .withColumns({rule: F.sum(rule).over(since_january) for rule in rules})
@@ -56,7 +57,7 @@ def commitment_reversals(lines: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*LINE, "amount").orderBy(*PERIOD)
     origin = F.col("origin")
     return (
-        _placed(lines)
+        in_valid_period(lines, *LINE)
         .groupBy(*LINE, *PERIOD, F.abs(committed).alias("amount"))
         .agg(F.count_if(committed < 0).alias("n_rows"), F.bool_or(committed > 0).alias("commits"))
         .where("n_rows > 0 OR commits")
@@ -91,7 +92,7 @@ def payment_lag(lines: DataFrame) -> DataFrame:
         return F.struct(F.lit(stage).alias("stage"), mark.alias("mark"))
 
     return (
-        _placed(lines)
+        in_valid_period(lines, *LINE)
         .groupBy(*LINE, *PERIOD)
         .agg(*(total(_above_zero(measure)).alias(stage) for stage, measure in positive.items()))
         .withColumn("marks", F.array(*map(mark_of, positive)))
@@ -109,10 +110,6 @@ def payment_lag(lines: DataFrame) -> DataFrame:
     )
 
 
-def _above_zero(measure: str) -> Column:
-    return F.when(F.col(measure) > 0, F.col(measure))
-
-
 def _with_double_median(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the sum of each line's two middle values: twice the median, with no half cents."""
     line = Window.partitionBy(*LINE)
@@ -125,7 +122,7 @@ def _with_double_median(rows: DataFrame, value: str, name: str) -> DataFrame:
 def payment_outliers(lines: DataFrame, factor: Fraction, min_months: int = 12) -> DataFrame:
     """Months more than `factor` median absolute deviations from their line's median, exactly."""
     monthly = (
-        _placed(lines)
+        in_valid_period(lines, *LINE)
         .groupBy(*LINE, *PERIOD)
         .agg(total(PAID).alias("paid"))
         .where("paid IS NOT NULL")
@@ -156,8 +153,7 @@ def year_end_rush(fact: DataFrame, share: Fraction) -> DataFrame:
     in_order = Window.partitionBy(unit).orderBy("ano")
     follows_on = F.lag("ano").over(in_order).eqNullSafe(F.col("ano") - 1)
     return (
-        fact.where(valid_period())
-        .dropna(subset=unit)
+        in_valid_period(fact, unit)
         .groupBy(unit, "ano")
         .agg(
             total_or_zero(LIQUIDATED).alias("year_liquidated"),
@@ -197,7 +193,7 @@ def first_digits(fact: DataFrame) -> DataFrame:
 def monetary_unit_sample(lines: DataFrame, size: int) -> DataFrame:
     """A repeatable sample of monthly payments per line in which every cent is equally likely."""
     item = (*LINE, *PERIOD)
-    items = _placed(lines).groupBy(*item).agg(total(_above_zero(PAID)).alias("paid"))
+    items = in_valid_period(lines, *LINE).groupBy(*item).agg(total(_above_zero(PAID)).alias("paid"))
     drawn = systematic_draws(items.where("paid > 0"), [], item, "paid", size)
     return drawn.select(*item, "paid", "n_hits")
 
@@ -207,9 +203,8 @@ def reporting_gaps(fact: DataFrame) -> DataFrame:
     unit = "id_unidade_gestora"
     month, resumed = F.col("month"), F.col("resumed")
     return (
-        fact.where(valid_period())
+        in_valid_period(fact, unit)
         .select(unit, month_index().alias("month"))
-        .dropna(subset=unit)
         .distinct()
         .withColumn("resumed", F.lead(month).over(Window.partitionBy(unit).orderBy(month)))
         .where(resumed > month + 1)

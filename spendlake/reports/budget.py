@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import ratio, row_count, total, total_or_zero
-from spendlake.functions.periods import month_index, period_of, valid_period
+from spendlake.functions.periods import month_index, period_of
 from spendlake.model import (
     COMMITTED,
     DEBT_CANCELLED,
@@ -19,6 +19,7 @@ from spendlake.model import (
     PAID,
     PERIOD,
 )
+from spendlake.operators.filters import in_valid_period
 from spendlake.operators.joins import join_lookup
 from spendlake.operators.running_totals import running_totals
 from spendlake.operators.silver import ACTION
@@ -38,12 +39,12 @@ _STAGES = {"committed": COMMITTED, "liquidated": LIQUIDATED, "paid": PAID}
 
 def _totals(rows: DataFrame, *group: Column | str, **amounts: Column | str) -> DataFrame:
     totals = (total_or_zero(amount).alias(name) for name, amount in amounts.items())
-    return rows.where(valid_period()).groupBy(*group).agg(*totals)
+    return rows.groupBy(*group).agg(*totals)
 
 
 def execution_rates(fact: DataFrame) -> DataFrame:
     """Per ministry and year, the part of commitments liquidated and the part of that paid."""
-    return _totals(fact, "ano", "id_orgao", **_STAGES).withColumns(
+    return _totals(in_valid_period(fact), "ano", "id_orgao", **_STAGES).withColumns(
         {
             "liquidation_rate": ratio("liquidated", "committed"),
             "payment_rate": ratio("paid", "liquidated"),
@@ -55,7 +56,7 @@ def carryover_balance(fact: DataFrame) -> DataFrame:
     """Each budget unit's debts from earlier years, beside what the year before left unpaid."""
     unit = "id_unidade_orcamentaria"
     debts = {"listed": DEBT_LISTED, "cancelled": DEBT_CANCELLED, "settled": DEBT_SETTLED}
-    yearly = _totals(fact.dropna(subset=unit), "ano", unit, **debts, committed=COMMITTED, paid=PAID)
+    yearly = _totals(in_valid_period(fact, unit), "ano", unit, **debts, committed=COMMITTED, paid=PAID)
     year_before = Window.partitionBy(unit).orderBy("ano").rangeBetween(-1, -1)
     return yearly.select(
         "ano",
@@ -71,12 +72,12 @@ def year_to_date(fact: DataFrame) -> DataFrame:
     unit = "id_unidade_gestora"
     since_january = Window.partitionBy(unit, "ano").orderBy("mes")
     running = (F.sum(stage).over(since_january).alias(f"ytd_{stage}") for stage in _STAGES)
-    return _totals(fact, unit, *PERIOD, **_STAGES).select(unit, *PERIOD, "paid", *running)
+    return _totals(in_valid_period(fact), unit, *PERIOD, **_STAGES).select(unit, *PERIOD, "paid", *running)
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Each ministry's payments for every month of its span, with growth and a trailing year."""
-    monthly = _totals(fact.dropna(subset="id_orgao"), "id_orgao", *PERIOD, paid=PAID)
+    monthly = _totals(in_valid_period(fact, "id_orgao"), "id_orgao", *PERIOD, paid=PAID)
     in_order = Window.partitionBy("id_orgao").orderBy("month")
     month = F.col("month")
     filled = (
@@ -107,7 +108,7 @@ def top_units(fact: DataFrame, places: int) -> DataFrame:
     """
     unit = "id_unidade_gestora"
     key = ["ano", "id_orgao", unit]
-    totals = checkpoint(_totals(fact.dropna(subset=key[1:]), *key, paid=PAID))
+    totals = checkpoint(_totals(in_valid_period(fact, *key), *key, paid=PAID))
     ranking = Window.partitionBy("ano", "id_orgao").orderBy(F.desc("paid"), unit)
     top = totals.withColumn("position", F.row_number().over(ranking))
     top = top.where(F.col("position") <= places)
@@ -126,7 +127,7 @@ def top_units(fact: DataFrame, places: int) -> DataFrame:
 def hierarchy_subtotals(silver: DataFrame) -> DataFrame:
     """Yearly payments at each depth from the government down to the unit, with shares."""
     finest = (
-        silver.where(valid_period())
+        in_valid_period(silver)
         .groupBy("ano", *HIERARCHY)
         .agg(row_count(), total_or_zero(PAID).alias("paid"))
     )
@@ -159,7 +160,7 @@ def function_shares(silver: DataFrame) -> DataFrame:
         return ratio("paid", F.sum("paid").over(Window.partitionBy(*whole)))
 
     return (
-        _totals(silver, "ano", "cd_funcao", "cd_subfuncao", paid=PAID)
+        _totals(in_valid_period(silver), "ano", "cd_funcao", "cd_subfuncao", paid=PAID)
         .withColumn("share_of_year", share_of("ano"))
         .withColumn("share_of_funcao", share_of("ano", "cd_funcao"))
         .select("ano", "cd_funcao", "cd_subfuncao", "paid", "share_of_funcao", "share_of_year")
@@ -170,7 +171,7 @@ def action_costs(lines: DataFrame) -> DataFrame:
     """What each programme's actions cost in cash per year, and how many units run them."""
     key = ("ano", "cd_programa_orcamentario", ACTION)
     per_unit = _totals(
-        lines, *key, "cd_unidade_gestora", committed=COMMITTED, paid=PAID, settled=DEBT_SETTLED
+        in_valid_period(lines), *key, "cd_unidade_gestora", committed=COMMITTED, paid=PAID, settled=DEBT_SETTLED
     )
     by_cost = Window.partitionBy(*key[:2]).orderBy(F.desc("cash_out"))
     return (
@@ -190,7 +191,7 @@ def current_and_capital(silver: DataFrame) -> DataFrame:
     is_current = category.eqNullSafe(CURRENT_SPENDING)
     is_capital = category.eqNullSafe(CAPITAL_SPENDING)
     totals = _totals(
-        silver,
+        in_valid_period(silver),
         "ano",
         "cd_orgao_superior",
         current_paid=F.when(is_current, paid),
@@ -204,7 +205,7 @@ def current_and_capital(silver: DataFrame) -> DataFrame:
 def unit_concentration(fact: DataFrame) -> DataFrame:
     """Each year's paying units from largest to smallest, with cumulative share and band."""
     unit = "id_unidade_gestora"
-    paying = _totals(fact.dropna(subset=unit), "ano", unit, paid=PAID).where("paid > 0")
+    paying = _totals(in_valid_period(fact, unit), "ano", unit, paid=PAID).where("paid > 0")
     ranked = running_totals(
         paying, ["ano"], [F.desc("paid"), unit], {"paid": F.col("paid"), "units": F.lit(1)}
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.money import cents, ratio, row_count, total
 from spendlake.functions.periods import valid_period
 from spendlake.model import FACT_COLUMNS, MONEY_TYPE, PAID
+from spendlake.operators.filters import in_valid_period, where_typed
 from spendlake.operators.joins import join_null_safe
 from spendlake.operators.running_totals import systematic_draws
 from spendlake.operators.silver import ACTION
@@ -38,10 +39,9 @@ def line_sketches(lines: DataFrame) -> DataFrame:
     group = ("cd_orgao_superior", "ano")
     line = F.concat(F.col("cd_unidade_gestora").cast("string"), F.lit(":"), ACTION)
     return (
-        _merge_lane(lines.where(valid_period()).select(*group, line.alias("line")))
-        .dropna()
+        _merge_lane(in_valid_period(lines, *group, "cd_unidade_gestora", ACTION))
         .groupBy(*group, "lane")
-        .agg(F.hll_sketch_agg("line", _DISTINCT_SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg(line, _DISTINCT_SKETCH_BITS).alias("sketch"))
         .groupBy(*group)
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -60,7 +60,7 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
     The sketch holds whole cents, so each estimate is an amount that was really paid.
     """
     group = ("ano", "id_orgao")
-    payments = fact.where(valid_period()).select(*group, cents(PAID).alias("cents"))
+    payments = where_typed(fact, valid_period() & (F.col(PAID) > 0)).select(*group, cents(PAID).alias("cents"))
     estimates = (
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(20,0)") / 100)
         .cast(MONEY_TYPE)
@@ -69,7 +69,6 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
     )
     return (
         _merge_lane(payments)
-        .where("cents > 0")
         .groupBy(*group, "lane")
         .agg(row_count(), F.kll_sketch_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*group)
@@ -115,7 +114,7 @@ def weighted_sample(fact: DataFrame, rows_per_year: int, seed: int = 0) -> DataF
     luck = F.pmod(F.xxhash64(F.lit(f"race {seed}"), *FACT_COLUMNS), F.lit(_HASH_RANGE))
     finish = -F.log((luck + 1) / _HASH_RANGE) / size.cast("double")
     cells = (
-        fact.where(valid_period() & (F.col(PAID) != 0))
+        where_typed(fact, valid_period() & (F.col(PAID) != 0))
         .groupBy(*FACT_COLUMNS)
         .count()
         .groupBy("ano", "id_orgao", F.signum(PAID).alias("sign"), cell.alias("cell"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import row_count, total, total_or_zero
-from spendlake.functions.periods import valid_period
 from spendlake.functions.text import fold, one_edit_keys
 from spendlake.model import MANAGING_UNIT, PAID, PERIOD
 from spendlake.operators.components import connected_components
+from spendlake.operators.filters import in_valid_period
 from spendlake.operators.joins import join_lookup
 from spendlake.operators.silver import ACTION
 from spendlake.operators.star import stack_members
@@ -94,8 +94,7 @@ def unit_history(silver: DataFrame) -> DataFrame:
     state = (_NAME, "cd_orgao_superior")
     in_order = Window.partitionBy(_CODE).orderBy("valid_from")
     return (
-        silver.where(valid_period())
-        .dropna(subset=[_CODE, *state])
+        in_valid_period(silver, _CODE, *state)
         .groupBy(_CODE, *PERIOD, *state)
         .agg(row_count())
         .groupBy(_CODE, F.make_date(*PERIOD, F.lit(1)).alias("valid_from"))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import ratio, row_count, total, total_or_zero
-from spendlake.functions.periods import valid_period
 from spendlake.functions.text import fold
 from spendlake.model import PAID, PERIOD
 from spendlake.operators.classifier import PhraseClassifier
+from spendlake.operators.filters import in_valid_period
 from spendlake.sources.scratch import checkpoint, checkpoint_and_measure
 
 MONTHS = range(1, 13)
@@ -30,8 +30,7 @@ def paid_forecast(fact: DataFrame, year: int) -> DataFrame:
     """
     past = F.col("ano") < year
     monthly = checkpoint(
-        fact.where(valid_period())
-        .dropna(subset="id_orgao")
+        in_valid_period(fact, "id_orgao")
         .groupBy("id_orgao", *PERIOD)
         .agg(row_count(), total_or_zero(PAID).alias("paid"))
     )
@@ -75,10 +74,10 @@ def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFr
     """Group managing units with k-means by the shares of their payments that fall in each month."""
     unit = "id_unidade_gestora"
     profiles, found = checkpoint_and_measure(
-        fact.where(valid_period())
+        in_valid_period(fact, unit)
         .groupBy(unit, "mes")
         .agg(total(F.when(F.col(PAID) > 0, F.col(PAID))).alias("paid"))
-        .dropna()
+        .where("paid > 0")
         .groupBy(unit)
         .agg(_by_month(F.col("paid")).alias("months"), total("paid").alias("paid"))
         .selectExpr(

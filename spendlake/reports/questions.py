@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import format_money, measure_totals, row_count, total
-from spendlake.functions.periods import valid_period
 from spendlake.functions.text import fold
 from spendlake.model import (
     COMMITTED,
@@ -17,6 +16,7 @@ from spendlake.model import (
     PAID,
     PERIOD,
 )
+from spendlake.operators.filters import in_valid_period
 from spendlake.operators.joins import Lookup
 from spendlake.operators.star import Star, stack_ids
 from spendlake.session import map_concurrently
@@ -120,7 +120,7 @@ def monthly_statements(fact: DataFrame) -> DataFrame:
         F.coalesce(format_money(total(measure)), F.lit("")).alias(name)
         for name, measure in (("committed_text", COMMITTED), ("paid_text", PAID))
     )
-    return fact.where(valid_period()).groupBy("id_orgao", *PERIOD).agg(*texts)
+    return in_valid_period(fact).groupBy("id_orgao", *PERIOD).agg(*texts)
 
 
 def cube_totals(fact: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def period_spellings(raw: DataFrame) -> DataFrame:
         raw.groupBy(F.col(PERIOD_TEXT).alias("raw"))
         .agg(row_count())
         .withColumns(parse_period("raw"))
-        .withColumn("is_valid", F.coalesce(valid_period(), F.lit(False)))
+        .withColumn("is_valid", valid_period())
         .select("raw", *PERIOD, "is_valid", "n_rows")
     )
 

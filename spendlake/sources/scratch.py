@@ -41,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def checkpoint_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """`checkpoint`, with aggregates over the rows taken in the same pass."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
