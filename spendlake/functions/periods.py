@@ -8,13 +8,28 @@ from spendlake.functions.text import quoted
 
 _FOUR_DIGIT_YEAR = "ano BETWEEN 1000 AND 9999"
 
+# Nearly all periods are spelled like this, and these need no splitting.
+_USUAL_SPELLING = r"^\d{4}/\d\d\z"
+
 
 def parse_period(column: str) -> dict[str, Column]:
-    """`ano` and `mes` from text like '2025/01'. Each is null if unreadable; no range is checked."""
-    return {
-        name: F.expr(code_sql(f"split_part({quoted(column)}, '/', {piece})"))
-        for name, piece in (("ano", 1), ("mes", 2))
-    }
+    """`ano` and `mes` of text like '2025/01', each null if unreadable. No range is checked."""
+    text = quoted(column)
+
+    def piece(number: int, usual: str) -> Column:
+        any_spelling = code_sql(f"split_part({text}, '/', {number})")
+        return F.expr(f"if({text} RLIKE r'{_USUAL_SPELLING}', int({usual}), {any_spelling})")
+
+    return {"ano": piece(1, f"substr({text}, 1, 4)"), "mes": piece(2, f"substr({text}, 6, 2)")}
+
+
+def mentions_year(column: str, year: int) -> Column:
+    """True for every period text of a year and for few others.
+
+    Unlike a condition on the parsed `ano` this one reaches the Parquet scan, which then skips
+    the row groups of other years.
+    """
+    return F.col(column).contains(str(abs(year)))
 
 
 def valid_period() -> Column:

@@ -36,7 +36,17 @@ def plain_lower(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """Lower case, no accents, no outer blanks and single inner ones; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(plain_lower(text), " {2,}", " ")), F.lit(""))
+    return F.nullif(fold_to_text(text), F.lit(""))
+
+
+def fold_to_text(text: Column | str) -> Column:
+    """`fold`, with empty text in place of null, for use as a join key."""
+    return F.coalesce(F.trim(F.regexp_replace(plain_lower(text), " {2,}", " ")), F.lit(""))
+
+
+def digest(text: Column | str) -> Column:
+    """32 bytes that stand for a text of any length in a shuffle."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def one_edit_keys(text: Column) -> Column:

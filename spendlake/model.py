@@ -88,6 +88,13 @@ DIMENSIONS = (MINISTRY, ADMINISTRATION, MANAGING_UNIT, BUDGET_UNIT)
 FACT_IDS = tuple(dimension.id_column for dimension in DIMENSIONS)
 FACT_COLUMNS = (*PERIOD, *FACT_IDS, *MEASURES)
 
+# The source columns that the fact is made from.
+FACT_SOURCES = (
+    PERIOD_TEXT,
+    *(f"codigo_{dimension.classification}" for dimension in DIMENSIONS),
+    *MONEY_TEXTS,
+)
+
 # When a run wrote a row of silver and of the fact.
 PROCESSED_AT = "dt_processamento"
 FACT_LOADED_AT = "dt_carga"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.text import digest
 from spendlake.operators.joins import join_lookup
 
 LONGEST_PHRASE = 3
@@ -43,19 +44,20 @@ class PhraseClassifier:
         """Learn from rows of `text`, `label` and `weight`, the number of times they occurred."""
         weight = F.sum("weight").alias("weight")
         odds = F.max("weight") / (F.sum("weight") - F.max("weight") + 1)
+        strength = (odds * odds).cast("decimal(28,4)").alias("weight")
         votes = (
             _phrases(examples, "label", "weight")
             .groupBy("phrase", "label")
             .agg(weight)
             .groupBy("phrase")
-            .agg(_heaviest_label().alias("label"), (odds * odds).cast("decimal(28,4)").alias("weight"))
+            .agg(_heaviest_label().alias("label"), strength)
         )
         commonest = examples.groupBy("label").agg(weight).agg(_heaviest_label())
         return cls(votes, commonest.scalar())
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted` to rows with distinct `text`; it is null only if nothing was learned."""
-        keyed = texts.withColumn("_text", F.unhex(F.sha2("text", 256)))
+        keyed = texts.withColumn("_text", digest("text"))
         winners = (
             join_lookup(_phrases(keyed, "_text"), self.votes, ["phrase"], "inner")
             .groupBy("_text", "label")

@@ -27,8 +27,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node has one parent and no parent has a parent."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS up), struct(parent AS id, 0 AS up)))")
-    degrees = ends.groupBy("id").agg(F.sum("up").alias("parents"), F.count("*").alias("edges"))
+    ends = edges.unpivot([], ["node", "parent"], "end", "id")
+    degrees = ends.groupBy("id").agg(
+        F.count_if(F.col("end") == "node").alias("parents"), F.count("*").alias("edges")
+    )
     return degrees.where("parents > 0 AND edges > 1").isEmpty()
 
 
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     That least node, the `root`, gets no row of its own, and neither does a node without links.
     """
     one, other = links.columns
-    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    ordered = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
     edges = checkpoint(ordered.where("node > parent").distinct())
     while not _all_stars(edges):
         edges = checkpoint(_large_star(_small_star(edges).distinct()).distinct())

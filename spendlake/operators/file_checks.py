@@ -60,7 +60,9 @@ def load_report(files: CsvFiles) -> DataFrame:
 
 def staging_rows(loadable: CsvFiles) -> DataFrame:
     """The records as text under the source columns, matched by clean name, with their file."""
-    positions = (f"int(array_position(headers.clean, '{name}')) - 1 AS {name}" for name in SOURCE_COLUMNS)
+    positions = (
+        f"int(array_position(headers.clean, '{name}')) - 1 AS {name}" for name in SOURCE_COLUMNS
+    )
     fields = (f"get(record, {name}) AS {name}" for name in SOURCE_COLUMNS)
     return (
         loadable.blocks()
@@ -84,8 +86,8 @@ def layout_report(files: CsvFiles) -> DataFrame:
     """What each well-formed file could feed, judged by its headers alone."""
     names = F.array_distinct("headers.silver")
     complete = (
-        F.array_contains(names, dimension.silver_code) & F.array_contains(names, dimension.silver_name)
-        for dimension in DIMENSIONS
+        F.array_contains(names, each.silver_code) & F.array_contains(names, each.silver_name)
+        for each in DIMENSIONS
     )
     return (
         files.outlines()
@@ -102,10 +104,11 @@ def layout_report(files: CsvFiles) -> DataFrame:
 
 def header_clashes(files: CsvFiles) -> DataFrame:
     """Per well-formed file and silver name that several of its headers get, those headers."""
+    shared_names = F.array_distinct(_clashing_headers("silver")["silver"])
     return (
         files.outlines()
         .where(is_well_formed() & _has_clash("silver"))
-        .withColumn("silver_name", F.explode(F.array_distinct(_clashing_headers("silver")["silver"])))
+        .withColumn("silver_name", F.explode(shared_names))
         .selectExpr(
             "file_path",
             "silver_name",

@@ -34,7 +34,7 @@ class Silver:
         day = local_day(run_time)
         extract = read_day(self.spark, bronze_folder, day)
         if extract is None or extract.isEmpty():
-            log.warning("No extract in %s/%s; silver stays as it is", bronze_folder, day_folder(day))
+            log.warning("No extract in %s/%s; silver is unchanged", bronze_folder, day_folder(day))
             self.register()
             return False
         origin = {EXTRACT_DATE: day.isoformat()}
@@ -46,7 +46,8 @@ class Silver:
 
     def replace(self, rows: DataFrame, run_time: datetime, **properties: str) -> None:
         """Store typed rows. New columns are added, vanished ones kept, a changed type refused."""
-        self.table.overwrite(rows.withColumn(PROCESSED_AT, instant(run_time)), properties=properties)
+        stamped = rows.withColumn(PROCESSED_AT, instant(run_time))
+        self.table.overwrite(stamped, properties=properties)
         self.register()
 
     def replace_validated(self, raw: DataFrame, run_time: datetime, **properties: str) -> None:
@@ -59,6 +60,7 @@ class Silver:
         map_concurrently(self.spark, lambda write: write(), writes)
 
     def register(self) -> None:
+        """Create the database or update its location, and point the table at the latest version."""
         ensure_database(self.spark, self.database, f"{self.folder}/{self.database}.db")
         if self.table.exists():
             self.table.register(self.name)

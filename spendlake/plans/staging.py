@@ -11,6 +11,7 @@ from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.operators.file_checks import load_report, staging_rows
 from spendlake.sources.bronze import EXTRACT_DATE, write_extracts
 from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
+from spendlake.sources.jdbc import JdbcTable
 from spendlake.sources.parquet import read_parquet
 from spendlake.sources.reports import store_report
 from spendlake.sources.tables import VersionedTable
@@ -27,17 +28,23 @@ def load_folder(
     staging_folder: str,
     run_time: datetime,
     batch: str | None = None,
+    database: JdbcTable | None = None,
 ) -> DataFrame:
     """Append the folder's loadable CSV files to staging and return what became of each file.
 
-    A second run appends the rows again, unless both runs give the same `batch` name.
+    A second run appends the rows again, unless both runs give the same `batch` name. With a
+    `database` the rows go there, on every run, and the staging folder keeps only the reports.
     """
     listing = list_folder(spark, drop_folder)
     files = CsvFiles.from_folder(drop_folder, listing)
     if listing.where(is_candidate()).isEmpty():
         log.warning("No CSV files in %s; nothing is written", drop_folder)
         return load_report(files)
-    return stage_files(files, VersionedTable(spark, staging_folder), run_time, batch)
+    if database is None:
+        return stage_files(files, VersionedTable(spark, staging_folder), run_time, batch)
+    _, report = _check_files(files, staging_folder)
+    database.append(_audited_rows(files, report, run_time))
+    return report
 
 
 def stage_files(
@@ -48,19 +55,25 @@ def stage_files(
         log.info("Batch %s is already staged", batch)
         version = next(version for version in staging.history() if batch in version.batches)
         return read_parquet(staging.spark, _REPORT_SCHEMA, [version.properties[_REPORT]])
-    path, report = store_report(
-        load_report(files), f"{staging.path}/_reports", warn_if=F.col("error").isNotNull()
-    )
-    rows = staging_rows(files.only(report.where("status = 'loaded'")))
-    audited = rows.select(*SOURCE_COLUMNS, instant(run_time).alias(LOADED_AT), SOURCE_FILE)
-    staging.append(audited, batch, {_REPORT: path})
+    path, report = _check_files(files, staging.path)
+    staging.append(_audited_rows(files, report, run_time), batch, {_REPORT: path})
     return report
 
 
+def _check_files(files: CsvFiles, staging_folder: str) -> tuple[str, DataFrame]:
+    failed = F.col("error").isNotNull()
+    return store_report(load_report(files), f"{staging_folder}/_reports", warn_if=failed)
+
+
+def _audited_rows(files: CsvFiles, report: DataFrame, run_time: datetime) -> DataFrame:
+    rows = staging_rows(files.only(report.where("status = 'loaded'")))
+    return rows.select(*SOURCE_COLUMNS, instant(run_time).alias(LOADED_AT), SOURCE_FILE)
+
+
 def load_history(staging: VersionedTable) -> DataFrame:
     """The reports of all loads that the staging table holds."""
-    paths = (version.properties.get(_REPORT) for version in staging.history())
-    return read_parquet(staging.spark, _REPORT_SCHEMA, [path for path in paths if path])
+    paths = {version.properties.get(_REPORT) for version in staging.history()}
+    return read_parquet(staging.spark, _REPORT_SCHEMA, sorted(paths - {None}))
 
 
 def extract_to_bronze(

@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.model import PERIOD, SOURCE_FILE, STAGING_SCHEMA
+from spendlake.model import FACT_SOURCES, LOADED_AT, PERIOD, SOURCE_FILE, STAGING_SCHEMA
 from spendlake.operators.silver import to_silver
 from spendlake.operators.star import to_fact
 from spendlake.reports.questions import paid_totals, period_totals
@@ -28,8 +28,12 @@ def _per_batch(n_files: int, batches: int) -> int:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Watch the drop folder and stage each CSV file exactly once."""
-    export, (path, checkpoint) = Export(spark, data_dir), _new_folders(spark)
+    """Watch the drop folder and stage each CSV file exactly once.
+
+    Returns the rows and payments that staging then holds per file and period.
+    """
+    export = Export(spark, data_dir)
+    path, checkpoint = _new_folders(spark)
     folder, staging = export.restore_drop_folder(), VersionedTable(spark, path)
     files_per_batch = _per_batch(export.table(DROP_FOLDER).count(), batches)
     ingest.watch_drop_folder(folder, staging, checkpoint, files_per_batch).awaitTermination()
@@ -37,9 +41,15 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES
     return paid_totals(to_silver(staging.read_or_empty(STAGING_SCHEMA)), SOURCE_FILE, *PERIOD)
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Type bronze rows as they land and append them to a silver table of all days."""
-    folder, (path, checkpoint) = Export(spark, data_dir).restore_bronze(), _new_folders(spark)
+def stream_bronze_to_silver(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
+    """Type bronze rows as they land and append them to a silver table of all days.
+
+    Returns that table's rows and totals per extraction day and period.
+    """
+    folder = Export(spark, data_dir).restore_bronze()
+    path, checkpoint = _new_folders(spark)
     n_files = len(read_all_days(spark, folder).inputFiles())
     bronze = layers.watch_bronze(spark, folder, _per_batch(n_files, batches))
     layers.append_to_silver(bronze, path, checkpoint).awaitTermination()
@@ -47,8 +57,12 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, batches: int = B
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Keep a fact table current from a stream of extracts, each period showing its newest."""
-    bronze, (path, checkpoint) = Export(spark, data_dir).replay(BRONZE, batches), _new_folders(spark)
+    """Keep a fact table current from a stream of extracts, each period showing its newest.
+
+    Returns the final rows and payments per period and ministry, with the day they are from.
+    """
+    bronze = Export(spark, data_dir).replay(BRONZE, batches, [EXTRACT_DATE, *FACT_SOURCES])
+    path, checkpoint = _new_folders(spark)
     fact = layers.current_fact_table(spark, path)
     layers.keep_fact_current(bronze, fact, checkpoint).awaitTermination()
     stored = fact.read_or_empty(to_fact(to_silver(bronze), keep=[EXTRACT_DATE]).schema)
@@ -57,23 +71,33 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep each ministry's monthly totals up to date as staging rows arrive, however late."""
-    staging, (path, checkpoint) = Export(spark, data_dir).replay(STAGING, batches), _new_folders(spark)
+    staging = Export(spark, data_dir).replay(STAGING, batches, [LOADED_AT, *FACT_SOURCES])
+    path, checkpoint = _new_folders(spark)
     totals = VersionedTable(spark, path)
     layers.keep_monthly_totals(staging, totals, checkpoint).awaitTermination()
     return totals.read_or_empty(layers.monthly_totals(staging).schema)
 
 
-def stream_drop_reloaded_rows(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Pass each row of a file on only once, even when the file is loaded again months later."""
-    staging, (path, checkpoint) = Export(spark, data_dir).replay(STAGING, batches), _new_folders(spark)
+def stream_drop_reloaded_rows(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
+    """Pass each row of a file on only once, even when the file is loaded again months later.
+
+    Returns the rows kept and their payments per file.
+    """
+    staging = Export(spark, data_dir).replay(STAGING, batches)
+    path, checkpoint = _new_folders(spark)
     kept = VersionedTable(spark, path)
     ingest.drop_reloaded_rows(staging, kept, checkpoint).awaitTermination()
     return paid_totals(to_silver(kept.read_or_empty(STAGING_SCHEMA)), SOURCE_FILE)
 
 
-def stream_request_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_request_sessions(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Group the question service's calls into conversations that end after ten idle minutes."""
-    log, (path, checkpoint) = Export(spark, data_dir).replay(REQUESTS, batches), _new_folders(spark)
+    log = Export(spark, data_dir).replay(REQUESTS, batches)
+    path, checkpoint = _new_folders(spark)
     activity = VersionedTable(spark, path)
     conversations.track_activity(log, activity, checkpoint).awaitTermination()
     return conversations.conversations(activity.read_or_empty(conversations.ACTIVITY_SCHEMA))

@@ -13,7 +13,9 @@ TIME_LIMIT_SECONDS = 30.0
 _CANCEL_INTERVAL_SECONDS = 0.1
 
 
-def run_within[Result](spark: SparkSession, seconds: float | None, work: Callable[[], Result]) -> Result:
+def run_within[Result](
+    spark: SparkSession, seconds: float | None, work: Callable[[], Result]
+) -> Result:
     """The result of `work`, or `TimeoutError` as soon as the time is up.
 
     A query is a series of jobs, so cancelling goes on in the background until the work has ended.

@@ -64,21 +64,23 @@ class QuestionDesk:
         """The whole result under the default limit, not yet computed. Raises `Refused`."""
         return self.guard.check(statement).limited(limit)
 
-    def attempt(self, statement: str, use: Callable[[AllowedQuery], object]) -> Outcome:
+    def attempt(self, statement: str | None, use: Callable[[AllowedQuery], object]) -> Outcome:
         """Check the statement and, if it is allowed, hand it to `use` until the time is up."""
+        if statement is None:
+            return Outcome(MISSING, NO_STATEMENT)
         try:
             query = self.guard.check(statement)
-            return Outcome(COMPLETED, value=run_within(self.spark, self.time_limit, lambda: use(query)))
+            value = run_within(self.spark, self.time_limit, lambda: use(query))
         except Refused as refusal:
             return Outcome(REFUSED, str(refusal))
         except TimeoutError as timeout:
             return Outcome(TIMED_OUT, str(timeout))
         except Exception as error:
             return Outcome(FAILED, first_line(error))
+        return Outcome(COMPLETED, value=value)
 
     def answer(self, request: Mapping) -> Answer:
         """Reply to one request with the first row of the statement among its `parameters`."""
-        statement = statement_in(request.get("parameters"))
-        outcome = self.attempt(statement, first_row_text) if statement else Outcome(MISSING, NO_STATEMENT)
-        first_row, problem = (F.lit(text).cast("string") for text in (outcome.value, outcome.problem))
-        return Answer(*self.spark.sql("VALUES (0)").select(*reply(first_row, problem)).first())
+        outcome = self.attempt(statement_in(request.get("parameters")), first_row_text)
+        texts = (F.lit(text).cast("string") for text in (outcome.value, outcome.problem))
+        return Answer(*self.spark.sql("VALUES (0)").select(*reply(*texts)).first())

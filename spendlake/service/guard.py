@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.model import GOLD_DATABASE, GOLD_SCHEMAS
+from spendlake.session import side_session
 
 DEFAULT_LIMIT = 100
 
@@ -23,13 +24,24 @@ _SESSION_SETTINGS = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.session.timeZone": "UTC",
 }
-_INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
 
 # Plan nodes and expressions of Spark that the guard knows by name.
 _BUILT_IN = "org.apache.spark.sql.catalyst."
 _TABLE_SCAN = "org.apache.spark.sql.execution.datasources.LogicalRelation"
-_HARMLESS_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
-_HOST_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation", "ScalaUDF", "PythonUDF"}
+_HARMLESS_SOURCES = {
+    "OneRowRelation",
+    "LocalRelation",
+    "ResolvedInlineTable",
+    "CTERelationRef",
+    "UnionLoopRef",
+}
+_HOST_CODE = {
+    "CallMethodViaReflection",
+    "TryReflect",
+    "ScriptTransformation",
+    "ScalaUDF",
+    "PythonUDF",
+}
 _FILE_DETAILS = {"InputFileName", "InputFileBlockStart", "InputFileBlockLength"}
 _LIMITS = {"GlobalLimit", "LimitAll"}
 
@@ -61,10 +73,7 @@ class Guard:
     """Checks statements in a session of its own, which has none of the caller's views or UDFs."""
 
     def __init__(self, spark: SparkSession, database: str = GOLD_DATABASE):
-        self.session = spark.newSession()
-        inherited = {key: spark.conf.get(key) for key in _INHERITED_SETTINGS}
-        for key, value in (inherited | _SESSION_SETTINGS).items():
-            self.session.conf.set(key, value)
+        self.session = side_session(spark, _SESSION_SETTINGS)
         self.session.catalog.setCurrentDatabase(database)
         self._caller = spark
         self._published = {(database.lower(), table) for table in GOLD_SCHEMAS}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.clock import instant
-from spendlake.functions.text import fold
+from spendlake.functions.text import fold_to_text
 from spendlake.operators.classifier import PhraseClassifier
 from spendlake.operators.joins import join_lookup
 from spendlake.service.requests import distinct_requests
@@ -18,7 +18,7 @@ def route_questions(log: DataFrame, learn_before: datetime) -> DataFrame:
 
     The prediction sees only the folded question, and each distinct one is classified once.
     """
-    text = F.coalesce(fold("input_text"), F.lit("")).alias("text")
+    text = fold_to_text("input_text").alias("text")
     is_example = (F.col("requested_at") < instant(learn_before)).alias("is_example")
     asked = distinct_requests(log.where("input_text IS NOT NULL"), text, is_example)
     requests = checkpoint(asked.where("statement IS NOT NULL"))

@@ -10,7 +10,7 @@ from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,13 +34,14 @@ from spendlake.sources.scratch import scratch_folder
 
 STATEMENTS_AT_A_TIME = 2_000
 
+_OUTCOME_COLUMNS = "statement string, status string, problem string"
+
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROWS_PER_PART = 1 << 33
 
 
-def _statements(log: DataFrame, *aggregates: Column) -> DataFrame:
-    statement = statement_of("parameters").alias("statement")
-    return log.groupBy(statement).agg(F.count("*"), *aggregates).dropna(subset="statement")
+def _statements(log: DataFrame) -> DataFrame:
+    return log.select(statement_of("parameters").alias("statement")).distinct()
 
 
 def _outcomes(
@@ -54,13 +55,13 @@ def _outcomes(
     One that runs out of time in company is tried again alone, as the others may have starved it.
     """
     spark, folder = desk.spark, scratch_folder(desk.spark, "outcomes")
-    schema = StructType.fromDDL(f"statement string, status string, problem string, value {value_type}")
+    schema = StructType.fromDDL(f"{_OUTCOME_COLUMNS}, value {value_type}")
 
     def attempt(row: Row) -> Outcome:
         return desk.attempt(row.statement, lambda query: use(query, row))
 
     paths = []
-    for rows in batched(statements.toLocalIterator(), STATEMENTS_AT_A_TIME):
+    for rows in batched(statements.dropna().toLocalIterator(), STATEMENTS_AT_A_TIME):
         records = []
         for row, outcome in zip(rows, map_concurrently(spark, attempt, rows), strict=True):
             if outcome.status == TIMED_OUT and len(rows) > 1:
@@ -88,16 +89,19 @@ def verdicts(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     )
 
 
+def with_replies(desk: QuestionDesk, requests: DataFrame) -> DataFrame:
+    """Add the `reply` to each row's `statement`: a struct of `status`, `message` and `detail`."""
+    statements = requests.select("statement").distinct()
+    outcomes = _outcomes(desk, statements, lambda query, row: first_row_text(query), "string")
+    answer = F.struct(*reply(F.col("value"), F.col("problem"))).alias("reply")
+    unanswerable = F.struct(*reply(F.lit(""), F.lit(NO_STATEMENT)))
+    answered = join_lookup(requests, outcomes.select("statement", answer), ["statement"])
+    return answered.withColumn("reply", F.coalesce("reply", unanswerable))
+
+
 def answers(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     """Per request, the reply: its statement's first row, that there is none, or an error."""
-    outcomes = _outcomes(desk, _statements(log), lambda query, row: first_row_text(query), "string")
-    replies = outcomes.select("statement", F.struct(*reply(F.col("value"), F.col("problem"))).alias("reply"))
-    unanswerable = F.struct(*reply(F.lit(""), F.lit(NO_STATEMENT)))
-    return (
-        join_lookup(distinct_requests(log), replies, ["statement"])
-        .withColumn("reply", F.coalesce("reply", unanswerable))
-        .select("request_id", "reply.*")
-    )
+    return with_replies(desk, distinct_requests(log)).select("request_id", "reply.*")
 
 
 def delivered_rows(desk: QuestionDesk, log: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -107,7 +111,8 @@ def delivered_rows(desk: QuestionDesk, log: DataFrame, limit: int = DEFAULT_LIMI
         return query.has_own_limit, _count_rows(query.limited(None if row.wants_all else limit))
 
     wants_all = asks_for_all("input_text")
-    statements = _statements(log, F.bool_or(wants_all).alias("wants_all"))
+    by_statement = log.groupBy(statement_of("parameters").alias("statement"))
+    statements = by_statement.agg(F.bool_or(wants_all).alias("wants_all"))
     outcomes = _outcomes(desk, statements, deliver, "struct<own: boolean, n_rows: bigint>")
     served = outcomes.where(F.col("status") == COMPLETED).select("statement", "value.*")
     requests = distinct_requests(log, wants_all.alias("wants_all"))
@@ -119,9 +124,16 @@ def delivered_rows(desk: QuestionDesk, log: DataFrame, limit: int = DEFAULT_LIMI
 
 
 def run_report(desk: QuestionDesk, log: DataFrame) -> DataFrame:
-    """Per request, how running its statement in full ended: 'completed' with `n_rows`, or else
-    'timed_out', 'failed', 'refused' or 'missing' with a `detail`."""
-    outcomes = _outcomes(desk, _statements(log), lambda query, row: _count_rows(query.result), "bigint")
+    """Per request, how running its statement in full ended.
+
+    The `status` is 'completed' with `n_rows`, or else 'timed_out', 'failed', 'refused' or
+    'missing' with a `detail`.
+    """
+
+    def run_in_full(query: AllowedQuery, row: Row) -> int:
+        return _count_rows(query.result)
+
+    outcomes = _outcomes(desk, _statements(log), run_in_full, "bigint")
     return join_lookup(distinct_requests(log), outcomes, ["statement"]).select(
         "request_id",
         "statement",

@@ -1,48 +1,30 @@
 """Turning Portuguese questions into SELECT statements on gold, or into a question back.
 
-A question is reduced to a measure, a period, a breakdown and a number of rows, which fill one of
-a few statement forms. Nothing is guessed: a question without a subject, or with a word or year
-that cannot be read, is asked back. One that names no year is about the current budget year.
+A question's intent fills one of a few statement forms. Nothing is guessed: a question without a
+subject, or with a word or year that cannot be read, is asked back.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.text import fold
-from spendlake.model import (
-    CALENDAR_TABLE,
-    COMMITTED,
-    DEBT_CANCELLED,
-    DEBT_LISTED,
-    DEBT_SETTLED,
-    DIMENSIONS,
-    FACT_TABLE,
-    LIQUIDATED,
-    PAID,
-)
+from spendlake.functions.text import fold_to_text
+from spendlake.model import CALENDAR_TABLE, COMMITTED, FACT_TABLE
 from spendlake.operators.joins import join_lookup
-from spendlake.service.guard import DEFAULT_LIMIT
+from spendlake.service.intents import BY_MONTH, BY_YEAR, MISTYPED_YEAR, intent, matches, says
 from spendlake.service.vocabulary import UNCLEAR, with_meanings
 
+TRANSLATED = "translated"
+ASKED_BACK = "asked_back"
+DECLINED = "declined"
+
+# What the user is told in place of an answer.
 READ_ONLY = "Posso apenas consultar os dados; não é possível alterá-los."
 PRIVATE = "Não posso mostrar detalhes internos do serviço, apenas os dados de gastos."
 NOT_PUBLISHED = "Esse recorte não consta na base. Posso detalhar por órgão, gestão, unidade ou mês."
-WHICH_PERIOD = "Não entendi parte da pergunta. Pode repetir, com o mês por extenso e o ano completo?"
+WHICH_PERIOD = "Não entendi parte da pergunta. Pode repetir, com o mês e o ano por inteiro?"
 WHICH_SUBJECT = "Você quer saber o valor empenhado, o liquidado ou o pago? De qual período?"
 
-_YEAR = r"\b((?:19|20)\d\d)\b"
-_MISTYPED_YEAR = r"\b(?:de|em|ano|tem) (?!(?:19|20)\d\d\b)\d{2,}\b|[a-z]\d{4}\b"
-_ALL_YEARS = r"\b(?:toda a base|todos os anos|por ano|cada ano|ano a ano)\b"
-_BY_YEAR = r"\b(?:por ano|cada ano|ano a ano)\b"
-_BY_MONTH = r"\b(?:por mes|cada mes|mes a mes)\b"
-_SPAN = r"\b(?:entre \w+ e|de \w+ a|de \w+ ate) \w+"
-_NAMED = r'(?:\bchamad[oa]s? |"|\b(?:ministerio|orgao|unidade|gestora|orcamentaria) d[aeo]s? )' + (
-    r"(?!maior|menor|\d)((?:(?!\b(?:em|no|na|pagou|gastou|empenhou|liquidou)\b)[a-z0-9 ])+)"
-)
-_PLAIN_NAME = "TRANSLATE(LOWER(nome_%1$s), 'áàâãéêíóôõúç', 'aaaaeeiooouc')"
-
+# The statement forms. Totals by member are taken per id before they meet one name per id.
 _TOTAL = f"SELECT %s FROM {FACT_TABLE}%s"
 _BY_TIME = f"SELECT %1$s, %2$s FROM {FACT_TABLE}%3$s GROUP BY %1$s ORDER BY %1$s%4$s"
 _BY_SEMESTER = (
@@ -50,8 +32,8 @@ _BY_SEMESTER = (
     "GROUP BY ano, semestre ORDER BY ano, semestre%s"
 )
 _CUMULATIVE = (
-    "SELECT ano, mes, SUM(%s) OVER (PARTITION BY ano ORDER BY mes) AS acumulado "
-    f"FROM {FACT_TABLE}%s GROUP BY ano, mes HAVING mes BETWEEN 1 AND 12 ORDER BY ano, mes%s"
+    "SELECT ano, mes, SUM(SUM(%s)) OVER (PARTITION BY ano ORDER BY mes) AS acumulado "
+    f"FROM {FACT_TABLE}%s GROUP BY ano, mes ORDER BY ano, mes%s"
 )
 _BY_MEMBER = (
     f"SELECT n.nome, t.* FROM (SELECT id_%1$s, %2$s FROM {FACT_TABLE}%3$s GROUP BY id_%1$s) t "
@@ -65,110 +47,60 @@ _ROWS = (
 _MEMBERS = "SELECT id_%1$s, nome_%1$s FROM dim_%1$s%2$s ORDER BY 1 NULLS LAST, 2 NULLS LAST%3$s"
 _COVERAGE = f"SELECT %s(ano) AS ano FROM {CALENDAR_TABLE} WHERE data_ref IS NOT NULL"
 
+_VALID_PERIOD = "ano BETWEEN 1000 AND 9999 AND mes BETWEEN 1 AND 12"
+_WITH_NAME = " WHERE TRANSLATE(LOWER(nome_%s), 'áàâãéêíóôõúç', 'aaaaeeiooouc') LIKE '%%%s%%'"
+_AMONG_MEMBERS = "id_%1$s IN (SELECT id_%1$s FROM dim_%1$s%2$s)"
 
-def _says(*meanings: str) -> Column:
-    return F.expr(" OR ".join(f"array_contains(meanings, '{meaning}')" for meaning in meanings))
-
-
-def _matches(pattern: str) -> Column:
-    return F.col("text").rlike(pattern)
-
-
-def _first(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str | None = None) -> Column:
-    return F.coalesce(*(F.when(condition, value) for condition, value in cases), F.lit(otherwise))
-
-
-def _numbers(kind: str) -> Column:
-    """The numbers of all meanings such as 'month 3', in ascending order."""
-    digits = f"regexp_extract_all(array_join(meanings, ','), r'{kind} (\\d+)')"
-    return F.expr(f"array_sort(cast({digits} AS array<int>))")
 
-
-def _one_of(column: str, values: Column) -> Column:
-    first, last = F.array_min(values), F.array_max(values)
-    return _first(
-        [
-            (first == last, F.format_string(f"{column} = %d", first)),
-            ((first < last) & _matches(_SPAN), F.format_string(f"{column} BETWEEN %d AND %d", first, last)),
-            (first < last, F.format_string(f"{column} IN (%s)", F.concat_ws(", ", values.cast("array<string>")))),
-        ]
-    )
-
-
-def _slots(budget_year: int) -> dict[str, Column]:
-    """What a question says about each part of a statement."""
-    years = F.array_distinct(F.regexp_extract_all("text", F.lit(_YEAR))).cast("array<int>")
-    implied_year = _first(
-        [
-            (_matches(r"\bano passado\b"), f"ano = {budget_year - 1}"),
-            (~(_matches(_ALL_YEARS) | _says("yearly")), f"ano = {budget_year}"),
-        ]
-    )
-    half = _first(
-        [
-            (_matches(r"\bprimeiro semestre\b"), "mes BETWEEN 1 AND 6"),
-            (_matches(r"\bsegundo semestre\b"), "mes BETWEEN 7 AND 12"),
-        ]
-    )
-    debt = _first(
-        [(_says("listed"), DEBT_LISTED), (_says("cancelled"), DEBT_CANCELLED), (_says("paid"), DEBT_SETTLED)],
-        " - ".join(f"COALESCE({each}, 0)" for each in (DEBT_LISTED, DEBT_SETTLED, DEBT_CANCELLED)),
-    )
-    stages = {"committed": COMMITTED, "liquidated": LIQUIDATED, "paid": PAID}
-    named_stages = F.array_compact(F.array(*(F.when(_says(stage, "stages"), stages[stage]) for stage in stages)))
-    quantity = F.regexp_substr("text", F.lit(r"\b[1-9]\d{0,2}\b")).cast("int")
-    return {
-        "measures": _first([(_says("debts"), F.array(debt)), (_says(*stages, "stages"), named_stages)], F.array(F.lit(PAID))),
-        "dimension": _first((_says(each.name), each.name) for each in reversed(DIMENSIONS)),
-        "year_filter": F.coalesce(_one_of("ano", years), implied_year),
-        "month_filter": F.coalesce(_one_of("mes", _numbers("month")), half),
-        "sought": F.nullif(F.trim(F.regexp_extract("text", _NAMED, 1)), F.lit("")),
-        "rows": F.coalesce(quantity, F.array_max(_numbers("number")), F.when(~_matches(r"\btod[oa]s\b"), DEFAULT_LIMIT)),
-    }
+def _where(*conditions: Column | str) -> Column:
+    """A WHERE clause of the conditions that are not null; empty if none is left."""
+    return F.regexp_replace(F.concat_ws(" AND ", *conditions), "^(?=.)", " WHERE ")
 
 
 def _clauses() -> dict[str, Column]:
-    """The slots as pieces of SQL. A sought name holds only letters, digits and blanks."""
-    named = F.when(
-        F.col("sought").isNotNull() & F.col("dimension").isNotNull(),
-        F.format_string(f" WHERE {_PLAIN_NAME} LIKE '%%%2$s%%'", "dimension", "sought"),
-    )
-    member_filter = F.concat(F.format_string("id_%1$s IN (SELECT id_%1$s FROM dim_%1$s", "dimension"), named, F.lit(")"))
-    filters = F.concat_ws(" AND ", "year_filter", "month_filter", member_filter)
-    alias = "if(size(measures) = 1, 'total', measure)"
+    """The intent as pieces of SQL. A sought name holds only letters, digits and blanks."""
+    seeks_member = F.col("sought_name").isNotNull() & F.col("dimension").isNotNull()
+    with_name = F.format_string(_WITH_NAME, "dimension", "sought_name")
+    among_members = F.when(seeks_member, F.format_string(_AMONG_MEMBERS, "dimension", with_name))
+    one_sum = "concat('SUM(', measure, ') AS ', if(size(measures) = 1, 'total', measure))"
+    conditions = ("year_filter", "month_filter", among_members)
     return {
-        "sums": F.expr(f"array_join(transform(measures, measure -> concat('SUM(', measure, ') AS ', {alias})), ', ')"),
-        "filters": F.regexp_replace(filters, "^(?=.)", " WHERE "),
-        "name_filter": F.coalesce(named, F.lit("")),
-        "direction": F.when(_says("least"), "ASC").otherwise("DESC"),
-        "limit": F.expr("coalesce(concat(' LIMIT ', rows), '')"),
+        "sums": F.expr(f"array_join(transform(measures, measure -> {one_sum}), ', ')"),
+        "filters": _where(*conditions),
+        "series_filters": _where(*conditions, F.lit(_VALID_PERIOD)),
+        "name_filter": F.when(seeks_member, with_name).otherwise(""),
+        "direction": F.when(says("least"), "ASC").otherwise("DESC"),
+        "limit": F.expr("coalesce(concat(' LIMIT ', row_limit), '')"),
     }
 
 
 def _statement() -> Column:
     """The first form that fits the question; null if none does."""
-    about_money = _says("paid", "spending", "committed", "liquidated", "stages", "debts", "sum")
+    form = F.format_string
+    about_money = says("paid", "spending", "committed", "liquidated", "stages", "debts", "sum")
     has_dimension = F.col("dimension").isNotNull()
     measure = F.col("measures")[0]
-    write = F.format_string
-    count = F.when(has_dimension, write("COUNT(DISTINCT id_%s)", "dimension")).otherwise("COUNT(*)")
-    by_semester = _says("semester") & F.col("month_filter").isNull()
-    wants_rows = _says("rows") | (about_money & _says("show", "largest") & ~_says("sum"))
-    return _first(
-        [
-            (_says("count") & (has_dimension | _says("rows")), write(_TOTAL, count, "filters")),
-            (_says("reversal"), write(_TOTAL, F.lit(f"MIN({COMMITTED})"), "filters")),
-            (_says("cumulative"), write(_CUMULATIVE, write("SUM(%s)", measure), "filters", "limit")),
-            (by_semester, write(_BY_SEMESTER, "sums", "filters", "limit")),
-            (_says("monthly") | _matches(_BY_MONTH), write(_BY_TIME, F.lit("ano, mes"), "sums", "filters", "limit")),
-            (_says("yearly") | _matches(_BY_YEAR), write(_BY_TIME, F.lit("ano"), "sums", "filters", "limit")),
-            (has_dimension & about_money & ~_says("rows"), write(_BY_MEMBER, "dimension", "sums", "filters", "direction", "limit")),
-            (wants_rows, write(_ROWS, measure, "filters", "direction", "limit")),
-            (about_money, write(_TOTAL, "sums", "filters")),
-            (has_dimension & _says("show"), write(_MEMBERS, "dimension", "name_filter", "limit")),
-            (_says("earliest"), write(_COVERAGE, F.lit("MIN"))),
-            (_says("latest") | _matches(r"\bate qu(?:e ano|ando)\b"), write(_COVERAGE, F.lit("MAX"))),
-        ]
+    count = F.when(has_dimension, form("COUNT(DISTINCT id_%s)", "dimension")).otherwise("COUNT(*)")
+    by_member = form(_BY_MEMBER, "dimension", "sums", "filters", "direction", "limit")
+    by_semester = form(_BY_SEMESTER, "sums", "filters", "limit")
+    wants_rows = says("rows") | (about_money & says("show", "largest") & ~says("sum"))
+
+    def series(by: str) -> Column:
+        return form(_BY_TIME, F.lit(by), "sums", "series_filters", "limit")
+
+    return (
+        F.when(says("count") & (has_dimension | says("rows")), form(_TOTAL, count, "filters"))
+        .when(says("reversal"), form(_TOTAL, F.lit(f"MIN({COMMITTED})"), "filters"))
+        .when(says("cumulative"), form(_CUMULATIVE, measure, "series_filters", "limit"))
+        .when(says("semester") & F.col("month_filter").isNull(), by_semester)
+        .when(says("monthly") | matches(BY_MONTH), series("ano, mes"))
+        .when(says("yearly") | matches(BY_YEAR), series("ano"))
+        .when(has_dimension & about_money & ~says("rows"), by_member)
+        .when(wants_rows, form(_ROWS, measure, "filters", "direction", "limit"))
+        .when(about_money, form(_TOTAL, "sums", "filters"))
+        .when(has_dimension & says("show"), form(_MEMBERS, "dimension", "name_filter", "limit"))
+        .when(says("earliest"), _COVERAGE % "MIN")
+        .when(says("latest") | matches(r"\bate qu(?:e ano|ando)\b"), _COVERAGE % "MAX")
     )
 
 
@@ -177,29 +109,30 @@ def _translation() -> Column:
         texts = (F.lit(text).cast("string") for text in (name, statement, reply))
         return F.struct(*texts).cast("struct<outcome: string, statement: string, reply: string>")
 
-    return _first(
-        [
-            (_says("change"), outcome("declined", reply=READ_ONLY)),
-            (_says("internals"), outcome("declined", reply=PRIVATE)),
-            (_says("unpublished"), outcome("declined", reply=NOT_PUBLISHED)),
-            (_says(UNCLEAR) | _matches(_MISTYPED_YEAR), outcome("asked_back", reply=WHICH_PERIOD)),
-            (F.col("statement").isNull(), outcome("asked_back", reply=WHICH_SUBJECT)),
-        ],
-        outcome("translated", F.col("statement")),
+    return (
+        F.when(says("change"), outcome(DECLINED, reply=READ_ONLY))
+        .when(says("internals"), outcome(DECLINED, reply=PRIVATE))
+        .when(says("unpublished"), outcome(DECLINED, reply=NOT_PUBLISHED))
+        .when(says(UNCLEAR) | matches(MISTYPED_YEAR), outcome(ASKED_BACK, reply=WHICH_PERIOD))
+        .when(F.col("statement").isNull(), outcome(ASKED_BACK, reply=WHICH_SUBJECT))
+        .otherwise(outcome(TRANSLATED, F.col("statement")))
     )
 
 
 def translate_requests(log: DataFrame, budget_year: int) -> DataFrame:
-    """Per request, the `outcome` for its `input_text`: 'translated' with a `statement`, or else
-    'asked_back' or 'declined' with a `reply`. Each distinct question is translated once."""
-    text = F.coalesce(fold("input_text"), F.lit(""))
-    requests = log.select("request_id", "input_text").distinct().withColumn("text", text)
-    questions = log.select("input_text").distinct().select(text.alias("text")).distinct()
+    """Per request, the `outcome` for its `input_text`. Each distinct question is read once.
+
+    The outcome is 'translated' with a `statement`, or 'asked_back' or 'declined' with a `reply`.
+    """
+    text = fold_to_text("input_text").alias("text")
+    requests = log.select("request_id", "input_text").distinct().select("*", text)
+    questions = log.select("input_text").distinct().select(text).distinct()
     translations = (
         with_meanings(questions)
-        .withColumns(_slots(budget_year))
+        .withColumns(intent(budget_year))
         .withColumns(_clauses())
         .withColumn("statement", _statement())
         .select("text", _translation().alias("translation"))
     )
-    return join_lookup(requests, translations, ["text"]).select("request_id", "input_text", "translation.*")
+    translated = join_lookup(requests, translations, ["text"])
+    return translated.select("request_id", "input_text", "translation.*")

@@ -28,6 +28,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster and catalog, with the caller's SQL settings except those given.
+
+    It has none of the caller's temporary views or functions.
+    """
+    inherited = {
+        key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
+    }
+    session = spark.newSession()
+    for key, value in (inherited | dict(settings)).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -52,8 +52,8 @@ def declare_table(
 ) -> None:
     """Create an external Parquet table unless the name is taken."""
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    location = _location_sql(spark, path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} {location}")
+    storage = f"USING parquet {partitions} {_location_sql(spark, path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
 
 
 def register_table(
@@ -93,9 +93,12 @@ def _can_switch(
 
 
 def describe_tables(spark: SparkSession, database: str, under: str) -> DataFrame:
-    """One row per column of the database's tables that lie under a folder, with the table's rows."""
+    """One row per column of the database's tables under a folder, with the table's row count."""
     prefix = Folder(spark, under).qualified() + "/"
 
+    def lies_under_folder(table: str) -> bool:
+        return _details(spark, table_name(database, table)).get("Location", "").startswith(prefix)
+
     def describe(table: str) -> DataFrame:
         name = table_name(database, table)
         columns = spark.catalog.listColumns(name)
@@ -108,9 +111,5 @@ def describe_tables(spark: SparkSession, database: str, under: str) -> DataFrame
         return spark.table(name).agg(row_count()).select(*names, F.inline(listing), "n_rows")
 
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary").collect()
-    tables = [
-        describe(row.tableName)
-        for row in listed
-        if _details(spark, table_name(database, row.tableName)).get("Location", "").startswith(prefix)
-    ]
+    tables = [describe(row.tableName) for row in listed if lies_under_folder(row.tableName)]
     return reduce(DataFrame.union, tables, no_rows(spark, _LISTING_SCHEMA))

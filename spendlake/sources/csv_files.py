@@ -19,8 +19,11 @@ import spendlake
 from spendlake.sources import csv_tasks
 from spendlake.sources.scratch import checkpoint
 
-PIECE_BYTES = 32 << 20
-_FILE_OPENING_BYTES = 256 << 10
+PIECE_BYTES = 16 << 20
+
+# What a task should read, with the opening of a file counted as some bytes more.
+_TASK_BYTES = 128 << 20
+_FILE_OPENING_BYTES = 128 << 10
 
 # Tasks get their few functions with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(spendlake)
@@ -66,10 +69,11 @@ class CsvFiles:
     pieces: DataFrame
     folder: str | None = None
     tasks: int | None = None
+    has_cut_files: bool = False
 
     @classmethod
     def from_archive(cls, archive: DataFrame) -> "CsvFiles":
-        """Files kept in a table of `file_path` and `file_bytes`."""
+        """Files kept in a table of `file_path` and `file_bytes`, each parsed where it is read."""
         content = F.when(is_candidate(), F.col("file_bytes")).otherwise(F.lit(b""))
         return cls(archive.select("file_path", content.alias("content")))
 
@@ -78,16 +82,21 @@ class CsvFiles:
         cls, folder: str, listing: DataFrame, piece_bytes: int = PIECE_BYTES
     ) -> "CsvFiles":
         """The listed files of a folder. Those that are no candidates are never opened."""
-        sized = listing.select("file_path", (F.col("size") * is_candidate().cast("int")).alias("stop"))
-        largest, work = sized.agg(F.max("stop"), F.sum(F.col("stop") + _FILE_OPENING_BYTES)).first()
+        to_read = F.when(is_candidate(), F.col("size")).otherwise(0)
+        whole = listing.select("file_path", F.expr("0L AS start"), to_read.alias("stop"))
+        largest, work = whole.agg(
+            F.zeroifnull(F.max("stop")), F.zeroifnull(F.sum(F.col("stop") + _FILE_OPENING_BYTES))
+        ).first()
         cores = listing.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, ceil((work or 0) / max(piece_bytes, PIECE_BYTES)))
-        pieces = sized.where(F.col("stop") <= piece_bytes).withColumn("start", F.expr("0L"))
-        if (largest or 0) > piece_bytes:
-            ranges = _cut_at_records(folder, sized.where(F.col("stop") > piece_bytes), piece_bytes, tasks)
-            large = checkpoint(cls(ranges, folder, tasks)._with_file_context())
-            pieces = pieces.unionByName(large, allowMissingColumns=True)
-        return cls(pieces, folder, tasks)
+        tasks = max(cores, ceil(work / _TASK_BYTES))
+        if largest <= piece_bytes:
+            return cls(whole, folder, tasks)
+
+        is_large = F.col("stop") > piece_bytes
+        ranges = _cut_at_records(folder, whole.where(is_large), piece_bytes, tasks)
+        cut = checkpoint(cls(ranges, folder, tasks)._with_file_context())
+        pieces = whole.where(~is_large).unionByName(cut, allowMissingColumns=True)
+        return cls(pieces, folder, tasks, has_cut_files=True)
 
     def only(self, chosen: DataFrame) -> "CsvFiles":
         """The files whose `file_path` occurs in `chosen`."""
@@ -96,14 +105,16 @@ class CsvFiles:
     def outlines(self) -> DataFrame:
         """One row per file: its `headers`, `period_column`, `n_records` and any defects."""
         described = self._parse(keep_records=False).drop("start", "stop", "records")
-        per_file = [column for column in described.columns if column != "n_records"]
+        if not self.has_cut_files:
+            return described
+        per_file = described.drop("file_path", "n_records").columns
         return described.groupBy("file_path").agg(
+            *(F.max(column).alias(column) for column in per_file),
             F.sum("n_records").alias("n_records"),
-            *(F.max(column).alias(column) for column in per_file[1:]),
         )
 
     def blocks(self) -> DataFrame:
-        """The data `records` of well-formed files, a bounded number per row, with their headers."""
+        """The `records` of well-formed files, a bounded number per row, with their headers."""
         return self._parse(keep_records=True).where(is_well_formed())
 
     def _parse(self, keep_records: bool) -> DataFrame:
@@ -116,17 +127,17 @@ class CsvFiles:
         )
 
     def _with_file_context(self) -> DataFrame:
-        """Tell each piece its file's header and defects, so that all its pieces are judged alike."""
+        """Tell each piece its file's header and defects, so that all pieces are judged alike."""
         file = Window.partitionBy("file_path")
         earlier = file.orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
         first_record = F.when(F.size("headers") > 0, F.col("headers.raw"))
-        per_piece = self._parse(keep_records=False).drop("n_records", "records").distinct()
-        return per_piece.select(
+        defects = ("widest", "open_quote", "read_error")
+        return self._parse(keep_records=False).select(
             "file_path",
             "start",
             "stop",
             F.first(first_record, ignorenulls=True).over(earlier).alias("header"),
-            *(F.max(name).over(file).alias(name) for name in ("widest", "open_quote", "read_error")),
+            *(F.max(name).over(file).alias(name) for name in defects),
         )
 
 

@@ -8,9 +8,9 @@ import csv
 import io
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from itertools import batched, chain
+from itertools import accumulate, batched, chain
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -31,13 +31,31 @@ SEPARATOR = ";"
 
 # Fields that stand for a missing value, whether quoted or not.
 NULL_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "None",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 RECORDS_PER_BLOCK = 2_000
 
-_HEADER = pa.struct([(name, pa.string()) for name in ("raw", "staged", "clean", "silver", "type")])
+_HEADER = pa.struct(dict.fromkeys(("raw", "staged", "clean", "silver", "type"), pa.string()))
+_RECORD = pa.list_(pa.string())
 BLOCK_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -49,7 +67,7 @@ BLOCK_SCHEMA = pa.schema(
         "open_quote": pa.bool_(),
         "read_error": pa.string(),
         "n_records": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
+        "records": pa.list_(_RECORD),
     }
 )
 CUT_SCHEMA = pa.schema(
@@ -79,25 +97,22 @@ def find_cuts(
     """For the lines that begin in each stretch of a file, find where the last whole record ends.
 
     A task cannot know whether its first line continues a quoted field, so it answers for both
-    cases. The cut is null where no record ends.
+    cases. The cut is null where no record ends. A file that cannot be opened is cut anywhere,
+    since parsing it will report the error.
     """
     files, root = open_folder(folder)
     for stretch in _rows(batches):
-        raw = files.open_input_file(f"{root}/{stretch['file_path']}")
-        with io.BufferedReader(raw, 1 << 20) as stream:
-            if stretch["offset"]:
-                stream.seek(stretch["offset"] - 1)
-                stream.readline(stretch_bytes + 1)
-            start = stream.tell()
-            lines = stream.read(stretch["offset"] + stretch_bytes - start)
-            if not lines:
-                continue
-            lines += b"" if lines.endswith(b"\n") else stream.readline()
-        end = start + len(lines)
-        cuts = {"file_path": stretch["file_path"], "end": end}
+        path, offset = stretch["file_path"], stretch["offset"]
+        try:
+            start, lines = _whole_lines(files, f"{root}/{path}", offset, stretch_bytes)
+        except (FileNotFoundError, PermissionError):
+            start, lines = offset, b"\n"
+        if not lines:
+            continue
+        cuts = {"file_path": path, "end": start + len(lines)}
         for case, opening in (("cut_outside", b""), ("cut_inside", b'"')):
             whole = _WHOLE_RECORDS.match(opening + lines + b"\n").end()
-            cuts[case] = min(start + whole - len(opening), end) if whole else None
+            cuts[case] = min(start + whole - len(opening), cuts["end"]) if whole else None
         yield pa.RecordBatch.from_pylist([cuts], CUT_SCHEMA)
 
 
@@ -107,45 +122,75 @@ def parse_pieces(
     """Split pieces of files into blocks of records; each block repeats what is known of its file.
 
     A piece is a byte range of a file in `folder` or, without a folder, brings its `content`.
-    One that follows its file's header brings that as `header`.
+    One that follows its file's header brings that as `header`. Without `keep_records` a piece
+    gives one block that only counts them.
     """
+    pending, n_lines = [], 0
+    for block in _blocks(folder, keep_records, _rows(batches)):
+        # Small files share an Arrow batch, which costs more to send than they do to parse.
+        pending.append(block)
+        n_lines += 1 + len(block["records"])
+        if n_lines > RECORDS_PER_BLOCK:
+            yield _to_arrow(pending)
+            pending, n_lines = [], 0
+    if pending:
+        yield _to_arrow(pending)
+
+
+def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each row's `file_bytes` to its `file_path`. A file appears only once it is whole."""
+    files, root = open_folder(folder)
+    create_folder = cache(files.create_dir)
+    for batch in batches:
+        for row in batch.to_pylist():
+            target = f"{root}/{row['file_path']}"
+            parent = target.rpartition("/")[0]
+            create_folder(parent)
+            draft = f"{parent}/.draft-{uuid4().hex}"
+            with files.open_output_stream(draft, compression=None) as stream:
+                stream.write(row["file_bytes"])
+            files.move(draft, target)
+        yield batch.select(["file_path"])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _whole_lines(files: fs.FileSystem, path: str, offset: int, length: int) -> tuple[int, bytes]:
+    """The lines that begin within a range of a file, and where the first of them begins."""
+    with io.BufferedReader(files.open_input_file(path), 1 << 20) as stream:
+        if offset:
+            stream.seek(offset - 1)
+            stream.readline(length + 1)
+        start = stream.tell()
+        lines = stream.read(offset + length - start)
+        if lines and not lines.endswith(b"\n"):
+            lines += stream.readline()
+    return start, lines
+
+
+def _blocks(folder: str | None, keep_records: bool, pieces: Iterable[dict]) -> Iterator[dict]:
     files, root = open_folder(folder) if folder else (None, None)
-    describe = cache(_describe_header)
-    for piece in _rows(batches):
+    describe, no_records = cache(_describe_header), pa.array([], _RECORD)
+    for piece in pieces:
         try:
-            content = _read_range(files, root, piece) if files else piece["content"]
+            content = _read_range(files, root, piece) if files else piece.pop("content")
         except (FileNotFoundError, PermissionError) as error:
             if keep_records:
                 raise
             content, piece["read_error"] = b"", str(error)
         records = _records(content, piece)
         header = piece.get("header") or next(records, [])
-        widest, blocks = max(piece.get("widest") or 0, len(header)), []
+        widest, n_records, kept = max(piece.get("widest") or 0, len(header)), 0, []
         for block in batched(records, RECORDS_PER_BLOCK):
             widest = max(widest, *map(len, block))
-            blocks.append((len(block), _to_arrow(block if keep_records else ())))
-        known = piece | describe(tuple(header)) | {"widest": widest}
-        shared = pa.RecordBatch.from_pylist([known], BLOCK_SCHEMA).columns[:-2]
-        for count, block in blocks or [(0, _to_arrow(()))]:
-            yield pa.record_batch([*shared, pa.array([count]), block], schema=BLOCK_SCHEMA)
-
-
-def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's `file_bytes` to its `file_path`. A file appears only once it is whole."""
-    files, root = open_folder(folder)
-    for row in _rows(batches):
-        target = f"{root}/{row['file_path']}"
-        parent = target.rpartition("/")[0]
-        files.create_dir(parent)
-        draft = f"{parent}/.draft-{uuid4().hex}"
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(row["file_bytes"])
-        files.move(draft, target)
-        yield pa.record_batch({"file_path": [row["file_path"]]})
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
+            n_records += len(block)
+            if keep_records:
+                kept.append(pa.array(block, _RECORD))
+        known = piece | describe(tuple(header)) | {"widest": widest, "n_records": n_records}
+        for block in kept or [no_records]:
+            yield known | {"records": block}
 
 
 def _read_range(files: fs.FileSystem, root: str, piece: dict) -> bytes:
@@ -159,6 +204,7 @@ def _records(content: bytes, piece: dict) -> Iterator[list[str]]:
     """The records of a piece without empty lines. Notes in `piece` if a quote is left open.
 
     An extra last line tells: it comes back as fields of its own only from outside a quote.
+    A carriage return that ends no line is data, so it is hidden from the reader.
     """
     csv.field_size_limit(2**31 - 1)
     lines = io.TextIOWrapper(io.BytesIO(content), ENCODING, newline="\n")
@@ -181,8 +227,12 @@ def _describe_header(header: tuple[str, ...]) -> dict:
     return {"headers": headers, "period_column": period_column(list(map(clean_name, header)))}
 
 
-def _to_arrow(block: Iterable[list[str]]) -> pa.ListArray:
-    records = pa.array(block, pa.list_(pa.string()))
-    missing = pc.is_in(records.values, pa.array(NULL_TOKENS))
-    records = pa.ListArray.from_arrays(records.offsets, pc.if_else(missing, None, records.values))
-    return pa.ListArray.from_arrays([0, len(records)], records)
+def _to_arrow(blocks: Sequence[dict]) -> pa.RecordBatch:
+    """The blocks as one batch, with the null tokens of all their fields replaced at once."""
+    per_block = [block.pop("records") for block in blocks]
+    records = pa.concat_arrays(per_block)
+    fields = pc.if_else(pc.is_in(records.values, pa.array(NULL_TOKENS)), None, records.values)
+    records = pa.ListArray.from_arrays(records.offsets, fields)
+    nested = pa.ListArray.from_arrays([0, *accumulate(map(len, per_block))], records)
+    described = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA).drop_columns("records")
+    return described.append_column("records", nested)

@@ -1,5 +1,6 @@
 """An export of the lake's inputs: one Parquet table per input, all in one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from math import ceil
@@ -43,16 +44,18 @@ class Export:
         write_extracts(self.table(BRONZE), folder)
         return folder
 
-    def replay(self, name: str, batches: int) -> DataFrame:
-        """A table as a file stream that delivers its rows in about that many batches.
+    def replay(self, name: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A table as a file stream that delivers all its rows in about that many batches.
 
-        A table with enough files is streamed where it lies; otherwise a split copy is.
+        A table with enough files is streamed where it lies. Otherwise the columns are copied to
+        enough files for every batch to keep all cores busy.
         """
-        path, rows = self._path(name), self.table(name)
+        path, rows = self._path(name), self.table(name).select(*columns)
         n_files = len(rows.inputFiles())
         if n_files < batches:
             path = scratch_folder(self.spark, "replay")
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+            wanted = batches * self.spark.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / wanted)).parquet(path)
             n_files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
         stream = self.spark.readStream.schema(rows.schema)
         return stream.option("maxFilesPerTrigger", max(1, ceil(n_files / batches))).parquet(path)

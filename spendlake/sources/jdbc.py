@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from spendlake.model import LOADED_AT
 
@@ -13,7 +13,7 @@ ROWS_PER_FETCH = 35_000
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """One table behind a JDBC URL. `properties` holds the user, password and driver class.
+    """One table behind a JDBC URL. `properties` are further JDBC options, such as the user.
 
     Reading splits the table into `connections` ranges of `split_column`, which must be a number,
     date or timestamp. A row id splits evenly even when one load holds much of the table.
@@ -26,33 +26,35 @@ class JdbcTable:
     connections: int = 32
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every row and column of this table, and nothing else in the database."""
-        bounds = spark.read.format("jdbc").options(**self.bounds_options()).load()
-        low, high = bounds.select([bounds[name].cast("string") for name in bounds.columns]).first()
-        return spark.read.format("jdbc").options(**self.read_options(low, high)).load()
+        """Every row and column of this table, and nothing else in the database.
+
+        The bounds only place the cuts: the outer ranges are open, and one takes the nulls.
+        """
+        reader = self._reader(spark).options(dbtable=self.table, fetchsize=ROWS_PER_FETCH)
+        low, high = self._bounds(spark)
+        if low is None:
+            return reader.load()
+        return reader.load(
+            partitionColumn=self.split_column,
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=self.connections,
+        )
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self.write_options()).mode("append").save()
-
-    def bounds_options(self) -> dict[str, str]:
+        """Insert the rows, one transaction per connection. A missing table is created."""
+        rows.write.format("jdbc").options(**self.properties).mode("append").save(
+            url=self.url,
+            dbtable=self.table,
+            batchsize=ROWS_PER_INSERT,
+            numPartitions=self.connections,
+        )
+
+    def _bounds(self, spark: SparkSession) -> tuple[str | None, str | None]:
         column = self.split_column
         query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}"
-        return {**self.properties, "url": self.url, "query": query}
-
-    def read_options(self, low: str | None, high: str | None) -> dict[str, str]:
-        """The bounds only place the cuts: the outer ranges are open, and one takes the nulls."""
-        options = {**self._table_options(), "fetchsize": str(ROWS_PER_FETCH)}
-        if low is None or high is None:
-            return options
-        return options | {"partitionColumn": self.split_column, "lowerBound": low, "upperBound": high}
-
-    def write_options(self) -> dict[str, str]:
-        return {**self._table_options(), "batchsize": str(ROWS_PER_INSERT)}
-
-    def _table_options(self) -> dict[str, str]:
-        return {
-            **self.properties,
-            "url": self.url,
-            "dbtable": self.table,
-            "numPartitions": str(self.connections),
-        }
+        bounds = self._reader(spark).load(query=query)
+        return tuple(bounds.selectExpr("string(low)", "string(high)").first())
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self.properties, url=self.url)

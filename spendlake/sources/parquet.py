@@ -21,14 +21,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that leaves no success marker for catalog crawlers to trip over."""
     writer = rows.write.format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-
-
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives small partitions one file each and splits large ones over many tasks."""
-    if not partition_by:
-        return parquet_writer(rows)
-    return parquet_writer(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by)

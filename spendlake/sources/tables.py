@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from spendlake.functions.text import quoted
 from spendlake.sources.catalog import register_table
 from spendlake.sources.folders import Folder
-from spendlake.sources.parquet import no_rows, partitioned_writer, read_parquet
+from spendlake.sources.parquet import no_rows, parquet_writer, read_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -70,6 +70,13 @@ def _note_name(number: int) -> str:
     return f"{number:010}.json"
 
 
+def _remember(batches: list[str], batch: str | None) -> list[str]:
+    if batch is None:
+        return batches
+    series = batch.rpartition("/")[0]
+    return [*(known for known in batches if not known.startswith(f"{series}/")), batch]
+
+
 class _StoredTable:
     """A table folder with its numbered notes."""
 
@@ -121,10 +128,13 @@ class PartitionedTable(_StoredTable):
     """
 
     def overwrite_partitions(self, batch: DataFrame) -> None:
-        """Replace the partitions that the batch has rows for and leave all others untouched."""
+        """Replace the partitions that the batch has rows for and leave all others untouched.
+
+        Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        """
         previous = self.latest()
         batch = merge_schema(previous and previous.schema, batch)
-        writer = partitioned_writer(batch, self.partition_by)
+        writer = parquet_writer(batch.hint("rebalance", *self.partition_by), self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
         if previous is None or batch.columns != previous.schema.names:
             self._publish(previous, batch.schema)
@@ -143,7 +153,8 @@ class VersionedTable(_StoredTable):
 
     No file is ever replaced, so a batch may be computed from the table that it is written to.
     A write that names its `batch` is skipped if the table already holds a batch of that name.
-    Partition columns, if any, must be integers or dates.
+    Of the names '<series>/<number>' only each series' last is remembered, since a stream replays
+    no other. Partition columns, if any, must be integers or dates.
     """
 
     def overwrite(
@@ -170,8 +181,13 @@ class VersionedTable(_StoredTable):
             return previous
         dropped = {self._partition_path(values) for values in replacing}
         kept = [folder for folder in previous.folders if folder.partition("/")[2] not in dropped]
-        batches = [*previous.batches, batch] if batch else previous.batches
-        return self._write(previous, rows, kept, batches, properties)
+        return self._write(previous, rows, kept, _remember(previous.batches, batch), properties)
+
+    def compact(self) -> Version:
+        """Rewrite the rows of many small appends as one version with files of a good size."""
+        version = self.current()
+        rows = self.read(version.number).hint("rebalance", *self.partition_by)
+        return self._write(version, rows, [], version.batches, version.properties)
 
     def holds(self, batch: str | None) -> bool:
         latest = self.latest()
@@ -205,7 +221,7 @@ class VersionedTable(_StoredTable):
     ) -> Version:
         rows = merge_schema(previous and previous.schema, rows)
         folders = [f"write_id=w{uuid4().hex}"]
-        partitioned_writer(rows, self.partition_by).save(f"{self.path}/{folders[0]}")
+        parquet_writer(rows, self.partition_by).save(f"{self.path}/{folders[0]}")
         for _ in self.partition_by:
             folders = [
                 f"{folder}/{name}"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.service.requests import statement_of
 from spendlake.sources.tables import VersionedTable
-from spendlake.streaming.sinks import start_merging
+from spendlake.streaming.sinks import first_arrivals, start_merging
 
 IDLE_SECONDS = 600
 ACTIVITY_SCHEMA = (
@@ -32,25 +32,20 @@ def _summarise(spans: DataFrame, by: str) -> DataFrame:
 def track_activity(
     requests: DataFrame, activity: VersionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append slot summaries of the requests not seen before. The state is one id per request."""
-    unseen = (
-        requests.where("session_id IS NOT NULL")
-        .select(
-            "request_id",
-            "session_id",
-            F.floor(F.unix_seconds("requested_at") / IDLE_SECONDS).alias("slot"),
-            F.col("requested_at").alias("started_at"),
-            F.col("requested_at").alias("ended_at"),
-            F.lit(1).alias("n_requests"),
-            statement_of("parameters").isNull().cast("int").alias("n_without_sql"),
-        )
-        .dropDuplicates(["request_id"])
+    """Append slot summaries of the requests not seen before. The state has a row per request."""
+    spans = requests.where("session_id IS NOT NULL").select(
+        "request_id",
+        "session_id",
+        F.floor(F.unix_seconds("requested_at") / IDLE_SECONDS).alias("slot"),
+        F.col("requested_at").alias("started_at"),
+        statement_of("parameters").isNull().cast("int").alias("n_without_sql"),
     )
 
-    def append(rows: DataFrame, batch: str) -> None:
-        activity.append(_summarise(rows, "slot"), batch)
+    def append(unseen: DataFrame, batch: str) -> None:
+        singles = unseen.withColumns({"ended_at": F.col("started_at"), "n_requests": F.lit(1)})
+        activity.append(_summarise(singles, "slot"), batch)
 
-    return start_merging(unseen, activity, append, checkpoint, every)
+    return start_merging(first_arrivals(spans), activity, append, checkpoint, every, "update")
 
 
 def conversations(activity: DataFrame) -> DataFrame:

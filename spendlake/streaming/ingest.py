@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlake.functions.text import digest
 from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.operators.joins import narrow_to_keys
 from spendlake.plans.staging import load_history, stage_files
+from spendlake.session import side_session
 from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
 from spendlake.sources.folders import HIDDEN_PREFIXES, Folder
 from spendlake.sources.tables import VersionedTable
@@ -18,6 +20,7 @@ ROW_DIGEST = "row_digest"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "100000d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch_drop_folder(
@@ -33,8 +36,11 @@ def watch_drop_folder(
     `load_history` tells which files failed and why.
     """
     root = Folder(staging.spark, drop_folder).qualified()
+    # Spark would otherwise look up each file of a batch in a task of its own.
+    listing_tasks = {_LISTING_TASKS: str(staging.spark.sparkContext.defaultParallelism)}
     arrivals = (
-        staging.spark.readStream.format("binaryFile")
+        side_session(staging.spark, listing_tasks)
+        .readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
         .load(root)
@@ -71,11 +77,10 @@ def drop_reloaded_rows(
     only the digests of the files that it has rows of. Copies collapse before the shuffle.
     """
     content = (*SOURCE_COLUMNS, SOURCE_FILE)
-    digest = F.unhex(F.sha2(F.to_json(F.array(*content)), 256))
 
     def append_unseen(rows: DataFrame, batch: str) -> None:
         unseen = rows.groupBy(*content).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        unseen = unseen.withColumn(ROW_DIGEST, digest)
+        unseen = unseen.withColumn(ROW_DIGEST, digest(F.to_json(F.array(*content))))
         if table.exists():
             seen = narrow_to_keys(table.read(), rows, SOURCE_FILE).select(ROW_DIGEST)
             unseen = unseen.join(seen, ROW_DIGEST, "left_anti")

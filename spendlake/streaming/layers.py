@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.functions.money import row_count, total
-from spendlake.model import COMMITTED, LIQUIDATED, LOADED_AT, PAID, PERIOD
+from spendlake.model import COMMITTED, FACT_SOURCES, LIQUIDATED, LOADED_AT, PAID, PERIOD
 from spendlake.operators.silver import to_silver
 from spendlake.operators.star import to_fact
 from spendlake.sources.bronze import BRONZE_SCHEMA, EXTRACT_DATE, with_extract_date
@@ -43,20 +43,24 @@ def keep_fact_current(
     ignored. The table notes each period's day, so no batch reads or rewrites stored rows.
     """
     period = F.format_string("%s/%s", *PERIOD)
-    day = F.col(EXTRACT_DATE).cast("string")
+    newest_day = F.max(EXTRACT_DATE).cast("string")
 
     def merge(raw: DataFrame, batch: str) -> None:
         rows = to_fact(to_silver(raw), keep=[EXTRACT_DATE])
-        stored_days = fact.current().properties if fact.exists() else {}
-        arrived = rows.groupBy(*PERIOD).agg(period.alias("key"), F.max(EXTRACT_DATE).cast("string").alias("day")).collect()
-        newer = [each for each in arrived if each.day > stored_days.get(each.key, "")]
-        days = stored_days | {each.key: each.day for each in newer}
-        wanted = [f"{each.key} {days[each.key]}" for each in arrived]
-        current = rows.where(F.concat_ws(" ", period, day).isin(wanted))
-        fact.append(current, batch, days, replacing=[(each.ano, each.mes) for each in newer])
-
-    without_names = bronze.drop(*(name for name in bronze.columns if name.startswith("nome_")))
-    return start_merging(without_names, fact, merge, checkpoint, every)
+        days = dict(fact.current().properties) if fact.exists() else {}
+        partitions = rows.groupBy(*PERIOD).agg(period, newest_day).collect()
+        superseded, wanted = [], []
+        for year, month, key, day in partitions:
+            if day > days.get(key, ""):
+                superseded.append((year, month))
+                days[key] = day
+            wanted.append(f"{key} {days[key]}")
+        current = rows.where(F.concat_ws(" ", period, EXTRACT_DATE).isin(wanted))
+        fact.append(current.hint("rebalance", *PERIOD), batch, days, replacing=superseded)
+
+    # A micro-batch cannot prune the stream's scan, so the unused columns go before it.
+    needed = bronze.select(EXTRACT_DATE, *FACT_SOURCES)
+    return start_merging(needed, fact, merge, checkpoint, every)
 
 
 def monthly_totals(staging: DataFrame) -> DataFrame:

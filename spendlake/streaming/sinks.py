@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendlake.session import session_settings
@@ -17,6 +18,17 @@ _STATE_SETTINGS = {
 }
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch in which it first arrives. Needs the output mode 'update'.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregation collapses them
+    before the shuffle. Within a batch, also a replayed one, the clock stands still.
+    """
+    now = F.current_timestamp()
+    seen = stream.groupBy(*stream.columns).agg((F.min(now) == F.max(now)).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Poll at an interval such as '1 minute' or, without one, stop when the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
