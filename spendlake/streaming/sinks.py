@@ -24,9 +24,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     `dropDuplicates` would send all copies of a row to one task; an aggregation collapses them
     before the shuffle. Within a batch, also a replayed one, the clock stands still.
     """
-    now = F.current_timestamp()
-    seen = stream.groupBy(*stream.columns).agg((F.min(now) == F.max(now)).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_arrived) = max(_arrived) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
