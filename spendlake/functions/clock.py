@@ -47,3 +47,9 @@ def _day_of(seconds: Column) -> Column:
 def utc_midnight(day: Column) -> Column:
     """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
+def in_utc_year(timestamp: str, year: int) -> Column:
+    """Stated as a range of instants, which a scan can use to skip files."""
+    first, last = (end.replace(year=year) for end in (datetime.min, datetime.max))
+    return F.col(timestamp).between(instant(first), instant(last))

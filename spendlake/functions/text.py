@@ -44,11 +44,6 @@ def fold_to_text(text: Column | str) -> Column:
     return F.coalesce(F.trim(F.regexp_replace(plain_lower(text), " {2,}", " ")), F.lit(""))
 
 
-def digest(text: Column | str) -> Column:
-    """32 bytes that stand for a text of any length in a shuffle."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def one_edit_keys(text: Column) -> Column:
     """Hashes of the text with a wildcard in place of each character and in each gap.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.text import digest
+from spendlake.functions.hashes import digest
 from spendlake.operators.joins import join_lookup
 
 LONGEST_PHRASE = 3

@@ -8,13 +8,14 @@ node's least neighbour is found by aggregation, so no task ever holds a hub's ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.operators.joins import join_lookup
 from spendlake.sources.scratch import checkpoint
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
     least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    moved = edges.join(least, "parent", "left")
+    moved = join_lookup(edges, least, ["parent"])
     return moved.selectExpr("node", "coalesce(least, parent) AS parent")
 
 

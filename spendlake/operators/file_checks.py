@@ -1,14 +1,20 @@
 """Judging CSV files by their headers and shape, and turning their records into rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.headers import MONEY_PREFIX
 from spendlake.functions.money import parse_float, parse_money, row_count, total
 from spendlake.functions.periods import parse_period
+from spendlake.functions.text import quoted
 from spendlake.model import DIMENSIONS, PERIOD, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.sources.csv_files import CsvFiles, is_candidate, is_well_formed
 
+LOADED = "loaded"
+REPORT_SCHEMA = "file_path string, status string, n_rows bigint, error string"
+
 
 def _position(kind: str, name: Column) -> Column:
     """Where in its records a file has the header with this clean or staged name; -1 if nowhere."""
@@ -24,9 +30,13 @@ def _clashing_headers(kind: str) -> Column:
     return F.expr(f"filter(headers, header -> {shared})")
 
 
-def load_report(files: CsvFiles) -> DataFrame:
-    """One row per file: whether staging takes it, with how many rows, or why not."""
-    unknown = F.array_except("headers.clean", F.lit(list(SOURCE_COLUMNS)))
+def _unknown_headers(columns: Sequence[str]) -> Column:
+    return F.array_except("headers.clean", F.split(F.lit(" ".join(columns)), " "))
+
+
+def load_report(files: CsvFiles, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """One row per file: whether a table of `columns` takes it, with how many rows, or why not."""
+    unknown = _unknown_headers(columns)
     too_wide = F.format_string("a record has %d fields, the header %d", "widest", F.size("headers"))
     clashing = F.to_json(_clashing_headers("clean")["raw"])
     obstacles = [
@@ -44,7 +54,7 @@ def load_report(files: CsvFiles) -> DataFrame:
 
     first_obstacle = F.coalesce(
         *(F.when(applies, outcome(status, error)) for applies, status, error in obstacles),
-        outcome("loaded", F.lit(None)),
+        outcome(LOADED, F.lit(None)),
     )
     return (
         files.outlines()
@@ -52,21 +62,35 @@ def load_report(files: CsvFiles) -> DataFrame:
         .selectExpr(
             "file_path",
             "outcome.status",
-            "if(outcome.status = 'loaded', n_records, 0) AS n_rows",
+            f"if(outcome.status = '{LOADED}', n_records, 0) AS n_rows",
             "outcome.error",
         )
     )
 
 
-def staging_rows(loadable: CsvFiles) -> DataFrame:
-    """The records as text under the source columns, matched by clean name, with their file."""
-    positions = (
-        f"int(array_position(headers.clean, '{name}')) - 1 AS {name}" for name in SOURCE_COLUMNS
+def report_on_staged(files: CsvFiles, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`load_report` once the files' `staging_rows` are stored: only those without rows are reread.
+
+    One that gave no rows then and has some now was still being written, or briefly out of reach.
+    """
+    sizes = staged.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(row_count())
+    others = load_report(files.without(sizes), columns).selectExpr(
+        "file_path",
+        "if(n_rows > 0, 'unreadable', status) AS status",
+        "0L AS n_rows",
+        "if(n_rows > 0, 'the file changed while it was read', error) AS error",
     )
-    fields = (f"get(record, {name}) AS {name}" for name in SOURCE_COLUMNS)
+    return others.union(sizes.select("file_path", F.lit(LOADED), "n_rows", F.lit(None)))
+
+
+def staging_rows(files: CsvFiles, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """The loadable files' records as text in `columns`, matched by clean name, with their file."""
+    positions = (f"int(array_position(headers.clean, '{name}')) - 1" for name in columns)
+    fields = (f"get(record, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns))
     return (
-        loadable.blocks()
-        .selectExpr("file_path", "records", *positions)
+        files.blocks()
+        .where(~_has_clash("clean") & (F.size(_unknown_headers(columns)) == 0))
+        .selectExpr("file_path", "records", f"array({', '.join(positions)}) AS at")
         .withColumn("record", F.explode("records"))
         .selectExpr(*fields, f"file_path AS {SOURCE_FILE}")
     )

@@ -84,12 +84,15 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
 
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """At least the stored rows whose `key` occurs in the batch, found by a filter on the scan.
+    """The stored rows whose `key` occurs in the batch, found with a filter on the scan.
 
     Parquet then skips what a small batch cannot concern. With more than `PUSHED_KEYS` keys in
-    the batch their range is used in place of their list.
+    the batch the scan gets their range in place of their list, and a join does the rest.
     """
-    keys = [value for (value,) in batch.select(key).distinct().take(PUSHED_KEYS + 1)]
-    if len(keys) <= PUSHED_KEYS:
-        return stored.where(F.col(key).isin(keys))
-    return stored.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+    keys = batch.select(key).distinct()
+    listed = [value for (value,) in keys.take(PUSHED_KEYS + 1)]
+    if len(listed) <= PUSHED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    keys, found = checkpoint_and_measure(keys, least=F.min(key), greatest=F.max(key))
+    in_range = stored.where(F.col(key).between(found["least"], found["greatest"]))
+    return join_lookup(in_range, keys, [key], "left_semi")

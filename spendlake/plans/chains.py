@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.clock import as_utc, from_micros, local_day_of
 from spendlake.functions.money import row_count
-from spendlake.model import GOLD_DATABASE, SILVER_DATABASE
+from spendlake.model import FACT_TABLE, GOLD_DATABASE, SILVER_DATABASE
 from spendlake.plans.gold import Gold
 from spendlake.plans.silver import Silver
-from spendlake.plans.staging import extract_to_bronze, load_folder
+from spendlake.plans.staging import USUAL_LAYOUT, Layout, extract_to_bronze, load_folder
 from spendlake.sources.bronze import EXTRACT_DATE, day_folder_of, read_days
 from spendlake.sources.folders import Folder
 from spendlake.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("staging", "bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,7 +40,7 @@ class Lake:
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> "Lake":
         """A lake with one subfolder of `root` per layer, except where told otherwise."""
-        folders = {layer: f"{root}/{layer}" for layer in ("staging", "bronze", "silver", "gold")}
+        folders = {layer: f"{root}/{layer}" for layer in LAYERS}
         return cls(**(folders | elsewhere))
 
     def open_silver(self, spark: SparkSession) -> Silver:
@@ -47,6 +49,17 @@ class Lake:
     def open_gold(self, spark: SparkSession) -> Gold:
         return Gold(spark, self.gold, self.gold_database)
 
+    def versioned_tables(self, spark: SparkSession) -> list[VersionedTable]:
+        """The tables that keep their earlier states: all but bronze and the fact."""
+        paths = [
+            f"{layer}/{name}"
+            for layer in (self.silver, self.gold)
+            for name in Folder(spark, layer).names()
+            if name != FACT_TABLE
+        ]
+        tables = (VersionedTable(spark, path) for path in (self.staging, *paths))
+        return [table for table in tables if table.exists()]
+
 
 def run_daily(spark: SparkSession, lake: Lake, run_time: datetime) -> None:
     """Bronze to silver and, once that has succeeded, silver to gold."""
@@ -71,11 +84,15 @@ def catch_up(spark: SparkSession, lake: Lake, runs: DataFrame) -> None:
 
 
 def run_from_files(
-    spark: SparkSession, drop_folder: str, lake: Lake, run_time: datetime
+    spark: SparkSession,
+    drop_folder: str,
+    lake: Lake,
+    run_time: datetime,
+    layout: Layout = USUAL_LAYOUT,
 ) -> DataFrame:
     """Carry the drop folder through all layers and return what became of each file."""
     batch = f"run of {as_utc(run_time).isoformat()}"
-    report = load_folder(spark, drop_folder, lake.staging, run_time, batch)
+    report = load_folder(spark, drop_folder, lake.staging, run_time, batch, layout)
     staging = VersionedTable(spark, lake.staging)
     if staging.exists():
         extract_to_bronze(staging.read(), lake.bronze, run_time, replace_day=True)

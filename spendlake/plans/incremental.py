@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.clock import utc_day_of
+from spendlake.functions.hashes import fingerprint
+from spendlake.functions.money import row_count
 from spendlake.model import LOADED_AT, PERIOD, SOURCE_FILE
-from spendlake.operators.joins import join_lookup, narrow_to_keys
+from spendlake.operators.joins import join_lookup, join_null_safe, narrow_to_keys
 from spendlake.operators.star import stack_members
 from spendlake.plans.gold import Gold
 from spendlake.sources.scratch import checkpoint, checkpoint_and_measure
@@ -24,21 +26,19 @@ _LATEST_DAY = "latest_day"
 def compare_periods(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per period, what a refresh with the batch does to it and how many rows it has afterwards.
 
-    A period is unchanged only if both sides hold exactly the same rows equally often.
+    A period is unchanged if both sides hold the same rows equally often. Only a fingerprint per
+    period is shuffled, since comparing the rows themselves would cost more than rewriting them.
     """
-    sides = stored.select(*batch.columns, F.lit(False).alias("is_new")).union(
-        batch.withColumn("is_new", F.lit(True))
-    )
-    outcome = """
-        CASE WHEN sum(old) = 0 THEN 'added'
-             WHEN sum(new) = 0 THEN 'kept'
-             WHEN every(old = new) THEN 'unchanged'
-             ELSE 'rewritten' END AS outcome"""
-    return (
-        sides.groupBy(*batch.columns)
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-        .groupBy(*PERIOD)
-        .agg(F.expr(outcome), F.expr("if(sum(new) = 0, sum(old), sum(new)) AS n_rows"))
+    content = F.struct(row_count(), fingerprint(batch.columns).alias("fingerprint"))
+    old = stored.groupBy(*PERIOD).agg(content.alias("old"))
+    new = batch.groupBy(*PERIOD).agg(content.alias("new"))
+    return join_null_safe(old, new, PERIOD, "full").selectExpr(
+        *PERIOD,
+        """CASE WHEN old IS NULL THEN 'added'
+                WHEN new IS NULL THEN 'kept'
+                WHEN old = new THEN 'unchanged'
+                ELSE 'rewritten' END AS outcome""",
+        "coalesce(new.n_rows, old.n_rows) AS n_rows",
     )
 
 

@@ -2,21 +2,29 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.functions.clock import instant, local_day
-from spendlake.model import PROCESSED_AT, SILVER_DATABASE, SILVER_TABLE
+from spendlake.functions.money import row_count, total
+from spendlake.model import PAID, PROCESSED_AT, SILVER_DATABASE, SILVER_TABLE, TOTAL_TYPE
 from spendlake.operators.silver import split_by_validity, to_silver
 from spendlake.session import map_concurrently
 from spendlake.sources.bronze import EXTRACT_DATE, day_folder, read_day
 from spendlake.sources.catalog import ensure_database, table_name
+from spendlake.sources.parquet import no_rows
 from spendlake.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "tb_quarentena"
 
+_HISTORY_SCHEMA = (
+    f"version bigint, {EXTRACT_DATE} date, n_rows bigint, paid {TOTAL_TYPE}, is_current boolean"
+)
+
 
 class Silver:
     """The silver layer in a folder. Each write replaces all rows and becomes a new version."""
@@ -59,6 +67,21 @@ class Silver:
         )
         map_concurrently(self.spark, lambda write: write(), writes)
 
+    def history(self) -> DataFrame:
+        """One row per version, read back from its files: its day, rows and payments."""
+        versions = self.table.history()
+        summaries = (
+            self.table.read(version.number).agg(
+                F.lit(version.number),
+                F.lit(version.properties.get(EXTRACT_DATE)).cast("date"),
+                row_count(),
+                total(PAID) if PAID in version.schema.names else F.lit(None),
+                F.lit(version is versions[-1]),
+            )
+            for version in versions
+        )
+        return reduce(DataFrame.union, summaries, no_rows(self.spark, _HISTORY_SCHEMA))
+
     def register(self) -> None:
         """Create the database or update its location, and point the table at the latest version."""
         ensure_database(self.spark, self.database, f"{self.folder}/{self.database}.db")

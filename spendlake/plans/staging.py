@@ -1,25 +1,90 @@
 """From the drop folder to the append-only staging table, and from there to bronze."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.clock import instant, local_day
+from spendlake.functions.headers import clean_name
+from spendlake.functions.money import parse_float
 from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
-from spendlake.operators.file_checks import load_report, staging_rows
+from spendlake.operators.file_checks import (
+    REPORT_SCHEMA,
+    load_report,
+    report_on_staged,
+    staging_rows,
+)
 from spendlake.sources.bronze import EXTRACT_DATE, write_extracts
 from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
 from spendlake.sources.jdbc import JdbcTable
 from spendlake.sources.parquet import read_parquet
 from spendlake.sources.reports import store_report
+from spendlake.sources.scratch import checkpoint, store
 from spendlake.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 _REPORT = "load_report"
-_REPORT_SCHEMA = "file_path string, status string, n_rows bigint, error string"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of staging, by clean name. A file with any other header is not loaded.
+
+    Values stay text, except in the column `as_float`, where one that is no number fails its file.
+    """
+
+    columns: Sequence[str] = SOURCE_COLUMNS
+    as_float: str | None = None
+
+    def __post_init__(self) -> None:
+        if unclean := [name for name in self.columns if not name or name != clean_name(name)]:
+            raise ValueError(f"These columns are not given by their clean names: {unclean}")
+        if self.as_float not in (None, *self.columns):
+            raise ValueError(f"{self.as_float} is not among the columns")
+
+
+USUAL_LAYOUT = Layout()
+
+
+class _Load:
+    """The `rows` that some files add to staging, each file wholly or not at all."""
+
+    def __init__(self, files: CsvFiles, layout: Layout, run_time: datetime):
+        self._refused = None
+        if layout.as_float:
+            self._refused = checkpoint(_files_without_floats(files, layout))
+            files = files.without(self._refused)
+        self._files, self._columns = files, layout.columns
+        values = (
+            parse_float(name).alias(name) if name == layout.as_float else name
+            for name in layout.columns
+        )
+        audit = instant(run_time).alias(LOADED_AT), SOURCE_FILE
+        self.rows = staging_rows(files, layout.columns).select(*values, *audit)
+
+    def store_report(self, stored_rows: DataFrame, staging_folder: str) -> str:
+        """Write down what became of each file, log the failures, and return the report's path."""
+        report = report_on_staged(self._files, stored_rows, self._columns)
+        if self._refused is not None:
+            report = report.union(self._refused)
+        failed = F.col("error").isNotNull()
+        return store_report(report, f"{staging_folder}/_reports", warn_if=failed)
+
+
+def _files_without_floats(files: CsvFiles, layout: Layout) -> DataFrame:
+    text = F.col(layout.as_float)
+    error = F.format_string(f"{layout.as_float} holds '%s', which is no number", F.min(text))
+    return (
+        staging_rows(files, layout.columns)
+        .where(text.isNotNull() & parse_float(layout.as_float).isNull())
+        .groupBy(F.col(SOURCE_FILE).alias("file_path"))
+        .agg(F.lit("bad_value"), F.lit(0), error)
+    )
 
 
 def load_folder(
@@ -28,6 +93,7 @@ def load_folder(
     staging_folder: str,
     run_time: datetime,
     batch: str | None = None,
+    layout: Layout = USUAL_LAYOUT,
     database: JdbcTable | None = None,
 ) -> DataFrame:
     """Append the folder's loadable CSV files to staging and return what became of each file.
@@ -41,39 +107,36 @@ def load_folder(
         log.warning("No CSV files in %s; nothing is written", drop_folder)
         return load_report(files)
     if database is None:
-        return stage_files(files, VersionedTable(spark, staging_folder), run_time, batch)
-    _, report = _check_files(files, staging_folder)
-    database.append(_audited_rows(files, report, run_time))
-    return report
+        return stage_files(files, VersionedTable(spark, staging_folder), run_time, batch, layout)
+    load = _Load(files, layout, run_time)
+    rows = store(load.rows, "staged")
+    database.append(rows)
+    return read_parquet(spark, REPORT_SCHEMA, [load.store_report(rows, staging_folder)])
 
 
 def stage_files(
-    files: CsvFiles, staging: VersionedTable, run_time: datetime, batch: str | None = None
+    files: CsvFiles,
+    staging: VersionedTable,
+    run_time: datetime,
+    batch: str | None = None,
+    layout: Layout = USUAL_LAYOUT,
 ) -> DataFrame:
-    """Load each file wholly or not at all. The rows and their report are published together."""
+    """Check and load the files in one pass. The rows and their report are published together."""
     if staging.holds(batch):
         log.info("Batch %s is already staged", batch)
         version = next(version for version in staging.history() if batch in version.batches)
-        return read_parquet(staging.spark, _REPORT_SCHEMA, [version.properties[_REPORT]])
-    path, report = _check_files(files, staging.path)
-    staging.append(_audited_rows(files, report, run_time), batch, {_REPORT: path})
-    return report
-
-
-def _check_files(files: CsvFiles, staging_folder: str) -> tuple[str, DataFrame]:
-    failed = F.col("error").isNotNull()
-    return store_report(load_report(files), f"{staging_folder}/_reports", warn_if=failed)
-
-
-def _audited_rows(files: CsvFiles, report: DataFrame, run_time: datetime) -> DataFrame:
-    rows = staging_rows(files.only(report.where("status = 'loaded'")))
-    return rows.select(*SOURCE_COLUMNS, instant(run_time).alias(LOADED_AT), SOURCE_FILE)
+    else:
+        load = _Load(files, layout, run_time)
+        version = staging.append(
+            load.rows, batch, lambda stored: {_REPORT: load.store_report(stored, staging.path)}
+        )
+    return read_parquet(staging.spark, REPORT_SCHEMA, [version.properties[_REPORT]])
 
 
 def load_history(staging: VersionedTable) -> DataFrame:
     """The reports of all loads that the staging table holds."""
     paths = {version.properties.get(_REPORT) for version in staging.history()}
-    return read_parquet(staging.spark, _REPORT_SCHEMA, sorted(paths - {None}))
+    return read_parquet(staging.spark, REPORT_SCHEMA, sorted(paths - {None}))
 
 
 def extract_to_bronze(

@@ -9,7 +9,7 @@ from spendlake.reports import audit
 
 
 def stage_order_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find budget lines that had paid more than was liquidated, or liquidated more than committed."""
+    """Find lines that had paid more than was liquidated, or liquidated more than committed."""
     return audit.stage_order_breaches(line_rows(spark, data_dir))
 
 
@@ -23,12 +23,16 @@ def payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.payment_lag(line_rows(spark, data_dir))
 
 
-def payment_outliers(spark: SparkSession, data_dir: str, factor: Fraction = Fraction(10)) -> DataFrame:
+def payment_outliers(
+    spark: SparkSession, data_dir: str, factor: Fraction = Fraction(10)
+) -> DataFrame:
     """Flag the months in which a budget line paid far more or less than it usually does."""
     return audit.payment_outliers(line_rows(spark, data_dir), factor)
 
 
-def year_end_rush(spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 4)) -> DataFrame:
+def year_end_rush(
+    spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 4)
+) -> DataFrame:
     """Find the managing units that crowd their liquidations into December."""
     return audit.year_end_rush(fact_rows(spark, data_dir), share)
 

@@ -24,7 +24,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return estimates.hot_keys(fact_rows(spark, data_dir), share)
 
 
-def sampled_paid_estimate(spark: SparkSession, data_dir: str, rows_per_year: int = 2_000) -> DataFrame:
+def sampled_paid_estimate(
+    spark: SparkSession, data_dir: str, rows_per_year: int = 2_000
+) -> DataFrame:
     """Store a small weighted sample of the fact, and estimate yearly payments from it."""
     fact = fact_rows(spark, data_dir)
     sample = store(estimates.weighted_sample(fact, rows_per_year), "sample")

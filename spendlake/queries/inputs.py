@@ -1,9 +1,12 @@
 """The inputs that queries share: an export's tables in the form of each layer, and defaults."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.functions.periods import mentions_year
+from spendlake.model import PERIOD_TEXT
 from spendlake.operators.silver import to_silver, with_action
 from spendlake.operators.star import Star, to_fact
 from spendlake.plans.chains import Lake
@@ -37,6 +40,13 @@ def star(spark: SparkSession, data_dir: str) -> Star:
     return Star.from_silver(silver_rows(spark, data_dir))
 
 
+def star_for_year(spark: SparkSession, data_dir: str, year: int) -> Star:
+    """A star with whole dimensions, whose fact does not read rows that cannot be of the year."""
+    raw = staging_rows(spark, data_dir)
+    fact = to_fact(to_silver(raw.where(mentions_year(PERIOD_TEXT, year))))
+    return replace(Star.from_silver(to_silver(raw)), fact=fact)
+
+
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Export(spark, data_dir).table(BRONZE)
 

@@ -4,10 +4,8 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlake import model
-from spendlake.functions.money import row_count, total
 from spendlake.operators.silver import QUARANTINE_FLAGS
 from spendlake.plans import chains
 from spendlake.plans.gold import Gold
@@ -22,7 +20,7 @@ from spendlake.queries.inputs import (
     silver_rows,
     staging_rows,
 )
-from spendlake.sources.bronze import EXTRACT_DATE, read_all_days
+from spendlake.sources.bronze import read_all_days
 from spendlake.sources.catalog import describe_tables
 from spendlake.sources.export import RUNS, Export, extract_days
 from spendlake.sources.parquet import no_rows
@@ -33,7 +31,9 @@ EXTRACTION_TIME = datetime(2026, 1, 16, 1, 30, tzinfo=UTC)
 def _registered_fact(gold: Gold) -> DataFrame:
     """The fact in its published column order; no rows if no run has written one."""
     published = no_rows(gold.spark, model.GOLD_SCHEMAS[model.FACT_TABLE])
-    return gold.table(model.FACT_TABLE).select(published.columns) if gold.fact.exists() else published
+    if not gold.fact.exists():
+        return published
+    return gold.table(model.FACT_TABLE).select(published.columns)
 
 
 def _stored_layers(spark: SparkSession, data_dir: str, run_time: datetime) -> tuple[Silver, Gold]:
@@ -59,7 +59,9 @@ def staging_to_bronze(
     return read_all_days(spark, lake.bronze)
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Turn the extract of the run's day into the typed, registered silver table."""
     silver = new_lake(spark).open_silver(spark)
     refreshed = silver.refresh(Export(spark, data_dir).restore_bronze(), run_time)
@@ -120,7 +122,9 @@ def dim_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.table(model.CALENDAR_TABLE)
 
 
-def catalog_registration(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def catalog_registration(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Publish silver and gold, register them once more, and list what SQL users then see."""
     listings = []
     for layer in _stored_layers(spark, data_dir, run_time):
@@ -129,31 +133,23 @@ def catalog_registration(spark: SparkSession, data_dir: str, run_time: datetime
     return reduce(DataFrame.union, listings)
 
 
-def silver_version_history(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_version_history(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Overwrite silver with each extract in turn, then read every version back."""
     bronze, silver = bronze_rows(spark, data_dir), new_lake(spark).open_silver(spark)
     for day in extract_days(bronze):
         silver.replace(silver_of_day(bronze, day), run_time, extract_date=day.isoformat())
-    history = silver.table.history()
-    summaries = (
-        silver.table.read(version.number).agg(
-            F.lit(version.number),
-            F.lit(version.properties[EXTRACT_DATE]).cast("date"),
-            row_count(),
-            total(model.PAID),
-            F.lit(version is history[-1]),
-        )
-        for version in history
-    )
-    columns = f"version long, extract_date date, n_rows long, paid {model.TOTAL_TYPE}, is_current boolean"
-    return reduce(DataFrame.union, summaries, no_rows(spark, columns))
+    return silver.history()
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_quarantine(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Validate rows on their way to silver, and return those set aside."""
     silver = new_lake(spark).open_silver(spark)
     silver.replace_validated(staging_rows(spark, data_dir), run_time)
-    keys = ("codigo_orgao_superior", "codigo_unidade_gestora")
+    shown = (model.PERIOD_TEXT, "codigo_orgao_superior", "codigo_unidade_gestora", "valor_pago_r")
     return silver.quarantine.read().select(
-        model.LOADED_AT, model.SOURCE_FILE, model.PERIOD_TEXT, *keys, "valor_pago_r", *QUARANTINE_FLAGS
+        model.LOADED_AT, model.SOURCE_FILE, *shown, *QUARANTINE_FLAGS
     )

@@ -1,12 +1,12 @@
 """Queries on successive extracts and loads: what changes, and what a refresh leaves behind."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.clock import instant, utc_day_of
+from spendlake.functions.clock import in_utc_year, utc_day_of
 from spendlake.model import FACT_TABLE, LOADED_AT, PERIOD, SOURCE_FILE
 from spendlake.operators.silver import to_silver, with_action
 from spendlake.operators.star import Star, to_fact
@@ -46,7 +46,10 @@ def fact_partition_overwrite(
 
 
 def changed_periods_refresh(
-    spark: SparkSession, data_dir: str, stored_days: Sequence[date] = EARLIER_DAYS, day: date = NEXT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    stored_days: Sequence[date] = EARLIER_DAYS,
+    day: date = NEXT_DAY,
 ) -> DataFrame:
     """Refresh a stored fact from a full extract, rewriting only the periods that changed."""
     bronze = bronze_rows(spark, data_dir)
@@ -55,7 +58,10 @@ def changed_periods_refresh(
 
 
 def layer_reconciliation(
-    spark: SparkSession, data_dir: str, stored_days: Sequence[date] = EARLIER_DAYS, day: date = NEXT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    stored_days: Sequence[date] = EARLIER_DAYS,
+    day: date = NEXT_DAY,
 ) -> DataFrame:
     """Reconcile a stored fact with a newer silver, exposing stale and missing data."""
     bronze = bronze_rows(spark, data_dir)
@@ -63,7 +69,9 @@ def layer_reconciliation(
     return consistency.reconcile(silver_of_day(bronze, day), fact)
 
 
-def orphan_fact_keys(spark: SparkSession, data_dir: str, days: Sequence[date] = DISTANT_DAYS) -> DataFrame:
+def orphan_fact_keys(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = DISTANT_DAYS
+) -> DataFrame:
     """Find the fact ids that lose their dimension row when a refresh keeps their old periods."""
     bronze, gold = bronze_rows(spark, data_dir), new_gold(spark)
     for day in days:
@@ -73,7 +81,8 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str, days: Sequence[date] =
 
 def bronze_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the inserts, updates and deletes of budget lines between successive extracts."""
-    return consistency.extract_changes(to_silver(with_action(bronze_rows(spark, data_dir))))
+    bronze = bronze_rows(spark, data_dir)
+    return consistency.extract_changes(to_silver(with_action(bronze)), extract_days(bronze))
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +99,7 @@ def latest_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_rows(spark, data_dir)
     table = incremental.latest_loads_table(spark, scratch_folder(spark, "latest-loads"))
     for (year,) in sorted(silver.select(F.year(utc_day_of(LOADED_AT))).distinct().collect()):
-        first, last = (instant(end.replace(year=year, tzinfo=UTC)) for end in (datetime.min, datetime.max))
-        incremental.merge_latest_loads(table, silver.where(F.col(LOADED_AT).between(first, last)))
+        incremental.merge_latest_loads(table, silver.where(in_utc_year(LOADED_AT, year)))
     return paid_totals(table.read_or_empty(silver.schema), SOURCE_FILE, *PERIOD, LOADED_AT)
 
 

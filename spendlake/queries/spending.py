@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.model import COMMITTED, PAID
-from spendlake.queries.inputs import BUDGET_YEAR, fact_rows, line_rows, new_gold, silver_rows, star
+from spendlake.queries.inputs import (
+    BUDGET_YEAR,
+    fact_rows,
+    line_rows,
+    new_gold,
+    silver_rows,
+    star,
+    star_for_year,
+)
 from spendlake.reports import budget, questions
 from spendlake.service.guard import DEFAULT_LIMIT
 from spendlake.sources.scratch import store
@@ -13,28 +21,32 @@ CUBE_TABLE = "cubo_gastos"
 
 def total_paid_in_year(spark: SparkSession, data_dir: str, year: int = BUDGET_YEAR) -> DataFrame:
     """Answer how much was paid in a year."""
-    return questions.period_total(fact_rows(spark, data_dir), PAID, year)
+    return questions.period_total(star_for_year(spark, data_dir, year).fact, PAID, year)
 
 
 def total_committed_in_month(
     spark: SparkSession, data_dir: str, year: int = BUDGET_YEAR, month: int = 11
 ) -> DataFrame:
     """Answer how much was committed in one month."""
-    return questions.period_total(fact_rows(spark, data_dir), COMMITTED, year, month)
+    return questions.period_total(star_for_year(spark, data_dir, year).fact, COMMITTED, year, month)
 
 
 def top_orgaos_by_paid(
     spark: SparkSession, data_dir: str, year: int = BUDGET_YEAR, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Rank the ministries that paid most in a year."""
-    return questions.top_ministries(star(spark, data_dir), year, limit)
+    return questions.top_ministries(star_for_year(spark, data_dir, year), year, limit)
 
 
 def month_detail(
-    spark: SparkSession, data_dir: str, year: int = BUDGET_YEAR, month: int = 1, limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    year: int = BUDGET_YEAR,
+    month: int = 1,
+    limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """List one month's largest payments with the names of their ministries and units."""
-    return questions.largest_rows(star(spark, data_dir), year, month, limit)
+    return questions.largest_rows(star_for_year(spark, data_dir, year), year, month, limit)
 
 
 def totals_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +64,9 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(questions.flat_rows(star(spark, data_dir)), "flat")
 
 
-def name_search_totals(spark: SparkSession, data_dir: str, search: str = "Coordenação") -> DataFrame:
+def name_search_totals(
+    spark: SparkSession, data_dir: str, search: str = "Coordenação"
+) -> DataFrame:
     """Answer what the units matching a typed name paid each year, ignoring case and accents."""
     return questions.unit_search_totals(silver_rows(spark, data_dir), search)
 

@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
+_TYPED = re.compile(r"typed\((\w+)\)")
 
 
 def _read(name: str) -> str:
@@ -32,7 +33,7 @@ def self_contained(statement: str) -> str:
             if name not in relations and has_sql(f"shared/{name}"):
                 relations[name] = expand(_read(f"shared/{name}"))
         typing = _read("shared/typed")
-        return re.sub(r"typed\((\w+)\)", lambda use: f"(WITH raw AS (FROM {use[1]})\n{typing})", text)
+        return _TYPED.sub(lambda use: f"(WITH raw AS (FROM {use[1]})\n{typing})", text)
 
     body = expand(statement)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in relations.items())

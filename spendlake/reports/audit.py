@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.money import cents, ratio, total, total_or_zero
 from spendlake.functions.periods import month_index, month_start
 from spendlake.model import COMMITTED, LIQUIDATED, PAID, PERIOD
-from spendlake.operators.filters import in_valid_period
+from spendlake.operators.filters import in_valid_period, where_typed
 from spendlake.operators.running_totals import systematic_draws
 from spendlake.operators.silver import ACTION
 
@@ -57,10 +57,9 @@ def commitment_reversals(lines: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*LINE, "amount").orderBy(*PERIOD)
     origin = F.col("origin")
     return (
-        in_valid_period(lines, *LINE)
+        where_typed(in_valid_period(lines, *LINE), committed != 0)
         .groupBy(*LINE, *PERIOD, F.abs(committed).alias("amount"))
         .agg(F.count_if(committed < 0).alias("n_rows"), F.bool_or(committed > 0).alias("commits"))
-        .where("n_rows > 0 OR commits")
         .withColumn("origin", F.max(F.when(F.col("commits"), month_index())).over(so_far))
         .where("n_rows > 0")
         .withColumns(
@@ -147,17 +146,18 @@ def payment_outliers(lines: DataFrame, factor: Fraction, min_months: int = 12) -
 
 
 def year_end_rush(fact: DataFrame, share: Fraction) -> DataFrame:
-    """Units that liquidate more than `share` of a year in December, and for how many years on end."""
+    """Units that liquidate over `share` of a year in December, and for how many years on end."""
     unit = "id_unidade_gestora"
     year, december = F.col("year_liquidated"), F.col("december_liquidated")
     in_order = Window.partitionBy(unit).orderBy("ano")
+    in_december = F.when(F.col("mes") == 12, F.col(LIQUIDATED))
     follows_on = F.lag("ano").over(in_order).eqNullSafe(F.col("ano") - 1)
     return (
         in_valid_period(fact, unit)
         .groupBy(unit, "ano")
         .agg(
             total_or_zero(LIQUIDATED).alias("year_liquidated"),
-            total_or_zero(F.when(F.col("mes") == 12, F.col(LIQUIDATED))).alias("december_liquidated"),
+            total_or_zero(in_december).alias("december_liquidated"),
         )
         .where((year > 0) & (december * share.denominator > year * share.numerator))
         .withColumn("december_share", ratio(december, year))

@@ -56,7 +56,7 @@ def carryover_balance(fact: DataFrame) -> DataFrame:
     """Each budget unit's debts from earlier years, beside what the year before left unpaid."""
     unit = "id_unidade_orcamentaria"
     debts = {"listed": DEBT_LISTED, "cancelled": DEBT_CANCELLED, "settled": DEBT_SETTLED}
-    yearly = _totals(in_valid_period(fact, unit), "ano", unit, **debts, committed=COMMITTED, paid=PAID)
+    yearly = _totals(in_valid_period(fact, unit), "ano", unit, **debts, **_STAGES)
     year_before = Window.partitionBy(unit).orderBy("ano").rangeBetween(-1, -1)
     return yearly.select(
         "ano",
@@ -72,7 +72,8 @@ def year_to_date(fact: DataFrame) -> DataFrame:
     unit = "id_unidade_gestora"
     since_january = Window.partitionBy(unit, "ano").orderBy("mes")
     running = (F.sum(stage).over(since_january).alias(f"ytd_{stage}") for stage in _STAGES)
-    return _totals(in_valid_period(fact), unit, *PERIOD, **_STAGES).select(unit, *PERIOD, "paid", *running)
+    monthly = _totals(in_valid_period(fact), unit, *PERIOD, **_STAGES)
+    return monthly.select(unit, *PERIOD, "paid", *running)
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ def top_units(fact: DataFrame, places: int) -> DataFrame:
     top = totals.withColumn("position", F.row_number().over(ranking))
     top = top.where(F.col("position") <= places)
 
-    year_before = totals.selectExpr("ano + 1 AS ano", *key[1:], f"struct(-paid, {unit}) AS standing")
+    standing = f"struct(-paid, {unit}) AS standing"
+    year_before = totals.selectExpr("ano + 1 AS ano", *key[1:], standing)
     rivals = year_before.selectExpr("ano", "id_orgao", "standing AS rival")
     previous = (
         rivals.join(top.join(year_before, key), ["ano", "id_orgao"])
@@ -140,7 +142,10 @@ def hierarchy_subtotals(silver: DataFrame) -> DataFrame:
     )
 
     def ancestor(at_depth: Column) -> Column:
-        codes = (F.when(at_depth > above, F.col(code)).alias(code) for above, code in enumerate(HIERARCHY))
+        codes = (
+            F.when(at_depth > above, F.col(code)).alias(code)
+            for above, code in enumerate(HIERARCHY)
+        )
         return F.struct("ano", at_depth.alias("depth"), *codes).alias("parent")
 
     parents = groups.where(F.col("depth") < len(HIERARCHY)).select(
@@ -170,9 +175,8 @@ def function_shares(silver: DataFrame) -> DataFrame:
 def action_costs(lines: DataFrame) -> DataFrame:
     """What each programme's actions cost in cash per year, and how many units run them."""
     key = ("ano", "cd_programa_orcamentario", ACTION)
-    per_unit = _totals(
-        in_valid_period(lines), *key, "cd_unidade_gestora", committed=COMMITTED, paid=PAID, settled=DEBT_SETTLED
-    )
+    amounts = {"committed": COMMITTED, "paid": PAID, "settled": DEBT_SETTLED}
+    per_unit = _totals(in_valid_period(lines), *key, "cd_unidade_gestora", **amounts)
     by_cost = Window.partitionBy(*key[:2]).orderBy(F.desc("cash_out"))
     return (
         per_unit.groupBy(*key)

@@ -1,5 +1,8 @@
 """Whether loads, extracts and layers agree with each other."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,26 +127,30 @@ def reconcile(silver: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def extract_changes(lines: DataFrame) -> DataFrame:
-    """The monthly budget lines that each full extract inserted, updated or deleted."""
-    group = (EXTRACT_DATE, *PERIOD, "cd_unidade_gestora", ACTION)
-    daily = checkpoint(_summaries(lines, group, "new"))
-    by_day = Window.orderBy(EXTRACT_DATE)
-    days = (
-        daily.select(EXTRACT_DATE)
-        .distinct()
-        .withColumn("day_before", F.lag(EXTRACT_DATE).over(by_day))
-        .withColumn("day_after", F.lead(EXTRACT_DATE).over(by_day))
-    )
-    dated = join_lookup(daily, days, [EXTRACT_DATE])
-    new = dated.where("day_before IS NOT NULL").select(*group, "new")
-    old = dated.where("day_after IS NOT NULL").selectExpr(
-        f"day_after AS {EXTRACT_DATE}", *group[1:], "new AS old"
-    )
+def extract_changes(lines: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The monthly budget lines that each full extract inserted, updated or deleted.
+
+    `days` are all days of extraction. A line's summary is set against its own of the extract
+    before, and gives a deletion if the next extract has none.
+    """
+    group = (*PERIOD, "cd_unidade_gestora", ACTION)
+    in_order = Window.partitionBy(*group).orderBy("extract")
+    calendar = F.lit([day.isoformat() for day in sorted(days)]).cast("array<date>")
+    extract, summary = F.col("extract"), F.col("summary")
+    before = F.when(F.lag(extract).over(in_order) == extract - 1, F.lag(summary).over(in_order))
+    vanishes = F.lead(extract, default=len(days) + 1).over(in_order) > extract + 1
+    steps = """inline(array(
+        struct(extract, before AS old, summary AS new),
+        struct(extract + 1 AS extract, if(vanishes, summary, NULL) AS old, NULL AS new)))"""
     return (
-        join_null_safe(old, new, group, "full")
-        .where("old IS DISTINCT FROM new")
+        _summaries(lines, (EXTRACT_DATE, *group), "summary")
+        .withColumn("extract", F.array_position(calendar, F.col(EXTRACT_DATE)).cast("int"))
+        .withColumns({"before": before, "vanishes": vanishes})
+        .selectExpr(*group, steps)
+        .where("extract > 1 AND old IS DISTINCT FROM new")
+        .withColumn(EXTRACT_DATE, F.element_at(calendar, extract))
         .selectExpr(
+            EXTRACT_DATE,
             *group,
             """CASE WHEN old IS NULL THEN 'inserted'
                     WHEN new IS NULL THEN 'deleted'

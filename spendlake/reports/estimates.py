@@ -29,6 +29,9 @@ _MERGE_LANES = 64
 
 _HASH_RANGE = 1 << 53
 
+# Unlike a sum of doubles, one of decimals is the same in whatever order the tasks finish.
+_ORDER_FREE_SUMMAND = "decimal(38,12)"
+
 
 def _merge_lane(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
@@ -48,7 +51,7 @@ def line_sketches(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(sketches: DataFrame) -> DataFrame:
-    """Estimated lines per ministry and year, per ministry, and per year, from the sketches alone."""
+    """Estimated lines per ministry and year, per ministry, and per year, from sketches alone."""
     ministry, year = "cd_orgao_superior", "ano"
     groups = sketches.groupingSets([[ministry, year], [ministry], [year]], ministry, year)
     return groups.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_lines"))
@@ -60,7 +63,7 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
     The sketch holds whole cents, so each estimate is an amount that was really paid.
     """
     group = ("ano", "id_orgao")
-    payments = where_typed(fact, valid_period() & (F.col(PAID) > 0)).select(*group, cents(PAID).alias("cents"))
+    payments = where_typed(fact, valid_period() & (F.col(PAID) > 0))
     estimates = (
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(20,0)") / 100)
         .cast(MONEY_TYPE)
@@ -68,7 +71,7 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
         for name, rank in QUANTILES.items()
     )
     return (
-        _merge_lane(payments)
+        _merge_lane(payments.select(*group, cents(PAID).alias("cents")))
         .groupBy(*group, "lane")
         .agg(row_count(), F.kll_sketch_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*group)
@@ -84,6 +87,7 @@ def hot_keys(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """
     if share < 2 * _COUNT_ERROR:
         raise ValueError(f"The sketch cannot tell shares below {2 * _COUNT_ERROR} apart")
+    sketch = F.expr(f"approx_top_k_accumulate(id, {_TRACKED_IDS}) AS sketch")
     merged = (
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"),
         F.sum("all_rows").alias("all_rows"),
@@ -92,11 +96,12 @@ def hot_keys(fact: DataFrame, share: float = 0.01) -> DataFrame:
     return (
         _merge_lane(stack_ids(fact))
         .groupBy("dimension", "lane")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {_TRACKED_IDS}) AS sketch"), row_count("all_rows"))
+        .agg(sketch, row_count("all_rows"))
         .groupBy("dimension")
         .agg(*merged)
         .select("dimension", "all_rows", frequent)
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("all_rows") * (share - _COUNT_ERROR)))
+        .where("item IS NOT NULL")
+        .where(F.col("count") >= F.col("all_rows") * (share - _COUNT_ERROR))
         .selectExpr("dimension", "item AS id", "count AS n_rows")
     )
 
@@ -107,29 +112,31 @@ def weighted_sample(fact: DataFrame, rows_per_year: int, seed: int = 0) -> DataF
     Rows fall by hash into cells of one ministry and sign, and in each cell one row wins a race
     that it enters with its size. The cells are then drawn systematically, ministry by ministry.
     That bounds the error of any ministry's weighted total by two draws' worth of the year, and
-    since all chance comes from hashes, retried tasks and reruns draw the same rows.
+    only cells are shuffled. All chance comes from hashes, in the race also of a row's place in
+    the input, so that copies race separately and a rerun draws the same rows.
     """
-    size = F.abs(PAID) * F.col("count")
-    cell = F.pmod(F.xxhash64(F.lit(f"cell {seed}"), *FACT_COLUMNS), F.lit(2 * rows_per_year))
-    luck = F.pmod(F.xxhash64(F.lit(f"race {seed}"), *FACT_COLUMNS), F.lit(_HASH_RANGE))
+    size = F.abs(PAID)
+    cell = F.pmod(F.xxhash64(F.lit(seed), *FACT_COLUMNS), F.lit(2 * rows_per_year))
+    luck = F.pmod(F.xxhash64(F.lit(seed), "place", PAID), F.lit(_HASH_RANGE))
     finish = -F.log((luck + 1) / _HASH_RANGE) / size.cast("double")
     cells = (
         where_typed(fact, valid_period() & (F.col(PAID) != 0))
-        .groupBy(*FACT_COLUMNS)
-        .count()
+        .withColumn("place", F.monotonically_increasing_id())
         .groupBy("ano", "id_orgao", F.signum(PAID).alias("sign"), cell.alias("cell"))
         .agg(total(size).alias("size"), F.min(F.struct(finish, *FACT_COLUMNS)).alias("winner"))
     )
     start = Fraction(random.Random(seed).randint(1, 1_000), 1_000)
-    drawn = systematic_draws(cells, ["ano"], ["id_orgao", "sign", "cell"], "size", rows_per_year, start)
+    order = ["id_orgao", "sign", "cell"]
+    drawn = systematic_draws(cells, ["ano"], order, "size", rows_per_year, start)
     weight = ratio("total_size", F.abs(f"winner.{PAID}")) * F.col("n_hits") / rows_per_year
     return drawn.select(*(f"winner.{column}" for column in FACT_COLUMNS), weight.alias("weight"))
 
 
 def paid_estimates(sample: DataFrame, groups: DataFrame) -> DataFrame:
     """For each row of `groups`, its sampled rows and the payments they stand for; 0 if none."""
+    stands_for = (F.col(PAID) * F.col("weight")).cast(_ORDER_FREE_SUMMAND)
     estimates = sample.groupBy(*groups.columns).agg(
-        row_count("n_sampled"), F.sum(F.col(PAID) * F.col("weight")).alias("paid_estimate")
+        row_count("n_sampled"), F.sum(stands_for).cast("double").alias("paid_estimate")
     )
     everywhere = join_null_safe(groups, estimates, groups.columns, "left")
     return everywhere.fillna(0, ["n_sampled", "paid_estimate"])

@@ -78,9 +78,10 @@ def similar_unit_names(silver: DataFrame) -> DataFrame:
         .where("levenshtein(one.name, other.name, 1) = 1")
         .selectExpr("least(one, other).name AS rarer", "greatest(one, other).name AS commoner")
     )
+    codes_of_commoner = usage.toDF("code", "commoner").withColumn("shared", F.lit(1))
     return (
         pairs.join(usage.toDF("code", "rarer"), "rarer")
-        .join(usage.toDF("code", "commoner").withColumn("shared", F.lit(1)), ["code", "commoner"], "left")
+        .join(codes_of_commoner, ["code", "commoner"], "left")
         .groupBy(
             F.least("rarer", "commoner").alias("name_a"),
             F.greatest("rarer", "commoner").alias("name_b"),

@@ -67,7 +67,8 @@ def paid_forecast(fact: DataFrame, year: int) -> DataFrame:
 
 def _by_month(amount: Column) -> Column:
     """An aggregate: the twelve sums of the amount by `mes`, zero for a month without any."""
-    return F.array(*(F.zeroifnull(F.sum(F.when(F.col("mes") == month, amount))) for month in MONTHS))
+    sums = (F.sum(F.when(F.col("mes") == month, amount)) for month in MONTHS)
+    return F.array(*map(F.zeroifnull, sums))
 
 
 def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -98,7 +99,8 @@ def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFr
     centres = assigned.groupBy("cluster").agg(mean_profile.alias("centre"))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
     distance = f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr(unit, "peak_mes", "cluster", distance)
+    with_centre = assigned.join(F.broadcast(centres), "cluster")
+    return with_centre.selectExpr(unit, "peak_mes", "cluster", distance)
 
 
 def areas_from_action_names(silver: DataFrame) -> DataFrame:
@@ -119,5 +121,6 @@ def areas_from_action_names(silver: DataFrame) -> DataFrame:
         .agg(F.expr("min(if(cd_funcao > 0, struct(-n_rows, cd_funcao), NULL)).cd_funcao AS label"))
         .withColumn("role", F.expr(role))
     ).where("text IS NOT NULL")
-    classifier = PhraseClassifier.train(names.where("role = 'train'").withColumn("weight", F.lit(1)))
-    return classifier.predict(names).selectExpr("text AS action_name", "label", "role", "predicted")
+    examples = names.where("role = 'train'").withColumn("weight", F.lit(1))
+    predicted = PhraseClassifier.train(examples).predict(names)
+    return predicted.selectExpr("text AS action_name", "label", "role", "predicted")

@@ -9,6 +9,7 @@ from spendlake.model import (
     COMMITTED,
     DIMENSIONS,
     FACT_COLUMNS,
+    FACT_IDS,
     LIQUIDATED,
     MANAGING_UNIT,
     MEASURES,
@@ -68,12 +69,16 @@ def largest_rows(star: Star, year: int, month: int, limit: int) -> DataFrame:
 
 
 def dimension_totals(star: Star) -> DataFrame:
-    """All measures per year and member of each of the four dimensions, from one pass."""
+    """All measures per year and member of each of the four dimensions.
+
+    The fact is summed once, by combination of ids, and those totals feed all four.
+    """
     names = star.members().groupBy("dimension", "id").agg(F.min("nome").alias("nome"))
+    combinations = star.fact.groupBy("ano", *FACT_IDS).agg(row_count(), *measure_totals())
     return (
-        stack_ids(star.fact, "ano", *MEASURES)
+        stack_ids(combinations, "ano", "n_rows", *MEASURES)
         .groupBy("dimension", "id", "ano")
-        .agg(row_count(), *measure_totals())
+        .agg(*_summed_again())
         .join(names, ["dimension", "id"], "left")
         .select("dimension", "id", "ano", "nome", "n_rows", *MEASURES)
     )

@@ -1,19 +1,14 @@
-"""What silver's typing makes of the raw text. Each distinct spelling is parsed only once."""
+"""What silver's typing makes of the raw text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.codes import parse_code
-from spendlake.functions.headers import CODE_PREFIX, MONEY_PREFIX, silver_name
+from spendlake.functions.headers import silver_name
 from spendlake.functions.money import parse_money, row_count
 from spendlake.functions.periods import parse_period, valid_period
-from spendlake.model import CODE_TEXTS, MONEY_TEXTS, PERIOD, PERIOD_TEXT
-
-
-def _spellings(raw: DataFrame, sources: dict[str, str]) -> DataFrame:
-    """`n_rows` per `column_name` and `raw` text, for columns given as name and source column."""
-    texts = [F.col(source).alias(name) for name, source in sources.items()]
-    return raw.unpivot([], texts, "column_name", "raw").groupBy("column_name", "raw").agg(row_count())
+from spendlake.model import CODE_TEXTS, MONEY_TEXTS, MONEY_TYPE, PERIOD, PERIOD_TEXT
+from spendlake.operators.silver import to_silver
 
 
 def money_spellings(raw: DataFrame) -> DataFrame:
@@ -24,8 +19,13 @@ def money_spellings(raw: DataFrame) -> DataFrame:
 
 def code_spellings(raw: DataFrame) -> DataFrame:
     """Each text of each code column with its `code`, null if unreadable."""
-    spellings = _spellings(raw, {silver_name(source): source for source in CODE_TEXTS}).dropna()
-    return spellings.select("column_name", "raw", parse_code("raw").alias("code"), "n_rows")
+    texts = [F.col(source).alias(silver_name(source)) for source in CODE_TEXTS]
+    return (
+        raw.unpivot([], texts, "column_name", "raw")
+        .dropna()
+        .groupBy("column_name", "raw")
+        .agg(parse_code("raw").alias("code"), row_count())
+    )
 
 
 def period_spellings(raw: DataFrame) -> DataFrame:
@@ -40,27 +40,30 @@ def period_spellings(raw: DataFrame) -> DataFrame:
 
 
 def typing_losses(raw: DataFrame) -> DataFrame:
-    """Per typed column, how many values were missing, were lost in typing, and survived it."""
+    """Per typed column, how many values were missing, were lost in typing, and survived it.
+
+    All columns share one scan and one shuffle of their distinct typed values.
+    """
     sources = {silver_name(source): source for source in (*CODE_TEXTS, *MONEY_TEXTS)}
     sources |= dict.fromkeys(PERIOD, PERIOD_TEXT)
-    column = F.col("column_name")
-    value = F.when(column.startswith(MONEY_PREFIX), parse_money("raw"))
-    value = value.when(column.startswith(CODE_PREFIX), parse_code("raw"))
-    for name, piece in parse_period("raw").items():
-        value = value.when(column == name, piece)
-
+    cells = ", ".join(
+        f"'{name}', raw.{source} IS NULL, cast({name} AS {MONEY_TYPE})"
+        for name, source in sources.items()
+    )
     even_without_rows = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(sources))), F.lit(None), F.lit(0)
+        F.explode(F.lit(list(sources))), F.lit(True), F.lit(None), F.lit(0)
     )
     return (
-        _spellings(raw, sources)
+        to_silver(raw.withColumn("raw", F.struct("*")))
+        .selectExpr(f"stack({len(sources)}, {cells}) AS (column_name, is_missing, value)")
+        .groupBy("column_name", "is_missing", "value")
+        .agg(row_count())
         .union(even_without_rows)
-        .withColumn("value", value)
         .groupBy("column_name")
         .agg(
-            F.expr("sum(if(raw IS NULL, n_rows, 0)) AS n_source_null"),
-            F.expr("sum(if(raw IS NOT NULL AND value IS NULL, n_rows, 0)) AS n_lost"),
+            F.expr("sum(if(is_missing, n_rows, 0)) AS n_source_null"),
+            F.expr("sum(if(NOT is_missing AND value IS NULL, n_rows, 0)) AS n_lost"),
             F.expr("sum(if(value IS NOT NULL, n_rows, 0)) AS n_typed"),
-            F.count_distinct("value").alias("n_distinct"),
+            F.count("value").alias("n_distinct"),
         )
     )

@@ -1,5 +1,6 @@
 """Spark sessions for the jobs, and running independent jobs side by side in one session."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,8 +16,32 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
+    # Refreshes and streams repeat their plans. These let them reuse the code generated before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session on one machine, where a listing is cheaper than a job and tasks are small.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs all tasks in the application's own process."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(
     app_name: str = "spendlake",
@@ -24,7 +49,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """The session for a job. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if master and is_local(master) else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +55,10 @@ def read_day(spark: SparkSession, folder: str, day: date) -> DataFrame | None:
 
     Only that day's folder is listed. Any problem other than its absence is raised.
     """
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(f"{folder}/{day_folder(day)}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = f"{folder}/{day_folder(day)}"
+    if Folder(spark, path).is_empty():
         return None
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def with_extract_date(bronze: DataFrame) -> DataFrame:

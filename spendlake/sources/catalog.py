@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ def ensure_database(spark: SparkSession, database: str, path: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
 
 
-def _details(spark: SparkSession, name: str) -> dict[str, str]:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+def _details(spark: SparkSession, name: str) -> dict:
+    """What DESCRIBE tells of a table, with the types of its columns under 'Columns'."""
+    lines = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+    return dict(lines) | {"Columns": dict(takewhile(all, lines))}
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:
@@ -62,33 +65,26 @@ def register_table(
     """Make `name` show the Parquet folder at `path`. Registering again changes nothing.
 
     While its columns stay the same a table is switched over in place, so readers never miss it.
+    Partitions carry locations of their own, so a partitioned table cannot move that way.
     """
-    registered = spark.catalog.tableExists(name)
-    if registered and not _can_switch(spark, name, path, schema, partition_by):
-        unregister_table(spark, name)
-        registered = False
-    if not registered:
+    details = _details(spark, name) if spark.catalog.tableExists(name) else {}
+    moves = details.get("Location") != Folder(spark, path).qualified()
+    if not _is_declared_as(details, schema, partition_by) or (moves and partition_by):
+        if details:
+            unregister_table(spark, name)
         declare_table(spark, name, path, schema.toDDL(), partition_by)
-    elif not partition_by:
+    elif moves:
         spark.sql(f"ALTER TABLE {name} SET {_location_sql(spark, path)}")
     if partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    elif registered:
-        spark.catalog.refreshTable(name)
 
 
-def _can_switch(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
-) -> bool:
-    """Partitions carry locations of their own, so a partitioned table cannot move in place."""
-    details = _details(spark, name)
-    columns = {field.name: field.dataType.simpleString() for field in schema}
+def _is_declared_as(details: dict, schema: StructType, partition_by: Sequence[str]) -> bool:
     return (
         details.get("Type") == "EXTERNAL"
         and details.get("Provider") == "parquet"
-        and dict(spark.table(name).dtypes) == columns
+        and details["Columns"] == {field.name: field.dataType.simpleString() for field in schema}
         and ("# Partition Information" in details) == bool(partition_by)
-        and (not partition_by or details["Location"] == Folder(spark, path).qualified())
     )
 
 

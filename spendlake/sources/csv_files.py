@@ -19,12 +19,13 @@ import spendlake
 from spendlake.sources import csv_tasks
 from spendlake.sources.scratch import checkpoint
 
-PIECE_BYTES = 16 << 20
-
 # What a task should read, with the opening of a file counted as some bytes more.
-_TASK_BYTES = 128 << 20
+_TASK_BYTES = 64 << 20
 _FILE_OPENING_BYTES = 128 << 10
 
+# Cutting a file takes two more passes over it, which smaller pieces would not repay.
+_SMALLEST_PIECE_BYTES = 8 << 20
+
 # Tasks get their few functions with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(spendlake)
 
@@ -36,7 +37,8 @@ def is_candidate() -> Column:
 
 def is_well_formed() -> Column:
     """Whether a file has a header, no quote left open and no record wider than the header."""
-    return F.expr("size(headers) > 0 AND widest = size(headers) AND open_quote IS NOT TRUE")
+    was_read_whole = "open_quote IS NOT TRUE AND read_error IS NULL"
+    return F.expr(f"size(headers) > 0 AND widest = size(headers) AND {was_read_whole}")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +81,12 @@ class CsvFiles:
 
     @classmethod
     def from_folder(
-        cls, folder: str, listing: DataFrame, piece_bytes: int = PIECE_BYTES
+        cls, folder: str, listing: DataFrame, piece_bytes: int | None = None
     ) -> "CsvFiles":
-        """The listed files of a folder. Those that are no candidates are never opened."""
+        """The listed files of a folder. Those that are no candidates are never opened.
+
+        Files longer than `piece_bytes` are cut; by default that is one task's share of the work.
+        """
         to_read = F.when(is_candidate(), F.col("size")).otherwise(0)
         whole = listing.select("file_path", F.expr("0L AS start"), to_read.alias("stop"))
         largest, work = whole.agg(
@@ -89,6 +94,7 @@ class CsvFiles:
         ).first()
         cores = listing.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, ceil(work / _TASK_BYTES))
+        piece_bytes = piece_bytes or max(work // tasks, _SMALLEST_PIECE_BYTES)
         if largest <= piece_bytes:
             return cls(whole, folder, tasks)
 
@@ -98,9 +104,9 @@ class CsvFiles:
         pieces = whole.where(~is_large).unionByName(cut, allowMissingColumns=True)
         return cls(pieces, folder, tasks, has_cut_files=True)
 
-    def only(self, chosen: DataFrame) -> "CsvFiles":
-        """The files whose `file_path` occurs in `chosen`."""
-        return replace(self, pieces=self.pieces.join(chosen, "file_path", "left_semi"))
+    def without(self, others: DataFrame) -> "CsvFiles":
+        """The files whose `file_path` does not occur in `others`."""
+        return replace(self, pieces=self.pieces.join(others, "file_path", "left_anti"))
 
     def outlines(self) -> DataFrame:
         """One row per file: its `headers`, `period_column`, `n_records` and any defects."""
@@ -120,7 +126,7 @@ class CsvFiles:
     def _parse(self, keep_records: bool) -> DataFrame:
         pieces = self.pieces
         if self.tasks:
-            pieces = pieces.repartition(self.tasks, "file_path", "start")
+            pieces = pieces.repartition(self.tasks)
         return pieces.mapInArrow(
             partial(csv_tasks.parse_pieces, self.folder, keep_records),
             from_arrow_schema(csv_tasks.BLOCK_SCHEMA),
@@ -151,7 +157,7 @@ def _cut_at_records(folder: str, files: DataFrame, piece_bytes: int, tasks: int)
     offsets = F.sequence(F.expr("0L"), F.col("stop") - 1, F.lit(piece_bytes))
     stretches = (
         files.select("file_path", F.explode(offsets).alias("offset"))
-        .repartition(tasks, "file_path", "offset")
+        .repartition(tasks)
         .mapInArrow(
             partial(csv_tasks.find_cuts, folder, piece_bytes),
             from_arrow_schema(csv_tasks.CUT_SCHEMA),

@@ -177,7 +177,8 @@ def _blocks(folder: str | None, keep_records: bool, pieces: Iterable[dict]) -> I
         try:
             content = _read_range(files, root, piece) if files else piece.pop("content")
         except (FileNotFoundError, PermissionError) as error:
-            if keep_records:
+            # The file's other pieces rely on this one, so skipping it would load a part.
+            if piece.get("widest") and not piece.get("read_error"):
                 raise
             content, piece["read_error"] = b"", str(error)
         records = _records(content, piece)

@@ -1,5 +1,6 @@
 """Listing folders and keeping small notes in them, on any file system that Spark can reach."""
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,9 @@ class Folder:
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""
@@ -27,6 +30,16 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or holds nothing visible. Stops at the first entry seen."""
+        if not self.exists():
+            return True
+        entries = self._file_system.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(HIDDEN_PREFIXES):
+                return False
+        return True
+
     def names(self) -> list[str]:
         """The visible files and folders directly inside; none if the folder is missing."""
         if not self.exists():

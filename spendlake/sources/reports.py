@@ -12,8 +12,8 @@ log = logging.getLogger(__name__)
 _LOGGED_FINDINGS = 20
 
 
-def store_report(report: DataFrame, folder: str, warn_if: Column) -> tuple[str, DataFrame]:
-    """Write the report to a new subfolder; return that path and the report as stored."""
+def store_report(report: DataFrame, folder: str, warn_if: Column) -> str:
+    """Write the report to a new subfolder and return its path."""
     path = f"{folder}/{uuid4().hex}"
     parquet_writer(report).save(path)
     stored = report.sparkSession.read.schema(report.schema).parquet(path)
@@ -22,4 +22,4 @@ def store_report(report: DataFrame, folder: str, warn_if: Column) -> tuple[str,
         log.warning("%s", finding.asDict())
     if len(findings) > _LOGGED_FINDINGS:
         log.warning("There are more findings; all are in %s", path)
-    return path, stored
+    return path

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spendlake.session import is_local
 from spendlake.sources.parquet import parquet_writer, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spendlake-")
     if context.getCheckpointDir() is None:

@@ -7,7 +7,7 @@ dynamic partition overwrite keeps current. Both expect one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -21,12 +21,21 @@ from spendlake.sources.folders import Folder
 from spendlake.sources.parquet import no_rows, parquet_writer, read_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_PREFIX = "stream:"
+
+# Notes to keep with a version, or a function that makes them from the rows just written. If that
+# function raises, the rows are not published.
+type Properties = Mapping[str, str] | Callable[[DataFrame], Mapping[str, str]] | None
 
 
 class TypeChangeError(ValueError):
     """A batch gives a stored column another type."""
 
 
+class MissingTableError(LookupError):
+    """A table, or the version asked for, has not been written."""
+
+
 def merge_schema(stored: StructType | None, batch: DataFrame) -> DataFrame:
     """The batch under the stored columns, null where it lacks one, followed by its new columns."""
     if stored is None:
@@ -70,11 +79,18 @@ def _note_name(number: int) -> str:
     return f"{number:010}.json"
 
 
+def stream_batch(query_id: str, number: int) -> str:
+    """The name of a micro-batch. A table remembers a stream's last, as no other is replayed."""
+    return f"{_STREAM_PREFIX}{query_id}/{number}"
+
+
 def _remember(batches: list[str], batch: str | None) -> list[str]:
     if batch is None:
         return batches
-    series = batch.rpartition("/")[0]
-    return [*(known for known in batches if not known.startswith(f"{series}/")), batch]
+    if batch.startswith(_STREAM_PREFIX):
+        stream = batch.partition("/")[0]
+        batches = [known for known in batches if not known.startswith(f"{stream}/")]
+    return [*batches, batch]
 
 
 class _StoredTable:
@@ -91,7 +107,7 @@ class _StoredTable:
 
     def version(self, number: int) -> Version:
         if not self.exists(number):
-            raise LookupError(f"{self.path} has no version {number}")
+            raise MissingTableError(f"{self.path} has no version {number}")
         return Version(**json.loads(self._notes.read_note(_note_name(number))))
 
     def history(self) -> list[Version]:
@@ -104,7 +120,7 @@ class _StoredTable:
     def current(self) -> Version:
         """The latest version of a table that must exist."""
         if (latest := self.latest()) is None:
-            raise LookupError(f"No table has been written to {self.path}")
+            raise MissingTableError(f"No table has been written to {self.path}")
         return latest
 
     def _count_versions(self) -> int:
@@ -153,12 +169,11 @@ class VersionedTable(_StoredTable):
 
     No file is ever replaced, so a batch may be computed from the table that it is written to.
     A write that names its `batch` is skipped if the table already holds a batch of that name.
-    Of the names '<series>/<number>' only each series' last is remembered, since a stream replays
-    no other. Partition columns, if any, must be integers or dates.
+    Partition columns, if any, must be integers or dates.
     """
 
     def overwrite(
-        self, rows: DataFrame, batch: str | None = None, properties: Mapping[str, str] | None = None
+        self, rows: DataFrame, batch: str | None = None, properties: Properties = None
     ) -> Version:
         """Replace all rows."""
         previous = self.latest()
@@ -170,7 +185,7 @@ class VersionedTable(_StoredTable):
         self,
         rows: DataFrame,
         batch: str | None = None,
-        properties: Mapping[str, str] | None = None,
+        properties: Properties = None,
         replacing: Iterable[Sequence] = (),
     ) -> Version:
         """Add rows, and in the same step drop the stored rows of the partitions in `replacing`."""
@@ -189,6 +204,18 @@ class VersionedTable(_StoredTable):
         rows = self.read(version.number).hint("rebalance", *self.partition_by)
         return self._write(version, rows, [], version.batches, version.properties)
 
+    def unneeded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The writes that none of the newest versions reads, for a retention rule to delete.
+
+        Those of stopped jobs are among them, so ask only while no job is writing.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the latest version must be kept")
+        kept = map(self.version, range(self._count_versions())[-keep_versions:])
+        needed = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        writes = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in writes if name not in needed]
+
     def holds(self, batch: str | None) -> bool:
         latest = self.latest()
         return latest is not None and batch in latest.batches
@@ -196,9 +223,7 @@ class VersionedTable(_StoredTable):
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default of the latest."""
         version = self.current() if number is None else self.version(number)
-        paths = [f"{self.path}/{folder}" for folder in version.folders]
-        rows = read_parquet(self.spark, version.schema, paths, self.path)
-        return rows.selectExpr(*map(quoted, version.schema.names))
+        return self._read(version.schema, version.folders)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The latest rows, or none of the given schema if nothing has been written yet."""
@@ -211,13 +236,18 @@ class VersionedTable(_StoredTable):
             raise ValueError(f"{self.path} spans several folders and cannot be registered")
         register_table(self.spark, name, f"{self.path}/{version.folders[0]}", version.schema)
 
+    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = read_parquet(self.spark, schema, paths, self.path)
+        return rows.selectExpr(*map(quoted, schema.names))
+
     def _write(
         self,
         previous: Version | None,
         rows: DataFrame,
         kept: list[str],
         batches: list[str],
-        properties: Mapping[str, str] | None,
+        properties: Properties,
     ) -> Version:
         rows = merge_schema(previous and previous.schema, rows)
         folders = [f"write_id=w{uuid4().hex}"]
@@ -228,6 +258,8 @@ class VersionedTable(_StoredTable):
                 for folder in folders
                 for name in Folder(self.spark, f"{self.path}/{folder}").names()
             ]
+        if callable(properties):
+            properties = properties(self._read(rows.schema, folders))
         return self._publish(
             previous,
             rows.schema,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlake.functions.text import digest
+from spendlake.functions.hashes import digest
 from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.operators.joins import narrow_to_keys
-from spendlake.plans.staging import load_history, stage_files
+from spendlake.plans.staging import USUAL_LAYOUT, Layout, load_history, stage_files
 from spendlake.session import side_session
 from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
 from spendlake.sources.folders import HIDDEN_PREFIXES, Folder
@@ -29,6 +29,7 @@ def watch_drop_folder(
     checkpoint: str,
     files_per_batch: int = 10_000,
     every: str | None = None,
+    layout: Layout = USUAL_LAYOUT,
 ) -> StreamingQuery:
     """Stage each file once, by its path, as it appears. Files must be moved in whole.
 
@@ -48,12 +49,14 @@ def watch_drop_folder(
     )
 
     def stage(listing: DataFrame, batch: str) -> None:
-        stage_files(CsvFiles.from_folder(root, listing), staging, datetime.now(UTC), batch)
+        stage_files(CsvFiles.from_folder(root, listing), staging, datetime.now(UTC), batch, layout)
 
     return start_merging(arrivals, staging, stage, checkpoint, every)
 
 
-def sweep_drop_folder(drop_folder: str, staging: VersionedTable) -> None:
+def sweep_drop_folder(
+    drop_folder: str, staging: VersionedTable, layout: Layout = USUAL_LAYOUT
+) -> None:
     """Stage or report the CSV files that a file stream never delivers: empty and hidden ones.
 
     Run it while the watcher is stopped, since a table has one writer at a time.
@@ -65,7 +68,8 @@ def sweep_drop_folder(drop_folder: str, staging: VersionedTable) -> None:
         .join(load_history(staging), "file_path", "left_anti")
     )
     if not listing.isEmpty():
-        stage_files(CsvFiles.from_folder(drop_folder, listing), staging, datetime.now(UTC))
+        files = CsvFiles.from_folder(drop_folder, listing)
+        stage_files(files, staging, datetime.now(UTC), layout=layout)
 
 
 def drop_reloaded_rows(

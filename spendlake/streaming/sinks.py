@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendlake.session import session_settings
-from spendlake.sources.tables import VersionedTable
+from spendlake.sources.tables import VersionedTable, stream_batch
 
 # State lives on the executors' disks, not their heaps, and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -55,7 +55,7 @@ def start_merging(
     spark = stream.sparkSession
 
     def merge_once(rows: DataFrame, number: int) -> None:
-        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        batch = stream_batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         if table.holds(batch):
             rows.write.format("noop").mode("append").save()
         else:
