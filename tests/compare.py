@@ -32,6 +32,12 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    found = [value for (value,) in rows.select(column).collect()]
+    return sorted(found, key=lambda value: (value is not None, value))
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).partition("[")[0] for field in table.schema}
 
@@ -51,3 +57,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=name)
+
+
+def files_in(folder: str | Path, pattern: str = "*.parquet") -> dict[str, int]:
+    """The files below a folder with their times of change, to tell whether they were touched."""
+    return {
+        str(path.relative_to(folder)): path.stat().st_mtime_ns
+        for path in Path(folder).rglob(pattern)
+    }

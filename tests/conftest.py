@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -7,18 +8,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spendlake.plans.chains import Lake
-from spendlake.session import build_session
+from spendlake.plans.gold import Gold
+from spendlake.queries.inputs import silver_rows
+from spendlake.service.desk import QuestionDesk
+from spendlake.session import LOCAL_JVM_OPTIONS, build_session
 from tests import exports
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests' jobs end before an optimising compiler would pay off.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -Xms2g -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} {SHORT_JOBS}",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("spendlake-tests", "local[*]", settings)
@@ -54,10 +61,22 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def desk_on(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Gives the question desk on gold built from an export; each gold is built once."""
+
+    @cache
+    def desk(data_dir: str) -> QuestionDesk:
+        gold = Gold(spark, str(tmp_path_factory.mktemp("gold")), f"gold_{uuid4().hex[:8]}")
+        gold.build(silver_rows(spark, data_dir), exports.NOON)
+        return QuestionDesk(spark, gold.database)
+
+    return desk
+
+
 @pytest.fixture
 def lake(tmp_path: Path) -> Lake:
     """An empty lake with databases of its own, under a path that needs escaping."""
     suffix = uuid4().hex[:8]
-    return Lake.under(
-        str(tmp_path / "the lake"), silver_database=f"silver_{suffix}", gold_database=f"gold_{suffix}"
-    )
+    databases = {"silver_database": f"silver_{suffix}", "gold_database": f"gold_{suffix}"}
+    return Lake.under(str(tmp_path / "the lake"), **databases)

@@ -1,10 +1,10 @@
-"""Small exports for the tests. All rows, files and questions here are made up, many of them broken."""
+"""Small exports for the tests. All rows, files and questions here are made up, many broken."""
 
 import csv
 import io
 import random
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +16,7 @@ from spendlake.model import CLASSIFICATIONS, MONEY_TEXTS, PERIOD_TEXT, SOURCE_CO
 from spendlake.sources.export import BRONZE, DROP_FOLDER, REQUESTS, RUNS, STAGING
 
 NOON = datetime(2026, 1, 15, 12, tzinfo=UTC)
+HEADER = "Ano e mês do lançamento;Valor Pago (R$)\n"
 
 _INSTANT = pa.timestamp("us", "UTC")
 _RAW = dict.fromkeys(SOURCE_COLUMNS, pa.string()) | {
@@ -51,14 +52,16 @@ NAMES = (
     *("Coordenação de Ensaio", "COORDENAÇÃO DE ENSAIO", "Coordenacao  de Ensaio "),
     unicodedata.normalize("NFD", "Coordenação de Ensaio"),
     *("Coordenação de Ensaios", "Coordenação de Ensaia", "Oordenação de Ensaio", "Núcleo 🌳"),
-    *("Núcleo 🌲", 'Posto "A"; anexo\nfundos', "a", "b", "aa", "Zona " + "longa " * 300, " ", "", None),
+    *("Núcleo 🌲", 'Posto "A"; anexo\nfundos', "a", "b", "aa", "Zona " + "longa " * 300),
+    *(" ", "", None),
 )
 STATEMENTS = (
     "SELECT SUM(vl_pago_r) FROM ft_gastos WHERE ano = 2025",
     "select count(*), max(ano) from GOLD_DB.ft_gastos; -- fim",
     "SELECT vl_pago_r, ano FROM ft_gastos ORDER BY 1 DESC NULLS LAST, 2 NULLS LAST",
     "SELECT vl_pago_r FROM ft_gastos ORDER BY 1 NULLS LAST LIMIT 150",
-    "WITH t AS (SELECT mes FROM ft_gastos ORDER BY 1 NULLS LAST LIMIT 130) SELECT * FROM t ORDER BY 1 NULLS LAST",
+    "WITH t AS (SELECT mes FROM ft_gastos ORDER BY 1 NULLS LAST LIMIT 130) "
+    "SELECT * FROM t ORDER BY 1 NULLS LAST",
     "SELECT MIN(data_ref) FROM dim_tempo",
     "SELECT id_orgao FROM dim_orgao WHERE nome_orgao = 'x; DROP TABLE dim_orgao'",
     "SELECT SUM(vl_pago_r) FROM ft_gastos WHERE ano = 1",
@@ -77,13 +80,15 @@ def raw_row(period: str | None = "2025/01", paid: str | None = "1,00", **others:
     """A clean staging row, except for the values given."""
     row = {f"codigo_{name}": "1" for name in CLASSIFICATIONS}
     row |= {f"nome_{name}": "Ensaio" for name in CLASSIFICATIONS}
-    row |= dict.fromkeys(MONEY_TEXTS, "0,00") | {"load_timestamp": NOON, "source_file_name": "a.csv"}
+    row |= dict.fromkeys(MONEY_TEXTS, "0,00")
+    row |= {"load_timestamp": NOON, "source_file_name": "a.csv"}
     return row | {PERIOD_TEXT: period, "valor_pago_r": paid} | others
 
 
 def request(number: int, statement: str | None = None, **others: object) -> dict:
     parameters = [{"name": "query", "type": "string", "value": statement}]
-    return {"request_id": number, "session_id": "s", "requested_at": NOON, "parameters": parameters} | others
+    call = {"request_id": number, "session_id": "s", "requested_at": NOON}
+    return call | {"parameters": parameters} | others
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], table: str = STAGING) -> DataFrame:
@@ -102,6 +107,14 @@ def write(folder: Path, **rows_by_table: Iterable[dict]) -> str:
     return str(folder)
 
 
+def drop_folder(folder: Path, files: Mapping[str, str]) -> str:
+    """A folder with the given texts as Latin-1 files."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode("latin-1"))
+    return str(folder)
+
+
 def csv_bytes(records: Iterable[Sequence], **dialect: object) -> bytes:
     text = io.StringIO()
     csv.writer(text, delimiter=";", **dialect).writerows(records)
@@ -121,7 +134,8 @@ def _awkward_rows(chance: random.Random, count: int) -> list[dict]:
     def row() -> dict:
         year, month = chance.choice([2022, 2024, 2025, 2025]), chance.randint(1, 12)
         values = {
-            f"codigo_{name}": seldom(ODD_CODES, str(chance.randint(1, 4))) for name in CLASSIFICATIONS
+            f"codigo_{name}": seldom(ODD_CODES, str(chance.randint(1, 4)))
+            for name in CLASSIFICATIONS
         }
         values |= {f"nome_{name}": chance.choice(NAMES) for name in CLASSIFICATIONS}
         values |= {column: seldom(ODD_AMOUNTS, amount()) for column in MONEY_TEXTS}
@@ -164,12 +178,15 @@ def _awkward_files(chance: random.Random) -> list[dict]:
     def whole_file(**dialect: object) -> bytes:
         columns = chance.sample(SOURCE_COLUMNS, 24)
         records = ([row[column] for column in columns] for row in _awkward_rows(chance, 20))
-        return csv_bytes([[column.replace("_", " ").title() for column in columns], *records], **dialect)
+        header = [column.replace("_", " ").title() for column in columns]
+        return csv_bytes([header, *records], **dialect)
 
     header = "Ano e mês do lançamento;Nome Ação;Valor Pago (R$)"
     texts = {
         "short.csv": f'\n\r\n{header}\r\n2025/01\n\n;;\n""\n \n2025/02;"NA";NULL\n2025/02; NA;1,00',
-        "quotes.csv": f'{header}\n2025/01;"a""b\r\n\r\nc;d";"2,00"\n2025/01;5" disk;3\n2025/01;"a"b"c;4\n',
+        "quotes.csv": (
+            f'{header}\n2025/01;"a""b\r\n\r\nc;d";"2,00"\n2025/01;5" disk;3\n2025/01;"a"b"c;4\n'
+        ),
         "return.csv": f"{header}\n2025/01;a\rb\x00c\x85;1,00\n",
         "_hidden.csv": f"{header}\n2025/03;x;1,00\n",
         ".dotted.csv": f"{header}\n2025/03;x;2,00\n",
@@ -183,7 +200,9 @@ def _awkward_files(chance: random.Random) -> list[dict]:
         "clash.csv": "Nome Ação;nome acao;Nome Ação;Valor Pago (R$)\na;b;c;1,00\n",
         "silver clash.csv": "Valor X;vl x\n1;2\n",
         "no name.csv": "Valor Pago (R$);\n1,00;\n",
-        "other layout.csv": "Mês/Ano;Ano Mês Lançamento;Valor Glosado;Sobrenome\n1/2;2024/5;7,5;x\n;;;\n",
+        "other layout.csv": (
+            "Mês/Ano;Ano Mês Lançamento;Valor Glosado;Sobrenome\n1/2;2024/5;7,5;x\n;;;\n"
+        ),
         "float.csv": "Valor Empenhado;x\n1.500,255;\n;\n -1,5e2 ;\n",
         "float fails.csv": "VALOR EMPENHADO\t\n1,00\nR$ 1,00\n",
         "float none.csv": "Valor Empenhado\n",
@@ -195,7 +214,9 @@ def _awkward_files(chance: random.Random) -> list[dict]:
     files["marked.csv"] = "Valor Pago (R$)\n1,00\n".encode("utf-8-sig")
     files["plain.csv"] = files["plain (1).csv"] = whole_file(lineterminator="\n")
     files["quoted.csv"] = whole_file(quoting=csv.QUOTE_ALL)
-    return [{"file_path": path, "modified_at": NOON, "file_bytes": data} for path, data in files.items()]
+    return [
+        {"file_path": path, "modified_at": NOON, "file_bytes": data} for path, data in files.items()
+    ]
 
 
 def _awkward_requests(chance: random.Random) -> list[dict]:
@@ -206,8 +227,9 @@ def _awkward_requests(chance: random.Random) -> list[dict]:
     for number in range(300):
         moment += timedelta(seconds=chance.choice([0, 1, 300, 600, 600.000001, 1_500]))
         statement = chance.choice(STATEMENTS)
-        odd_lists = (None, [], [query(None), query(statement)], [query(" \n")], [query(statement, "Query")])
-        usual_lists = ([query(statement)], [query("x", "ano"), query(f"\t{statement}\r\n"), query("x")])
+        plain, padded = query(statement), query(f"\t{statement}\r\n")
+        odd_lists = (None, [], [query(None), plain], [query(" \n")], [query(statement, "Query")])
+        usual_lists = ([plain], [query("x", "ano"), padded, query("x")])
         entry = request(
             number,
             session_id=chance.choice(["busy", "busy", "busy", "Busy", "", None]),
