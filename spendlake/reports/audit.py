@@ -35,12 +35,13 @@ def stage_order_breaches(lines: DataFrame) -> DataFrame:
         "liquidated_over_committed": lead_of(LIQUIDATED, COMMITTED),
     }
     since_january = Window.partitionBy(*LINE, "ano").orderBy("mes")
+    by_rule = (column for rule in rules for column in (F.lit(rule), F.col(rule)))
     return (
         in_valid_period(lines, *LINE)
         .groupBy(*LINE, *PERIOD)
         .agg(*(lead.alias(rule) for rule, lead in rules.items()))
         .withColumns({rule: F.sum(rule).over(since_january) for rule in rules})
-        .unpivot([*LINE, *PERIOD], list(rules), "rule", "excess")
+        .select(*LINE, *PERIOD, F.stack(F.lit(len(rules)), *by_rule).alias("rule", "excess"))
         .where("excess > 0")
         .groupBy(*LINE, "ano", "rule")
         .agg(

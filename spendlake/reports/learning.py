@@ -34,7 +34,7 @@ def paid_forecast(fact: DataFrame, year: int) -> DataFrame:
         .groupBy("id_orgao", *PERIOD)
         .agg(row_count(), total_or_zero(PAID).alias("paid"))
     )
-    outflow = F.when(past, F.greatest(F.col("paid").cast("double"), F.lit(0.0)))
+    outflow = F.when(past, F.greatest("paid", F.lit(0)))
     government = monthly.where(past).agg(
         F.struct(F.max("ano").alias("last_year"), _by_month(outflow).alias("outflows"))
     )
@@ -86,12 +86,13 @@ def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFr
             "int(array_position(months, array_max(months))) AS peak_mes",
             "transform(months, month -> double(month) / double(paid)) AS profile",
         ),
-        units=F.count("*"),
+        varied=F.min("profile") < F.max("profile"),
     )
-    if found["units"]:
+    if found["varied"]:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(vectors)
-        assigned = model.transform(vectors)
+        # The block solver fails where there are fewer different profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster")
+        assigned = k_means.fit(vectors).transform(vectors)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
 

@@ -19,6 +19,8 @@ def run_within[Result](
     """The result of `work`, or `TimeoutError` as soon as the time is up.
 
     A query is a series of jobs, so cancelling goes on in the background until the work has ended.
+    A task deep in a product of tables may not notice; on a cluster Spark's task reaper then
+    replaces its executor, while a local session has to wait for it.
     """
     context, tag = spark.sparkContext, f"spendlake-{uuid4().hex}"
     outcome: Future[Result] = Future()
