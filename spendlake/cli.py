@@ -15,6 +15,7 @@ from spendlake.functions.money import row_count
 from spendlake.model import LOADED_AT, SOURCE_COLUMNS
 from spendlake.plans import chains
 from spendlake.plans.chains import LAYERS, Lake
+from spendlake.plans.reporting import OptionError, lake_reports, run_report
 from spendlake.plans.staging import Layout, extract_to_bronze, load_folder
 from spendlake.queries.directory import named_queries
 from spendlake.service import chat
@@ -73,12 +74,12 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Model silver as the star."""
     lake = _lake(args)
-    lake.open_gold(spark).refresh(lake.open_silver(spark), args.run_time)
+    lake.open_gold(spark).refresh(lake.open_silver(spark), args.run_time, args.changed_only)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Refresh silver and then gold."""
-    chains.run_daily(spark, _lake(args), args.run_time)
+    chains.run_daily(spark, _lake(args), args.run_time, args.changed_only)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +125,12 @@ def ask(spark: SparkSession, args: Namespace) -> None:
     print(chat.ask(_desk(spark, args), args.question, args.year))
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on the stored layers."""
+    options = {key: value for key, _, value in (each.partition("=") for each in args.options)}
+    _deliver(run_report(spark, _registered_lake(spark, args), args.name, options), args.output)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on an export of the lake's inputs."""
     _deliver(named_queries()[args.name](spark, args.export), args.output)
@@ -145,16 +152,20 @@ def _database(args: Namespace) -> JdbcTable | None:
     return JdbcTable(options.pop("url"), args.jdbc_table, options, args.jdbc_split)
 
 
-def _desk(spark: SparkSession, args: Namespace) -> QuestionDesk:
+def _registered_lake(spark: SparkSession, args: Namespace) -> Lake:
     """A catalog that does not outlive its session gets the stored star registered first."""
     lake = _lake(args)
     if not spark.catalog.databaseExists(lake.gold_database):
         lake.open_gold(spark).register()
-    return QuestionDesk(spark, lake.gold_database, args.time_limit)
+    return lake
+
+
+def _desk(spark: SparkSession, args: Namespace) -> QuestionDesk:
+    return QuestionDesk(spark, _registered_lake(spark, args).gold_database, args.time_limit)
 
 
-def _print_loads(report: DataFrame) -> None:
-    by_status = report.groupBy("status").agg(row_count("files"), F.sum("n_rows").alias("rows"))
+def _print_loads(files: DataFrame) -> None:
+    by_status = files.groupBy("status").agg(row_count("files"), F.sum("n_rows").alias("rows"))
     by_status.orderBy("status").show()
 
 
@@ -166,7 +177,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> ArgumentParser:
-    lake, timed, files, jdbc, desk, output = (ArgumentParser(add_help=False) for _ in range(6))
+    shared = (ArgumentParser(add_help=False) for _ in range(7))
+    lake, timed, files, jdbc, fact, desk, output = shared
     now = datetime.now(UTC)
 
     lake.add_argument("--lake", required=True, help="folder with one subfolder per layer")
@@ -183,6 +195,7 @@ def _parser() -> ArgumentParser:
     jdbc.add_argument("--jdbc", type=Path, help="JSON file with the url and login of a database")
     jdbc.add_argument("--jdbc-table", default=STAGING, help="its staging table")
     jdbc.add_argument("--jdbc-split", default=LOADED_AT, help="column to read it in parallel by")
+    fact.add_argument("--changed-only", action="store_true", help="leave equal periods untouched")
     desk.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="in seconds")
     output.add_argument("--output", help="write all rows as Parquet to this new folder")
 
@@ -190,9 +203,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(job: Callable[[SparkSession, Namespace], None], *shared) -> ArgumentParser:
+    def add(job: Callable[[SparkSession, Namespace], None], *options) -> ArgumentParser:
         command = commands.add_parser(
-            job.__name__, help=job.__doc__, description=job.__doc__, parents=shared
+            job.__name__, help=job.__doc__, description=job.__doc__, parents=options
         )
         command.set_defaults(job=job)
         return command
@@ -205,8 +218,8 @@ def _parser() -> ArgumentParser:
     add(silver, lake, timed).add_argument(
         "--quarantine", action="store_true", help="set unusable rows aside"
     )
-    add(gold, lake, timed)
-    add(daily, lake, timed)
+    add(gold, lake, timed, fact)
+    add(daily, lake, timed, fact)
     add(run, files, lake, timed)
     add(history, lake, output)
     add(compact, lake)
@@ -218,6 +231,9 @@ def _parser() -> ArgumentParser:
     question = add(ask, lake, desk)
     question.add_argument("question")
     question.add_argument("--year", type=int, default=local_day(now).year, help="if it names none")
+    stored = add(report, lake, output)
+    stored.add_argument("name", choices=sorted(lake_reports()), metavar="name", help="%(choices)s")
+    stored.add_argument("options", nargs="*", metavar="option=value", help="such as year=2025")
     named = add(query, output)
     named.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     named.add_argument("export", help="folder with the exported tables")
@@ -229,7 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.job(build_session(f"spendlake {args.job.__name__}", args.master), args)
-    except (CommandError, MissingTableError) as error:
+    except (CommandError, MissingTableError, OptionError) as error:
         log.error("%s", error)
         return 1
     return 0

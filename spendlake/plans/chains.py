@@ -61,12 +61,14 @@ class Lake:
         return [table for table in tables if table.exists()]
 
 
-def run_daily(spark: SparkSession, lake: Lake, run_time: datetime) -> None:
+def run_daily(
+    spark: SparkSession, lake: Lake, run_time: datetime, changed_only: bool = False
+) -> None:
     """Bronze to silver and, once that has succeeded, silver to gold."""
     silver = lake.open_silver(spark)
     silver.refresh(lake.bronze, run_time)
     if silver.table.exists():
-        lake.open_gold(spark).refresh(silver, run_time)
+        lake.open_gold(spark).refresh(silver, run_time, changed_only)
     else:
         log.warning("There is no silver table yet; gold is not built")
 

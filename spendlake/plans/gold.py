@@ -18,10 +18,12 @@ from spendlake.model import (
     PERIOD,
     Dimension,
 )
+from spendlake.operators.changes import compare_periods, rows_to_write
 from spendlake.operators.star import calendar_dimension, measures_of, named_dimension, to_fact
 from spendlake.plans.silver import Silver
 from spendlake.session import map_concurrently
 from spendlake.sources.catalog import declare_table, ensure_database, table_name
+from spendlake.sources.scratch import checkpoint
 from spendlake.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -41,20 +43,29 @@ class Gold:
         """A table as SQL users see it."""
         return self.spark.table(table_name(self.database, name))
 
-    def refresh(self, silver: Silver, run_time: datetime) -> list[str]:
+    def refresh(self, silver: Silver, run_time: datetime, changed_only: bool = False) -> list[str]:
         """Model the stored silver table. Dimensions already built from its version are kept."""
         version = silver.table.current()
-        return self.build(silver.table.read(version.number), run_time, source=version.folders[0])
-
-    def build(self, silver: DataFrame, run_time: datetime, source: str | None = None) -> list[str]:
+        rows = silver.table.read(version.number)
+        return self.build(rows, run_time, changed_only, source=version.folders[0])
+
+    def build(
+        self,
+        silver: DataFrame,
+        run_time: datetime,
+        changed_only: bool = False,
+        source: str | None = None,
+    ) -> list[str]:
         """Write and register as much of the star as the columns allow; return the tables written.
 
-        Dimensions are replaced wholly, the fact only in the periods that the rows have. Each
-        table reads just its own columns, and all are written at the same time.
+        Dimensions are replaced wholly, the fact only in the periods that the rows have or, with
+        `changed_only`, that they change. Each table reads just its own columns, and all are
+        written at the same time.
         """
         measure = measures_of(silver)[:1] or ["a vl_ column"]
-        recipes: dict[str, tuple[list[str], Callable[[], None]]] = {
-            FACT_TABLE: ([*PERIOD, *measure], partial(self.write_fact, silver, run_time)),
+        write_fact = self.write_changed_periods if changed_only else self.write_fact
+        recipes: dict[str, tuple[list[str], Callable[[], object]]] = {
+            FACT_TABLE: ([*PERIOD, *measure], partial(write_fact, silver, run_time)),
             CALENDAR_TABLE: ([*PERIOD], partial(self.write_calendar, silver, source)),
         }
         for dimension in DIMENSIONS:
@@ -72,10 +83,18 @@ class Gold:
         return list(writes)
 
     def write_fact(self, silver: DataFrame, run_time: datetime) -> None:
-        self.replace_periods(to_fact(silver), run_time)
-
-    def replace_periods(self, fact_rows: DataFrame, run_time: datetime) -> None:
         """Replace the fact's periods that occur in the rows, null counting as a value."""
+        self._replace_periods(to_fact(silver), run_time)
+
+    def write_changed_periods(self, silver: DataFrame, run_time: datetime) -> DataFrame:
+        """`write_fact` without touching the periods that are equal; tells what became of each."""
+        batch = to_fact(silver)
+        stored = self.fact.read().drop(FACT_LOADED_AT) if self.fact.exists() else batch.limit(0)
+        outcomes = checkpoint(compare_periods(stored, batch))
+        self._replace_periods(rows_to_write(batch, outcomes), run_time)
+        return outcomes
+
+    def _replace_periods(self, fact_rows: DataFrame, run_time: datetime) -> None:
         self.fact.overwrite_partitions(fact_rows.withColumn(FACT_LOADED_AT, instant(run_time)))
         self.fact.register(table_name(self.database, FACT_TABLE))
 

@@ -1,17 +1,15 @@
-"""Refreshes that write only what a batch changes. Applying a batch again changes nothing."""
+"""Merging batches into stored tables. Applying a batch again changes nothing."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.clock import utc_day_of
-from spendlake.functions.hashes import fingerprint
 from spendlake.functions.money import row_count
-from spendlake.model import LOADED_AT, PERIOD, SOURCE_FILE
-from spendlake.operators.joins import join_lookup, join_null_safe, narrow_to_keys
+from spendlake.model import LOADED_AT, SOURCE_FILE
+from spendlake.operators.joins import join_lookup, narrow_to_keys
 from spendlake.operators.star import stack_members
-from spendlake.plans.gold import Gold
 from spendlake.sources.scratch import checkpoint, checkpoint_and_measure
 from spendlake.sources.tables import VersionedTable
 
@@ -23,36 +21,6 @@ MEMBERS_SCHEMA = (
 _LATEST_DAY = "latest_day"
 
 
-def compare_periods(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per period, what a refresh with the batch does to it and how many rows it has afterwards.
-
-    A period is unchanged if both sides hold the same rows equally often. Only a fingerprint per
-    period is shuffled, since comparing the rows themselves would cost more than rewriting them.
-    """
-    content = F.struct(row_count(), fingerprint(batch.columns).alias("fingerprint"))
-    old = stored.groupBy(*PERIOD).agg(content.alias("old"))
-    new = batch.groupBy(*PERIOD).agg(content.alias("new"))
-    return join_null_safe(old, new, PERIOD, "full").selectExpr(
-        *PERIOD,
-        """CASE WHEN old IS NULL THEN 'added'
-                WHEN new IS NULL THEN 'kept'
-                WHEN old = new THEN 'unchanged'
-                ELSE 'rewritten' END AS outcome""",
-        "coalesce(new.n_rows, old.n_rows) AS n_rows",
-    )
-
-
-def refresh_changed_periods(gold: Gold, batch: DataFrame, run_time: datetime) -> DataFrame:
-    """Bring the fact up to a full extract's fact rows, rewriting only periods that differ."""
-    stored = gold.fact.read() if gold.fact.exists() else batch.limit(0)
-    outcomes = checkpoint(compare_periods(stored, batch))
-    period = F.struct(*PERIOD).alias("period")
-    changed = outcomes.where("outcome IN ('added', 'rewritten')").select(period)
-    rows = join_lookup(batch.select("*", period), changed, ["period"], "left_semi")
-    gold.replace_periods(rows.drop("period"), run_time)
-    return outcomes
-
-
 def latest_loads_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table for `merge_latest_loads`. A load lies in one partition, that of its month."""
     return VersionedTable(spark, path, [LOAD_MONTH])
@@ -91,43 +59,31 @@ def merge_latest_loads(table: VersionedTable, batch: DataFrame) -> None:
     table.append(rows.select(*candidates.drop("is_stored").columns), replacing=zip(months))
 
 
-def _members_of_day(silver: DataFrame, day: date) -> DataFrame:
-    """Each id of the day with its most frequent name, ties going to the least."""
-    on_day = F.lit(day.isoformat()).cast("date")
-    return (
+def merge_dimension_members(table: VersionedTable, silver: DataFrame, day: date) -> None:
+    """Merge one extract into dimensions with one row per id. No id is ever removed.
+
+    An id takes the most frequent name of the latest day that gives it any, ties going to the
+    least. A name carries that day, so an extract that arrives late undoes no newer name.
+    """
+    previous, on_day = table.latest(), F.lit(day.isoformat()).cast("date")
+    latest_day = max(day.isoformat(), previous.properties[_LATEST_DAY] if previous else "")
+    precedence = F.expr("if(nome IS NULL, NULL, struct(-unix_date(named_on), -n_rows, nome))")
+    members = (
         stack_members(silver)
         .where("id IS NOT NULL")
         .groupBy("dimension", "id", "nome")
-        .count()
+        .agg(row_count())
+        .withColumns(dict.fromkeys(("named_on", "first_seen", "last_seen"), on_day))
+        .unionByName(
+            table.read_or_empty(MEMBERS_SCHEMA).drop("is_active").withColumn("n_rows", F.lit(0))
+        )
         .groupBy("dimension", "id")
-        .agg(F.expr("min(struct(-count, nome)) FILTER (WHERE nome IS NOT NULL)").nome.alias("nome"))
-        .withColumns(
-            {
-                "named_on": F.when(F.col("nome").isNotNull(), on_day),
-                "first_seen": on_day,
-                "last_seen": on_day,
-            }
+        .agg(
+            F.min_by("nome", precedence).alias("nome"),
+            F.min_by("named_on", precedence).alias("named_on"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
+        .withColumn("is_active", F.col("last_seen") == latest_day)
     )
-
-
-def merge_dimension_members(table: VersionedTable, silver: DataFrame, day: date) -> None:
-    """Merge one extract into dimensions with one row per id. No id is ever removed.
-
-    A name carries the day it is from, so an extract that arrives late undoes no newer name.
-    """
-    members, latest_day = _members_of_day(silver, day), day.isoformat()
-    if previous := table.latest():
-        latest_day = max(latest_day, previous.properties[_LATEST_DAY])
-        members = (
-            members.unionByName(table.read().drop("is_active"))
-            .groupBy("dimension", "id")
-            .agg(
-                F.max(F.struct("named_on", "nome")).nome.alias("nome"),
-                F.max("named_on").alias("named_on"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
-    members = members.withColumn("is_active", F.col("last_seen") == latest_day)
     table.overwrite(members, properties={_LATEST_DAY: latest_day})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.clock import in_utc_year, utc_day_of
 from spendlake.model import FACT_TABLE, LOADED_AT, PERIOD, SOURCE_FILE
 from spendlake.operators.silver import to_silver, with_action
-from spendlake.operators.star import Star, to_fact
+from spendlake.operators.star import Star
 from spendlake.plans import incremental
 from spendlake.plans.gold import Gold
 from spendlake.queries.inputs import (
@@ -54,7 +54,7 @@ def changed_periods_refresh(
     """Refresh a stored fact from a full extract, rewriting only the periods that changed."""
     bronze = bronze_rows(spark, data_dir)
     gold = _gold_with_fact_of(bronze, stored_days)
-    return incremental.refresh_changed_periods(gold, to_fact(silver_of_day(bronze, day)), RUN_TIME)
+    return gold.write_changed_periods(silver_of_day(bronze, day), RUN_TIME)
 
 
 def layer_reconciliation(

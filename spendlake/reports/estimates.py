@@ -64,6 +64,7 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
     """
     group = ("ano", "id_orgao")
     payments = where_typed(fact, valid_period() & (F.col(PAID) > 0))
+    merged = F.expr(f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch")
     estimates = (
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(20,0)") / 100)
         .cast(MONEY_TYPE)
@@ -75,7 +76,7 @@ def payment_quantiles(fact: DataFrame) -> DataFrame:
         .groupBy(*group, "lane")
         .agg(row_count(), F.kll_sketch_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*group)
-        .agg(F.sum("n_rows").alias("n_rows"), F.expr("kll_merge_agg_bigint(sketch) AS sketch"))
+        .agg(F.sum("n_rows").alias("n_rows"), merged)
         .select(*group, "n_rows", *estimates)
     )
 

@@ -72,7 +72,10 @@ def _by_month(amount: Column) -> Column:
 
 
 def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Group managing units with k-means by the shares of their payments that fall in each month."""
+    """Group managing units with k-means by the shares of their payments that fall in each month.
+
+    Shares are quotients of whole cents, so that equal proportions give identical profiles.
+    """
     unit = "id_unidade_gestora"
     profiles, found = checkpoint_and_measure(
         in_valid_period(fact, unit)
@@ -84,7 +87,7 @@ def season_clusters(fact: DataFrame, clusters: int = 4, seed: int = 0) -> DataFr
         .selectExpr(
             unit,
             "int(array_position(months, array_max(months))) AS peak_mes",
-            "transform(months, month -> double(month) / double(paid)) AS profile",
+            "transform(months, month -> double(month * 100) / double(paid * 100)) AS profile",
         ),
         varied=F.min("profile") < F.max("profile"),
     )

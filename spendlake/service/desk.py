@@ -57,11 +57,13 @@ class QuestionDesk:
         time_limit: float | None = TIME_LIMIT_SECONDS,
     ):
         self.spark = spark
+        self.database = database
         self.guard = Guard(spark, database)
         self.time_limit = time_limit
 
     def query(self, statement: str, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
         """The whole result under the default limit, not yet computed. Raises `Refused`."""
+        self.guard.refresh()
         return self.guard.check(statement).limited(limit)
 
     def attempt(self, statement: str | None, use: Callable[[AllowedQuery], object]) -> Outcome:
@@ -81,6 +83,7 @@ class QuestionDesk:
 
     def answer(self, request: Mapping) -> Answer:
         """Reply to one request with the first row of the statement among its `parameters`."""
+        self.guard.refresh()
         outcome = self.attempt(statement_in(request.get("parameters")), first_row_text)
         texts = (F.lit(text).cast("string") for text in (outcome.value, outcome.problem))
         return Answer(*self.spark.sql("VALUES (0)").select(*reply(*texts)).first())

@@ -78,6 +78,12 @@ class Guard:
         self._caller = spark
         self._published = {(database.lower(), table) for table in GOLD_SCHEMAS}
 
+    def refresh(self) -> None:
+        """Forget what this session has cached of gold, which the jobs change through another."""
+        for table in GOLD_SCHEMAS:
+            if self.session.catalog.tableExists(table):
+                self.session.catalog.refreshTable(table)
+
     def check(self, statement: str) -> AllowedQuery:
         """The statement as a query that is ready to run. Raises `Refused` with the reason."""
         # In standard SQL a backslash is an ordinary character; Spark would read an escape.

@@ -60,6 +60,7 @@ def _outcomes(
     def attempt(row: Row) -> Outcome:
         return desk.attempt(row.statement, lambda query: use(query, row))
 
+    desk.guard.refresh()
     paths = []
     for rows in batched(statements.dropna().toLocalIterator(), STATEMENTS_AT_A_TIME):
         records = []

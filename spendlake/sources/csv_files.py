@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import spendlake
 from spendlake.sources import csv_tasks
-from spendlake.sources.scratch import checkpoint
+from spendlake.sources.scratch import checkpoint, scratch_folder
 
 # What a task should read, with the opening of a file counted as some bytes more.
 _TASK_BYTES = 64 << 20
@@ -74,10 +74,24 @@ class CsvFiles:
     has_cut_files: bool = False
 
     @classmethod
-    def from_archive(cls, archive: DataFrame) -> "CsvFiles":
-        """Files kept in a table of `file_path` and `file_bytes`, each parsed where it is read."""
+    def from_archive(
+        cls, archive: DataFrame, piece_bytes: int = _SMALLEST_PIECE_BYTES
+    ) -> "CsvFiles":
+        """Files kept in a table of `file_path` and `file_bytes`.
+
+        Small ones are parsed where they are read. Those longer than `piece_bytes` are unpacked
+        to the shared folder, from where many tasks can read them.
+        """
+        is_large = is_candidate() & (F.length("file_bytes") > piece_bytes)
         content = F.when(is_candidate(), F.col("file_bytes")).otherwise(F.lit(b""))
-        return cls(archive.select("file_path", content.alias("content")))
+        small = archive.where(~is_large).select("file_path", content.alias("content"))
+        if archive.where(is_large).isEmpty():
+            return cls(small)
+        folder = scratch_folder(archive.sparkSession, "large-files")
+        restore_folder(archive.where(is_large), folder)
+        large = cls.from_folder(folder, list_folder(archive.sparkSession, folder), piece_bytes)
+        pieces = small.unionByName(large.pieces.repartition(large.tasks), allowMissingColumns=True)
+        return cls(pieces, folder, has_cut_files=True)
 
     @classmethod
     def from_folder(

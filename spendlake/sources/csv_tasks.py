@@ -121,7 +121,7 @@ def parse_pieces(
 ) -> Iterator[pa.RecordBatch]:
     """Split pieces of files into blocks of records; each block repeats what is known of its file.
 
-    A piece is a byte range of a file in `folder` or, without a folder, brings its `content`.
+    A piece is a byte range of a file in `folder`, unless it brings its own `content`.
     One that follows its file's header brings that as `header`. Without `keep_records` a piece
     gives one block that only counts them.
     """
@@ -175,7 +175,8 @@ def _blocks(folder: str | None, keep_records: bool, pieces: Iterable[dict]) -> I
     describe, no_records = cache(_describe_header), pa.array([], _RECORD)
     for piece in pieces:
         try:
-            content = _read_range(files, root, piece) if files else piece.pop("content")
+            if (content := piece.pop("content", None)) is None:
+                content = _read_range(files, root, piece)
         except (FileNotFoundError, PermissionError) as error:
             # The file's other pieces rely on this one, so skipping it would load a part.
             if piece.get("widest") and not piece.get("read_error"):

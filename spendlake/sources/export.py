@@ -52,7 +52,7 @@ class Export:
         """
         path, rows = self._path(name), self.table(name).select(*columns)
         n_files = len(rows.inputFiles())
-        if n_files < batches:
+        if n_files < batches or n_files == 1:
             path = scratch_folder(self.spark, "replay")
             wanted = batches * self.spark.sparkContext.defaultParallelism
             rows.write.option("maxRecordsPerFile", ceil(rows.count() / wanted)).parquet(path)

@@ -37,6 +37,8 @@ def test_the_jobs_one_by_one_lead_to_an_answer(spark, command, folder):
     assert command("answer", json.dumps(TOTAL)) == "✅ Resultado encontrado: R$ 1.500,00\n"
     assert "R$ 1.500,00" in command("ask", "Quanto foi pago em janeiro?", "--year", 2025)
     assert "2026-01-15" in command("history")
+    assert "1500.00" in command("report", "top_ministries", "year=2025", "limit=1")
+    command("report", "top_ministries", "year=2025", exit_code=1)
 
 
 def test_a_whole_run_can_be_queried_but_not_changed(spark, command, folder, tmp_path, caplog):
@@ -61,7 +63,7 @@ def test_staging_may_live_in_a_database(command, folder, tmp_path):
     login.write_text(json.dumps({"url": f"jdbc:derby:memory:{uuid4().hex};create=true"}))
     command("load", folder, "--jdbc", login)
     command("extract", "--jdbc", login, "--jdbc-split", '"load_timestamp"', *RUN_TIME)
-    command("daily", *RUN_TIME)
+    command("daily", "--changed-only", *RUN_TIME)
     assert "R$ 1.500,00" in command("answer", json.dumps(TOTAL))
 
 

@@ -51,9 +51,10 @@ def test_cutting_random_bytes_changes_neither_verdicts_nor_rows(spark, tmp_path,
         assert bag(reading(cut, list("abc"))) == bag(reading(whole, list("abc")))
 
 
-def test_awkward_files_read_the_same_in_pieces(spark, awkward):
-    folder = Export(spark, awkward).restore_drop_folder()
-    whole, cut = open_files(spark, folder), open_files(spark, folder, piece_bytes=40)
+def test_archived_files_read_the_same_in_pieces(spark, awkward):
+    export = Export(spark, awkward)
+    whole = open_files(spark, export.restore_drop_folder())
+    cut = CsvFiles.from_archive(export.table("csv_files"), piece_bytes=40)
     for reading in (load_report, staging_rows):
         assert bag(reading(cut)) == bag(reading(whole))
 

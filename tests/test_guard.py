@@ -9,7 +9,7 @@ from spendlake.service.guard import Refused
 def desk(spark, desk_on, awkward):
     """A desk whose database also holds a private table and view, as does another database."""
     desk = desk_on(awkward)
-    database = desk.guard.session.catalog.currentDatabase()
+    database = desk.database
     spark.sql(f"CREATE TABLE {database}.private (id int) USING parquet")
     spark.sql(f"CREATE VIEW {database}.private_view AS SELECT 1 AS id")
     spark.sql("CREATE TABLE default.dim_orgao (id_orgao int) USING parquet")

@@ -2,7 +2,6 @@ from datetime import date, timedelta
 
 from spendlake.model import PAID
 from spendlake.operators.silver import to_silver
-from spendlake.operators.star import to_fact
 from spendlake.plans import incremental
 from spendlake.sources.tables import VersionedTable
 from tests.compare import files_in, values
@@ -10,30 +9,38 @@ from tests.exports import NOON, frame, raw_row
 
 
 def test_only_added_and_changed_periods_are_written(spark, lake):
-    def fact(**amounts_by_month):
+    def silver(amounts_by_month):
         rows = (
-            raw_row(f"2025/{month[1:]}", amount)
+            raw_row(f"2025/{month}", str(amount))
             for month, amounts in amounts_by_month.items()
             for amount in amounts
         )
-        return to_fact(to_silver(frame(spark, rows)))
+        return to_silver(frame(spark, rows))
 
     gold = lake.open_gold(spark)
-    incremental.refresh_changed_periods(gold, fact(m1="1", m2="12", m3="1133", mx="1"), NOON)
+    gold.write_changed_periods(silver({1: [1], 2: [1, 2], 3: [1, 1, 3, 3], None: [1]}), NOON)
     before = files_in(gold.fact.path)
-    batch = fact(m2="21", m3="2222", m4="4", mx="11")
+    batch = silver({2: [2, 1], 3: [2, 2, 2, 2], 4: [4], None: [1, 1]})
 
-    outcomes = incremental.refresh_changed_periods(gold, batch, NOON)
+    outcomes = gold.write_changed_periods(batch, NOON)
     expected = {1: "kept", 2: "unchanged", 3: "rewritten", 4: "added", None: "rewritten"}
     assert dict(outcomes.select("mes", "outcome").collect()) == expected
     assert values(gold.fact.read(), PAID) == [1, 1, 1, 1, 2, 2, 2, 2, 2, 4]
     after = files_in(gold.fact.path)
     assert {path.split("/")[1] for path, _ in before.items() & after.items()} == {"mes=1", "mes=2"}
 
-    incremental.refresh_changed_periods(gold, batch, NOON)
+    gold.write_changed_periods(batch, NOON)
     assert files_in(gold.fact.path) == after
 
 
+def test_a_measure_that_comes_or_goes_changes_its_periods(spark, lake):
+    gold, silver = lake.open_gold(spark), to_silver(frame(spark, [raw_row(paid="7")]))
+    gold.write_fact(silver.drop(PAID), NOON)
+    for batch, paid in ((silver, 7), (silver.drop(PAID), None)):
+        assert values(gold.write_changed_periods(batch, NOON), "outcome") == ["rewritten"]
+        assert values(gold.fact.read(), PAID) == [paid]
+
+
 def test_a_file_keeps_its_newest_load_in_whatever_order_loads_come(spark, lake):
     def load(file, days, *amounts):
         audit = {"source_file_name": file, "load_timestamp": NOON + timedelta(days=days)}

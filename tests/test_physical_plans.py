@@ -25,7 +25,7 @@ def plan_of(spark, capsys):
 
 @pytest.fixture
 def stored_star(spark, desk_on, typical):
-    return Star.from_catalog(spark, desk_on(typical).guard.session.catalog.currentDatabase())
+    return Star.from_catalog(spark, desk_on(typical).database)
 
 
 def shuffles(plan):

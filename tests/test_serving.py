@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from spendlake.model import DIMENSIONS
+from spendlake.operators.silver import to_silver
 from spendlake.queries import requests
 from spendlake.queries.sql_checks import sql_for
 from spendlake.service import serving
@@ -18,7 +19,7 @@ from spendlake.service.desk import QuestionDesk
 from spendlake.session import session_settings
 from spendlake.sources.export import REQUESTS
 from tests.compare import connect, fetch, values
-from tests.exports import frame, request
+from tests.exports import NOON, frame, raw_row, request
 
 FOUND = "✅ Resultado encontrado: "
 
@@ -148,8 +149,17 @@ def test_a_failure_becomes_a_message(desk_on, awkward, call):
     assert re.fullmatch("❌ Erro: .+", desk_on(awkward).answer(call).text)
 
 
+def test_a_desk_that_stays_open_sees_each_refresh(spark, lake):
+    gold = lake.open_gold(spark)
+    desk = QuestionDesk(spark, gold.database)
+    call = request(1, "SELECT nome_gestao, vl_pago_r FROM ft_gastos NATURAL JOIN dim_gestao")
+    for name, paid in (("Antes", "1"), ("Depois", "2")):
+        gold.build(to_silver(frame(spark, [raw_row(paid=paid, nome_gestao=name)])), NOON)
+        assert desk.answer(call).text == f"{FOUND}{name} | {paid}.00"
+
+
 def test_a_slow_statement_is_ended_while_others_are_served(spark, desk_on, awkward):
-    database = desk_on(awkward).guard.session.catalog.currentDatabase()
+    database = desk_on(awkward).database
     log = frame(spark, [request(1, ENDLESS), request(2, "SELECT 1")], REQUESTS)
     report = serving.run_report(QuestionDesk(spark, database, time_limit=3), log)
     assert values(report, "status") == ["completed", "timed_out"]
