@@ -201,6 +201,7 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="spendlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(job: Callable[[SparkSession, Namespace], None], *options) -> ArgumentParser:
@@ -243,8 +244,10 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = build_session(f"spendlake {args.job.__name__}", args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
     try:
-        args.job(build_session(f"spendlake {args.job.__name__}", args.master), args)
+        args.job(spark, args)
     except (CommandError, MissingTableError, OptionError) as error:
         log.error("%s", error)
         return 1

@@ -23,6 +23,12 @@ def parse_period(column: str) -> dict[str, Column]:
     return {"ano": piece(1, f"substr({text}, 1, 4)"), "mes": piece(2, f"substr({text}, 6, 2)")}
 
 
+def respelled_period(column: str) -> Column:
+    """'202503', '2025-03' and '03/2025' as '2025/03'; any other text as it is."""
+    year_first = F.regexp_replace(column, r"^ *(\d{4})(?:-(\d\d?)|(\d\d)) *\z", "$1/$2$3")
+    return F.regexp_replace(year_first, r"^ *(\d\d?)/(\d{4}) *\z", "$2/$1")
+
+
 def mentions_year(column: str, year: int) -> Column:
     """True for every period text of a year and for few others.
 

@@ -11,6 +11,7 @@ from spendlake.functions.periods import parse_period
 from spendlake.functions.text import quoted
 from spendlake.model import DIMENSIONS, PERIOD, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.sources.csv_files import CsvFiles, is_candidate, is_well_formed
+from spendlake.sources.scratch import checkpoint
 
 LOADED = "loaded"
 REPORT_SCHEMA = "file_path string, status string, n_rows bigint, error string"
@@ -126,38 +127,38 @@ def layout_report(files: CsvFiles) -> DataFrame:
     )
 
 
-def header_clashes(files: CsvFiles) -> DataFrame:
-    """Per well-formed file and silver name that several of its headers get, those headers."""
-    shared_names = F.array_distinct(_clashing_headers("silver")["silver"])
-    return (
-        files.outlines()
-        .where(is_well_formed() & _has_clash("silver"))
-        .withColumn("silver_name", F.explode(shared_names))
-        .selectExpr(
-            "file_path",
-            "silver_name",
-            "filter(headers, header -> header.silver = silver_name).raw AS headers",
-        )
-    )
-
+def money_totals(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
+    """Totals per period of whatever money columns the files have, and the files' header clashes.
 
-def money_totals(files: CsvFiles) -> DataFrame:
-    """Totals per period of whatever money columns the files have. Files with a clash add none."""
+    A file in which several headers get one silver name adds nothing to the totals. It passes
+    through the aggregation as a group of its own, so that one reading gives both results.
+    """
     numbered = "transform(headers.silver, (measure, position) -> struct(measure, position))"
     measures = F.expr(f"filter({numbered}, header -> startswith(header.measure, '{MONEY_PREFIX}'))")
-    period_position = _position("clean", F.col("period_column"))
-    return (
+    clash = F.struct("file_path", _clashing_headers("silver").alias("headers"))
+    groups = checkpoint(
         files.blocks()
-        .where(~_has_clash("silver"))
-        .select("records", measures.alias("measures"), period_position.alias("period_position"))
-        .withColumn("record", F.explode("records"))
+        .select(
+            F.when(_has_clash("silver"), clash).alias("clash"),
+            F.when(~_has_clash("silver"), F.col("records")).alias("records"),
+            measures.alias("measures"),
+            _position("clean", F.col("period_column")).alias("period_position"),
+        )
+        .withColumn("record", F.explode_outer("records"))
         .withColumn("period", F.get("record", "period_position"))
         .withColumns(parse_period("period"))
-        .select(*PERIOD, "record", F.inline("measures"))
+        .select("clash", *PERIOD, "record", F.inline_outer("measures"))
         .withColumn("amount", F.get("record", "position"))
-        .groupBy(*PERIOD, "measure")
-        .agg(row_count("n_records"), total(parse_money("amount")).alias("total"))
+        .groupBy("clash", *PERIOD, "measure")
+        .agg(F.count("record").alias("n_records"), total(parse_money("amount")).alias("total"))
+    )
+    clashes = (
+        groups.select("clash.file_path", F.posexplode("clash.headers").alias("place", "header"))
+        .distinct()
+        .groupBy("file_path", F.col("header.silver").alias("silver_name"))
+        .agg(F.sort_array(F.collect_list("header.raw")).alias("headers"))
     )
+    return groups.where("n_records > 0 AND measure IS NOT NULL").drop("clash"), clashes
 
 
 def float_conversion(files: CsvFiles, staged_name: str) -> DataFrame:

@@ -26,12 +26,13 @@ from spendlake.reports import (
     identity,
     learning,
     questions,
+    repairs,
     spellings,
 )
 from spendlake.sources.bronze import EXTRACT_DATE, read_day
 from spendlake.sources.tables import MissingTableError
 
-_TOPICS = (audit, budget, consistency, estimates, identity, learning, questions, spellings)
+_TOPICS = (audit, budget, consistency, estimates, identity, learning, questions, repairs, spellings)
 _OPTION_TYPES = (int, float, str, Fraction)
 
 

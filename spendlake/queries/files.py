@@ -9,6 +9,7 @@ from spendlake.model import STAGING_SCHEMA
 from spendlake.operators import file_checks
 from spendlake.plans.staging import load_folder
 from spendlake.queries.inputs import RUN_TIME, archived_files, new_lake
+from spendlake.reports import repairs
 from spendlake.sources.export import Export
 from spendlake.sources.reports import store_report
 from spendlake.sources.scratch import scratch_folder
@@ -39,11 +40,16 @@ def file_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_layout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every money column of files of any layout per period, reporting header clashes."""
-    files = archived_files(spark, data_dir)
-    store_report(file_checks.header_clashes(files), scratch_folder(spark, "clashes"), F.lit(True))
-    return file_checks.money_totals(files)
+    totals, clashes = file_checks.money_totals(archived_files(spark, data_dir))
+    store_report(clashes, scratch_folder(spark, "clashes"), warn_if=F.lit(True))
+    return totals
 
 
 def staging_committed_as_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the column 'Valor Empenhado' to floating point, failing files where it can't be."""
     return file_checks.float_conversion(archived_files(spark, data_dir), "valor_empenhado")
+
+
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that repeat another file's records, and the payments they would double."""
+    return repairs.copied_files(file_checks.staging_rows(archived_files(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.queries.inputs import line_rows, new_gold, silver_rows, staging_rows, star
-from spendlake.reports import consistency, identity, spellings
+from spendlake.reports import consistency, identity, repairs, spellings
 from spendlake.session import map_concurrently
 
 
@@ -30,6 +30,16 @@ def typing_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.typing_losses(staging_rows(spark, data_dir))
 
 
+def misspelled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each month's total lacks because rows spell its period another way."""
+    return repairs.misspelled_periods(silver_rows(spark, data_dir))
+
+
+def missing_ministries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign payments without a ministry to the one that their unit belonged to at the time."""
+    return repairs.missing_ministries(silver_rows(spark, data_dir))
+
+
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids with several dimension rows, and how much a plain join would overstate."""
     return consistency.key_conflicts(star(spark, data_dir))

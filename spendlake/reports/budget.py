@@ -211,7 +211,7 @@ def unit_concentration(fact: DataFrame) -> DataFrame:
     unit = "id_unidade_gestora"
     paying = _totals(in_valid_period(fact, unit), "ano", unit, paid=PAID).where("paid > 0")
     ranked = running_totals(
-        paying, ["ano"], [F.desc("paid"), unit], {"paid": F.col("paid"), "units": F.lit(1)}
+        paying.withColumn("units", F.lit(1)), ["ano"], [F.desc("paid"), unit], ["paid", "units"]
     )
     ahead, whole = F.expr("running_paid - paid"), F.col("total_paid")
     bands = (

@@ -42,13 +42,14 @@ def period_total(fact: DataFrame, measure: str, year: int, month: int | None = N
 def top_ministries(star: Star, year: int, limit: int) -> DataFrame:
     """The ministries that paid most in a year, with their `position` and name."""
     order = F.desc_nulls_last("paid"), F.asc_nulls_last("id_orgao")
+    ranking = Window.partitionBy("ano").orderBy(*order)
     return (
         star.fact.where(_in_period(year))
-        .groupBy("id_orgao")
+        .groupBy("ano", "id_orgao")
         .agg(total(PAID).alias("paid"))
         .orderBy(*order)
         .limit(limit)
-        .withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        .withColumn("position", F.row_number().over(ranking))
         .join(star.names(MINISTRY), "id_orgao", "left")
         .select("position", "id_orgao", "nome_orgao", "paid")
     )

@@ -24,11 +24,14 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which typing a very wide file would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # For a session on one machine, where a listing is cheaper than a job and tasks are small.
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),

@@ -1,6 +1,7 @@
 """Publishing Parquet folders as external tables, and reading the catalog back."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 
@@ -19,6 +20,38 @@ _LISTING_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """What the catalog holds about a table."""
+
+    types: dict[str, str]
+    partition_by: list[str]
+    location: str
+    is_external: bool
+    is_parquet: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, name: str) -> "_Entry":
+        """DESCRIBE lists the columns, the partition columns again, an empty line and the rest."""
+        lines = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+        columns = [line for line in takewhile(any, lines) if not line[0].startswith("#")]
+        types, details = dict(columns), dict(lines[len(columns) :])
+        return cls(
+            types,
+            partition_by=[column for column, _ in columns[len(types) :]],
+            location=details.get("Location", ""),
+            is_external=details.get("Type") == "EXTERNAL",
+            is_parquet=details.get("Provider") == "parquet",
+        )
+
+    def fits(self, schema: StructType, partition_by: Sequence[str]) -> bool:
+        """Whether the table has these columns, in their order, with the partition columns last."""
+        names = [*(name for name in schema.names if name not in partition_by), *partition_by]
+        types = [(name, schema[name].dataType.simpleString()) for name in names]
+        same_shape = list(self.types.items()) == types and self.partition_by == list(partition_by)
+        return self.is_external and self.is_parquet and same_shape
+
+
 def table_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
@@ -37,15 +70,9 @@ def ensure_database(spark: SparkSession, database: str, path: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
 
 
-def _details(spark: SparkSession, name: str) -> dict:
-    """What DESCRIBE tells of a table, with the types of its columns under 'Columns'."""
-    lines = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
-    return dict(lines) | {"Columns": dict(takewhile(all, lines))}
-
-
 def unregister_table(spark: SparkSession, name: str) -> None:
     """Remove a table from the catalog. Its files stay, so a managed table is refused."""
-    if _details(spark, name).get("Type") != "EXTERNAL":
+    if not _Entry.of(spark, name).is_external:
         raise ValueError(f"{name} is not an external table; dropping it would delete its data")
     spark.sql(f"DROP TABLE {name}")
 
@@ -67,10 +94,10 @@ def register_table(
     While its columns stay the same a table is switched over in place, so readers never miss it.
     Partitions carry locations of their own, so a partitioned table cannot move that way.
     """
-    details = _details(spark, name) if spark.catalog.tableExists(name) else {}
-    moves = details.get("Location") != Folder(spark, path).qualified()
-    if not _is_declared_as(details, schema, partition_by) or (moves and partition_by):
-        if details:
+    entry = _Entry.of(spark, name) if spark.catalog.tableExists(name) else None
+    moves = entry is not None and entry.location != Folder(spark, path).qualified()
+    if entry is None or not entry.fits(schema, partition_by) or (moves and partition_by):
+        if entry is not None:
             unregister_table(spark, name)
         declare_table(spark, name, path, schema.toDDL(), partition_by)
     elif moves:
@@ -79,33 +106,22 @@ def register_table(
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
-def _is_declared_as(details: dict, schema: StructType, partition_by: Sequence[str]) -> bool:
-    return (
-        details.get("Type") == "EXTERNAL"
-        and details.get("Provider") == "parquet"
-        and details["Columns"] == {field.name: field.dataType.simpleString() for field in schema}
-        and ("# Partition Information" in details) == bool(partition_by)
-    )
-
-
 def describe_tables(spark: SparkSession, database: str, under: str) -> DataFrame:
     """One row per column of the database's tables under a folder, with the table's row count."""
     prefix = Folder(spark, under).qualified() + "/"
 
-    def lies_under_folder(table: str) -> bool:
-        return _details(spark, table_name(database, table)).get("Location", "").startswith(prefix)
-
-    def describe(table: str) -> DataFrame:
-        name = table_name(database, table)
-        columns = spark.catalog.listColumns(name)
-        listing = F.arrays_zip(
-            F.lit([column.name.lower() for column in columns]).alias("column_name"),
-            F.lit([column.dataType for column in columns]).alias("data_type"),
-            F.lit([column.isPartition for column in columns]).alias("is_partition"),
+    def describe(table: str, entry: _Entry) -> DataFrame:
+        columns = (
+            F.struct(*map(F.lit, (database, table, name.lower(), kind, name in entry.partition_by)))
+            for name, kind in entry.types.items()
         )
-        names = F.lit(database).alias("database_name"), F.lit(table).alias("table_name")
-        return spark.table(name).agg(row_count()).select(*names, F.inline(listing), "n_rows")
-
-    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary").collect()
-    tables = [describe(row.tableName) for row in listed if lies_under_folder(row.tableName)]
+        counted = spark.table(table_name(database, table)).agg(row_count())
+        return counted.select(F.inline(F.array(*columns)), "n_rows")
+
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary")
+    entries = {
+        table: _Entry.of(spark, table_name(database, table))
+        for (table,) in listed.select("tableName").collect()
+    }
+    tables = (describe(*named) for named in entries.items() if named[1].location.startswith(prefix))
     return reduce(DataFrame.union, tables, no_rows(spark, _LISTING_SCHEMA))

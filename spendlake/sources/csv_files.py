@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import spendlake
 from spendlake.sources import csv_tasks
+from spendlake.sources.folders import Folder
 from spendlake.sources.scratch import checkpoint, scratch_folder
 
 # What a task should read, with the opening of a file counted as some bytes more.
@@ -43,7 +44,7 @@ def is_well_formed() -> Column:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` and `size` of all files, also the empty and hidden ones that Spark omits."""
-    files, root = csv_tasks.open_folder(folder)
+    files, root = csv_tasks.open_folder(Folder(spark, folder).qualified())
     entries = files.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
     entries = [entry for entry in entries if entry.is_file]
     listing = {
@@ -55,6 +56,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Unpack a table of `file_path` and `file_bytes`. Paths that leave the folder are ignored."""
+    folder = Folder(archive.sparkSession, folder).qualified()
     files, root = csv_tasks.open_folder(folder)
     files.create_dir(root)
     inside = archive.where(~F.col("file_path").rlike(r"(^|/)\.{0,2}(/|\z)"))
@@ -101,6 +103,7 @@ class CsvFiles:
 
         Files longer than `piece_bytes` are cut; by default that is one task's share of the work.
         """
+        folder = Folder(listing.sparkSession, folder).qualified()
         to_read = F.when(is_candidate(), F.col("size")).otherwise(0)
         whole = listing.select("file_path", F.expr("0L AS start"), to_read.alias("stop"))
         largest, work = whole.agg(

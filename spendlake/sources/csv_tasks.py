@@ -6,7 +6,6 @@ report a quote left open, and reads a file with quoted line breaks in a single t
 
 import csv
 import io
-import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
@@ -83,12 +82,12 @@ _WHOLE_RECORDS = re.compile(rb"(?:%s(?:;%s)*+\n)*+" % (_FIELD, _FIELD))
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and root for a folder that is written the way Spark writes paths."""
-    if remote := re.fullmatch(r"(?!file:)(\w+)://([^/]*)(.*)", folder):
-        scheme, authority, path = remote.groups()
-        scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-        return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path.rstrip('/'))}")
-    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", folder))
+    """The Arrow file system and root for a folder as Spark writes it, with its scheme."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path.rstrip('/'))}")
 
 
 def find_cuts(

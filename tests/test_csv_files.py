@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from spendlake.operators.file_checks import header_clashes, load_report, staging_rows
+from spendlake.operators.file_checks import load_report, money_totals, staging_rows
 from spendlake.sources.csv_files import CsvFiles, list_folder, restore_folder
 from spendlake.sources.csv_tasks import NULL_TOKENS
 from spendlake.sources.export import Export
@@ -85,8 +85,9 @@ def test_every_failure_is_explained_and_nothing_else_is(spark, awkward):
 
 
 def test_a_clash_names_both_headers(spark, tmp_path):
-    drop_folder(tmp_path, {"a.csv": "Valor X;outra;vl x\n", "b.csv": HEADER})
-    clashes = header_clashes(open_files(spark, tmp_path))
+    drop_folder(tmp_path, {"a.csv": "Valor X;Valor Y;vl x\n1;2;3\n", "b.csv": HEADER})
+    totals, clashes = money_totals(open_files(spark, tmp_path))
+    assert totals.isEmpty()
     assert clashes.collect() == [("a.csv", "vl_x", ["Valor X", "vl x"])]
 
 

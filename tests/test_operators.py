@@ -91,13 +91,13 @@ def test_narrowing_keeps_exactly_the_keys_of_the_batch(spark, n_keys):
 def test_running_totals_carry_over_from_slice_to_slice(spark):
     rows = spark.range(600).selectExpr("if(id % 9 = 0, NULL, 1) AS part", "id", "id % 7 AS amount")
     with session_settings(spark, NO_BROADCAST):
-        result = running_totals(rows, ["part"], [F.desc("id")], {"a": F.col("amount")}).collect()
+        result = running_totals(rows, ["part"], [F.desc("id")], ["amount"]).collect()
     assert len(result) == 600
     for part in (None, 1):
         members = sorted((row for row in result if row.part == part), key=lambda row: -row.id)
         expected = list(accumulate(row.amount for row in members))
-        assert [row.running_a for row in members] == expected
-        assert {row.total_a for row in members} == {expected[-1]}
+        assert [row.running_amount for row in members] == expected
+        assert {row.total_amount for row in members} == {expected[-1]}
 
 
 @pytest.mark.parametrize(("size", "start"), [(50, Fraction(1, 2)), (9_000, Fraction(1))])

@@ -136,6 +136,14 @@ def test_a_new_version_is_switched_to_without_dropping_the_table(spark, table, n
     assert spark.catalog.getTable(name).description == "survives"
 
 
+def test_a_name_shows_the_column_order_of_the_table_it_points_at(spark, lake, name):
+    for columns in (["a", "b"], ["b", "a"]):
+        table = VersionedTable(spark, f"{lake.silver}/{columns[0]}")
+        table.overwrite(spark.createDataFrame([(1, 2)], columns))
+        table.register(name)
+        assert spark.table(name).columns == columns
+
+
 def test_unregistering_keeps_the_data_and_refuses_a_managed_table(spark, table, name):
     table.overwrite(spark.range(2))
     table.register(name)
