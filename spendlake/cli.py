@@ -27,7 +27,7 @@ from spendlake.sources.export import STAGING
 from spendlake.sources.jdbc import JdbcTable
 from spendlake.sources.parquet import parquet_writer
 from spendlake.sources.tables import MissingTableError, VersionedTable
-from spendlake.streaming import ingest
+from spendlake.streaming import ingest, jobs
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,13 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy all of staging into the bronze folder of the run's day."""
-    lake, database = _lake(args), _database(args)
-    staging = database.read(spark) if database else VersionedTable(spark, lake.staging).read()
+    lake = _lake(args)
+    if database := _database(args):
+        staging = database.read(spark)
+    elif args.parquet:
+        staging = spark.read.parquet(args.parquet)
+    else:
+        staging = VersionedTable(spark, lake.staging).read()
     extract_to_bronze(staging, lake.bronze, args.run_time, args.replace_day)
 
 
@@ -88,6 +93,11 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _print_loads(chains.run_from_files(spark, args.folder, lake, args.run_time, layout))
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from a folder in which Parquet files land."""
+    jobs.start_job(spark, args.name, args.source, args.target, args.every).awaitTermination()
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """List the versions of silver."""
     _deliver(_lake(args).open_silver(spark).history(), args.output)
@@ -177,8 +187,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> ArgumentParser:
-    shared = (ArgumentParser(add_help=False) for _ in range(7))
-    lake, timed, files, jdbc, fact, desk, output = shared
+    shared = (ArgumentParser(add_help=False) for _ in range(8))
+    lake, timed, files, jdbc, fact, polling, desk, output = shared
     now = datetime.now(UTC)
 
     lake.add_argument("--lake", required=True, help="folder with one subfolder per layer")
@@ -196,6 +206,7 @@ def _parser() -> ArgumentParser:
     jdbc.add_argument("--jdbc-table", default=STAGING, help="its staging table")
     jdbc.add_argument("--jdbc-split", default=LOADED_AT, help="column to read it in parallel by")
     fact.add_argument("--changed-only", action="store_true", help="leave equal periods untouched")
+    polling.add_argument("--every", help="keep polling, as in '1 minute'; default: stop when done")
     desk.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="in seconds")
     output.add_argument("--output", help="write all rows as Parquet to this new folder")
 
@@ -212,8 +223,10 @@ def _parser() -> ArgumentParser:
         return command
 
     add(load, files, lake, timed, jdbc).add_argument("--batch", help="load once under this name")
-    add(watch, files, lake).add_argument("--every", help="keep polling, as in '1 minute'")
-    add(extract, lake, timed, jdbc).add_argument(
+    add(watch, files, lake, polling)
+    extraction = add(extract, lake, timed, jdbc)
+    extraction.add_argument("--parquet", help="a plain Parquet table to take as staging")
+    extraction.add_argument(
         "--replace-day", action="store_true", help="replace an earlier extract of the same day"
     )
     add(silver, lake, timed).add_argument(
@@ -222,6 +235,10 @@ def _parser() -> ArgumentParser:
     add(gold, lake, timed, fact)
     add(daily, lake, timed, fact)
     add(run, files, lake, timed)
+    streaming = add(stream, polling)
+    streaming.add_argument("name", choices=jobs.JOBS)
+    streaming.add_argument("source", help="bronze, staging rows or requests, as the job needs")
+    streaming.add_argument("target", help="folder for the table and the stream's checkpoint")
     add(history, lake, output)
     add(compact, lake)
     add(unneeded, lake).add_argument("--keep", type=int, default=7, help="versions per table")

@@ -115,6 +115,13 @@ SILVER_SCHEMA = ", ".join(
     ]
 )
 
+# The log of calls to the question service.
+REQUEST_SCHEMA = (
+    "request_id bigint, session_id string, requested_at timestamp, input_text string, "
+    "action_group string, function_name string, "
+    "parameters array<struct<name: string, type: string, value: string>>"
+)
+
 # The published schema: all that ad-hoc statements may read.
 GOLD_SCHEMAS = {
     **{each.table: f"{each.id_column} int, {each.name_column} string" for each in DIMENSIONS},

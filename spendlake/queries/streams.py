@@ -12,7 +12,7 @@ from spendlake.sources.bronze import EXTRACT_DATE, read_all_days
 from spendlake.sources.export import BRONZE, DROP_FOLDER, REQUESTS, STAGING, Export
 from spendlake.sources.scratch import scratch_folder
 from spendlake.sources.tables import VersionedTable
-from spendlake.streaming import conversations, ingest, layers
+from spendlake.streaming import conversations, ingest, jobs, layers
 
 BATCHES = 3
 
@@ -51,7 +51,7 @@ def stream_bronze_to_silver(
     folder = Export(spark, data_dir).restore_bronze()
     path, checkpoint = _new_folders(spark)
     n_files = len(read_all_days(spark, folder).inputFiles())
-    bronze = layers.watch_bronze(spark, folder, _per_batch(n_files, batches))
+    bronze = jobs.watch_bronze(spark, folder, _per_batch(n_files, batches))
     layers.append_to_silver(bronze, path, checkpoint).awaitTermination()
     return period_totals(spark.read.schema(to_silver(bronze).schema).parquet(path), EXTRACT_DATE)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, wait
+from itertools import cycle
 from threading import Thread
 from uuid import uuid4
 
@@ -12,6 +13,10 @@ TIME_LIMIT_SECONDS = 30.0
 
 _CANCEL_INTERVAL_SECONDS = 0.1
 
+# The fair scheduler shares cores between pools but queues the jobs within one. It never forgets a
+# pool, so a fixed number of them is used in turn.
+_POOLS = cycle([f"statements-{number}" for number in range(32)])
+
 
 def run_within[Result](
     spark: SparkSession, seconds: float | None, work: Callable[[], Result]
@@ -28,6 +33,7 @@ def run_within[Result](
     def tagged_work() -> None:
         context.addJobTag(tag)
         context.setInterruptOnCancel(True)
+        context.setLocalProperty("spark.scheduler.pool", next(_POOLS))
         try:
             outcome.set_result(work())
         except Exception as error:

@@ -19,6 +19,7 @@ DEFAULT_LIMIT = 100
 _SESSION_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
+    "spark.sql.optimizer.disableHints": "true",
     "spark.sql.caseSensitive": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",

@@ -1,10 +1,12 @@
 """Publishing Parquet folders as external tables, and reading the catalog back."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,8 @@ from spendlake.functions.text import quoted
 from spendlake.sources.folders import Folder
 from spendlake.sources.parquet import no_rows
 
+log = logging.getLogger(__name__)
+
 _LISTING_SCHEMA = (
     "database_name string, table_name string, column_name string, data_type string, "
     "is_partition boolean, n_rows bigint"
@@ -62,12 +66,20 @@ def _location_sql(spark: SparkSession, path: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, path: str) -> None:
-    """Create the database at a location, or move an existing one's location there."""
+    """Create the database at a location, or move an existing one's location there.
+
+    Older Hive metastores cannot move one. That only warns, since each table has its own location.
+    """
     location = _location_sql(spark, path)
-    if spark.catalog.databaseExists(quoted(database)):
-        spark.sql(f"ALTER DATABASE {quoted(database)} SET {location}")
-    else:
+    if not spark.catalog.databaseExists(quoted(database)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
+        return
+    try:
+        spark.sql(f"ALTER DATABASE {quoted(database)} SET {location}")
+    except AnalysisException as error:
+        if "does not support altering database location" not in str(error):
+            raise
+        log.warning("The metastore keeps the old location of %s", database)
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:

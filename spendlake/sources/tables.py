@@ -48,6 +48,8 @@ def merge_schema(stored: StructType | None, batch: DataFrame) -> DataFrame:
                 f"Column {column.name} is stored as {stored_type} "
                 f"and cannot become {arriving[column.name]}"
             )
+    if list(arriving) == stored.names:
+        return batch
     vanished = {
         column.name: F.lit(None).cast(column.dataType)
         for column in stored

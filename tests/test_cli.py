@@ -6,8 +6,10 @@ from uuid import uuid4
 import pytest
 
 from spendlake.cli import main
+from spendlake.sources.export import REQUESTS, STAGING
+from spendlake.sources.tables import VersionedTable
 from tests.compare import values
-from tests.exports import HEADER, drop_folder
+from tests.exports import HEADER, drop_folder, raw_row, request, write_file
 
 RUN_TIME = ("--run-time", "2026-01-15T09:00-03:00")
 TOTAL = {"parameters": [{"name": "query", "value": "SELECT SUM(vl_pago_r) FROM ft_gastos"}]}
@@ -67,6 +69,20 @@ def test_staging_may_live_in_a_database(command, folder, tmp_path):
     assert "R$ 1.500,00" in command("answer", json.dumps(TOTAL))
 
 
+@pytest.mark.parametrize(
+    ("job", "n_rows"), [("fact", 2), ("totals", 1), ("unique-rows", 1), ("activity", 1)]
+)
+def test_a_stream_fills_its_table(spark, command, tmp_path, job, n_rows):
+    source, target = tmp_path / "landing", str(tmp_path / "target")
+    row, table = (request(1), REQUESTS) if job == "activity" else (raw_row(), STAGING)
+    write_file(source / "twice.parquet", [row, row], table)
+    if job == "fact":
+        command("extract", "--parquet", source)
+        source = tmp_path / "lake" / "bronze"
+    assert main(["stream", job, str(source), target]) == 0
+    assert VersionedTable(spark, target).read().count() == n_rows
+
+
 def test_a_job_without_its_input_fails_with_a_message(command, caplog):
     command("gold", exit_code=1)
     assert "No table has been written" in caplog.text

@@ -108,6 +108,11 @@ def test_options_cannot_point_a_table_at_other_files(desk, awkward):
     assert redirected.inputFiles() == desk.query("SELECT * FROM dim_orgao").inputFiles()
 
 
+def test_a_hint_cannot_squeeze_the_fact_into_one_task(desk, capsys):
+    desk.query("SELECT /*+ COALESCE(1) */ * FROM ft_gastos", limit=None).explain()
+    assert "Coalesce" not in capsys.readouterr().out
+
+
 def test_checking_starts_no_job(spark, desk):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     spark.sparkContext.setJobGroup("checking", "checking a statement")

@@ -11,7 +11,7 @@ from spendlake.plans.staging import extract_to_bronze, load_history
 from spendlake.session import session_settings
 from spendlake.sources.export import BRONZE, REQUESTS, STAGING
 from spendlake.sources.tables import VersionedTable
-from spendlake.streaming import conversations, ingest, layers
+from spendlake.streaming import conversations, ingest, jobs, layers
 from tests.compare import bag, values
 from tests.exports import HEADER, NOON, drop_folder, frame, raw_row, request, write_file
 
@@ -78,7 +78,7 @@ def test_each_csv_file_is_staged_once(spark, lake, tmp_path, checkpoint, run_thr
 
 def test_silver_gets_each_bronze_row_once_when_a_batch_is_replayed(spark, lake, checkpoint):
     def run():
-        bronze = layers.watch_bronze(spark, lake.bronze)
+        bronze = jobs.watch_bronze(spark, lake.bronze)
         layers.append_to_silver(bronze, lake.silver, checkpoint).awaitTermination()
 
     extract_to_bronze(frame(spark, [raw_row(paid="1")] * 2), lake.bronze, NOON)
