@@ -93,7 +93,7 @@ class CsvFiles:
         restore_folder(archive.where(is_large), folder)
         large = cls.from_folder(folder, list_folder(archive.sparkSession, folder), piece_bytes)
         pieces = small.unionByName(large.pieces.repartition(large.tasks), allowMissingColumns=True)
-        return cls(pieces, folder, has_cut_files=True)
+        return cls(pieces, large.folder, has_cut_files=True)
 
     @classmethod
     def from_folder(

@@ -15,7 +15,12 @@ def desk(spark, desk_on, awkward):
     spark.sql("CREATE TABLE default.dim_orgao (id_orgao int) USING parquet")
     spark.range(1).createOrReplaceTempView("callers_view")
     spark.range(1).createOrReplaceGlobalTempView("shared_view")
-    return desk
+    yield desk
+    spark.catalog.dropTempView("callers_view")
+    spark.catalog.dropGlobalTempView("shared_view")
+    spark.sql(f"DROP VIEW {database}.private_view")
+    for table in (f"{database}.private", "default.dim_orgao"):
+        spark.sql(f"DROP TABLE {table}")
 
 
 @pytest.mark.parametrize(
