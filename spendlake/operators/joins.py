@@ -43,15 +43,19 @@ class Lookup:
         table, measured = checkpoint_and_measure(table, n_bytes=n_bytes)
         return cls(table, list(keys), measured["n_bytes"])
 
-    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, how: str = "left", same_keys: DataFrame | None = None
+    ) -> DataFrame:
         """Join as "left", "inner", "left_semi" or "left_anti", with `rows` on the left.
 
         The table is broadcast only if it fits the session's broadcast threshold. Otherwise both
         sides are shuffled, with the rows of each hot key spread in proportion to their number.
+        The keys are counted in `same_keys`, if there is such a cheaper stand-in for the rows.
         """
         if self.n_bytes <= _broadcast_threshold(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _join_salted(rows, self.table, self.keys, how)
+        hot = _hot_keys(rows if same_keys is None else same_keys, self.keys)
+        return _join_salted(rows, self.table, self.keys, F.broadcast(hot), how)
 
 
 def join_lookup(
@@ -67,12 +71,18 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A row's salt comes from its partition, which a retried task gets again, not from chance."""
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need several `_salts`; there are fewer than `_HOT_KEY_PARTS` of them."""
     counts, measured = checkpoint_and_measure(rows.groupBy(*keys).count(), rows=F.sum("count"))
     rows_per_salt = (measured["rows"] or 0) // _HOT_KEY_PARTS + 1
     salts = F.ceil(F.col("count") / rows_per_salt).alias("_salts")
-    hot = F.broadcast(checkpoint(counts.select(*keys, salts).where("_salts > 1")))
+    return checkpoint(counts.select(*keys, salts).where("_salts > 1"))
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame, how: str
+) -> DataFrame:
+    """A row's salt comes from its partition, which a retried task gets again, not from chance."""
     salted_rows = rows.join(hot, keys, "left").withColumn(
         "_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)")
     )

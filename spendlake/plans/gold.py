@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,7 @@ class Gold:
                 log.warning("Skipping %s: silver lacks %s", table, " and ".join(missing))
             else:
                 writes[table] = write
-        map_concurrently(self.spark, lambda write: write(), writes.values())
+        map_concurrently(self.spark, call, writes.values())
         return list(writes)
 
     def write_fact(self, silver: DataFrame, run_time: datetime) -> None:

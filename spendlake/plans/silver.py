@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ class Silver:
             lambda: self.replace(accepted, run_time, **properties),
             lambda: self.quarantine.overwrite(rejected, properties=properties),
         )
-        map_concurrently(self.spark, lambda write: write(), writes)
+        map_concurrently(self.spark, call, writes)
+        self.quarantine.register(table_name(self.database, QUARANTINE_TABLE))
 
     def history(self) -> DataFrame:
         """One row per version, read back from its files: its day, rows and payments."""

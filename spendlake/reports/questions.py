@@ -107,7 +107,7 @@ def flat_rows(star: Star) -> DataFrame:
     sides += [(star.names(dimension), [dimension.id_column]) for dimension in DIMENSIONS]
     rows = star.fact
     for lookup in map_concurrently(rows.sparkSession, lambda side: Lookup.of(*side), sides):
-        rows = lookup.join_to(rows)
+        rows = lookup.join_to(rows, same_keys=star.fact)
     return rows.select(*FACT_COLUMNS, "semestre", *(each.name_column for each in DIMENSIONS))
 
 

@@ -55,7 +55,8 @@ def test_a_validated_refresh_sets_unusable_rows_aside(spark, lake):
     silver = lake.open_silver(spark)
     silver.refresh(lake.bronze, NOON, validate=True)
     assert values(spark.table(silver.name), PAID) == [1]
-    flagged = silver.quarantine.read().select("valor_pago_r", "bad_period", "bad_amount")
+    quarantine = spark.table(f"{silver.database}.tb_quarentena")
+    flagged = quarantine.select("valor_pago_r", "bad_period", "bad_amount")
     assert sorted(flagged.collect()) == [("2", True, False), ("n/d", False, True)]
 
 
