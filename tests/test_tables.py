@@ -4,6 +4,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
+from spendlake.session import session_settings
 from spendlake.sources import catalog
 from spendlake.sources.tables import (
     MissingTableError,
@@ -116,6 +117,18 @@ def test_only_the_partitions_of_a_batch_are_replaced(spark, lake, name):
     assert files_in(f"{lake.gold}/ano=2024") == untouched
 
 
+def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, lake):
+    rows = spark.range(120_000, numPartitions=8).selectExpr(
+        "2025 AS ano", "if(id % 1000 = 0, 2, 1) AS mes", "xxhash64(id) AS filler"
+    )
+    table = PartitionedTable(spark, lake.gold, ["ano", "mes"])
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        table.overwrite_partitions(rows)
+    assert len(files_in(f"{lake.gold}/ano=2025/mes=1")) >= 4
+    assert len(files_in(f"{lake.gold}/ano=2025/mes=2")) == 1
+    assert table.read().count() == 120_000
+
+
 def test_older_partitions_show_a_new_column_as_null(spark, lake, name):
     table = PartitionedTable(spark, lake.gold, ["ano", "mes"])
     wider = periods(spark, (2, 2, "b")).withColumn("x", F.lit(7))
