@@ -5,10 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from spendlake.session import is_local
+from spendlake.session import is_local, session_settings
 from spendlake.sources.parquet import parquet_writer, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +31,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows as Parquet to a new scratch folder and return them as stored."""
+    """Write rows as Parquet to a new scratch folder and return them as stored.
+
+    Nothing can need the shuffle files of that write again, so Spark is told to free them at once.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
-    parquet_writer(rows).save(path)
+    with session_settings(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        parquet_writer(rows).save(path)
     return read_parquet(rows.sparkSession, rows.schema, [path])
 
 
