@@ -27,6 +27,11 @@ from spendlake.llm.tokens import ID_BYTES
 _COUNTS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
 _PIECES_PER_BATCH = 2_000
 
+# The product is divided by this power of the demand's length. At 0 large pieces go first and the
+# small ones left over run out of segments; at 1 only shape counts and the large ones are left over.
+_SIZE_DISCOUNT = 0.8
+_TIGHTNESS_POWER = 4
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -108,11 +113,13 @@ class _Pool:
             self._total += self._demands[:, slot]
 
     def fill_sequence(self) -> Iterator[Piece]:
-        """Each limit weighs as much as the pool demands of it, so the tightest one leads."""
-        room, weights = self._capacity.copy(), self._total / self._capacity**3
+        """Each limit weighs by how much the pool demands of it, so the tightest one leads."""
+        room = self._capacity.copy()
+        weights = (self._total / self._capacity) ** _TIGHTNESS_POWER / self._capacity**2
+        discounts = (weights @ self._demands**2) ** (-_SIZE_DISCOUNT / 2)
         while room[0] and room[1]:
             fits = (self._demands <= room[:, None]).all(axis=0)
-            slot = int(((weights * room) @ self._demands * fits).argmax())
+            slot = int(((weights * room) @ self._demands * discounts * fits).argmax())
             if not fits[slot]:
                 yield from self._fill_gap(int(room[0]), int(room[2]))
                 return
