@@ -41,7 +41,7 @@ class Corpus:
 def boxed(documents: DataFrame) -> DataFrame:
     """`doc_id`, `text` and, out of the way of any working column, all others inside `rest`."""
     others = [documents[quoted(name)] for name in documents.drop("doc_id", "text").columns]
-    return documents.select("doc_id", "text", F.struct(*others).alias("rest"))
+    return documents.select("doc_id", "text", F.struct(others or F.lit(0)).alias("rest"))
 
 
 def unboxed(rows: DataFrame, like: DataFrame, added: Mapping[str, Column] = {}) -> DataFrame:

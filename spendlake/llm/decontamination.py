@@ -212,5 +212,5 @@ class Decontaminator:
 
         new = scan(F.struct("text", F.col("found.hit_spans").alias("earlier")))
         item_ids = F.array_union("new.item_ids", F.coalesce("found.item_ids", F.array()))
-        merged = F.col("new").withField("item_ids", F.sort_array(item_ids))
+        merged = F.col("new").withField("item_ids", F.sort_array(F.array_compact(item_ids)))
         return rows.withColumn("new", new).withColumn("found", merged).drop("new")
