@@ -97,11 +97,12 @@ class Detector:
 
         def with_value(kind: Column) -> Column:
             digits = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)|\D", "")
+            stem = F.regexp_replace(F.lower(mention), GENDERED_ENDING, "")
             value = (
                 F.when(kind == "secret", mention)
                 .when(kind == "phone", F.right(digits, F.lit(10)))
                 .when(kind.isin("card", "national_id"), digits)
-                .when(kind == "family_name", F.regexp_replace(F.lower(mention), GENDERED_ENDING, ""))
+                .when(kind == "family_name", stem)
                 .otherwise(F.lower(mention))
             )
             return F.struct(kind.alias("kind"), value.alias("value"))

@@ -132,7 +132,9 @@ class LicenseScanner:
     def _bands(self, shingles: str) -> Column:
         def band(number: Column) -> Column:
             def least(row: int) -> Column:
-                return F.array_min(F.transform(shingles, lambda s: F.xxhash64(number, F.lit(row), s)))
+                return F.array_min(
+                    F.transform(shingles, lambda s: F.xxhash64(number, F.lit(row), s))
+                )
 
             return F.xxhash64("span", number, *map(least, range(self.rows_per_band)))
 

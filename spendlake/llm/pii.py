@@ -1,9 +1,9 @@
-"""Replacing personal data by surrogates, so that text stays natural and what was missed stays hidden.
+"""Replacing personal data by surrogates, which keep text natural and hide what was missed.
 
-Built-in functions only. A surrogate is a function of a secret key, the entity and an attempt number,
-so one entity gets one surrogate in every document. The first attempt stands unless it collides with
-another entity's or with a real value of the corpus. Only the few entities that need a later attempt
-are joined back to their documents; every other replacement is computed where the text is read.
+Built-in functions only. A surrogate is a function of a secret key, the entity and an attempt
+number, so one entity gets one surrogate in every document. The first attempt stands unless it
+collides with another entity's or with a real value of the corpus. Only the few entities that need a
+later attempt are joined back to their documents; all others are replaced where the text is read.
 """
 
 from dataclasses import dataclass, field

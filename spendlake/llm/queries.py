@@ -42,11 +42,9 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = os.environ.get(KEY_VARIABLE, "").encode() or secrets.token_bytes(32)
     kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",")
-    return (
-        Pseudonymizer(key)
-        .replace(_texts(spark, data_dir))
-        .select("doc_id", "text", F.array_size("surrogates").alias("n_replaced"), kinds.alias("kinds"))
-    )
+    n_replaced = F.array_size("surrogates").alias("n_replaced")
+    replaced = Pseudonymizer(key).replace(_texts(spark, data_dir))
+    return replaced.select("doc_id", "text", n_replaced, kinds.alias("kinds"))
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,9 @@ lines AS (
     SELECT doc_id, unnest(l) AS line, unnest(range(len(l))) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS l FROM documents)
 ),
-filled AS (SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(13)) AS s FROM lines WHERE s <> ''),
+filled AS (
+    SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(13)) AS s FROM lines WHERE s <> ''
+),
 windows AS (
     SELECT doc_id, place, lead(place, 2) OVER own AS final,
         [s, lead(s) OVER own, lead(s, 2) OVER own] AS three

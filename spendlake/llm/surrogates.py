@@ -33,7 +33,8 @@ def keyed_digest(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 (RFC 2104) in hexadecimal."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def given_name_swaps(key: bytes, names: Mapping[tuple[str, str], Sequence[str]]) -> dict[str, str]:
@@ -112,7 +113,8 @@ def surrogate(key: bytes, entity: Column, attempt: Column) -> Column:
         .otherwise("^()(.*)()$")
     )
     head, body, tail = (F.regexp_extract_all(value, layout, group)[0] for group in (1, 2, 3))
-    body = F.concat(body, F.repeat(F.regexp_extract(F.concat(body, F.lit("0")), r"[\p{L}\d]", 0), n_extra))
+    filler = F.regexp_extract(F.concat(body, F.lit("0")), r"[\p{L}\d]", 0)
+    body = F.concat(body, F.repeat(filler, n_extra))
 
     def drawn(seed: Column) -> Column:
         is_hex = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")

@@ -1,6 +1,6 @@
 """Scoring texts for toxicity, learned from confirmed toxic examples and unlabelled text alone.
 
-Moderators confirm what is toxic, but nobody certifies the rest as clean. The classifier is therefore
+Moderators confirm what is toxic, but nobody certifies the rest as clean. So the classifier is
 fitted by positive-unlabelled learning, on two samples of bounded size. Its features are the
 densities of words. Spark counts the samples' words and picks the telling ones, NumPy fits their
 weights, and scoring is one pass over the corpus without a shuffle.
@@ -72,7 +72,8 @@ class ToxicityModel:
                 words = Words(texts, BARE_WORDS)
                 hashes = words.hashes().view(np.int64)
                 at = np.searchsorted(self.words, hashes)
-                evidence = np.bincount(words.owners, weights[at] * (known[at] == hashes), len(texts))
+                per_word = weights[at] * (known[at] == hashes)
+                evidence = np.bincount(words.owners, per_word, len(texts))
                 yield pa.array(sigmoid(self.bias + evidence * _unit_densities(words)))
 
         return scores(text)
@@ -150,14 +151,15 @@ class ToxicityLearner:
 
     def _telling_words(self, entries: DataFrame, prior: float) -> DataFrame:
         counts = [F.count_if("positive"), F.count_if("unlabelled"), F.count("*")]
-        all_positive, all_unlabelled, all_entries = (max(n, 1) for n in entries.agg(*counts).first())
+        totals = entries.agg(*counts).first()
+        all_positive, all_unlabelled, all_entries = (max(total, 1) for total in totals)
         found, expected = F.col("positive"), F.col("either") * (all_positive / all_entries)
         toxic_holders = found * (prior * all_unlabelled / all_positive)
         return (
             entries.groupBy("word")
             .agg(*counts)
             .toDF("word", "positive", "unlabelled", "either")
-            .where((found > F.greatest(expected, F.lit(1))))
+            .where(found > F.greatest(expected, F.lit(1)))
             .where(toxic_holders >= _LEAST_PRECISION * F.col("unlabelled"))
             .select("word", (found * F.log(found / expected) - found + expected).alias("evidence"))
             .where(F.col("evidence") > _LEAST_EVIDENCE)

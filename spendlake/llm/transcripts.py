@@ -146,8 +146,8 @@ class TranscriptModel:
         known = F.filter("openings", lambda turn: turn.role.isin(*ROLES) & (turn.line >= 0))
         rows = labelled.select("text", known.alias("openings"))
         rows = rows.where("text IS NOT NULL AND array_size(openings) > 0")
-        counts = np.zeros(_N_COUNTS)
-        for cell, n in rows.mapInArrow(_count, "cell long, n long").groupBy("cell").sum("n").collect():
+        counts, by_task = np.zeros(_N_COUNTS), rows.mapInArrow(_count, "cell long, n long")
+        for cell, n in by_task.groupBy("cell").sum("n").collect():
             counts[cell] = n
         steps, shown = np.split(counts.reshape(-1, _N_STATES), [_N_STATES + 1])
 
@@ -157,7 +157,8 @@ class TranscriptModel:
         for role in range(len(ROLES)):
             shown[2 * role : 2 * role + 2, 2 * role] += 1
             shown[2 * _UNMARKED : 2 * _UNMARKED + 2, 2 * role + 1] += 1
-        shown = np.vstack([part / part.sum(axis=0) for part in np.split(shown, _FEATURE_OFFSETS[1:-1])])
+        by_feature = np.split(shown, _FEATURE_OFFSETS[1:-1])
+        shown = np.vstack([values / values.sum(axis=0) for values in by_feature])
         with np.errstate(divide="ignore"):
             steps = np.log(steps / steps.sum(axis=1, keepdims=True))
         return cls(steps[-1], steps[:-1], np.log(shown))

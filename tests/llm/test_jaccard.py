@@ -21,7 +21,9 @@ def shingles(text: str | None, width: int = 5) -> set[tuple]:
 
 def all_links(sets: dict[int, set], threshold: Fraction) -> set[tuple[int, int]]:
     pairs = combinations(sorted((key, held) for key, held in sets.items() if held), 2)
-    return {(a, b) for (a, x), (b, y) in pairs if (n := len(x & y)) >= threshold * (len(x) + len(y) - n)}
+    return {
+        (a, b) for (a, x), (b, y) in pairs if (n := len(x & y)) >= threshold * (len(x) + len(y) - n)
+    }
 
 
 def components(ids, links) -> dict[int, int]:
@@ -66,8 +68,12 @@ def test_pairs_of_classes_expand_to_exactly_all_links(spark):
     classes = defaultdict(list)
     for row in sorted(pairs.members.collect()):
         classes[row.class_id].append(row)
-    found = [pair for rows in classes.values() if rows[0].twins_link for pair in combinations(rows, 2)]
-    found += [pair for link in pairs.links.collect() for pair in product(classes[link.a], classes[link.b])]
+    found = [
+        pair for rows in classes.values() if rows[0].twins_link for pair in combinations(rows, 2)
+    ]
+    found += [
+        pair for link in pairs.links.collect() for pair in product(classes[link.a], classes[link.b])
+    ]
     expected = all_links({key: shingles(text, 3) for key, text in texts.items()}, threshold)
     assert sorted(tuple(sorted((a.doc_id, b.doc_id))) for a, b in found) == sorted(expected)
 
@@ -101,7 +107,9 @@ def test_overlaps_add_up_over_dense_and_sparse_columns_and_panels():
 
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(21, 40))))
 def test_spanning_links_keep_the_components(links):
-    table = pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+    table = pa.table(
+        [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"]
+    )
     roots = components({end for link in links for end in link}, links)
     spanning = spanning_links(table).to_pydict()
     assert dict(zip(spanning["b"], spanning["a"])) == {k: r for k, r in roots.items() if k != r}

@@ -18,7 +18,9 @@ def best_containment(words: list[str], template: list[str]) -> float:
 
 def test_every_notice_is_found_at_its_place_and_not_taken_for_a_similar_one(spark):
     rng = random.Random(14)
-    texts = [f"{' '.join(prose(rng, k))}\n# {n.text.upper()}. And on" for k, n in enumerate(NOTICES)]
+    texts = [
+        f"{' '.join(prose(rng, k))}\n# {n.text.upper()}. And on" for k, n in enumerate(NOTICES)
+    ]
     result = LicenseScanner().scan(documents(spark, enumerate(texts)))
     found = [(row.doc_id, row.license, row.containment, row.start) for row in result.collect()]
     assert sorted(found) == [(k, notice.license, 1.0, k) for k, notice in enumerate(NOTICES)]

@@ -35,7 +35,9 @@ def test_equals_brute_force_with_a_hot_window_and_no_broadcast(spark):
 
 
 def test_only_documents_that_lost_everything_are_dropped(spark):
-    rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "z\na\n\nb\nc"), (4, ""), (5, None)]
+    rows = [
+        (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "z\na\n\nb\nc"), (4, ""), (5, None)
+    ]
     corpus = samples.with_clashing_columns(documents(spark, [*rows, (None, "z\na\nb")]))
     result = without_repeated_lines(corpus)
     found = sorted(result.collect())

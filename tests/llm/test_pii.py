@@ -67,7 +67,8 @@ def test_a_card_number_passes_luhns_test(replaced):
 
 def test_people_keep_their_gender_and_their_later_mentions(replaced):
     pattern = r"(\w+) (\w+) met Dr\. (\w+) (\w+)\. Ms \2 paid; (\w+) thanked \1\."
-    given, family, other_given, other_family, shouted = re.fullmatch(pattern, replaced[PEOPLE]).groups()
+    found = re.fullmatch(pattern, replaced[PEOPLE])
+    given, family, other_given, other_family, shouted = found.groups()
     assert given in GIVEN_NAMES["latin", "female"] and other_given in GIVEN_NAMES["latin", "male"]
     assert shouted == other_family.upper()
     assert not {given, family, other_given, other_family} & {"Maria", "Quelle", "John", "Oster"}

@@ -19,13 +19,18 @@ def test_a_query_matches_its_sql(spark, typical, query):
     connection = duckdb.connect()
     for table in ("documents", "benchmark", "embeddings"):
         connection.read_parquet(str(Path(typical, f"{table}.parquet"))).create_view(table)
-    expected, found = connection.sql(STATED[query]).to_arrow_table(), query(spark, typical).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    expected = connection.sql(STATED[query]).to_arrow_table()
+    found = query(spark, typical).toArrow()
+    assert (found.column_names, found.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert sorted(found.to_pylist(), key=repr) == sorted(expected.to_pylist(), key=repr)
 
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, large):
-    scores = queries.toxicity_scores(spark, large).join(recipe.table(spark, large, "labels"), "doc_id")
+    scores = queries.toxicity_scores(spark, large).join(
+        recipe.table(spark, large, "labels"), "doc_id"
+    )
     rates = dict(scores.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rates[1] > 0.85 and rates[0] < 0.01
 

@@ -22,7 +22,8 @@ def best(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
 
 def search(spark, rows, **options):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
-    vectors = table.select("vec_id", quantized("embedding").alias("vector")).selectExpr("*", "0 shard")
+    vectors = table.select("vec_id", quantized("embedding").alias("vector"))
+    vectors = vectors.selectExpr("*", "0 shard")
     return sorted(top_k(vectors, vectors.where("vec_id % 5 = 0"), **options).collect())
 
 
@@ -41,7 +42,8 @@ def test_the_tree_is_exact_among_ties_and_huge_products(points, scale, page_size
 
 def test_the_bounds_spare_most_products_on_clustered_vectors():
     rng = np.random.default_rng(8)
-    points = rng.normal(size=(40, 16))[rng.integers(40, size=8000)] + rng.normal(0, 0.05, (8000, 16))
+    points = rng.normal(size=(40, 16))[rng.integers(40, size=8000)]
+    points += rng.normal(0, 0.05, (8000, 16))
     vectors = (256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.int64)
     ids = np.arange(8000)
     walk = BestFirstSearch(MTree(ids, vectors, 64), ids[:50], vectors[:50], 5)

@@ -37,7 +37,9 @@ def test_equals_brute_force_on_a_corpus_full_of_repeats(spark):
 
 
 def test_odd_ids_and_clashing_columns(spark):
-    rows = [(1, "a b c a b c"), (2, "x\ta b c\n\ny z"), (2, "x\ta b c\n\ny z"), (2, "k"), (None, "y z")]
+    rows = [
+        (1, "a b c a b c"), (2, "x\ta b c\n\ny z"), (2, "x\ta b c\n\ny z"), (2, "k"), (None, "y z")
+    ]
     corpus = samples.with_clashing_columns(documents(spark, rows)).selectExpr("*", "'' n_words")
     found = sorted(remove_repeated_passages(corpus, width=2).collect())
     assert [(row.text, row.n_words, row.removed_spans) for row in found] == [

@@ -22,7 +22,8 @@ def model(spark):
     """A fifth of the texts is toxic, half of those are confirmed, and one is copied many times."""
     rng = random.Random(10)
     rows = [(key, text(rng, key % 5 == 0)) for key in range(1500)]
-    rows += [(key, rows[0][1]) for key in range(2000, 2400, 10)] + [(None, "x"), (-10, None), rows[1]]
+    rows += [(key, rows[0][1]) for key in range(2000, 2400, 10)]
+    rows += [(None, "x"), (-10, None), rows[1]]
     corpus = samples.with_clashing_columns(documents(spark, rows))
     confirmed = documents(spark, [(key, None) for key in [*range(-20, 3000, 10), 0, None]])
     return ToxicityLearner(max_positives=120, max_unlabelled=1200).fit(corpus, confirmed, 0.2)
@@ -53,6 +54,8 @@ def test_with_nothing_to_learn_from_every_score_is_the_prior(spark):
 def test_the_estimated_loss_on_negatives_stays_near_or_above_zero_when_a_model_could_memorise():
     rows, is_positive = np.arange(200), np.arange(200) < 50
     one_feature_each = SparseRows(rows, rows, np.ones(200), (200, 200))
-    weights, bias = fit_non_negative_risk(one_feature_each, is_positive, ~is_positive, 0.3, 0 * rows)
+    weights, bias = fit_non_negative_risk(
+        one_feature_each, is_positive, ~is_positive, 0.3, 0 * rows
+    )
     losses = np.logaddexp(0, weights + bias)
     assert losses[~is_positive].mean() - 0.3 * losses[is_positive].mean() > -0.1

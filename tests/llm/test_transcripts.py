@@ -32,7 +32,9 @@ def chat(rng: random.Random) -> tuple[str, list[tuple], list[dict]]:
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(12)
-    odd = [(None, [(0, "user")]), ("a", None), ("a", [(9, "user"), (0, "tool"), (None, None), None])]
+    odd = [
+        (None, [(0, "user")]), ("a", None), ("a", [(9, "user"), (0, "tool"), (None, None), None])
+    ]
     rows = [chat(rng)[:2] for _ in range(200)] + odd
     return TranscriptModel.fit(spark.createDataFrame(rows, LABELLED))
 
@@ -42,7 +44,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     initial, transitions, emissions = (np.log(rng.random(shape)) for shape in [3, (3, 3), (6, 3)])
 
     def likelihood(path):
-        return initial[path[0]] + transitions[path[:-1], path[1:]].sum() + emissions[range(6), path].sum()
+        steps = transitions[path[:-1], path[1:]].sum()
+        return initial[path[0]] + steps + emissions[range(6), path].sum()
 
     expected = max(product(range(3), repeat=6), key=likelihood)
     assert viterbi(initial, transitions, emissions) == list(expected)

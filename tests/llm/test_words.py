@@ -54,7 +54,8 @@ def test_merged_intervals_are_maximal_and_cover_the_same_places(intervals):
     owners, starts, lengths = np.array(intervals, np.int64).reshape(-1, 3).T
     merged = list(zip(*merge_intervals(owners, starts, starts + lengths)))
     covered = {(owner, start + k) for owner, start, n in intervals for k in range(n)}
-    assert [(owner, k) for owner, start, end in merged for k in range(start, end)] == sorted(covered)
+    places = [(owner, k) for owner, start, end in merged for k in range(start, end)]
+    assert places == sorted(covered)
     assert all((owner, end) not in covered for owner, _, end in merged)
 
 
