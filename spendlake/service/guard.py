@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.model import GOLD_DATABASE, GOLD_SCHEMAS
+from spendlake.service.dialect import to_spark_sql
 from spendlake.session import side_session
 
 DEFAULT_LIMIT = 100
@@ -87,9 +88,8 @@ class Guard:
 
     def check(self, statement: str) -> AllowedQuery:
         """The statement as a query that is ready to run. Raises `Refused` with the reason."""
-        # In standard SQL a backslash is an ordinary character; Spark would read an escape.
-        statement = statement.replace("\\", "\\\\")
         try:
+            statement = to_spark_sql(statement)
             has_own_limit = self._parse_as_query(statement)
             result = self.session.sql(statement)
             plan = json.loads(result._jdf.queryExecution().analyzed().toJSON())

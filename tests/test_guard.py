@@ -28,6 +28,7 @@ def desk(spark, desk_on, awkward):
     [
         "SELECT 1",
         "VALUES (1), (2)",
+        "VALUES (levenshtein(repeat('a', 900000), repeat('b', 900000)))",
         "TABLE dim_tempo",
         "select sum(VL_PAGO_R) from FT_GASTOS;",
         "-- no DELETE; really\nSELECT * FROM dim_orgao /* DROP TABLE x; */ ; -- end",
@@ -134,6 +135,7 @@ def test_checking_starts_no_job(spark, desk):
         ("SELECT * FROM (SELECT * FROM ft_gastos LIMIT 500)", 100),
         ("(SELECT * FROM ft_gastos LIMIT 500) UNION ALL SELECT * FROM ft_gastos", 100),
         ("SELECT * FROM ft_gastos LIMIT 500;", 500),
+        ("SELECT * FROM ft_gastos FETCH FIRST 500 ROWS ONLY", 500),
         ("WITH t AS (SELECT * FROM ft_gastos) SELECT * FROM t LIMIT 120 OFFSET 1", 120),
         ("SELECT COUNT(*) FROM ft_gastos HAVING COUNT(*) > 1000", 1),
     ],
