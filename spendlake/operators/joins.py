@@ -4,9 +4,10 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.functions.text import quoted
 from spendlake.sources.scratch import checkpoint, checkpoint_and_measure
 
 PUSHED_KEYS = 1_000
@@ -28,9 +29,15 @@ def join_null_safe(
     return keyed(left).join(keyed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
+def size_in_memory(columns: Sequence[str]) -> Column:
+    """An aggregate: about how many bytes these columns of all rows take when broadcast."""
+    as_text = F.octet_length(F.struct(*map(quoted, columns)).cast("string"))
+    return F.zeroifnull(F.sum(as_text + _BYTES_PER_FIELD * len(columns)))
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, computed once and measured, ready to join to skewed rows."""
+    """A table with few rows per key, computed once and measured, ready to join to skewed rows."""
 
     table: DataFrame
     keys: list[str]
@@ -38,9 +45,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        as_text = F.octet_length(F.struct("*").cast("string"))
-        n_bytes = F.zeroifnull(F.sum(as_text + _BYTES_PER_FIELD * len(table.columns)))
-        table, measured = checkpoint_and_measure(table, n_bytes=n_bytes)
+        table, measured = checkpoint_and_measure(table, n_bytes=size_in_memory(table.columns))
         return cls(table, list(keys), measured["n_bytes"])
 
     def join_to(
@@ -61,7 +66,7 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows, however skewed, to a table that has one row per key."""
+    """Join rows, however skewed, to a table that has few rows per key."""
     return Lookup.of(table, keys).join_to(rows, how)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.clock import utc_day_of
 from spendlake.functions.money import row_count
 from spendlake.model import LOADED_AT, SOURCE_FILE
-from spendlake.operators.joins import join_lookup, narrow_to_keys
+from spendlake.operators.joins import Lookup, narrow_to_keys, size_in_memory
 from spendlake.operators.star import stack_members
 from spendlake.sources.scratch import checkpoint, checkpoint_and_measure
 from spendlake.sources.tables import VersionedTable
@@ -43,6 +43,7 @@ def merge_latest_loads(table: VersionedTable, batch: DataFrame) -> None:
             f"stored_load IS NULL OR stored_load < {LOADED_AT}"
         ),
         loads=F.count("*"),
+        n_bytes=size_in_memory([SOURCE_FILE, LOADED_AT]),
         superseded_months=F.collect_set(F.col(LOAD_MONTH).cast("string")),
     )
     if not found["loads"]:
@@ -53,7 +54,7 @@ def merge_latest_loads(table: VersionedTable, batch: DataFrame) -> None:
         allowMissingColumns=True,
     )
     winners = newer.select(SOURCE_FILE, F.col(LOADED_AT).alias("winner"))
-    rows = join_lookup(candidates, winners, [SOURCE_FILE]).where(
+    rows = Lookup(winners, [SOURCE_FILE], found["n_bytes"]).join_to(candidates).where(
         f"if(is_stored, winner IS NULL, {LOADED_AT} = winner)"
     )
     table.append(rows.select(*candidates.drop("is_stored").columns), replacing=zip(months))
