@@ -67,11 +67,12 @@ class Star:
     fact: DataFrame
     calendar: DataFrame
     dimensions: Mapping[Dimension, DataFrame]
+    silver: DataFrame | None = None
 
     @classmethod
     def from_silver(cls, silver: DataFrame) -> "Star":
         dimensions = {dimension: named_dimension(silver, dimension) for dimension in DIMENSIONS}
-        return cls(to_fact(silver), calendar_dimension(silver), dimensions)
+        return cls(to_fact(silver), calendar_dimension(silver), dimensions, silver)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str = GOLD_DATABASE) -> "Star":
@@ -88,6 +89,8 @@ class Star:
 
     def members(self) -> DataFrame:
         """The rows of all named dimensions as `dimension`, `id` and `nome`."""
+        if self.silver is not None:
+            return stack_members(self.silver).distinct()
         stacked = (
             rows.select(F.lit(dimension.name), "*").toDF("dimension", "id", "nome")
             for dimension, rows in self.dimensions.items()

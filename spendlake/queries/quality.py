@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.queries.inputs import line_rows, new_gold, silver_rows, staging_rows, star
+from spendlake.queries.inputs import line_rows, new_gold, silver_rows, staging_rows
 from spendlake.reports import consistency, identity, repairs, spellings
 from spendlake.session import map_concurrently
 
@@ -42,7 +42,7 @@ def missing_ministries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids with several dimension rows, and how much a plain join would overstate."""
-    return consistency.key_conflicts(star(spark, data_dir))
+    return consistency.key_conflicts(silver_rows(spark, data_dir))
 
 
 def name_spelling_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from spendlake.functions.periods import month_index, month_start, valid_period
 from spendlake.model import LOADED_AT, PAID, PERIOD, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.operators.joins import join_lookup, join_null_safe
 from spendlake.operators.silver import ACTION, to_silver
-from spendlake.operators.star import Star, stack_ids, to_fact
+from spendlake.operators.star import Star, stack_ids, stack_members, to_fact
 from spendlake.sources.bronze import EXTRACT_DATE
 from spendlake.sources.scratch import checkpoint
 
@@ -94,12 +94,20 @@ def _id_totals(fact: DataFrame, count_name: str, paid: Column) -> DataFrame:
     return by_id.agg(row_count(count_name), paid.alias("paid"))
 
 
-def key_conflicts(star: Star) -> DataFrame:
+def key_conflicts(silver: DataFrame) -> DataFrame:
     """Ids with several dimension rows, and by how much a plain join overstates their payments."""
-    conflicts = star.members().groupBy("dimension", "id").agg(row_count("n_names"))
     return (
-        conflicts.where("n_names > 1")
-        .join(_id_totals(star.fact, "n_fact_rows", total_or_zero(PAID)), ["dimension", "id"])
+        stack_members(silver, PAID)
+        .where("id IS NOT NULL")
+        .groupBy("dimension", "id", "nome")
+        .agg(row_count(), F.sum(PAID).alias(PAID))
+        .groupBy("dimension", "id")
+        .agg(
+            row_count("n_names"),
+            F.sum("n_rows").alias("n_fact_rows"),
+            total_or_zero(PAID).alias("paid"),
+        )
+        .where("n_names > 1")
         .withColumn("overstated", F.expr("paid * (n_names - 1)"))
     )
 

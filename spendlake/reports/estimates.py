@@ -112,17 +112,18 @@ def weighted_sample(fact: DataFrame, rows_per_year: int, seed: int = 0) -> DataF
 
     Rows fall by hash into cells of one ministry and sign, and in each cell one row wins a race
     that it enters with its size. The cells are then drawn systematically, ministry by ministry.
-    That bounds the error of any ministry's weighted total by two draws' worth of the year, and
-    only cells are shuffled. All chance comes from hashes, in the race also of a row's place in
-    the input, so that copies race separately and a rerun draws the same rows.
+    That bounds the error of any ministry's weighted total by two draws' worth of the year.
+    Copies of a row race together, with their combined size. All chance comes from hashes of the
+    rows' content, so the sample is the same however the input is split or ordered.
     """
-    size = F.abs(PAID)
+    size = F.col("size")
     cell = F.pmod(F.xxhash64(F.lit(seed), *FACT_COLUMNS), F.lit(2 * rows_per_year))
-    luck = F.pmod(F.xxhash64(F.lit(seed), "place", PAID), F.lit(_HASH_RANGE))
+    luck = F.pmod(F.xxhash64(F.lit(seed), size, *FACT_COLUMNS), F.lit(_HASH_RANGE))
     finish = -F.log((luck + 1) / _HASH_RANGE) / size.cast("double")
     cells = (
         where_typed(fact, valid_period() & (F.col(PAID) != 0))
-        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*FACT_COLUMNS)
+        .agg(total(F.abs(PAID)).alias("size"))
         .groupBy("ano", "id_orgao", F.signum(PAID).alias("sign"), cell.alias("cell"))
         .agg(total(size).alias("size"), F.min(F.struct(finish, *FACT_COLUMNS)).alias("winner"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import format_money, measure_totals, row_count, total
+from spendlake.functions.periods import semester
 from spendlake.functions.text import fold
 from spendlake.model import (
     COMMITTED,
@@ -96,9 +97,9 @@ def paid_totals(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def semester_totals(star: Star) -> DataFrame:
-    """All measures per year and semester. Periods are totalled before they meet the calendar."""
-    with_semester = period_totals(star.fact).join(star.calendar, list(PERIOD), "left")
-    return with_semester.groupBy("ano", "semestre").agg(*_summed_again())
+    """All measures per year and semester, which follows from the month as in the calendar."""
+    by_semester = star.fact.groupBy("ano", semester().alias("semestre"))
+    return by_semester.agg(row_count(), *measure_totals())
 
 
 def flat_rows(star: Star) -> DataFrame:
