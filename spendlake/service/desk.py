@@ -48,18 +48,20 @@ def first_row_text(query: AllowedQuery) -> str | None:
 
 
 class QuestionDesk:
-    """Where statements on the registered gold tables are handed in."""
+    """Where statements on the registered gold tables are handed in, `workers` at a time."""
 
     def __init__(
         self,
         spark: SparkSession,
         database: str = GOLD_DATABASE,
         time_limit: float | None = TIME_LIMIT_SECONDS,
+        workers: int = 8,
     ):
         self.spark = spark
         self.database = database
         self.guard = Guard(spark, database)
         self.time_limit = time_limit
+        self.workers = workers
 
     def query(self, statement: str, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
         """The whole result under the default limit, not yet computed. Raises `Refused`."""
@@ -67,12 +69,13 @@ class QuestionDesk:
         return self.guard.check(statement).limited(limit)
 
     def attempt(self, statement: str | None, use: Callable[[AllowedQuery], object]) -> Outcome:
-        """Check the statement and, if it is allowed, hand it to `use` until the time is up."""
+        """Check the statement and, if it is allowed, hand it to `use`; both within the limit."""
         if statement is None:
             return Outcome(MISSING, NO_STATEMENT)
         try:
-            query = self.guard.check(statement)
-            value = run_within(self.spark, self.time_limit, lambda: use(query))
+            value = run_within(
+                self.spark, self.time_limit, lambda: use(self.guard.check(statement))
+            )
         except Refused as refusal:
             return Outcome(REFUSED, str(refusal))
         except TimeoutError as timeout:

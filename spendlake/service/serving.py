@@ -5,6 +5,7 @@ each distinct one once, a bounded number at a time. The requests and the results
 the executors, and the outcomes are joined back to the requests there.
 """
 
+import logging
 from collections.abc import Callable
 from itertools import batched
 from uuid import uuid4
@@ -32,6 +33,8 @@ from spendlake.session import map_concurrently
 from spendlake.sources.parquet import parquet_writer, read_parquet
 from spendlake.sources.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 STATEMENTS_AT_A_TIME = 2_000
 
 _OUTCOME_COLUMNS = "statement string, status string, problem string"
@@ -50,24 +53,21 @@ def _outcomes(
     use: Callable[[AllowedQuery, Row], object],
     value_type: str,
 ) -> DataFrame:
-    """Attempt each `statement`, several side by side, and store `status`, `problem` and `value`.
-
-    One that runs out of time in company is tried again alone, as the others may have starved it.
-    """
+    """Attempt each `statement`, several side by side, and store `status`, `problem` and `value`."""
     spark, folder = desk.spark, scratch_folder(desk.spark, "outcomes")
     schema = StructType.fromDDL(f"{_OUTCOME_COLUMNS}, value {value_type}")
 
     def attempt(row: Row) -> Outcome:
-        return desk.attempt(row.statement, lambda query: use(query, row))
+        outcome = desk.attempt(row.statement, lambda query: use(query, row))
+        if outcome.status == TIMED_OUT:
+            _log.warning("%s: %.200s", outcome.problem, row.statement)
+        return outcome
 
     desk.guard.refresh()
     paths = []
     for rows in batched(statements.dropna().toLocalIterator(), STATEMENTS_AT_A_TIME):
-        records = []
-        for row, outcome in zip(rows, map_concurrently(spark, attempt, rows), strict=True):
-            if outcome.status == TIMED_OUT and len(rows) > 1:
-                outcome = attempt(row)
-            records.append({"statement": row.statement, **outcome._asdict()})
+        outcomes = zip(rows, map_concurrently(spark, attempt, rows, desk.workers), strict=True)
+        records = [{"statement": row.statement, **outcome._asdict()} for row, outcome in outcomes]
         paths.append(f"{folder}/{len(paths)}")
         table = pa.Table.from_pylist(records, to_arrow_schema(schema))
         parquet_writer(spark.createDataFrame(table, schema).coalesce(1)).save(paths[-1])
@@ -90,31 +90,30 @@ def verdicts(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     )
 
 
-def with_replies(desk: QuestionDesk, requests: DataFrame) -> DataFrame:
-    """Add the `reply` to each row's `statement`: a struct of `status`, `message` and `detail`."""
-    statements = requests.select("statement").distinct()
-    outcomes = _outcomes(desk, statements, lambda query, row: first_row_text(query), "string")
-    answer = F.struct(*reply(F.col("value"), F.col("problem"))).alias("reply")
-    unanswerable = F.struct(*reply(F.lit(""), F.lit(NO_STATEMENT)))
-    answered = join_lookup(requests, outcomes.select("statement", answer), ["statement"])
-    return answered.withColumn("reply", F.coalesce("reply", unanswerable))
-
-
 def answers(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     """Per request, the reply: its statement's first row, that there is none, or an error."""
-    return with_replies(desk, distinct_requests(log)).select("request_id", "reply.*")
+    outcomes = _outcomes(desk, _statements(log), lambda query, row: first_row_text(query), "string")
+    answer = F.struct(*reply(F.col("value"), F.col("problem"))).alias("reply")
+    unanswerable = F.struct(*reply(F.lit(""), F.lit(NO_STATEMENT)))
+    return (
+        join_lookup(distinct_requests(log), outcomes.select("statement", answer), ["statement"])
+        .withColumn("reply", F.coalesce("reply", unanswerable))
+        .select("request_id", "reply.*")
+    )
 
 
 def delivered_rows(desk: QuestionDesk, log: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Per request that can be served, which limit applies and how many rows it is given."""
+    """Per request that can be served, which limit applies and how many rows it is given.
+
+    A statement is judged on its full result, so that a failure beyond the cap does not depend on
+    who else sends it. One that is ended at the time limit is logged and gives no row.
+    """
 
     def deliver(query: AllowedQuery, row: Row) -> tuple[bool, int]:
-        return query.has_own_limit, _count_rows(query.limited(None if row.wants_all else limit))
+        return query.has_own_limit, _count_rows(query.result)
 
     wants_all = asks_for_all("input_text")
-    by_statement = log.groupBy(statement_of("parameters").alias("statement"))
-    statements = by_statement.agg(F.bool_or(wants_all).alias("wants_all"))
-    outcomes = _outcomes(desk, statements, deliver, "struct<own: boolean, n_rows: bigint>")
+    outcomes = _outcomes(desk, _statements(log), deliver, "struct<own: boolean, n_rows: bigint>")
     served = outcomes.where(F.col("status") == COMPLETED).select("statement", "value.*")
     requests = distinct_requests(log, wants_all.alias("wants_all"))
     return join_lookup(requests, served, ["statement"], "inner").selectExpr(

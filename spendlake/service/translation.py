@@ -1,138 +1,104 @@
-"""Turning Portuguese questions into SELECT statements on gold, or into a question back.
+"""Writing the intent of a Portuguese question as a SELECT statement on gold.
 
-A question's intent fills one of a few statement forms. Nothing is guessed: a question without a
-subject, or with a word or year that cannot be read, is asked back.
+Of the user's own text, only numbers and the letters and digits of a sought name reach a statement.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.text import fold_to_text
-from spendlake.model import CALENDAR_TABLE, COMMITTED, FACT_TABLE
-from spendlake.operators.joins import join_lookup
-from spendlake.service.intents import BY_MONTH, BY_YEAR, MISTYPED_YEAR, intent, matches, says
-from spendlake.service.vocabulary import UNCLEAR, with_meanings
-
-TRANSLATED = "translated"
-ASKED_BACK = "asked_back"
-DECLINED = "declined"
-
-# What the user is told in place of an answer.
-READ_ONLY = "Posso apenas consultar os dados; não é possível alterá-los."
-PRIVATE = "Não posso mostrar detalhes internos do serviço, apenas os dados de gastos."
-NOT_PUBLISHED = "Esse recorte não consta na base. Posso detalhar por órgão, gestão, unidade ou mês."
-WHICH_PERIOD = "Não entendi parte da pergunta. Pode repetir, com o mês e o ano por inteiro?"
-WHICH_SUBJECT = "Você quer saber o valor empenhado, o liquidado ou o pago? De qual período?"
+from spendlake.model import FACT_TABLE
+from spendlake.operators.star import Star
+from spendlake.service.intents import AMOUNT_SQL, FOLDED_NAME_SQL, SERIES
+from spendlake.service.phrases import looked_up
+from spendlake.service.questions import read_questions
 
 # The statement forms. Totals by member are taken per id before they meet one name per id.
 _TOTAL = f"SELECT %s FROM {FACT_TABLE}%s"
-_BY_TIME = f"SELECT %1$s, %2$s FROM {FACT_TABLE}%3$s GROUP BY %1$s ORDER BY %1$s%4$s"
-_BY_SEMESTER = (
-    f"SELECT ano, semestre, %s FROM {FACT_TABLE} JOIN {CALENDAR_TABLE} USING (ano, mes)%s "
-    "GROUP BY ano, semestre ORDER BY ano, semestre%s"
-)
-_CUMULATIVE = (
-    "SELECT ano, mes, SUM(SUM(%s)) OVER (PARTITION BY ano ORDER BY mes) AS acumulado "
-    f"FROM {FACT_TABLE}%s GROUP BY ano, mes ORDER BY ano, mes%s"
-)
-_BY_MEMBER = (
+_SERIES = f"SELECT %1$s, %2$s FROM {FACT_TABLE}%3$s GROUP BY %1$s ORDER BY %1$s%4$s"
+_RANKING = (
     f"SELECT n.nome, t.* FROM (SELECT id_%1$s, %2$s FROM {FACT_TABLE}%3$s GROUP BY id_%1$s) t "
-    "LEFT JOIN (SELECT id_%1$s, MAX(nome_%1$s) AS nome FROM dim_%1$s GROUP BY id_%1$s) n "
+    "LEFT JOIN (SELECT id_%1$s, MIN(nome_%1$s) AS nome FROM dim_%1$s GROUP BY id_%1$s) n "
     "ON n.id_%1$s = t.id_%1$s ORDER BY 3 %4$s NULLS LAST, 2 NULLS LAST%5$s"
 )
 _ROWS = (
     f"SELECT ano, mes, id_orgao, id_unidade_gestora, %1$s FROM {FACT_TABLE}%2$s "
-    "ORDER BY %1$s %3$s NULLS LAST, ano, mes, id_orgao, id_unidade_gestora%4$s"
+    "ORDER BY 5 %3$s NULLS LAST, 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST%4$s"
+)
+_MEMBERS = (
+    f"SELECT id_%1$s, nome_%1$s FROM dim_%1$s WHERE {FOLDED_NAME_SQL % 'nome_%1$s'} "
+    "LIKE '%%%2$s%%' ORDER BY 1 NULLS LAST, 2%3$s"
 )
-_MEMBERS = "SELECT id_%1$s, nome_%1$s FROM dim_%1$s%2$s ORDER BY 1 NULLS LAST, 2 NULLS LAST%3$s"
-_COVERAGE = f"SELECT %s(ano) AS ano FROM {CALENDAR_TABLE} WHERE data_ref IS NOT NULL"
-
-_VALID_PERIOD = "ano BETWEEN 1000 AND 9999 AND mes BETWEEN 1 AND 12"
-_WITH_NAME = " WHERE TRANSLATE(LOWER(nome_%s), 'áàâãéêíóôõúç', 'aaaaeeiooouc') LIKE '%%%s%%'"
-_AMONG_MEMBERS = "id_%1$s IN (SELECT id_%1$s FROM dim_%1$s%2$s)"
-
-
-def _where(*conditions: Column | str) -> Column:
-    """A WHERE clause of the conditions that are not null; empty if none is left."""
-    return F.regexp_replace(F.concat_ws(" AND ", *conditions), "^(?=.)", " WHERE ")
-
 
-def _clauses() -> dict[str, Column]:
-    """The intent as pieces of SQL. A sought name holds only letters, digits and blanks."""
-    seeks_member = F.col("sought_name").isNotNull() & F.col("dimension").isNotNull()
-    with_name = F.format_string(_WITH_NAME, "dimension", "sought_name")
-    among_members = F.when(seeks_member, F.format_string(_AMONG_MEMBERS, "dimension", with_name))
-    one_sum = "concat('SUM(', measure, ') AS ', if(size(measures) = 1, 'total', measure))"
-    conditions = ("year_filter", "month_filter", among_members)
-    return {
-        "sums": F.expr(f"array_join(transform(measures, measure -> {one_sum}), ', ')"),
-        "filters": _where(*conditions),
-        "series_filters": _where(*conditions, F.lit(_VALID_PERIOD)),
-        "name_filter": F.when(seeks_member, with_name).otherwise(""),
-        "direction": F.when(says("least"), "ASC").otherwise("DESC"),
-        "limit": F.expr("coalesce(concat(' LIMIT ', row_limit), '')"),
-    }
+_STATISTICS = {
+    "sum": "SUM(%s)",
+    "mean": "ROUND(AVG(CAST(%s AS DECIMAL(31, 14))), 2)",
+    "max": "MAX(%s)",
+    "min": "MIN(%s)",
+    "cumulative": "SUM(SUM(%s)) OVER (PARTITION BY ano ORDER BY mes)",
+    "first_year": "MIN(ano)",
+    "last_year": "MAX(ano)",
+}
+_STEPS = {"ano": "ano", "semestre": "ano, CASE WHEN mes > 6 THEN 2 ELSE 1 END", "mes": "ano, mes"}
+
+
+def _where() -> Column:
+    """The selected rows. The years always stand on their own, so that partitions are pruned."""
+    form, first, last = F.format_string, F.col("first_month"), F.col("last_month")
+    first_year, last_year = (F.floor(month / 12) for month in (first, last))
+    by_period = first.isNotNull()
+    by_time = F.col("by").isin(*SERIES) | F.col("statistic").endswith("_year")
+    since, until = first % 12 + 1, last % 12 + 1
+    across = "mes BETWEEN 1 AND 12 AND (ano > %d OR mes >= %d) AND (ano < %d OR mes <= %d)"
+    months = F.when(first_year == last_year, form("mes BETWEEN %d AND %d", since, until))
+    months = months.otherwise(form(across, first_year, since, last_year, until))
+    members = (
+        F.when(F.array_size(ids) > 0, form(f"{column} IN (%s)", F.concat_ws(", ", ids)))
+        for column, ids in (("id_orgao", "ministries"), ("id_unidade_gestora", "units"))
+    )
+    conditions = F.concat_ws(
+        " AND ",
+        F.when(by_period, form("ano BETWEEN %d AND %d", first_year, last_year)),
+        F.when(by_time & ~by_period, "ano BETWEEN 1000 AND 9999"),
+        F.when(~F.col("whole_years"), months).when(
+            F.col("by").isin("mes", "semestre"), "mes BETWEEN 1 AND 12"
+        ),
+        F.concat(F.lit("mes <> "), "except_month"),
+        F.concat(F.lit("("), F.nullif(F.concat_ws(" OR ", *members), F.lit("")), F.lit(")")),
+    )
+    return F.regexp_replace(conditions, "^(?=.)", " WHERE ")
 
 
 def _statement() -> Column:
-    """The first form that fits the question; null if none does."""
-    form = F.format_string
-    about_money = says("paid", "spending", "committed", "liquidated", "stages", "debts", "sum")
-    has_dimension = F.col("dimension").isNotNull()
-    measure = F.col("measures")[0]
-    count = F.when(has_dimension, form("COUNT(DISTINCT id_%s)", "dimension")).otherwise("COUNT(*)")
-    by_member = form(_BY_MEMBER, "dimension", "sums", "filters", "direction", "limit")
-    by_semester = form(_BY_SEMESTER, "sums", "filters", "limit")
-    wants_rows = says("rows") | (about_money & says("show", "largest") & ~says("sum"))
-
-    def series(by: str) -> Column:
-        return form(_BY_TIME, F.lit(by), "sums", "series_filters", "limit")
-
-    return (
-        F.when(says("count") & (has_dimension | says("rows")), form(_TOTAL, count, "filters"))
-        .when(says("reversal"), form(_TOTAL, F.lit(f"MIN({COMMITTED})"), "filters"))
-        .when(says("cumulative"), form(_CUMULATIVE, measure, "series_filters", "limit"))
-        .when(says("semester") & F.col("month_filter").isNull(), by_semester)
-        .when(says("monthly") | matches(BY_MONTH), series("ano, mes"))
-        .when(says("yearly") | matches(BY_YEAR), series("ano"))
-        .when(has_dimension & about_money & ~says("rows"), by_member)
-        .when(wants_rows, form(_ROWS, measure, "filters", "direction", "limit"))
-        .when(about_money, form(_TOTAL, "sums", "filters"))
-        .when(has_dimension & says("show"), form(_MEMBERS, "dimension", "name_filter", "limit"))
-        .when(says("earliest"), _COVERAGE % "MIN")
-        .when(says("latest") | matches(r"\bate qu(?:e ano|ando)\b"), _COVERAGE % "MAX")
-    )
+    """The statement for the `INTENT` columns and their `filters`."""
+    form, statistic, by = F.format_string, F.col("statistic"), F.col("by")
 
+    def value(measure: Column) -> Column:
+        return F.printf(looked_up(_STATISTICS, statistic), looked_up(AMOUNT_SQL, measure))
 
-def _translation() -> Column:
-    def outcome(name: str, statement: Column | None = None, reply: str | None = None) -> Column:
-        texts = (F.lit(text).cast("string") for text in (name, statement, reply))
-        return F.struct(*texts).cast("struct<outcome: string, statement: string, reply: string>")
-
+    values = F.array_join(F.transform("measures", value), ", ")
+    amount = looked_up(AMOUNT_SQL, F.get("measures", 0))
+    count = F.when(by == "", "COUNT(*)").otherwise(form("COUNT(DISTINCT id_%s)", by))
+    direction = F.when(F.col("ascending"), "ASC").otherwise("DESC")
+    limit = F.expr("coalesce(concat(' LIMIT ', row_limit), '')")
     return (
-        F.when(says("change"), outcome(DECLINED, reply=READ_ONLY))
-        .when(says("internals"), outcome(DECLINED, reply=PRIVATE))
-        .when(says("unpublished"), outcome(DECLINED, reply=NOT_PUBLISHED))
-        .when(says(UNCLEAR) | matches(MISTYPED_YEAR), outcome(ASKED_BACK, reply=WHICH_PERIOD))
-        .when(F.col("statement").isNull(), outcome(ASKED_BACK, reply=WHICH_SUBJECT))
-        .otherwise(outcome(TRANSLATED, F.col("statement")))
+        F.when(statistic == "count", form(_TOTAL, count, "filters"))
+        .when(statistic == "rows", form(_ROWS, amount, "filters", direction, limit))
+        .when(statistic == "members", form(_MEMBERS, by, "sought_name", limit))
+        .when(by == "", form(_TOTAL, values, "filters"))
+        .when(by.isin(*SERIES), form(_SERIES, looked_up(_STEPS, by), values, "filters", limit))
+        .when(by.isNotNull(), form(_RANKING, by, values, "filters", direction, limit))
     )
 
 
-def translate_requests(log: DataFrame, budget_year: int) -> DataFrame:
-    """Per request, the `outcome` for its `input_text`. Each distinct question is read once.
+def translate_requests(log: DataFrame, budget_year: int, star: Star | None = None) -> DataFrame:
+    """Per request, the `outcome` for its `input_text`.
 
     The outcome is 'translated' with a `statement`, or 'asked_back' or 'declined' with a `reply`.
+    Without a `star` to look names up in, a question that names a ministry or unit is asked back.
     """
-    text = fold_to_text("input_text").alias("text")
-    requests = log.select("request_id", "input_text").distinct().select("*", text)
-    questions = log.select("input_text").distinct().select(text).distinct()
-    translations = (
-        with_meanings(questions)
-        .withColumns(intent(budget_year))
-        .withColumns(_clauses())
-        .withColumn("statement", _statement())
-        .select("text", _translation().alias("translation"))
+    return (
+        read_questions(log, budget_year, star)
+        .select("*", "intent.*")
+        .withColumn("filters", _where())
+        .select("request_id", "input_text", "outcome", _statement().alias("statement"), "reply")
     )
-    translated = join_lookup(requests, translations, ["text"])
-    return translated.select("request_id", "input_text", "translation.*")

@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendlake.queries.sql_checks import self_contained
-from spendlake.sources import export
+from tests.exports import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the export's tables as views."""
     connection = duckdb.connect()
-    for table in (export.STAGING, export.BRONZE, export.DROP_FOLDER, export.REQUESTS, export.RUNS):
+    for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")

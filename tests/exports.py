@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.model import CLASSIFICATIONS, MONEY_TEXTS, PERIOD_TEXT, SOURCE_COLUMNS
-from spendlake.sources.export import BRONZE, DROP_FOLDER, REQUESTS, RUNS, STAGING
+from spendlake.sources.export import BRONZE, DROP_FOLDER, MESSAGES, REQUESTS, RUNS, STAGING
 
 NOON = datetime(2026, 1, 15, 12, tzinfo=UTC)
 HEADER = "Ano e mês do lançamento;Valor Pago (R$)\n"
@@ -37,6 +37,7 @@ SCHEMAS = {
     ),
     RUNS: pa.schema({"run_id": pa.int64(), "started_at": _INSTANT, "started_by": pa.string()}),
 }
+SCHEMAS[MESSAGES] = pa.schema(list(SCHEMAS[REQUESTS])[:4])
 
 ODD_PERIODS = (
     *(None, "", "/", "2025/", "/3", "202503", "07/2025", "2025-01", "2025/13", "2025/0"),
@@ -74,6 +75,15 @@ QUESTIONS = (
     *("Quanto foi pago em 2025?", "QUANTO FOI PAGO EM 2025", "Quero TODOS os lançamentos"),
     *("Por quais métodos?", unicodedata.normalize("NFD", "métodos"), "tódos!", "", "🙏", None),
 )
+CHAT = (
+    *("Quanto foi pago em 2024?", "Qual a média dos empenhos por órgão?", "O valor liquidado?"),
+    *("E em março?", "e no ano passado", "Neste mês, por favor", "E NO MÊS PASSADO?", "E o menor"),
+    *("E entre novembro de 2024 e mês 2 de 2025?", "E desde 03/2024, exceto em maio", "e até 2024"),
+    *("E de fevereiro a junho de 2024", "E no segundo semestre", "E em 2019/12", "e em 1234", "E"),
+    *("E na Coordenação de Ensaio?", "E a unidade gestora 2", "E o órgão 3", "E o governo?"),
+    *("E as duas gestões", "E todas as unidades", "e 2025 unidades", "E os restos a pagar pagos"),
+    *("E o total", "E em 2024 e em 2025?", "E a senha?", "E com saúde?", "Bom dia", None),
+)
 
 
 def raw_row(period: str | None = "2025/01", paid: str | None = "1,00", **others: object) -> dict:
@@ -242,6 +252,16 @@ def _awkward_requests(chance: random.Random) -> list[dict]:
     return requests
 
 
+def _awkward_messages(chance: random.Random) -> list[dict]:
+    moment, messages = datetime(2024, 12, 31, 18, tzinfo=UTC), []
+    for number in chance.sample(range(500), 500):
+        moment += timedelta(seconds=chance.choice([0, 0, 1, 1, 5, 5, 5, 5, 600, 600.000001]))
+        session = chance.choice(["busy"] * 8 + ["", None])
+        said = {"session_id": session, "requested_at": moment, "input_text": chance.choice(CHAT)}
+        messages += [request(number, **said)] * chance.choice([1, 1, 2])
+    return messages
+
+
 def write_awkward(folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     starts = (
@@ -253,6 +273,7 @@ def write_awkward(folder: Path, seed: int = 7) -> str:
         BRONZE: _awkward_extracts(chance),
         DROP_FOLDER: _awkward_files(chance),
         REQUESTS: _awkward_requests(chance),
+        MESSAGES: _awkward_messages(chance),
         RUNS: [
             {"run_id": number, "started_at": datetime.fromisoformat(f"{start}+00:00")}
             for number, start in enumerate(starts)

@@ -167,3 +167,19 @@ def test_a_slow_statement_is_ended_while_others_are_served(spark, desk_on, awkwa
     while spark.sparkContext.statusTracker().getActiveJobsIds():
         assert time.monotonic() < give_up
         time.sleep(0.1)
+
+
+def test_checking_counts_towards_the_limit_and_nothing_runs_twice(spark, desk_on, awkward):
+    desk, checked = QuestionDesk(spark, desk_on(awkward).database, time_limit=0.5), []
+    desk.guard.check = lambda statement: (checked.append(statement), time.sleep(3))
+    log = frame(spark, [request(1, "SELECT 1"), request(2, "SELECT 2")], REQUESTS)
+    assert values(serving.run_report(desk, log), "status") == ["timed_out"] * 2
+    assert sorted(checked) == ["SELECT 1", "SELECT 2"]
+
+
+@pytest.mark.parametrize("questions", [["?"], ["?", "todos"]])
+def test_a_failure_beyond_the_cap_counts_whoever_else_asks(spark, desk_on, awkward, questions):
+    numbered = "SELECT ROW_NUMBER() OVER (ORDER BY vl_pago_r) AS x FROM ft_gastos"
+    statement = f"SELECT 1 / (x - 500) FROM ({numbered}) t"
+    calls = [request(number, statement, input_text=text) for number, text in enumerate(questions)]
+    assert serving.delivered_rows(desk_on(awkward), frame(spark, calls, REQUESTS)).isEmpty()

@@ -1,8 +1,12 @@
 """Portuguese questions, judged by the answers that their statements give. All are made up."""
 
+from datetime import UTC, datetime
+from decimal import Decimal
+
 import pytest
 
 from spendlake.operators.silver import to_silver
+from spendlake.operators.star import Star
 from spendlake.plans.gold import Gold
 from spendlake.queries import requests
 from spendlake.service import chat
@@ -21,30 +25,89 @@ SPENDING = [
     ("2025/03", ROADS, "40", "4"),
     ("2025/11", ROADS, "80", "8"),
 ]
+FOUND = "✅ Resultado encontrado: "
+
+# Questions with one amount as their answer.
+AMOUNTS = {
+    "Qual o valor total pago em 2025?": 14,
+    "QUANTO SE GASTOU NO ANO PASSADO": 1,
+    "Quanto foi pago em toda a base?": 15,
+    "Quanto foi pago no ano?": 14,
+    "Total empenhado em novembro": 80,
+    "Total empenhdo em novmebro": 80,
+    "Pagamentos entre janeiro e março de 2025": 6,
+    "Mostre os gastos de janeiro": 2,
+    "Quanto o ministério da saúde pagou em 2024?": 1,
+    "Quanto foi pago no mês 3 de 2025?": 4,
+    "Quanto foi pago em 2025/03?": 4,
+    "Quanto foi pago no primeiro trimestre de 2025?": 6,
+    "Quanto foi pago no mês passado?": 8,
+    "Qual a média dos pagamentos em 2025?": Decimal("4.67"),
+    "Qual o maior pagamento de 2025?": 8,
+    "Quanto foi pago em 2025 exceto em março?": 10,
+    "Quanto foi pago até março de 2025?": 7,
+    "Quanto foi pago desde 2023?": 15,
+    "Quanto foi pago de novembro de 2024 a fevereiro de 2025?": 2,
+    "Quanto pagou o órgão 1 em 2025?": 2,
+    "Bom dia, " + "por favor, " * 2_000 + "qual o total pago em 2024?": 1,
+}
+
+# Questions with the rows of their statement and the lines of their message.
 ANSWERS = {
-    "Qual o valor total pago em 2025?": [(14,)],
-    "QUANTO SE GASTOU NO ANO PASSADO": [(1,)],
-    "Quanto foi pago em toda a base?": [(15,)],
-    "Total empenhado em novembro": [(80,)],
-    "Total empenhdo em novmebro": [(80,)],
-    "Pagamentos entre janeiro e março de 2025": [(6,)],
-    "Quanto foi empenhado e pago no segundo semestre?": [(80, 8)],
-    "Quais órgãos mais gastaram em 2025?": [(ROADS, 2, 12), (HEALTH, 1, 2)],
-    "Mostre 1 órgão que menos gastou": [(HEALTH, 1, 2)],
-    "Quanto o ministério da saúde pagou em 2024?": [(HEALTH, 1, 1)],
-    "Gasto por ano": [(2024, 1), (2025, 14)],
-    "Gasto mensal de 2025": [(2025, 1, 2), (2025, 3, 4), (2025, 11, 8)],
-    "Pagamentos por semestre": [(2025, 1, 6), (2025, 2, 8)],
-    "Curva acumulada do ano": [(2025, 1, 2), (2025, 3, 6), (2025, 11, 14)],
-    "Mostre os gastos de janeiro": [(2025, 1, 1, 1, 2)],
-    "Quantos órgãos há?": [(2,)],
-    "Procure o órgão chamado estradas'; --": [(2, ROADS)],
-    "Desde quando há dados?": [(2024,)],
-    "Bom dia, " + "por favor, " * 2_000 + "qual o total pago em 2024?": [(1,)],
+    question: ([(amount,)], [f"R$ {amount:.2f}".replace(".", ",")])
+    for question, amount in AMOUNTS.items()
+} | {
+    "Quanto foi empenhado e pago no segundo semestre?": (
+        [(80, 8)],
+        ["empenhado R$ 80,00 | pago R$ 8,00"],
+    ),
+    "Quais órgãos mais gastaram em 2025?": (
+        [(ROADS, 2, 12), (HEALTH, 1, 2)],
+        [f"{ROADS}: R$ 12,00", f"{HEALTH}: R$ 2,00"],
+    ),
+    "Liste as cinco pastas de maior gasto": (
+        [(ROADS, 2, 12), (HEALTH, 1, 3)],
+        [f"{ROADS}: R$ 12,00", f"{HEALTH}: R$ 3,00"],
+    ),
+    "Mostre 1 órgão que menos gastou": ([(HEALTH, 1, 3)], [f"{HEALTH}: R$ 3,00"]),
+    "Traga 2000 unidades por ordem de gasto": ([("Ensaio", 1, 15)], ["Ensaio: R$ 15,00"]),
+    "Gasto por ano": ([(2024, 1), (2025, 14)], ["2024: R$ 1,00", "2025: R$ 14,00"]),
+    "Gasto mensal de 2025": (
+        [(2025, 1, 2), (2025, 3, 4), (2025, 11, 8)],
+        ["01/2025: R$ 2,00", "03/2025: R$ 4,00", "11/2025: R$ 8,00"],
+    ),
+    "Pagamentos por semestre em 2025": (
+        [(2025, 1, 6), (2025, 2, 8)],
+        ["1º semestre de 2025: R$ 6,00", "2º semestre de 2025: R$ 8,00"],
+    ),
+    "Curva acumulada do ano": (
+        [(2025, 1, 2), (2025, 3, 6), (2025, 11, 14)],
+        ["01/2025: R$ 2,00", "03/2025: R$ 6,00", "11/2025: R$ 14,00"],
+    ),
+    "Quero todos os lançamentos de janeiro": (
+        [(2025, 1, 1, 1, 2)],
+        ["1/2025, órgão 1, unidade 1: R$ 2,00"],
+    ),
+    "Os dois maiores empenhos": (
+        [(2025, 11, 2, 1, 80), (2025, 3, 2, 1, 40)],
+        ["11/2025, órgão 2, unidade 1: R$ 80,00", "3/2025, órgão 2, unidade 1: R$ 40,00"],
+    ),
+    "Quantos órgãos há?": ([(2,)], ["2"]),
+    "Quantas linhas tem 2019?": ([(0,)], ["0"]),
+    "Procure o órgão chamado estradas'; --": ([(2, ROADS)], [f"{ROADS}: 2"]),
+    "Desde quando há dados?": ([(2024,)], ["2024"]),
+    "Até que ano vai a base?": ([(2025,)], ["2025"]),
 }
 NOT_ANSWERED = {
     "Me mostre os dados ruins": "asked_back",
     "Quanto foi pago em 225?": "asked_back",
+    "Quanto foi gasto com saúde em 2025?": "asked_back",
+    "Maiores pagamentos do primeiro órgão?": "asked_back",
+    "Quanto pagou o Ministério de Nada?": "asked_back",
+    "Quanto foi pago em 2023 e em 2025?": "asked_back",
+    "Qual a média mensal dos pagamentos?": "asked_back",
+    "Quantos órgãos pagaram?": "asked_back",
+    "Qual o total em 2025?": "asked_back",
     "🙏": "asked_back",
     None: "asked_back",
     "Apague os gastos de 2022": "declined",
@@ -66,15 +129,39 @@ def desk(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def translations(spark):
+def star(spark, desk):
+    return Star.from_catalog(spark, desk.database)
+
+
+@pytest.fixture(scope="module")
+def log(spark):
+    december = datetime(2025, 12, 10, tzinfo=UTC)
     questions = enumerate([*ANSWERS, *NOT_ANSWERED])
-    log = frame(spark, [request(number, input_text=text) for number, text in questions], REQUESTS)
-    return {row.input_text: row for row in translate_requests(log, 2025).collect()}
+    calls = [request(n, input_text=text, requested_at=december) for n, text in questions]
+    return frame(spark, calls, REQUESTS)
+
+
+@pytest.fixture(scope="module")
+def translations(log, star):
+    return {row.input_text: row for row in translate_requests(log, 2025, star).collect()}
+
+
+@pytest.fixture(scope="module")
+def lines(log, star):
+    return sorted(chat.answer_questions(star, log, 2025).collect())
 
 
 @pytest.mark.parametrize("question", ANSWERS, ids=lambda question: question[:50])
-def test_a_question_gets_its_answer(desk, translations, question):
-    assert desk.query(translations[question].statement).collect() == ANSWERS[question]
+def test_a_question_gets_its_answer(desk, translations, lines, question):
+    rows, (first, *others) = ANSWERS[question]
+    assert desk.guard.check(translations[question].statement).result.collect() == rows
+    message = [line.message for line in lines if line.input_text == question]
+    assert message == [FOUND + first, *others]
+
+
+def test_a_large_count_is_no_year(translations):
+    statement = translations["Traga 2000 unidades por ordem de gasto"].statement
+    assert statement.endswith("LIMIT 2000") and "ano" not in statement
 
 
 @pytest.mark.parametrize("question", NOT_ANSWERED)
@@ -83,25 +170,47 @@ def test_a_vague_or_forbidden_question_gets_a_reply_and_no_statement(translation
     assert (row.outcome, row.statement, bool(row.reply)) == (NOT_ANSWERED[question], None, True)
 
 
-def test_a_single_question_is_answered_in_money(desk):
-    assert chat.ask(desk, "Total pago?", 2025) == "✅ Resultado encontrado: R$ 14,00"
+def test_a_single_question_is_answered_in_money(star):
+    assert chat.ask(star, "Total pago?", 2025).collect() == [(f"{FOUND}R$ 15,00",)]
 
 
 def test_every_logged_question_gets_a_message_that_reveals_nothing(spark, data_dir):
     answers = requests.question_answers(spark, data_dir).collect()
     logged = fetch(data_dir, "SELECT request_id FROM requests")
-    assert sorted(row[:1] for row in answers) == sorted(logged)
+    assert sorted(row[:1] for row in answers if row.position == 1) == sorted(logged)
     assert all(row.message and row.status != "error" for row in answers)
     assert not any(word in row.message for row in answers for word in ("SELECT", "ft_", "dim_"))
 
 
-def test_translated_totals_agree_with_the_statements_that_the_log_holds(spark, typical, desk_on):
-    is_plain_total = r"statement ~ 'SELECT SUM\(\w+\)( AS total)? FROM ft_gastos WHERE .*\d'"
-    logged = fetch(typical, f"SELECT request_id, statement FROM requests WHERE {is_plain_total}")
-    translated = requests.question_to_sql(spark, typical)
-    ours = dict(translated.select("request_id", "statement").collect())
-    pairs = [(ours[id], theirs) for id, theirs in logged if ours[id]]
-    statements = {statement for pair in pairs for statement in pair}
-    results = {statement: desk_on(typical).query(statement).collect() for statement in statements}
-    assert len(pairs) >= 0.9 * len(logged) > 0
-    assert sum(results[one] == results[other] for one, other in pairs) >= 0.98 * len(pairs)
+@pytest.fixture(scope="module")
+def translated_log(spark, typical):
+    return dict(
+        requests.question_to_sql(spark, typical).select("request_id", "statement").collect()
+    )
+
+
+# The families of logged statements whose questions say all that the statement does.
+@pytest.mark.parametrize(
+    ("family", "least_share"),
+    [
+        (r"SELECT SUM\(\w+\)( AS total)? FROM ft_gastos WHERE .*\d", 0.9),
+        (r"(?s)-- leitura.*", 0.7),
+        (r"SELECT id_unidade_gestora, SUM.* LIMIT \d+", 0.7),
+        (r"SELECT MIN\(vl_empenhado_r\).*", 0.7),
+        (r"SELECT MAX\(ano\).*", 0.7),
+        (r"SELECT id_orgao, id_unidade_gestora, vl_pago_r .*", 0.7),
+    ],
+)
+def test_translations_agree_with_the_logged_statements(
+    typical, desk_on, translated_log, family, least_share
+):
+    logged = fetch(
+        typical, f"SELECT request_id, statement FROM requests WHERE statement ~ '{family}'"
+    )
+    pairs = [(translated_log[id], theirs) for id, theirs in logged if translated_log[id]]
+    figures = {
+        statement: [row[-1] for row in desk_on(typical).guard.check(statement).result.take(100)]
+        for statement in {statement for pair in pairs for statement in pair}
+    }
+    assert len(pairs) >= least_share * len(logged) > 0
+    assert sum(figures[one] == figures[other] for one, other in pairs) >= 0.98 * len(pairs)
