@@ -9,7 +9,10 @@
 import re
 from collections.abc import Sequence
 
-from spendlake.functions.text import remove_accents
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spendlake.functions.text import plain_lower, remove_accents
 from spendlake.model import MONEY_TYPE, PERIOD_TEXT
 
 # Abbreviations of silver names. They apply in this order and also inside longer words.
@@ -50,3 +53,38 @@ def period_column(names: Sequence[str]) -> str | None:
         name for clue in PERIOD_CLUES for name in names if all(word in name for word in clue)
     )
     return PERIOD_TEXT if PERIOD_TEXT in names else next(by_clue, None)
+
+
+def described_headers(raw: Column) -> Column:
+    """An array of Latin-1 headers as structs of `raw`, `staged`, `clean`, `silver` and `type`."""
+
+    def staged(header: Column) -> Column:
+        lower = F.lower(F.translate(header, " ", "_"))
+        bare = F.btrim(lower, F.lit("".join(filter(str.isspace, map(chr, range(256))))))
+        kept = F.regexp_replace(F.regexp_replace(plain_lower(bare), "[^a-z0-9_]", ""), "_+", "_")
+        clean = F.btrim(kept, F.lit("_"))
+        return F.struct(header.alias("raw"), bare.alias("staged"), clean.alias("clean"))
+
+    def abbreviated(header: Column) -> Column:
+        name = header.clean
+        for word, abbreviation in ABBREVIATIONS.items():
+            name = F.replace(name, F.lit(word), F.lit(abbreviation))
+        return header.withField("silver", name)
+
+    def typed(header: Column) -> Column:
+        kinds = (
+            F.when(header.silver.startswith(key), kind) for key, kind in TYPE_BY_PREFIX.items()
+        )
+        return header.withField("type", F.coalesce(*kinds, F.lit("string")))
+
+    return F.transform(F.transform(F.transform(raw, staged), abbreviated), typed)
+
+
+def period_column_of(names: Column) -> Column:
+    """`period_column` for an array of clean names."""
+
+    def first(pattern: str) -> Column:
+        return F.get(F.filter(names, lambda name: name.rlike(pattern)), 0)
+
+    clues = ("^" + "".join(f"(?=.*{word})" for word in clue) for clue in PERIOD_CLUES)
+    return F.coalesce(first(f"^{PERIOD_TEXT}$"), *map(first, clues))

@@ -10,7 +10,8 @@ from spendlake.functions.money import parse_float, parse_money, row_count, total
 from spendlake.functions.periods import parse_period
 from spendlake.functions.text import quoted
 from spendlake.model import DIMENSIONS, PERIOD, SOURCE_COLUMNS, SOURCE_FILE
-from spendlake.sources.csv_files import CsvFiles, is_candidate, is_well_formed
+from spendlake.sources.csv_files import CsvFiles, is_well_formed
+from spendlake.sources.drop_folder import is_candidate
 from spendlake.sources.scratch import checkpoint
 
 LOADED = "loaded"

@@ -1,14 +1,15 @@
 """From the drop folder to the append-only staging table, and from there to bronze."""
 
 import logging
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.clock import instant, local_day
+from spendlake.functions.clock import as_utc, instant, local_day
 from spendlake.functions.headers import clean_name
 from spendlake.functions.money import parse_float
 from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
@@ -18,17 +19,20 @@ from spendlake.operators.file_checks import (
     report_on_staged,
     staging_rows,
 )
-from spendlake.sources.bronze import EXTRACT_DATE, write_extracts
-from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
+from spendlake.sources.bronze import EXTRACT_DATE, day_folder, write_extracts
+from spendlake.sources.csv_files import CsvFiles
+from spendlake.sources.drop_folder import is_candidate, list_folder
+from spendlake.sources.folders import Folder
 from spendlake.sources.jdbc import JdbcTable
 from spendlake.sources.parquet import read_parquet
 from spendlake.sources.reports import store_report
 from spendlake.sources.scratch import checkpoint, store
-from spendlake.sources.tables import VersionedTable
+from spendlake.sources.tables import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_REPORT = "load_report"
+# Each version names the reports of all loads so far, so that the newest alone tells the history.
+_REPORTS = "load_reports"
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,13 @@ class _Load:
         audit = instant(run_time).alias(LOADED_AT), SOURCE_FILE
         self.rows = staging_rows(files, layout.columns).select(*values, *audit)
 
+    def refuse(self, errors: Mapping[str, str]) -> None:
+        """Report these files as turned away by the database."""
+        rows = [(name, "refused", 0, error) for name, error in errors.items()]
+        refused = self.rows.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+        self._files = self._files.without(refused)
+        self._refused = refused if self._refused is None else refused.union(self._refused)
+
     def store_report(self, stored_rows: DataFrame, staging_folder: str) -> str:
         """Write down what became of each file, log the failures, and return the report's path."""
         report = report_on_staged(self._files, stored_rows, self._columns)
@@ -110,7 +121,9 @@ def load_folder(
         return stage_files(files, VersionedTable(spark, staging_folder), run_time, batch, layout)
     load = _Load(files, layout, run_time)
     rows = store(load.rows, "staged")
-    database.append(rows)
+    if errors := database.append_files(rows):
+        load.refuse(errors)
+        rows = rows.where(~F.col(SOURCE_FILE).isin(*errors))
     return read_parquet(spark, REPORT_SCHEMA, [load.store_report(rows, staging_folder)])
 
 
@@ -124,19 +137,32 @@ def stage_files(
     """Check and load the files in one pass. The rows and their report are published together."""
     if staging.holds(batch):
         log.info("Batch %s is already staged", batch)
-        version = next(version for version in staging.history() if batch in version.batches)
+        numbers = range(staging.current().number)
+        first = bisect_left(numbers, True, key=lambda n: batch in staging.version(n).batches)
+        version = staging.version(first)
     else:
-        load = _Load(files, layout, run_time)
-        version = staging.append(
-            load.rows, batch, lambda stored: {_REPORT: load.store_report(stored, staging.path)}
-        )
-    return read_parquet(staging.spark, REPORT_SCHEMA, [version.properties[_REPORT]])
+        load, earlier = _Load(files, layout, run_time), _report_names(staging.latest())
+
+        def with_report(stored: DataFrame) -> dict[str, str]:
+            name = load.store_report(stored, staging.path).rpartition("/")[2]
+            return {_REPORTS: " ".join([*earlier, name])}
+
+        version = staging.append(load.rows, batch, with_report)
+    return _read_reports(staging, _report_names(version)[-1:])
+
+
+def _report_names(version: Version | None) -> list[str]:
+    return version.properties.get(_REPORTS, "").split() if version else []
+
+
+def _read_reports(staging: VersionedTable, names: list[str]) -> DataFrame:
+    paths = [f"{staging.path}/_reports/{name}" for name in names]
+    return read_parquet(staging.spark, REPORT_SCHEMA, paths)
 
 
 def load_history(staging: VersionedTable) -> DataFrame:
     """The reports of all loads that the staging table holds."""
-    paths = {version.properties.get(_REPORT) for version in staging.history()}
-    return read_parquet(staging.spark, REPORT_SCHEMA, sorted(paths - {None}))
+    return _read_reports(staging, _report_names(staging.latest()))
 
 
 def extract_to_bronze(
@@ -144,8 +170,20 @@ def extract_to_bronze(
 ) -> None:
     """Copy all of staging, unchanged, into the bronze folder of the run's local day.
 
-    Earlier extracts stay untouched. With `replace_day`, one from the same day gives way to this
-    one, so that a rerun does not double the day.
+    Earlier extracts stay untouched; with `replace_day`, one from the same day gives way to this
+    one. A retry with the same run time adds nothing. If a day's first extract was stopped, its
+    retry replaces whatever that left behind.
     """
-    extract = staging.withColumn(EXTRACT_DATE, F.lit(local_day(run_time).isoformat()).cast("date"))
-    write_extracts(extract, bronze_folder, replace_day)
+    spark, day = staging.sparkSession, local_day(run_time)
+    run = f"{as_utc(run_time):%Y%m%dT%H%M%S.%f}"
+    journal = Folder(spark, f"{bronze_folder}/_runs")
+    is_finished, is_first = ((journal / f"{run}.{step}").exists() for step in ("finished", "first"))
+    if is_finished and not replace_day:
+        log.info("The extract of %s is already in bronze", run_time)
+        return
+    if not is_first and Folder(spark, f"{bronze_folder}/{day_folder(day)}").is_empty():
+        journal.publish_note(f"{run}.first", "")
+    extract = staging.withColumn(EXTRACT_DATE, F.lit(day.isoformat()).cast("date"))
+    write_extracts(extract, bronze_folder, replace_day or is_first)
+    if not is_finished:
+        journal.publish_note(f"{run}.finished", "")

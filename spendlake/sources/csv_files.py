@@ -1,39 +1,26 @@
 """The drop folder: semicolon-separated Latin-1 files, each with a layout of its own.
 
-Small files are packed into tasks. A large file is cut into pieces at true record boundaries, so
-even one that holds most of the data is read by the whole cluster.
+Spark's file sources read the bytes and built-in functions split them. A small file is one row, so
+it is judged and loaded in one pass. A large one is read as lines by many tasks, and regrouped into
+pieces that begin and end between records.
 """
 
 from dataclasses import dataclass, replace
-from functools import partial
-from math import ceil
+from functools import cached_property
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-import spendlake
-from spendlake.sources import csv_tasks
-from spendlake.sources.folders import Folder
-from spendlake.sources.scratch import checkpoint, scratch_folder
+from spendlake.functions.csv import ENCODING, split_fields, split_records, split_values
+from spendlake.functions.headers import described_headers, period_column_of
+from spendlake.operators.joins import join_lookup
+from spendlake.sources.csv_pieces import cut_at_records
+from spendlake.sources.drop_folder import DropFolder, is_candidate
 
-# What a task should read, with the opening of a file counted as some bytes more.
-_TASK_BYTES = 64 << 20
-_FILE_OPENING_BYTES = 128 << 10
+# The most that a task holds of one file at a time.
+PIECE_BYTES = 16 << 20
 
-# Cutting a file takes two more passes over it, which smaller pieces would not repay.
-_SMALLEST_PIECE_BYTES = 8 << 20
-
-# Tasks get their few functions with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(spendlake)
-
-
-def is_candidate() -> Column:
-    """Whether `file_path` lies at the top of the folder and ends in .csv."""
-    return F.expr("endswith(file_path, '.csv') AND NOT contains(file_path, '/')")
+_LINES_PER_BLOCK = 100_000
 
 
 def is_well_formed() -> Column:
@@ -42,160 +29,129 @@ def is_well_formed() -> Column:
     return F.expr(f"size(headers) > 0 AND widest = size(headers) AND {was_read_whole}")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `size` of all files, also the empty and hidden ones that Spark omits."""
-    files, root = csv_tasks.open_folder(Folder(spark, folder).qualified())
-    entries = files.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
-    entries = [entry for entry in entries if entry.is_file]
-    listing = {
-        "file_path": pa.array([entry.path[len(root) + 1 :] for entry in entries], pa.string()),
-        "size": pa.array([entry.size for entry in entries], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
-
-
-def restore_folder(archive: DataFrame, folder: str) -> None:
-    """Unpack a table of `file_path` and `file_bytes`. Paths that leave the folder are ignored."""
-    folder = Folder(archive.sparkSession, folder).qualified()
-    files, root = csv_tasks.open_folder(folder)
-    files.create_dir(root)
-    inside = archive.where(~F.col("file_path").rlike(r"(^|/)\.{0,2}(/|\z)"))
-    written = inside.select("file_path", "file_bytes").mapInArrow(
-        partial(csv_tasks.write_files, folder), "file_path string"
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column as a generator's output, which no later filter copies and computes again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Replace each `text` by its `first` record, its data `records`, and its defects."""
+    data = "slice(lines, if(has_header, 2, 1), size(lines))"
+    rows = _once(texts, "lines", split_records(F.col("text"))).drop("text")
+    rows = _once(rows, "first", F.expr(split_fields("get(lines, 0)")))
+    rows = _once(rows, "records", F.expr(f"transform({data}, line -> {split_values('line')})"))
+    widest = "greatest(array_size(first), array_max(transform(records, r -> size(r))), 0)"
+    defects = {"widest": F.expr(widest), "open_quote": F.expr("try_element_at(lines, -1) = ''")}
+    return rows.withColumns(defects).drop("lines", "has_header")
+
+
+def _parsed_in_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """`_parsed` for large files. Each piece gets its file's header and defects."""
+    pieces = cut_at_records(lines, piece_bytes)
+    header_piece = F.when(F.col("first").isNotNull(), F.col("piece"))
+    files = (
+        _parsed(pieces.withColumn("has_header", F.lit(True)))
+        .groupBy("file_path")
+        .agg(
+            F.min(header_piece).alias("header_piece"),
+            F.struct(
+                F.min_by("first", header_piece).alias("first"),
+                F.max("widest").alias("widest"),
+                F.max("ends_open").alias("open_quote"),
+            ).alias("file"),
+        )
     )
-    written.write.format("noop").mode("append").save()
+    placed = join_lookup(pieces, files, ["file_path"])
+    placed = placed.withColumn("has_header", F.expr("piece <=> header_piece"))
+    return _parsed(placed).select("file_path", "records", "file.*")
+
+
+@dataclass(frozen=True)
+class _Archive:
+    """Files kept in a table of `file_path` and `file_bytes`, read like a `DropFolder`."""
+
+    table: DataFrame
+
+    def _texts(self, wanted: Column) -> DataFrame:
+        candidates = self.table.where(is_candidate() & wanted)
+        return candidates.select("file_path", F.decode("file_bytes", ENCODING).alias("text"))
+
+    def listing(self) -> DataFrame:
+        return self.table.select("file_path", F.lit(0).alias("size"))
+
+    def small_texts(self, limit: int) -> DataFrame:
+        return self._texts(F.length("file_bytes") <= limit)
+
+    def large_lines(self, limit: int) -> DataFrame | None:
+        large = self._texts(F.length("file_bytes") > limit)
+        if large.isEmpty():
+            return None
+        lines = F.regexp_extract_all("text", F.lit(r"[^\n]*+\n|[^\n]++"), 0)
+        numbered = large.select("file_path", F.posexplode(lines).alias("number", "line"))
+        return numbered.withColumn("block", F.expr(f"number div {_LINES_PER_BLOCK}"))
+
+    def without(self, others: DataFrame) -> "_Archive":
+        paths = others.select("file_path")
+        return _Archive(join_lookup(self.table, paths, ["file_path"], "left_anti"))
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of files, as pieces that tasks can parse independently of each other."""
+    """A set of files. Those longer than `piece_bytes` are cut, which changes no result."""
 
-    pieces: DataFrame
-    folder: str | None = None
-    tasks: int | None = None
-    has_cut_files: bool = False
+    source: DropFolder | _Archive
+    piece_bytes: int
 
     @classmethod
-    def from_archive(
-        cls, archive: DataFrame, piece_bytes: int = _SMALLEST_PIECE_BYTES
-    ) -> "CsvFiles":
-        """Files kept in a table of `file_path` and `file_bytes`.
-
-        Small ones are parsed where they are read. Those longer than `piece_bytes` are unpacked
-        to the shared folder, from where many tasks can read them.
-        """
-        is_large = is_candidate() & (F.length("file_bytes") > piece_bytes)
-        content = F.when(is_candidate(), F.col("file_bytes")).otherwise(F.lit(b""))
-        small = archive.where(~is_large).select("file_path", content.alias("content"))
-        if archive.where(is_large).isEmpty():
-            return cls(small)
-        folder = scratch_folder(archive.sparkSession, "large-files")
-        restore_folder(archive.where(is_large), folder)
-        large = cls.from_folder(folder, list_folder(archive.sparkSession, folder), piece_bytes)
-        pieces = small.unionByName(large.pieces.repartition(large.tasks), allowMissingColumns=True)
-        return cls(pieces, large.folder, has_cut_files=True)
+    def from_archive(cls, archive: DataFrame, piece_bytes: int | None = None) -> "CsvFiles":
+        """The files in a table of `file_path` and `file_bytes`."""
+        return cls(_Archive(archive), piece_bytes or PIECE_BYTES)
 
     @classmethod
     def from_folder(
         cls, folder: str, listing: DataFrame, piece_bytes: int | None = None
     ) -> "CsvFiles":
-        """The listed files of a folder. Those that are no candidates are never opened.
-
-        Files longer than `piece_bytes` are cut; by default that is one task's share of the work.
-        """
-        folder = Folder(listing.sparkSession, folder).qualified()
-        to_read = F.when(is_candidate(), F.col("size")).otherwise(0)
-        whole = listing.select("file_path", F.expr("0L AS start"), to_read.alias("stop"))
-        largest, work = whole.agg(
-            F.zeroifnull(F.max("stop")), F.zeroifnull(F.sum(F.col("stop") + _FILE_OPENING_BYTES))
-        ).first()
-        cores = listing.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, ceil(work / _TASK_BYTES))
-        piece_bytes = piece_bytes or max(work // tasks, _SMALLEST_PIECE_BYTES)
-        if largest <= piece_bytes:
-            return cls(whole, folder, tasks)
-
-        is_large = F.col("stop") > piece_bytes
-        ranges = _cut_at_records(folder, whole.where(is_large), piece_bytes, tasks)
-        cut = checkpoint(cls(ranges, folder, tasks)._with_file_context())
-        pieces = whole.where(~is_large).unionByName(cut, allowMissingColumns=True)
-        return cls(pieces, folder, tasks, has_cut_files=True)
+        """The listed files of a folder. Those that are no candidates are never opened."""
+        return cls(DropFolder(folder, listing), piece_bytes or PIECE_BYTES)
 
     def without(self, others: DataFrame) -> "CsvFiles":
         """The files whose `file_path` does not occur in `others`."""
-        return replace(self, pieces=self.pieces.join(others, "file_path", "left_anti"))
+        return replace(self, source=self.source.without(others))
+
+    @cached_property
+    def _large_lines(self) -> DataFrame | None:
+        return self.source.large_lines(self.piece_bytes)
+
+    @property
+    def has_cut_files(self) -> bool:
+        return self._large_lines is not None
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        small = self.source.small_texts(self.piece_bytes)
+        pieces = _parsed(small.withColumn("has_header", F.lit(True)))
+        if self.has_cut_files:
+            pieces = pieces.unionByName(_parsed_in_pieces(self._large_lines, self.piece_bytes))
+        return _once(pieces, "headers", described_headers(F.coalesce("first", F.array())))
 
     def outlines(self) -> DataFrame:
         """One row per file: its `headers`, `period_column`, `n_records` and any defects."""
-        described = self._parse(keep_records=False).drop("start", "stop", "records")
-        if not self.has_cut_files:
-            return described
-        per_file = described.drop("file_path", "n_records").columns
-        return described.groupBy("file_path").agg(
-            *(F.max(column).alias(column) for column in per_file),
-            F.sum("n_records").alias("n_records"),
+        described = ["file_path", "headers", "widest", "open_quote"]
+        read = self._pieces.selectExpr(*described, "bigint(size(records)) AS n_records")
+        if self.has_cut_files:
+            read = read.groupBy(*described).agg(F.sum("n_records").alias("n_records"))
+        is_lost = is_candidate() & (F.col("size") > 0) & F.col("n_records").isNull()
+        return (
+            self.source.listing()
+            .join(read, "file_path", "left")
+            .withColumn("read_error", F.when(is_lost, "the file is gone or cannot be read whole"))
+            .withColumn("headers", F.coalesce("headers", F.array()))
+            .withColumn("period_column", period_column_of(F.col("headers.clean")))
         )
 
     def blocks(self) -> DataFrame:
-        """The `records` of well-formed files, a bounded number per row, with their headers."""
-        return self._parse(keep_records=True).where(is_well_formed())
-
-    def _parse(self, keep_records: bool) -> DataFrame:
-        pieces = self.pieces
-        if self.tasks:
-            pieces = pieces.repartition(self.tasks)
-        return pieces.mapInArrow(
-            partial(csv_tasks.parse_pieces, self.folder, keep_records),
-            from_arrow_schema(csv_tasks.BLOCK_SCHEMA),
-        )
-
-    def _with_file_context(self) -> DataFrame:
-        """Tell each piece its file's header and defects, so that all pieces are judged alike."""
-        file = Window.partitionBy("file_path")
-        earlier = file.orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-        first_record = F.when(F.size("headers") > 0, F.col("headers.raw"))
-        defects = ("widest", "open_quote", "read_error")
-        return self._parse(keep_records=False).select(
-            "file_path",
-            "start",
-            "stop",
-            F.first(first_record, ignorenulls=True).over(earlier).alias("header"),
-            *(F.max(name).over(file).alias(name) for name in defects),
-        )
-
-
-def _cut_at_records(folder: str, files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Byte ranges of about `piece_bytes` that begin and end between records.
-
-    Each stretch of a file either fixes whether it ends inside a quote, keeps the state it began
-    in, or flips it. So its true end state is that of the last fixing stretch, flipped once for
-    each flipping stretch since.
-    """
-    offsets = F.sequence(F.expr("0L"), F.col("stop") - 1, F.lit(piece_bytes))
-    stretches = (
-        files.select("file_path", F.explode(offsets).alias("offset"))
-        .repartition(tasks)
-        .mapInArrow(
-            partial(csv_tasks.find_cuts, folder, piece_bytes),
-            from_arrow_schema(csv_tasks.CUT_SCHEMA),
-        )
-    )
-    file = Window.partitionBy("file_path").orderBy("end")
-    opens = ~F.col("cut_outside").eqNullSafe(F.col("end"))
-    stays_open = ~F.col("cut_inside").eqNullSafe(F.col("end"))
-    fixed = F.when(opens == stays_open, opens.cast("int") - F.col("flips"))
-    last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(file), F.lit(0))
-    begins_open = F.lag("ends_open", default=False).over(file)
-    cuts = (
-        stretches.withColumn("flips", F.count_if(opens & ~stays_open).over(file))
-        .withColumn("ends_open", F.pmod(last_fixed + F.col("flips"), F.lit(2)) == 1)
-        .select(
-            "file_path",
-            "end",
-            F.when(begins_open, F.col("cut_inside")).otherwise(F.col("cut_outside")).alias("cut"),
-            (F.col("ends_open") & F.lead("end").over(file).isNull()).alias("open_quote"),
-        )
-        .where("cut IS NOT NULL OR open_quote")
-        .withColumn("start", F.lag("cut", default=0).over(file))
-    )
-    return cuts.selectExpr("file_path", "start", "coalesce(cut, start) AS stop", "open_quote")
+        """The `records` of well-formed files, a bounded amount per row, with their headers."""
+        known = {
+            "read_error": F.lit(None), "period_column": period_column_of(F.col("headers.clean"))
+        }
+        return self._pieces.withColumns(known).where(is_well_formed())

@@ -8,14 +8,15 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.sources.archive import restore_folder
 from spendlake.sources.bronze import EXTRACT_DATE, write_extracts
-from spendlake.sources.csv_files import restore_folder
 from spendlake.sources.scratch import scratch_folder
 
 STAGING = "stg_gastos"
 BRONZE = "bronze_gastos"
 DROP_FOLDER = "csv_files"
 REQUESTS = "agent_requests"
+MESSAGES = "chat_messages"
 RUNS = "job_runs"
 
 

@@ -48,6 +48,22 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
+    def hidden_files(self) -> list[tuple[str, int]]:
+        """The name and size of each file directly inside that Spark passes over."""
+        pattern = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[_.]*")
+        entries = self._file_system.listStatus(self._hadoop_path, pattern)
+        found = ((entry.getPath().getName(), entry.getLen()) for entry in entries if entry.isFile())
+        return [(name, size) for name, size in found if not name.endswith(".crc")]
+
+    def try_copy(self, target: "Folder") -> bool:
+        """Copy this file to a path that is still free; False if it is gone."""
+        if not self.exists():
+            return False
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            *(self._file_system, self._hadoop_path, target._file_system, target._hadoop_path),
+            *(False, False, self.spark._jsc.hadoopConfiguration()),
+        )
+
     def read_note(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:

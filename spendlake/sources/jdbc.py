@@ -1,60 +1,127 @@
 """A staging table that lives in a relational database."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from spendlake.model import LOADED_AT
+from spendlake.model import LOADED_AT, SOURCE_FILE
 
 ROWS_PER_INSERT = 1_000
 ROWS_PER_FETCH = 35_000
 
+# Appended rows are dealt evenly over this column's values, so any load can be read in parallel.
+SLICE = "load_slice"
+_N_SLICES = 4_096
+
+# The classes of SQLSTATE that blame the rows: bad data, and a violated constraint.
+_REFUSALS = ("22", "23")
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """One table behind a JDBC URL. `properties` are further JDBC options, such as the user.
 
-    Reading splits the table into `connections` ranges of `split_column`, which must be a number,
-    date or timestamp. A row id splits evenly even when one load holds much of the table.
+    Reading splits the table into `connections` ranges of `split_column`, a number, date or
+    timestamp. By default that is `SLICE`, or the load's time in a table that was made elsewhere.
     """
 
     url: str = field(repr=False)
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    split_column: str = LOADED_AT
+    split_column: str | None = None
     connections: int = 32
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every row and column of this table, and nothing else in the database.
+        """Every row and column of this table but `SLICE`, and nothing else in the database.
 
         The bounds only place the cuts: the outer ranges are open, and one takes the nulls.
         """
         reader = self._reader(spark).options(dbtable=self.table, fetchsize=ROWS_PER_FETCH)
-        low, high = self._bounds(spark)
+        whole = reader.load()
+        usual = SLICE if SLICE in whole.columns else LOADED_AT
+        column = self.split_column or self._quoted(spark, usual)
+        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}"
+        bounds = self._reader(spark).load(query=query)
+        low, high = bounds.selectExpr("string(low)", "string(high)").first()
         if low is None:
-            return reader.load()
+            return whole.drop(SLICE)
         return reader.load(
-            partitionColumn=self.split_column,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
+            partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
+        ).drop(SLICE)
 
     def append(self, rows: DataFrame) -> None:
         """Insert the rows, one transaction per connection. A missing table is created."""
-        rows.write.format("jdbc").options(**self.properties).mode("append").save(
+        self._write(self._fitted(rows), "append")
+
+    def append_files(self, rows: DataFrame) -> dict[str, str]:
+        """Insert each source file's rows wholly or not at all; returns the refused files' errors.
+
+        Tasks fill a landing table without constraints, from which the database copies all rows in
+        one statement or, if it refuses any, file by file.
+        """
+        spark, rows = rows.sparkSession, self._fitted(rows)
+        landing = replace(self, table=f"spendlake_landing_{uuid4().hex[:12]}")
+        columns = ", ".join(self._quoted(spark, column) for column in rows.columns)
+        copy_all = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {landing.table}"
+        source_file = self._quoted(spark, SOURCE_FILE)
+        copy_file = f"{copy_all} WHERE CAST({source_file} AS VARCHAR(1024)) = ?"
+        landing._write(rows.limit(0), "error")
+        with self._connection(spark) as connection:
+            try:
+                landing._write(rows, "append")
+                if _refusal(connection, copy_all) is None:
+                    return {}
+                files = rows.select(SOURCE_FILE).distinct().toLocalIterator()
+                outcomes = ((name, _refusal(connection, copy_file, [name])) for (name,) in files)
+                return {name: error for name, error in outcomes if error}
+            finally:
+                _refusal(connection, f"DROP TABLE {landing.table}")
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `SLICE`, unless the table was made without. Creates a missing one."""
+        sliced = rows.withColumn(SLICE, F.pmod(F.hash(F.monotonically_increasing_id()), _N_SLICES))
+        self._write(sliced.limit(0), "ignore")
+        stored = self._reader(rows.sparkSession).load(dbtable=self.table)
+        return sliced if SLICE in stored.columns else rows
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").options(**self.properties).mode(mode).save(
             url=self.url,
             dbtable=self.table,
             batchsize=ROWS_PER_INSERT,
             numPartitions=self.connections,
         )
 
-    def _bounds(self, spark: SparkSession) -> tuple[str | None, str | None]:
-        column = self.split_column
-        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}"
-        bounds = self._reader(spark).load(query=query)
-        return tuple(bounds.selectExpr("string(low)", "string(high)").first())
-
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self.properties, url=self.url)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        login = spark._jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            login.setProperty(key, str(value))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as opened:
+            yield opened
+
+
+def _refusal(connection, statement: str, arguments: Iterable[str] = ()) -> str | None:
+    """Run a statement as one transaction; returns why, if the database refuses its rows."""
+    with closing(connection.prepareStatement(statement)) as prepared:
+        for position, argument in enumerate(arguments, 1):
+            prepared.setString(position, argument)
+        try:
+            prepared.executeUpdate()
+        except Py4JJavaError as error:
+            if not (error.java_exception.getSQLState() or "").startswith(_REFUSALS):
+                raise
+            return error.java_exception.getMessage()
+    return None

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +11,10 @@ from spendlake.model import LOADED_AT, SOURCE_COLUMNS, SOURCE_FILE
 from spendlake.operators.joins import narrow_to_keys
 from spendlake.plans.staging import USUAL_LAYOUT, Layout, load_history, stage_files
 from spendlake.session import side_session
-from spendlake.sources.csv_files import CsvFiles, is_candidate, list_folder
-from spendlake.sources.folders import HIDDEN_PREFIXES, Folder
+from spendlake.sources.csv_files import CsvFiles
+from spendlake.sources.drop_folder import is_candidate, is_hidden, list_folder
+from spendlake.sources.folders import Folder
+from spendlake.sources.scratch import checkpoint as stored_once
 from spendlake.sources.tables import VersionedTable
 from spendlake.streaming.sinks import start_merging
 
@@ -49,7 +51,8 @@ def watch_drop_folder(
     )
 
     def stage(listing: DataFrame, batch: str) -> None:
-        stage_files(CsvFiles.from_folder(root, listing), staging, datetime.now(UTC), batch, layout)
+        files = CsvFiles.from_folder(root, stored_once(listing))
+        stage_files(files, staging, datetime.now(UTC), batch, layout)
 
     return start_merging(arrivals, staging, stage, checkpoint, every)
 
@@ -61,7 +64,7 @@ def sweep_drop_folder(
 
     Run it while the watcher is stopped, since a table has one writer at a time.
     """
-    undelivered = (F.col("size") == 0) | F.left("file_path", F.lit(1)).isin(*HIDDEN_PREFIXES)
+    undelivered = (F.col("size") == 0) | is_hidden()
     listing = (
         list_folder(staging.spark, drop_folder)
         .where(is_candidate() & undelivered)
@@ -72,6 +75,21 @@ def sweep_drop_folder(
         stage_files(files, staging, datetime.now(UTC), layout=layout)
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The earliest copy of each row that is not stored yet, with its digest.
+
+    Rows are shuffled once, by digest. They come out sorted by source file, so that later batches
+    can skip the stored row groups and pages of other files.
+    """
+    content = digest(F.to_json(F.array(*SOURCE_COLUMNS, SOURCE_FILE)))
+    earliest = F.row_number().over(Window.partitionBy(ROW_DIGEST).orderBy(LOADED_AT))
+    unseen = rows.withColumn(ROW_DIGEST, content).withColumn("copy", earliest).where("copy = 1")
+    if stored is not None:
+        seen = narrow_to_keys(stored, rows, SOURCE_FILE).select(ROW_DIGEST)
+        unseen = unseen.join(seen, ROW_DIGEST, "left_anti")
+    return unseen.select(*rows.columns, ROW_DIGEST).sortWithinPartitions(SOURCE_FILE)
+
+
 def drop_reloaded_rows(
     staging: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -80,15 +98,9 @@ def drop_reloaded_rows(
     The table is its own memory: it keeps a SHA-256 digest with each row, and a batch consults
     only the digests of the files that it has rows of. Copies collapse before the shuffle.
     """
-    content = (*SOURCE_COLUMNS, SOURCE_FILE)
 
     def append_unseen(rows: DataFrame, batch: str) -> None:
-        unseen = rows.groupBy(*content).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        unseen = unseen.withColumn(ROW_DIGEST, digest(F.to_json(F.array(*content))))
-        if table.exists():
-            seen = narrow_to_keys(table.read(), rows, SOURCE_FILE).select(ROW_DIGEST)
-            unseen = unseen.join(seen, ROW_DIGEST, "left_anti")
-        table.append(unseen.select(*rows.columns, ROW_DIGEST), batch)
+        table.append(unseen_rows(rows, table.read() if table.exists() else None), batch)
 
     rows = staging.select(*SOURCE_COLUMNS, LOADED_AT, SOURCE_FILE)
     return start_merging(rows, table, append_unseen, checkpoint, every)

@@ -2,13 +2,16 @@
 
 import csv
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from spendlake.functions.csv import NULL_TOKENS
 from spendlake.operators.file_checks import load_report, money_totals, staging_rows
-from spendlake.sources.csv_files import CsvFiles, list_folder, restore_folder
-from spendlake.sources.csv_tasks import NULL_TOKENS
+from spendlake.sources.archive import restore_folder
+from spendlake.sources.csv_files import CsvFiles
+from spendlake.sources.drop_folder import list_folder
 from spendlake.sources.export import Export
 from tests.compare import bag, values
 from tests.exports import HEADER, csv_bytes, drop_folder
@@ -59,6 +62,21 @@ def test_archived_files_read_the_same_in_pieces(spark, awkward):
         assert bag(reading(cut)) == bag(reading(whole))
 
 
+def test_odd_files_read_the_same_as_lines_and_when_too_many_to_name(spark, awkward, monkeypatch):
+    folder = Export(spark, awkward).restore_drop_folder()
+    expected = [bag(reading(open_files(spark, folder))) for reading in (load_report, staging_rows)]
+    monkeypatch.setattr("spendlake.sources.drop_folder._PUSHED_NAMES", 3)
+    cut = open_files(spark, folder, piece_bytes=20)
+    assert [bag(reading(cut)) for reading in (load_report, staging_rows)] == expected
+
+
+def test_bytes_become_staging_rows_without_python_or_shuffle(spark, tmp_path, capsys):
+    drop_folder(tmp_path, {"a.csv": HEADER})
+    staging_rows(open_files(spark, tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan binaryFile" in plan and not re.search("Python|Arrow|Exchange", plan)
+
+
 def test_one_large_file_is_shared_among_the_tasks(spark, tmp_path):
     drop_folder(tmp_path, {"large.csv": HEADER + '2025/01;"1,\n00"\n' * 20_000})
     rows = staging_rows(open_files(spark, tmp_path, piece_bytes=4_000))

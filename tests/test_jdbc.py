@@ -17,7 +17,7 @@ from tests.exports import HEADER, NOON, drop_folder, frame, raw_row
 @pytest.fixture
 def database():
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    return JdbcTable(url, "stg_gastos", split_column='"load_timestamp"', connections=4)
+    return JdbcTable(url, "stg_gastos", connections=4)
 
 
 def test_every_row_reaches_bronze_unchanged_over_several_connections(spark, database, lake):
@@ -47,6 +47,28 @@ def test_files_are_loaded_into_the_database(spark, database, lake, tmp_path):
     assert not VersionedTable(spark, lake.staging).exists()
 
 
+def test_a_single_load_is_read_by_all_connections(spark, database):
+    database.append(frame(spark, [raw_row()] * 200))
+    assert len(bag(database.read(spark).selectExpr("spark_partition_id()"))) == database.connections
+
+
+def test_a_file_that_the_database_refuses_adds_no_row_and_stops_no_other(
+    spark, database, lake, tmp_path
+):
+    database.append(frame(spark, []))
+    with database._connection(spark) as connection:
+        connection.createStatement().execute(
+            'ALTER TABLE stg_gastos ADD CHECK (LENGTH("valor_pago_r") < 5)'
+        )
+    files = {"a.csv": HEADER + "2025/01;1\n", "it's.csv": HEADER + "2025/01;2\n2025/01;too long\n"}
+    folder = drop_folder(tmp_path / "drop", files)
+    report = load_folder(spark, folder, lake.staging, NOON, database=database)
+    assert sorted(report.drop("error").collect()) == [
+        ("a.csv", "loaded", 1), ("it's.csv", "refused", 0)
+    ]
+    assert values(database.read(spark), "valor_pago_r") == ["1"]
+
+
 def test_the_login_stays_out_of_logs():
     # The address and password are made up.
     table = JdbcTable("jdbc:x://db.invalid/x?password=made-up", "t", {"password": "made-up"})

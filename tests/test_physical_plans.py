@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from spendlake.model import PAID
 from spendlake.operators.star import Star
 from spendlake.queries import audit, estimates, quality, spending
-from spendlake.queries.inputs import fact_rows, silver_rows, star
+from spendlake.queries.inputs import fact_rows, silver_rows, staging_rows, star
 from spendlake.reports import questions
 from spendlake.session import session_settings
+from spendlake.sources.scratch import store
+from spendlake.streaming.ingest import unseen_rows
 
 
 @pytest.fixture
@@ -68,10 +70,29 @@ def test_the_flat_export_broadcasts_only_what_fits(spark, typical, plan_of):
     assert re.search(r"SortMergeJoin \[id_unidade_gestora#\d+, _salt", plan)
 
 
+def test_totals_by_dimension_scan_once_for_money_and_once_for_names(spark, typical, plan_of):
+    assert plan_of(spending.totals_by_dimension(spark, typical)).count("FileScan") == 2
+
+
+def test_a_batch_is_shuffled_once_and_consults_only_its_own_files(spark, awkward, plan_of):
+    rows = staging_rows(spark, awkward)
+    stored = store(unseen_rows(rows, None), "seen")
+    batch = rows.withColumn(
+        "source_file_name", F.concat(F.lit("new.csv"), F.left("source_file_name", F.lit(0)))
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(unseen_rows(batch, stored))
+    assert re.findall(r"Exchange \w+\((\w+)#\d+, \d+\)", plan) == ["row_digest"] * shuffles(plan)
+    assert shuffles(plan) == 2 and "Partial" in plan
+    assert "EqualTo(source_file_name,new.csv)" in plan
+
+
 @pytest.mark.parametrize(
     ("query", "n_shuffles"),
     [
         (spending.execution_rates, 1),
+        (spending.totals_by_semester, 1),
+        (quality.dimension_key_conflicts, 2),
         (spending.year_to_date_by_unit, 2),
         (spending.monthly_trend_by_orgao, 2),
         (spending.function_shares, 2),

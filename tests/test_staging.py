@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlake.plans.staging import Layout, extract_to_bronze, load_folder, load_history
-from spendlake.sources.bronze import read_day
+from spendlake.sources.bronze import read_day, write_extracts
 from spendlake.sources.tables import VersionedTable
 from tests.compare import bag, files_in, values
 from tests.exports import HEADER, NOON, drop_folder
@@ -91,11 +91,24 @@ def test_earlier_extracts_stay_untouched(spark, lake, replace_day, expected):
     extract_to_bronze(spark.range(1), lake.bronze, NOON - timedelta(days=1))
     before = files_in(lake.bronze)
     extract_to_bronze(spark.range(1, 2), lake.bronze, NOON, replace_day)
-    extract_to_bronze(spark.range(2, 3), lake.bronze, NOON, replace_day)
+    extract_to_bronze(spark.range(2, 3), lake.bronze, NOON + timedelta(hours=1), replace_day)
     assert before.items() <= files_in(lake.bronze).items()
     assert values(read_day(spark, lake.bronze, NOON.date()), "id") == expected
 
 
+def test_a_retried_extract_adds_nothing_even_if_its_end_was_not_noted(spark, lake, monkeypatch):
+    def write_and_stop(*arguments):
+        write_extracts(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("spendlake.plans.staging.write_extracts", write_and_stop)
+        extract_to_bronze(spark.range(2), lake.bronze, NOON)
+    for _ in range(2):
+        extract_to_bronze(spark.range(2), lake.bronze, NOON)
+        assert values(read_day(spark, lake.bronze, NOON.date()), "id") == [0, 1]
+
+
 def test_only_a_missing_day_is_tolerated(spark, lake):
     damaged = Path(lake.bronze, "year=2026/month=01/day=15")
     damaged.mkdir(parents=True)
