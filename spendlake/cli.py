@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.clock import local_day
 from spendlake.functions.money import row_count
-from spendlake.model import LOADED_AT, SOURCE_COLUMNS
+from spendlake.model import SOURCE_COLUMNS
+from spendlake.operators.star import Star
 from spendlake.plans import chains
 from spendlake.plans.chains import LAYERS, Lake
 from spendlake.plans.reporting import OptionError, lake_reports, run_report
@@ -21,7 +22,9 @@ from spendlake.queries.directory import named_queries
 from spendlake.service import chat
 from spendlake.service.deadline import TIME_LIMIT_SECONDS
 from spendlake.service.desk import COMPLETED, QuestionDesk
+from spendlake.service.follow_ups import IDLE_SECONDS
 from spendlake.service.guard import DEFAULT_LIMIT
+from spendlake.service.messages import VALUE_SEPARATOR, row_texts
 from spendlake.session import build_session
 from spendlake.sources.export import STAGING
 from spendlake.sources.jdbc import JdbcTable
@@ -31,8 +34,6 @@ from spendlake.streaming import ingest, jobs
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 1_000
-
 
 class CommandError(Exception):
     """A command cannot do what it was asked, for a reason that needs no stack trace."""
@@ -99,8 +100,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
-    """List the versions of silver."""
-    _deliver(_lake(args).open_silver(spark).history(), args.output)
+    """List the versions of silver or of gold."""
+    opened = _lake(args).open_gold if args.layer == "gold" else _lake(args).open_silver
+    _deliver(opened(spark).history(), args.output)
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring all tables of gold back to an earlier version, as a new version."""
+    _lake(args).open_gold(spark).restore(args.version)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -131,8 +138,14 @@ def answer(spark: SparkSession, args: Namespace) -> None:
 
 
 def ask(spark: SparkSession, args: Namespace) -> None:
-    """Answer a question in Portuguese."""
-    print(chat.ask(_desk(spark, args), args.question, args.year))
+    """Answer a message in Portuguese, on its own or as the next one of a session."""
+    if (args.messages is None) != (args.session is None):
+        raise CommandError("--messages and --session go together")
+    star = Star.from_catalog(spark, _registered_lake(spark, args).gold_database)
+    earlier = None
+    if args.messages:
+        earlier = spark.read.parquet(args.messages).where(F.col("session_id") == args.session)
+    _print_lines(chat.ask(star, args.question, args.year, earlier, args.run_time, args.idle))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +196,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         parquet_writer(result).save(output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        print(*result.columns, sep=VALUE_SEPARATOR)
+        _print_lines(row_texts(result))
+
+
+def _print_lines(lines: DataFrame) -> None:
+    """All lines, fetched one partition at a time."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 def _parser() -> ArgumentParser:
@@ -204,7 +224,7 @@ def _parser() -> ArgumentParser:
     files.add_argument("--as-float", metavar="COLUMN", help="stage this column as a number")
     jdbc.add_argument("--jdbc", type=Path, help="JSON file with the url and login of a database")
     jdbc.add_argument("--jdbc-table", default=STAGING, help="its staging table")
-    jdbc.add_argument("--jdbc-split", default=LOADED_AT, help="column to read it in parallel by")
+    jdbc.add_argument("--jdbc-split", help="column to read it in parallel by")
     fact.add_argument("--changed-only", action="store_true", help="leave equal periods untouched")
     polling.add_argument("--every", help="keep polling, as in '1 minute'; default: stop when done")
     desk.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="in seconds")
@@ -239,16 +259,24 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("name", choices=jobs.JOBS)
     streaming.add_argument("source", help="bronze, staging rows or requests, as the job needs")
     streaming.add_argument("target", help="folder for the table and the stream's checkpoint")
-    add(history, lake, output)
+    add(history, lake, output).add_argument("layer", nargs="?", choices=["silver", "gold"])
+    add(restore, lake).add_argument("version", type=int, help="as 'history gold' numbers them")
     add(compact, lake)
     add(unneeded, lake).add_argument("--keep", type=int, default=7, help="versions per table")
     statement = add(sql, lake, desk, output)
     statement.add_argument("statement")
     statement.add_argument("--all", action="store_true", help="lift the default row limit")
     add(answer, lake, desk).add_argument("request", type=json.loads)
-    question = add(ask, lake, desk)
+    question = add(ask, lake, timed)
     question.add_argument("question")
     question.add_argument("--year", type=int, default=local_day(now).year, help="if it names none")
+    question.add_argument(
+        "--messages", help="Parquet log that holds the session's earlier messages"
+    )
+    question.add_argument("--session", help="the session that the message continues")
+    question.add_argument(
+        "--idle", type=float, default=IDLE_SECONDS, help="seconds that end a chain"
+    )
     stored = add(report, lake, output)
     stored.add_argument("name", choices=sorted(lake_reports()), metavar="name", help="%(choices)s")
     stored.add_argument("options", nargs="*", metavar="option=value", help="such as year=2025")

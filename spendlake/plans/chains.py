@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.clock import as_utc, from_micros, local_day_of
 from spendlake.functions.money import row_count
-from spendlake.model import FACT_TABLE, GOLD_DATABASE, SILVER_DATABASE
+from spendlake.model import GOLD_DATABASE, SILVER_DATABASE
 from spendlake.plans.gold import Gold
 from spendlake.plans.silver import Silver
 from spendlake.plans.staging import USUAL_LAYOUT, Layout, extract_to_bronze, load_folder
@@ -50,12 +50,11 @@ class Lake:
         return Gold(spark, self.gold, self.gold_database)
 
     def versioned_tables(self, spark: SparkSession) -> list[VersionedTable]:
-        """The tables that keep their earlier states: all but bronze and the fact."""
+        """The tables that keep their earlier states: all but bronze."""
         paths = [
             f"{layer}/{name}"
             for layer in (self.silver, self.gold)
             for name in Folder(spark, layer).names()
-            if name != FACT_TABLE
         ]
         tables = (VersionedTable(spark, path) for path in (self.staging, *paths))
         return [table for table in tables if table.exists()]

@@ -1,14 +1,17 @@
 """From the silver table to the registered star."""
 
+import json
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.functions.clock import instant
+from spendlake.functions.money import row_count, total
 from spendlake.model import (
     CALENDAR_TABLE,
     DIMENSIONS,
@@ -16,7 +19,9 @@ from spendlake.model import (
     FACT_TABLE,
     GOLD_DATABASE,
     GOLD_SCHEMAS,
+    PAID,
     PERIOD,
+    TOTAL_TYPE,
     Dimension,
 )
 from spendlake.operators.changes import compare_periods, rows_to_write
@@ -24,20 +29,31 @@ from spendlake.operators.star import calendar_dimension, measures_of, named_dime
 from spendlake.plans.silver import Silver
 from spendlake.session import map_concurrently
 from spendlake.sources.catalog import declare_table, ensure_database, table_name
+from spendlake.sources.folders import Folder
+from spendlake.sources.parquet import no_rows
 from spendlake.sources.scratch import checkpoint
-from spendlake.sources.tables import PartitionedTable, VersionedTable
+from spendlake.sources.tables import MissingTableError, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_HISTORY_SCHEMA = (
+    f"version bigint, table_name string, n_rows bigint, n_periods bigint, paid {TOTAL_TYPE}"
+)
+
 
 class Gold:
-    """The gold layer in a folder. Opening it creates its database or updates its location."""
+    """The gold layer in a folder. Opening it creates its database or updates its location.
+
+    Each finished build or restore makes a version of the whole star, numbered from 0. It notes
+    which version of each table belongs to it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, database: str = GOLD_DATABASE):
         self.spark = spark
         self.folder = folder
         self.database = database
-        self.fact = PartitionedTable(spark, f"{folder}/{FACT_TABLE}", PERIOD)
+        self.fact = VersionedTable(spark, f"{folder}/{FACT_TABLE}", PERIOD)
+        self._versions = Folder(spark, f"{folder}/_versions")
         ensure_database(spark, database, f"{folder}/{database}.db")
 
     def table(self, name: str) -> DataFrame:
@@ -81,8 +97,16 @@ class Gold:
             else:
                 writes[table] = write
         map_concurrently(self.spark, call, writes.values())
+        self._note_version()
         return list(writes)
 
+    def build_unless_empty(self, silver: DataFrame, run_time: datetime) -> None:
+        """`build`, except that a day without rows makes a version and changes no table."""
+        if silver.isEmpty():
+            self._note_version()
+        else:
+            self.build(silver, run_time)
+
     def write_fact(self, silver: DataFrame, run_time: datetime) -> None:
         """Replace the fact's periods that occur in the rows, null counting as a value."""
         self._replace_periods(to_fact(silver), run_time)
@@ -110,18 +134,62 @@ class Gold:
 
     def publish(self, name: str, rows: DataFrame, source: str | None = None) -> None:
         """Replace an unpartitioned table in one step and register it."""
-        table = self._unpartitioned(name)
+        table = self._stored(name)
         table.overwrite(rows, batch=source)
         table.register(table_name(self.database, name))
 
     def register(self) -> None:
         """Register the tables of the star that the folder holds, as for a new or lost catalog."""
-        for name in GOLD_SCHEMAS:
-            table = self.fact if name == FACT_TABLE else self._unpartitioned(name)
-            if table.exists():
-                table.register(table_name(self.database, name))
+        for name, table in self._written_tables().items():
+            table.register(table_name(self.database, name))
+
+    def restore(self, version: int) -> None:
+        """Make an earlier version the newest again. Only notes are written, whatever the size.
 
-    def _unpartitioned(self, name: str) -> VersionedTable:
+        A restore that was stopped between two tables is finished by running it again.
+        """
+        numbers = self._table_versions(version)
+        for name, table in self._written_tables().items():
+            table.restore(numbers.get(name))
+        self.register()
+        self._note_version()
+
+    def read(self, name: str, version: int) -> DataFrame:
+        """A table as it was in a version; without rows if it had not been written by then."""
+        number = self._table_versions(version).get(name)
+        if number is None:
+            return no_rows(self.spark, GOLD_SCHEMAS[name])
+        return self._stored(name).read(number)
+
+    def history(self) -> DataFrame:
+        """Per `version` and table its rows, and for the fact its periods and payments."""
+
+        def summary(version: int, name: str) -> DataFrame:
+            rows, extras = self.read(name, version), [F.lit(None), F.lit(None)]
+            if name == FACT_TABLE:
+                paid = PAID if PAID in rows.columns else F.lit(None)
+                extras = [F.count_distinct(F.struct(*PERIOD)), total(paid)]
+            return rows.agg(F.lit(version), F.lit(name), row_count(), *extras)
+
+        versions = range(len(self._versions.names()))
+        summaries = (summary(version, name) for version in versions for name in GOLD_SCHEMAS)
+        return reduce(DataFrame.union, summaries, no_rows(self.spark, _HISTORY_SCHEMA))
+
+    def _note_version(self) -> None:
+        numbers = {name: table.current().number for name, table in self._written_tables().items()}
+        self._versions.publish_note(f"{len(self._versions.names())}.json", json.dumps(numbers))
+
+    def _table_versions(self, version: int) -> dict[str, int]:
+        if not (self._versions / f"{version}.json").exists():
+            raise MissingTableError(f"{self.folder} has no version {version}")
+        return json.loads(self._versions.read_note(f"{version}.json"))
+
+    def _written_tables(self) -> dict[str, VersionedTable]:
+        return {name: table for name in GOLD_SCHEMAS if (table := self._stored(name)).exists()}
+
+    def _stored(self, name: str) -> VersionedTable:
+        if name == FACT_TABLE:
+            return self.fact
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
 

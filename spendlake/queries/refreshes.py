@@ -26,6 +26,7 @@ from spendlake.sources.export import extract_days
 from spendlake.sources.scratch import scratch_folder
 from spendlake.sources.tables import VersionedTable
 
+FIRST_DAY = date(2026, 1, 12)
 EARLIER_DAYS = (date(2026, 1, 13), date(2026, 1, 15))
 NEXT_DAY = date(2026, 1, 16)
 DISTANT_DAYS = (date(2026, 1, 13), date(2026, 1, 17))
@@ -79,6 +80,23 @@ def orphan_fact_keys(
     return consistency.orphan_keys(Star.from_catalog(spark, gold.database))
 
 
+def gold_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] = (FIRST_DAY, *EARLIER_DAYS, NEXT_DAY),
+    version: int = 1,
+    later_days: Sequence[date] = DISTANT_DAYS[1:],
+) -> DataFrame:
+    """Refresh gold day by day, restore an earlier version, go on, and describe every version."""
+    bronze, gold = bronze_rows(spark, data_dir), new_gold(spark)
+    for day in days:
+        gold.build_unless_empty(silver_of_day(bronze, day), RUN_TIME)
+    gold.restore(version)
+    for day in later_days:
+        gold.build_unless_empty(silver_of_day(bronze, day), RUN_TIME)
+    return gold.history()
+
+
 def bronze_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the inserts, updates and deletes of budget lines between successive extracts."""
     bronze = bronze_rows(spark, data_dir)

@@ -1,7 +1,8 @@
 """Publishing Parquet folders as external tables, and reading the catalog back."""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
@@ -18,6 +19,8 @@ from spendlake.sources.parquet import no_rows
 
 log = logging.getLogger(__name__)
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _LISTING_SCHEMA = (
     "database_name string, table_name string, column_name string, data_type string, "
     "is_partition boolean, n_rows bigint"
@@ -48,11 +51,10 @@ class _Entry:
             is_parquet=details.get("Provider") == "parquet",
         )
 
-    def fits(self, schema: StructType, partition_by: Sequence[str]) -> bool:
-        """Whether the table has these columns, in their order, with the partition columns last."""
-        names = [*(name for name in schema.names if name not in partition_by), *partition_by]
-        types = [(name, schema[name].dataType.simpleString()) for name in names]
-        same_shape = list(self.types.items()) == types and self.partition_by == list(partition_by)
+    def fits(self, schema: StructType) -> bool:
+        """Whether this is an unpartitioned table with these columns, in their order."""
+        types = [(column.name, column.dataType.simpleString()) for column in schema]
+        same_shape = list(self.types.items()) == types and not self.partition_by
         return self.is_external and self.is_parquet and same_shape
 
 
@@ -98,24 +100,46 @@ def declare_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
-) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Make `name` show the Parquet folder at `path`. Registering again changes nothing.
 
     While its columns stay the same a table is switched over in place, so readers never miss it.
-    Partitions carry locations of their own, so a partitioned table cannot move that way.
     """
     entry = _Entry.of(spark, name) if spark.catalog.tableExists(name) else None
-    moves = entry is not None and entry.location != Folder(spark, path).qualified()
-    if entry is None or not entry.fits(schema, partition_by) or (moves and partition_by):
+    if entry is None or not entry.fits(schema):
         if entry is not None:
             unregister_table(spark, name)
-        declare_table(spark, name, path, schema.toDDL(), partition_by)
-    elif moves:
+        declare_table(spark, name, path, schema.toDDL())
+    elif entry.location != Folder(spark, path).qualified():
         spark.sql(f"ALTER TABLE {name} SET {_location_sql(spark, path)}")
-    if partition_by:
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def register_partitions(
+    spark: SparkSession,
+    name: str,
+    root: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    paths: Mapping[str, str],
+) -> None:
+    """Make `name` show the folder of each partition, which is given like 'ano=2025/mes=1'.
+
+    A catalog moves partitions one by one, so the table is built under another name and renamed.
+    Readers see all of the old state or all of the new, but may miss the table for an instant.
+    """
+    draft = re.sub("(?=`?$)", "_next", name, count=1)
+    if spark.catalog.tableExists(draft):
+        unregister_table(spark, draft)
+    declare_table(spark, draft, root, schema.toDDL(), partition_by)
+    if paths:
+        specs = (re.sub("=([^/]*)", r"='\1'", partition).replace("/", ", ") for partition in paths)
+        specs = (spec.replace(f"'{NULL_PARTITION}'", "null") for spec in specs)
+        places = (_location_sql(spark, path) for path in paths.values())
+        partitions = " ".join(map("PARTITION ({}) {}".format, specs, places))
+        spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
+    if spark.catalog.tableExists(name):
+        unregister_table(spark, name)
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def describe_tables(spark: SparkSession, database: str, under: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Stored Parquet tables whose columns may grow but never change type.
 
-`VersionedTable` writes every change to a new folder and then publishes a small note that says
-which folders make up the table. `PartitionedTable` is a plain partitioned folder that Spark's
-dynamic partition overwrite keeps current. Both expect one writer at a time.
+Every change is written to a new folder, and then a small note is published that says which folders
+make up the table. A table expects one writer at a time.
 """
 
 import json
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.functions.text import quoted
-from spendlake.sources.catalog import register_table
+from spendlake.sources.catalog import NULL_PARTITION, register_partitions, register_table
 from spendlake.sources.folders import Folder
 from spendlake.sources.parquet import no_rows, parquet_writer, read_parquet
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_PREFIX = "stream:"
 
 # Notes to keep with a version, or a function that makes them from the rows just written. If that
@@ -81,6 +79,14 @@ def _note_name(number: int) -> str:
     return f"{number:010}.json"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _outside(folders: list[str], partitions: set[str]) -> list[str]:
+    return [folder for folder in folders if _partition_of(folder) not in partitions]
+
+
 def stream_batch(query_id: str, number: int) -> str:
     """The name of a micro-batch. A table remembers a stream's last, as no other is replayed."""
     return f"{_STREAM_PREFIX}{query_id}/{number}"
@@ -95,8 +101,13 @@ def _remember(batches: list[str], batch: str | None) -> list[str]:
     return [*batches, batch]
 
 
-class _StoredTable:
-    """A table folder with its numbered notes."""
+class VersionedTable:
+    """A table whose changes appear wholly or not at all, and whose earlier states stay readable.
+
+    No file is ever replaced, so a batch may be computed from the table that it is written to.
+    A write that names its `batch` is skipped if the table already holds a batch of that name.
+    Partition columns, if any, must be integers or dates.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -138,42 +149,6 @@ class _StoredTable:
         self._notes.publish_note(_note_name(number), json.dumps(asdict(version)))
         return version
 
-
-class PartitionedTable(_StoredTable):
-    """A folder per partition, replaced partition by partition. Its notes hold only the schema.
-
-    A write that stops while Spark swaps the partitions is completed by running it again.
-    """
-
-    def overwrite_partitions(self, batch: DataFrame) -> None:
-        """Replace the partitions that the batch has rows for and leave all others untouched.
-
-        Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        """
-        previous = self.latest()
-        batch = merge_schema(previous and previous.schema, batch)
-        writer = parquet_writer(batch.hint("rebalance", *self.partition_by), self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        if previous is None or batch.columns != previous.schema.names:
-            self._publish(previous, batch.schema)
-
-    def read(self) -> DataFrame:
-        schema = self.current().schema
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.selectExpr(*map(quoted, schema.names))
-
-    def register(self, name: str) -> None:
-        register_table(self.spark, name, self.path, self.current().schema, self.partition_by)
-
-
-class VersionedTable(_StoredTable):
-    """A table whose changes appear wholly or not at all, and whose earlier states stay readable.
-
-    No file is ever replaced, so a batch may be computed from the table that it is written to.
-    A write that names its `batch` is skipped if the table already holds a batch of that name.
-    Partition columns, if any, must be integers or dates.
-    """
-
     def overwrite(
         self, rows: DataFrame, batch: str | None = None, properties: Properties = None
     ) -> Version:
@@ -197,9 +172,30 @@ class VersionedTable(_StoredTable):
         if batch in previous.batches:
             return previous
         dropped = {self._partition_path(values) for values in replacing}
-        kept = [folder for folder in previous.folders if folder.partition("/")[2] not in dropped]
+        kept = _outside(previous.folders, dropped)
         return self._write(previous, rows, kept, _remember(previous.batches, batch), properties)
 
+    def overwrite_partitions(self, rows: DataFrame) -> Version:
+        """Replace the partitions that there are rows for and leave all others untouched.
+
+        Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        """
+        previous = self.latest()
+        rows = merge_schema(previous and previous.schema, rows)
+        written = self._write_folders(rows.hint("rebalance", *self.partition_by))
+        kept = _outside(previous.folders if previous else [], set(map(_partition_of, written)))
+        return self._publish(previous, rows.schema, folders=kept + written)
+
+    def restore(self, number: int | None) -> Version:
+        """Publish an earlier version again, or an empty one for None. No row is read or written."""
+        current = self.current()
+        if number is None:
+            return self.overwrite(no_rows(self.spark, current.schema))
+        old = self.version(number)
+        return self._publish(
+            current, old.schema, folders=old.folders, batches=old.batches, properties=old.properties
+        )
+
     def compact(self) -> Version:
         """Rewrite the rows of many small appends as one version with files of a good size."""
         version = self.current()
@@ -232,11 +228,17 @@ class VersionedTable(_StoredTable):
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def register(self, name: str) -> None:
-        """Point a catalog table at the latest version, which must come from a single overwrite."""
+        """Point a catalog table at the latest version, which needs one folder per partition."""
         version = self.current()
-        if self.partition_by or len(version.folders) != 1:
-            raise ValueError(f"{self.path} spans several folders and cannot be registered")
-        register_table(self.spark, name, f"{self.path}/{version.folders[0]}", version.schema)
+        paths = {_partition_of(folder): f"{self.path}/{folder}" for folder in version.folders}
+        if len(paths) != len(version.folders):
+            raise ValueError(f"{self.path} holds several appends; compact it to register it")
+        if self.partition_by:
+            register_partitions(
+                self.spark, name, self.path, version.schema, self.partition_by, paths
+            )
+        else:
+            register_table(self.spark, name, paths[""], version.schema)
 
     def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -252,14 +254,7 @@ class VersionedTable(_StoredTable):
         properties: Properties,
     ) -> Version:
         rows = merge_schema(previous and previous.schema, rows)
-        folders = [f"write_id=w{uuid4().hex}"]
-        parquet_writer(rows, self.partition_by).save(f"{self.path}/{folders[0]}")
-        for _ in self.partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in Folder(self.spark, f"{self.path}/{folder}").names()
-            ]
+        folders = self._write_folders(rows)
         if callable(properties):
             properties = properties(self._read(rows.schema, folders))
         return self._publish(
@@ -270,8 +265,19 @@ class VersionedTable(_StoredTable):
             properties=dict(properties or {}),
         )
 
+    def _write_folders(self, rows: DataFrame) -> list[str]:
+        folders = [f"write_id=w{uuid4().hex}"]
+        parquet_writer(rows, self.partition_by).save(f"{self.path}/{folders[0]}")
+        for _ in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self.path}/{folder}").names()
+            ]
+        return folders
+
     def _partition_path(self, values: Sequence) -> str:
         return "/".join(
-            f"{column}={_NULL_PARTITION if value is None else value}"
+            f"{column}={NULL_PARTITION if value is None else value}"
             for column, value in zip(self.partition_by, values, strict=True)
         )

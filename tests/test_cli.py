@@ -39,6 +39,8 @@ def test_the_jobs_one_by_one_lead_to_an_answer(spark, command, folder):
     assert command("answer", json.dumps(TOTAL)) == "✅ Resultado encontrado: R$ 1.500,00\n"
     assert "R$ 1.500,00" in command("ask", "Quanto foi pago em janeiro?", "--year", 2025)
     assert "2026-01-15" in command("history")
+    command("restore", 0)
+    assert "1 | ft_gastos | 150 | 1 | 1500.00" in command("history", "gold")
     assert "1500.00" in command("report", "top_ministries", "year=2025", "limit=1")
     command("report", "top_ministries", "year=2025", exit_code=1)
 
@@ -48,6 +50,8 @@ def test_a_whole_run_can_be_queried_but_not_changed(spark, command, folder, tmp_
     command("sql", "DROP TABLE ft_gastos", exit_code=1)
     assert "refused" in caplog.text
     assert command("sql", "SELECT vl_pago_r FROM ft_gastos").count("10.00") == 100
+    pairs = "SELECT a.vl_pago_r FROM ft_gastos a JOIN ft_gastos b USING (mes)"
+    assert command("sql", pairs, "--all").count("10.00") == 150 * 150
     command("sql", "SELECT mes FROM ft_gastos", "--all", "--output", tmp_path / "all")
     assert values(spark.read.parquet(str(tmp_path / "all")), "mes") == [1] * 150
 
@@ -64,7 +68,7 @@ def test_staging_may_live_in_a_database(command, folder, tmp_path):
     login = tmp_path / "database.json"
     login.write_text(json.dumps({"url": f"jdbc:derby:memory:{uuid4().hex};create=true"}))
     command("load", folder, "--jdbc", login)
-    command("extract", "--jdbc", login, "--jdbc-split", '"load_timestamp"', *RUN_TIME)
+    command("extract", "--jdbc", login, *RUN_TIME)
     command("daily", "--changed-only", *RUN_TIME)
     assert "R$ 1.500,00" in command("answer", json.dumps(TOTAL))
 

@@ -19,7 +19,7 @@ def test_only_added_and_changed_periods_are_written(spark, lake):
 
     gold = lake.open_gold(spark)
     gold.write_changed_periods(silver({1: [1], 2: [1, 2], 3: [1, 1, 3, 3], None: [1]}), NOON)
-    before = files_in(gold.fact.path)
+    before = set(gold.fact.read().inputFiles())
     batch = silver({2: [2, 1], 3: [2, 2, 2, 2], 4: [4], None: [1, 1]})
 
     outcomes = gold.write_changed_periods(batch, NOON)
@@ -27,7 +27,8 @@ def test_only_added_and_changed_periods_are_written(spark, lake):
     assert dict(outcomes.select("mes", "outcome").collect()) == expected
     assert values(gold.fact.read(), PAID) == [1, 1, 1, 1, 2, 2, 2, 2, 2, 4]
     after = files_in(gold.fact.path)
-    assert {path.split("/")[1] for path, _ in before.items() & after.items()} == {"mes=1", "mes=2"}
+    kept = before & set(gold.fact.read().inputFiles())
+    assert {path.split("/")[-2] for path in kept} == {"mes=1", "mes=2"}
 
     gold.write_changed_periods(batch, NOON)
     assert files_in(gold.fact.path) == after

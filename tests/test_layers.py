@@ -18,7 +18,7 @@ from spendlake.reports.consistency import orphan_keys, reconcile
 from spendlake.session import session_settings
 from spendlake.sources.bronze import read_all_days
 from spendlake.sources.export import RUNS
-from spendlake.sources.tables import VersionedTable
+from spendlake.sources.tables import MissingTableError, VersionedTable
 from tests.compare import bag, files_in, values
 from tests.exports import HEADER, NOON, drop_folder, frame, raw_row
 
@@ -116,14 +116,14 @@ def test_catching_up_resumes_within_a_stopped_run(spark, lake, monkeypatch):
     starts = {7: NOON, 3: NOON + DAY}
     runs = frame(spark, [{"run_id": id, "started_at": at} for id, at in starts.items()], RUNS)
     chains.catch_up(spark, lake, runs.where("run_id = 7"))
-    january = files_in(f"{lake.gold}/{FACT_TABLE}/ano=2025/mes=1")
+    january = files_in(lake.gold, "ano=2025/mes=1/*.parquet")
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Gold, "write_fact", stop)
         chains.catch_up(spark, lake, runs)
     chains.catch_up(spark, lake, runs)
     assert values(lake.open_gold(spark).table(FACT_TABLE), PAID) == [1, 20, 30]
-    assert files_in(f"{lake.gold}/{FACT_TABLE}/ano=2025/mes=1") == january
+    assert files_in(lake.gold, "ano=2025/mes=1/*.parquet") == january != {}
 
 
 def test_a_whole_run_stopped_at_each_step_doubles_nothing(spark, lake, tmp_path, monkeypatch):
@@ -141,3 +141,25 @@ def test_a_whole_run_stopped_at_each_step_doubles_nothing(spark, lake, tmp_path,
     )
     assert [layer.count() for layer in layers] == [2, 2, 2, 2]
     assert values(report, "status") == ["loaded", "malformed"]
+
+
+def test_a_stopped_restore_is_finished_by_a_retry_and_writes_no_rows(spark, lake, monkeypatch):
+    gold, states = lake.open_gold(spark), []
+    for rows in (
+        [raw_row("2025/01", "1")], [raw_row(p, "2", nome_gestao="B") for p in ("2025/01", None)]
+    ):
+        gold.build(to_silver(frame(spark, rows)), NOON)
+        states.append({table: bag(gold.table(table)) for table in GOLD_SCHEMAS})
+    files = files_in(lake.gold)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("spendlake.sources.catalog.unregister_table", stop)
+        gold.restore(0)
+    assert all(bag(gold.table(name)) in [state[name] for state in states] for name in GOLD_SCHEMAS)
+    gold.restore(0)
+    assert {table: bag(gold.table(table)) for table in GOLD_SCHEMAS} == states[0]
+    assert values(spark.sql(f"SHOW TABLES IN {gold.database}"), "tableName") == sorted(GOLD_SCHEMAS)
+    assert [values(gold.read(FACT_TABLE, n), PAID) for n in range(3)] == [[1], [2, 2], [1]]
+    assert files_in(lake.gold) == files
+    with pytest.raises(MissingTableError):
+        gold.restore(3)

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 
 from spendlake.session import session_settings
 from spendlake.sources import catalog
-from spendlake.sources.tables import (
-    MissingTableError,
-    PartitionedTable,
-    TypeChangeError,
-    VersionedTable,
-)
+from spendlake.sources.tables import MissingTableError, TypeChangeError, VersionedTable
 from tests.compare import bag, files_in, values
 
 
@@ -103,34 +98,34 @@ def test_an_append_can_replace_partitions(spark, lake):
 
 
 def test_only_the_partitions_of_a_batch_are_replaced(spark, lake, name):
-    table = PartitionedTable(spark, lake.gold, ["ano", "mes"])
+    table = VersionedTable(spark, lake.gold, ["ano", "mes"])
     table.overwrite_partitions(periods(spark, (2024, 12, "a"), (2025, 1, "a"), (None, None, "a")))
     table.register(name)
     assert spark.table(name).count() == 3
-    untouched = files_in(f"{lake.gold}/ano=2024")
+    untouched = files_in(lake.gold, "ano=2024/**/*.parquet")
 
     batch = periods(spark, (2025, 1, "b"), (2025, 2, "b"), (None, None, "b"))
     for rows in (batch, batch, batch.limit(0)):
         table.overwrite_partitions(rows)
         table.register(name)
         assert bag(spark.table(name).select(batch.columns)) == {(2024, 12, "a"): 1, **bag(batch)}
-    assert files_in(f"{lake.gold}/ano=2024") == untouched
+    assert files_in(lake.gold, "ano=2024/**/*.parquet") == untouched != {}
 
 
 def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, lake):
     rows = spark.range(120_000, numPartitions=8).selectExpr(
         "2025 AS ano", "if(id % 1000 = 0, 2, 1) AS mes", "xxhash64(id) AS filler"
     )
-    table = PartitionedTable(spark, lake.gold, ["ano", "mes"])
+    table = VersionedTable(spark, lake.gold, ["ano", "mes"])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         table.overwrite_partitions(rows)
-    assert len(files_in(f"{lake.gold}/ano=2025/mes=1")) >= 4
-    assert len(files_in(f"{lake.gold}/ano=2025/mes=2")) == 1
+    assert len(files_in(lake.gold, "ano=2025/mes=1/**/*.parquet")) >= 4
+    assert len(files_in(lake.gold, "ano=2025/mes=2/**/*.parquet")) == 1
     assert table.read().count() == 120_000
 
 
 def test_older_partitions_show_a_new_column_as_null(spark, lake, name):
-    table = PartitionedTable(spark, lake.gold, ["ano", "mes"])
+    table = VersionedTable(spark, lake.gold, ["ano", "mes"])
     wider = periods(spark, (2, 2, "b")).withColumn("x", F.lit(7))
     for rows in (periods(spark, (1, 1, "a")), wider):
         table.overwrite_partitions(rows)
