@@ -37,6 +37,14 @@ class Corpus:
             rows = rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
         return cls(rows, n_rows, total or 0)
 
+    def texts_in_order(self) -> DataFrame:
+        """`doc_id` and `text`, sorted within each task.
+
+        What a task sends where depends on which documents share a chunk. In this order a task that
+        is redone after the loss of its executor sends exactly what it sent the first time.
+        """
+        return self.rows.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id")
+
 
 def boxed(documents: DataFrame) -> DataFrame:
     """`doc_id`, `text` and, out of the way of any working column, all others inside `rest`."""

@@ -76,7 +76,7 @@ def shared_shingles(documents: DataFrame, width: int, least_share: Fraction) ->
     n_tasks = documents.sparkSession.sparkContext.defaultParallelism
     parcels = Parcels.for_text(_FIELDS, corpus.size, n_tasks)
     return (
-        corpus.rows.select(F.col("doc_id").cast("long"), "text")
+        corpus.texts_in_order()
         .mapInArrow(partial(_hash_shingles, parcels, width), parcels.schema)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _drop_unshared(parcels, bucket), parcels.schema)

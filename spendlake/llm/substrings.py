@@ -41,8 +41,8 @@ _FIELDS = ("state", "value", "doc_id", "position")
 def _hash_windows(
     parcels: Parcels, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The documents must come in the order of their ids."""
     for chunk in chunks(batches):
-        chunk = chunk.sort_by("doc_id")
         words = Words(chunk["text"], EXACT_WORDS)
         word_hashes, starts = words.hashes(), words.window_starts(width)
         hashes = RollingHash(word_hashes).of(starts, width)
@@ -89,7 +89,7 @@ def _repeated_spans(corpus: Corpus, width: int) -> DataFrame:
     n_tasks = corpus.rows.sparkSession.sparkContext.defaultParallelism
     parcels = Parcels.for_text(_FIELDS, corpus.size, n_tasks)
     return (
-        corpus.rows.select(F.col("doc_id").cast("long"), "text")
+        corpus.texts_in_order()
         .mapInArrow(partial(_hash_windows, parcels, width), parcels.schema)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _settle_windows(parcels, bucket), parcels.schema)
