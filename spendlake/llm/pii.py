@@ -19,6 +19,9 @@ from spendlake.llm.surrogates import given_name_swaps, spelled_like, surrogate
 from spendlake.operators.joins import join_lookup
 from spendlake.sources.scratch import store
 
+# The environment variable from which jobs take the key.
+KEY_VARIABLE = "SPENDLAKE_SURROGATE_KEY"
+
 _ATTEMPTS_PER_PASS = 8
 
 

@@ -10,12 +10,10 @@ from spendlake.llm import recipe
 from spendlake.llm.jaccard import JaccardJoin
 from spendlake.llm.licenses import LicenseScanner
 from spendlake.llm.lines import remove_repeated_lines
-from spendlake.llm.pii import Pseudonymizer
+from spendlake.llm.pii import KEY_VARIABLE, Pseudonymizer
 from spendlake.llm.search import quantized, top_k
 from spendlake.llm.substrings import remove_repeated_passages
 
-KEY_VARIABLE = "SPENDLAKE_SURROGATE_KEY"
-
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.table(spark, data_dir, "documents").select("doc_id", "text")
