@@ -34,16 +34,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def typical() -> str:
     """An export of 20,000 staging rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """An export of 200,000 staging rows, enough for sketches to leave their exact mode."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_export("sf0.1")
 
 
 @pytest.fixture(scope="session")
