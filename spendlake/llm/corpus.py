@@ -1,7 +1,7 @@
 """The rule by which operators that compare rows with one another tell those rows apart.
 
-A row without an id takes no part and gets no result. Rows that share an id are one item, for which
-the row with the greatest content stands.
+Ids are integers. A row without one takes no part and gets no result. Rows that share an id are one
+item, for which the row with the greatest content stands.
 """
 
 from collections.abc import Callable, Mapping

@@ -7,6 +7,7 @@ aggregate, and the join back to the occurrences is salted where one window is fr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.text import quoted
 from spendlake.llm.corpus import Corpus, boxed, let, unboxed
 from spendlake.operators.joins import join_lookup
 from spendlake.sources.scratch import store
@@ -104,6 +105,13 @@ def remove_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
-    """`remove_repeated_lines` with the input's columns, less the documents that lost every line."""
-    has_content = F.col("spans").isNull() | F.col("text").rlike(r"\S")
-    return unboxed(_shortened(documents, width).where(has_content), documents)
+    """`remove_repeated_lines` with the input's columns, less the documents that lost every line.
+
+    If there is an `n_chars` column, it is brought up to date in the documents that were shortened.
+    """
+    is_untouched, added = F.col("spans").isNull(), {}
+    rows = _shortened(documents, width).where(is_untouched | F.col("text").rlike(r"\S"))
+    if "n_chars" in documents.columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        added["n_chars"] = F.when(is_untouched, F.col("rest.n_chars")).otherwise(length)
+    return unboxed(rows, documents, added).select(*map(quoted, documents.columns))
