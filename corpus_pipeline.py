@@ -4,12 +4,14 @@ A stage takes the session, the documents that its predecessor kept and the folde
 which holds the labels and the benchmark. All but the last return the columns of their input.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlake.llm import recipe
 from spendlake.llm.jaccard import JaccardJoin
 from spendlake.llm.lines import without_repeated_lines
+from spendlake.session import build_session
 from spendlake.sources.scratch import store
 
 
@@ -19,14 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of three lines, and documents that were nothing else.
-
-    An `n_chars` column is brought up to date.
-    """
-    kept = without_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Remove repeated runs of three lines, and documents that were nothing else."""
+    return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("export", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline", args.master), args.export).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
