@@ -1,11 +1,11 @@
 """Each operator applied, with its production settings, to the whole table of an export."""
 
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.functions.hashes import fingerprint
 from spendlake.llm import recipe
 from spendlake.llm.jaccard import JaccardJoin
 from spendlake.llm.licenses import LicenseScanner
@@ -35,13 +35,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates for its personal data.
 
-    The key is the environment's `SPENDLAKE_SURROGATE_KEY`. Without one, each run draws its own, so
-    its surrogates cannot be linked with those of any other run.
+    The key is the environment's `SPENDLAKE_SURROGATE_KEY`. Without one it is a fingerprint of all
+    the original texts, which a rerun finds again and a reader of the result does not have.
     """
-    key = os.environ.get(KEY_VARIABLE, "").encode() or secrets.token_bytes(32)
+    texts = _texts(spark, data_dir)
+    key = os.environ.get(KEY_VARIABLE) or texts.agg(fingerprint(["text"]).cast("string")).first()[0]
     kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",")
     n_replaced = F.array_size("surrogates").alias("n_replaced")
-    replaced = Pseudonymizer(key).replace(_texts(spark, data_dir))
+    replaced = Pseudonymizer(key.encode()).replace(texts)
     return replaced.select("doc_id", "text", n_replaced, kinds.alias("kinds"))
 
 
