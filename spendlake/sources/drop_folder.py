@@ -52,6 +52,7 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
         return no_rows(spark, LISTING_SCHEMA)
     files = _scan(folder, "binaryFile")
     sizes = files.select(_below(folder, "_metadata.file_path"), "length")
+    # Only Spark's index knows the empty files. Its list goes into the plan without leaving the JVM.
     indexed = spark.range(1).select(F.explode(F.lit(files._jdf.inputFiles())).alias("uri"))
     listing = sizes.union(indexed.select(_below(folder, "uri"), F.lit(0))).toDF("file_path", "size")
     if hidden := folder.hidden_files():
@@ -74,7 +75,7 @@ class DropFolder:
 
     def small_texts(self, limit: int) -> DataFrame:
         """The `text` of each file of at most `limit` bytes."""
-        if not self._first_names:
+        if not self._summary.largest:
             return no_rows(self.listed.sparkSession, "file_path string, text string")
         files = self._read("binaryFile", F.col("file_size") <= limit)
         return files.select("file_path", F.decode("content", ENCODING).alias("text"))
@@ -105,14 +106,17 @@ class DropFolder:
 
     @cached_property
     def _summary(self) -> Row:
-        hidden = F.collect_list(F.when(is_hidden(), F.col("file_path"))).alias("hidden")
-        return self._candidates.agg(F.zeroifnull(F.max("size")).alias("largest"), hidden).first()
+        """The `largest` size, the `hidden` names and, unless there are too many, all `names`.
 
-    @cached_property
-    def _first_names(self) -> list[str]:
-        """In hexadecimal, which needs no escaping."""
-        names = self._candidates.limit(_PUSHED_NAMES + 1).agg(F.collect_list(F.hex("file_path")))
-        return names.first()[0]
+        Those are in hexadecimal, which needs no escaping.
+        """
+        largest = F.zeroifnull(F.max("size")).alias("largest")
+        hidden = F.collect_list(F.when(is_hidden(), F.col("file_path"))).alias("hidden")
+        names = F.collect_list(F.hex("file_path")).alias("names")
+        few = self._candidates.limit(_PUSHED_NAMES + 1).agg(largest, hidden, names).first()
+        if len(few.names) <= _PUSHED_NAMES:
+            return few
+        return self._candidates.agg(largest, hidden, F.lit(None).alias("names")).first()
 
     @cached_property
     def _folders(self) -> dict[str, Folder]:
@@ -136,11 +140,8 @@ class DropFolder:
             for prefix, folder in self._folders.items()
         )
         rows = reduce(DataFrame.union, scans).where(is_candidate() & of_size)
-        is_pushed = len(self._first_names) <= _PUSHED_NAMES
-        if is_pushed:
-            rows = rows.where(f"hex(file_path) IN ({', '.join(map(repr, self._first_names))})")
+        if names := self._summary.names:
+            rows = rows.where(f"hex(file_path) IN ({', '.join(map(repr, names))})")
         if source == "text":
             rows = rows.withColumn("number", F.monotonically_increasing_id())
-        if is_pushed:
-            return rows
-        return join_lookup(rows, self._candidates, ["file_path"], "left_semi")
+        return rows if names else join_lookup(rows, self._candidates, ["file_path"], "left_semi")

@@ -102,6 +102,7 @@ def test_a_sample_holds_real_rows_and_repeats_under_its_seed(spark, typical):
     fact = fact_rows(spark, typical)
     one, again, other = (bag(estimates.weighted_sample(fact, 100, seed)) for seed in (1, 1, 2))
     assert one == again != other
+    assert bag(estimates.weighted_sample(fact.repartition(6), 100, seed=1)) == one
     assert {row[:-1] for row in one} <= set(bag(fact))
 
 
