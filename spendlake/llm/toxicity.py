@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import lists_by_owner
 from spendlake.llm.corpus import Corpus
 from spendlake.llm.pu_learning import SparseRows, fit_non_negative_risk, sigmoid
 from spendlake.llm.words import BARE_WORDS, RollingHash, Words, chunks
-from spendlake.sources.scratch import store
+from spendlake.sources.scratch import checkpoint, store
 
 # A density is per so many words, of the text lengthened by so many, so that one word of a very
 # short text does not outweigh everything.
@@ -28,6 +28,7 @@ _PER_WORDS, _ADDED_WORDS = 300, 120
 # share of the texts that hold it is estimated to be toxic.
 _LEAST_EVIDENCE, _LEAST_PRECISION = 3.0, 0.4
 
+_SAMPLES = ("positive", "unlabelled")
 _RESEMBLANCE_WIDTH = 5
 _BAG = "resemblance long, entries array<struct<word:long,density:float>>"
 
@@ -127,27 +128,34 @@ class ToxicityLearner:
         return ToxicityModel(words, *fitted)
 
     def _examples(self, documents: DataFrame, confirmed: DataFrame) -> DataFrame:
-        """The documents that are in the `positive` or the `unlabelled` sample, as bags of words."""
+        """The documents that are in the `positive` or the `unlabelled` sample, as bags of words.
+
+        What is broadcast has at most one short row per sampled document.
+        """
 
         def drawn(ids: DataFrame, most: int, sample: str) -> DataFrame:
             return ids.orderBy(F.xxhash64("doc_id")).limit(most).withColumn(sample, F.lit(True))
 
-        def first_of_its_kind(sample: str) -> Column:
-            first = F.min(F.when(F.col(sample), F.col("doc_id")))
-            return F.col("doc_id").eqNullSafe(first.over(Window.partitionBy("resemblance")))
-
         ids = documents.select("doc_id")
         toxic_ids = ids.join(confirmed.select("doc_id").distinct(), "doc_id", "left_semi")
         samples = drawn(toxic_ids, self.max_positives, "positive").join(
             drawn(ids, self.max_unlabelled, "unlabelled"), "doc_id", "full"
         )
-        examples = (
+        bags = (
             documents.join(F.broadcast(samples), "doc_id")
             .withColumn("bag", F.arrow_udf(_bags, _BAG)("text"))
-            .select("doc_id", "positive", "unlabelled", "bag.*")
-            .withColumns({name: first_of_its_kind(name) for name in ("positive", "unlabelled")})
+            .select("doc_id", *_SAMPLES, "bag.*")
+        )
+        bags = store(bags, "toxicity-examples")
+        firsts = bags.groupBy("resemblance").agg(
+            *(F.min(F.when(F.col(name), F.col("doc_id"))).alias(name) for name in _SAMPLES)
+        )
+        return (
+            bags.drop(*_SAMPLES)
+            .join(F.broadcast(checkpoint(firsts)), "resemblance")
+            .withColumns({name: F.col(name).eqNullSafe(F.col("doc_id")) for name in _SAMPLES})
+            .where("positive OR unlabelled")
         )
-        return store(examples.where("positive OR unlabelled"), "toxicity-examples")
 
     def _telling_words(self, entries: DataFrame, prior: float) -> DataFrame:
         counts = [F.count_if("positive"), F.count_if("unlabelled"), F.count("*")]
