@@ -97,8 +97,9 @@ def paid_totals(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def semester_totals(star: Star) -> DataFrame:
-    """All measures per year and semester, which follows from the month as in the calendar."""
-    by_semester = star.fact.groupBy("ano", semester().alias("semestre"))
+    """All measures per year and semester. A row without a year has no semester either."""
+    in_calendar = F.when(F.col("ano").isNotNull(), semester())
+    by_semester = star.fact.groupBy("ano", in_calendar.alias("semestre"))
     return by_semester.agg(row_count(), *measure_totals())
 
 
