@@ -8,21 +8,20 @@ Each task packs its own rows from a pool of bounded size that it tops up as it g
 shuffled, and only a task's last sequences are short for lack of choice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendlake.llm.tokens import ID_BYTES
+from spendlake.llm.tokens import ID_BYTES, Batches, Vocabulary
 
 _COUNTS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
 _PIECES_PER_BATCH = 2_000
@@ -146,17 +145,27 @@ def _placements(pool: _Pool, sequence_id: int) -> Iterator[tuple]:
         sequence_id += 1
 
 
-def _pack_partition(
-    limits: Limits, pool_size: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pool = _Pool(_pieces(batches, limits), limits, pool_size)
-    placements = _placements(pool, TaskContext.get().partitionId() << 32)
-    for rows in batched(placements, _PIECES_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=schema)
+def _packed(
+    rows: DataFrame, tokenize: Callable[[Batches], Batches], limits: Limits, pool_size: int
+) -> DataFrame:
+    if pool_size < 1:
+        raise ValueError("The pool needs room for at least one piece")
+    schema = StructType().add("example_id", rows.schema["example_id"].dataType)
+    for name in _COUNTS:
+        schema.add(name, "long")
+    arrow_schema = to_arrow_schema(schema.add("token_ids", "binary"))
+
+    def pack_partition(batches: Batches) -> Batches:
+        pool = _Pool(_pieces(tokenize(batches), limits), limits, pool_size)
+        placements = _placements(pool, TaskContext.get().partitionId() << 32)
+        for placed in batched(placements, _PIECES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*placed, strict=True))), schema=arrow_schema)
+
+    return rows.mapInArrow(pack_partition, schema)
 
 
 def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = 1024) -> DataFrame:
-    """Place every token of the examples, as `Vocabulary.examples` gives them, in one sequence.
+    """Place every token of rows of `example_id`, `token_ids` and `prompt_tokens` in one sequence.
 
     Returns per piece: `example_id`, its `start` in the example, `length`, `loss_tokens` (its last
     ones), `example_tokens`, `sequence_id`, `offset` in that sequence and `token_ids`. The pieces of
@@ -166,15 +175,27 @@ def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = 1024)
     no piece, a null `prompt_tokens` is 0, and other columns are not looked at. Among equally good
     pieces the pool's first is taken. No rows give no rows.
     """
-    if pool_size < 1:
-        raise ValueError("The pool needs room for at least one piece")
     examples = examples.select("example_id", "token_ids", "prompt_tokens")
-    schema = StructType().add("example_id", examples.schema[0].dataType)
-    for name in _COUNTS:
-        schema.add(name, "long")
-    schema.add("token_ids", "binary")
-    task = partial(_pack_partition, limits, pool_size, to_arrow_schema(schema))
-    return examples.mapInArrow(task, schema)
+    return _packed(examples, iter, limits, pool_size)
+
+
+def pack_texts(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    limits: Limits = Limits(),
+    pool_size: int = 1024,
+    *,
+    example_id: Column | str = "doc_id",
+    prompt: Column | str | None = None,
+    response: Column | str = "text",
+) -> DataFrame:
+    """Tokenize and `pack` in the same task. Only the prompt bears no loss.
+
+    A null text is empty and so gives just the end token; long texts are encoded whole.
+    """
+    texts = rows.select(example_id, F.lit("") if prompt is None else prompt, response)
+    texts = texts.toDF("example_id", "prompt", "text")
+    return _packed(texts, vocabulary.tokenizing(rows.sparkSession), limits, pool_size)
 
 
 def sequences(pieces: DataFrame, length: int = 2048, padding_id: int = 0) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.decontamination import Decontaminator
-from spendlake.llm.packing import Limits, pack
+from spendlake.llm.packing import Limits, pack_texts
 from spendlake.llm.tokens import Vocabulary
 from spendlake.llm.toxicity import ToxicityLearner, ToxicityModel
 
@@ -35,5 +35,5 @@ def decontaminator(spark: SparkSession, data_dir: str) -> Decontaminator:
 
 def packed_documents(documents: DataFrame) -> DataFrame:
     """The pieces of `pack`, with `doc_id` and `doc_tokens` for the example's id and length."""
-    pieces = pack(Vocabulary.from_file().examples(documents), DOCUMENT_LIMITS)
+    pieces = pack_texts(documents, Vocabulary.from_file(), DOCUMENT_LIMITS)
     return pieces.withColumnsRenamed({"example_id": "doc_id", "example_tokens": "doc_tokens"})

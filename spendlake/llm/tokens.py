@@ -2,26 +2,27 @@
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spendlake.llm.arrays import binary_column, bytes_of
 from spendlake.llm.words import chunks
 
+Batches = Iterator[pa.RecordBatch]
+
 # Ids travel as binary strings of little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 300_000, 32
 _PIECES_PER_CALL = 2_000
+_CHUNK_BYTES = 2 << 20
 
 _OTHER, _BLANK, _LINE_FEED, _MARK, _ALPHANUMERIC = range(5)
 _BYTE_CLASSES = bytes(
@@ -51,10 +52,9 @@ class Encoder:
     any of them. Other tokenizers, and texts that spell a special token, are encoded whole.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
-        self._tokenizer, self._known = Tokenizer.from_str(definition), known
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known: dict[bytes, bytes] = {}
         splitter = self._tokenizer.pre_tokenizer
         self._may_cut = (
             isinstance(splitter, ByteLevel)
@@ -99,9 +99,9 @@ class Encoder:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON `definition`, and the id that ends every example."""
+    """A tokenizer that neither truncates nor pads, and the id that ends every example."""
 
-    definition: str
+    tokenizer: Tokenizer
     end_id: int
 
     @classmethod
@@ -109,38 +109,31 @@ class Vocabulary:
         cls, name: str = "byte_bpe_50k.json", end_id: int = 1, folder: str | None = None
     ) -> "Vocabulary":
         """Read a file of `folder`, by default `TOKENIZER_DIR`. Executors need no copy of it."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id)
-
-    def examples(
-        self,
-        rows: DataFrame,
-        example_id: Column | str = "doc_id",
-        response: Column | str = "text",
-        prompt: Column | str | None = None,
-    ) -> DataFrame:
-        """For each row: `example_id`, `token_ids` and the number of `prompt_tokens` among them.
-
-        The ids are those of the prompt, then those of the response, then `end_id`. Only the prompt
-        bears no loss. A null text is empty, and long texts are encoded whole.
+        tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return cls(tokenizer, end_id)
+
+    def tokenizing(self, spark: SparkSession) -> Callable[[Batches], Batches]:
+        """A step for tasks, from `prompt` and `text` to `token_ids` and `prompt_tokens`.
+
+        The ids are those of the prompt, then those of the text, then `end_id`. `example_id` stays.
         """
-        # Each Python worker keeps its own copy of a broadcast, and so of the pieces it has met.
-        shared = rows.sparkSession.sparkContext.broadcast((self.definition, {}))
+        # A worker loads a broadcast once. A tokenizer per task would leave its cache behind.
+        shared = spark.sparkContext.broadcast(self.tokenizer)
         end = self.end_id.to_bytes(ID_BYTES, "little")
 
-        @F.arrow_udf("token_ids binary, prompt_tokens int")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def tokenize(batches: Batches) -> Batches:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoder = Encoder(*shared.value)
-            for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches)):
+            encoder = Encoder(shared.value)
+            for chunk in chunks(batches, _CHUNK_BYTES):
                 given, learned = encoder.encode(chunk["prompt"]), encoder.encode(chunk["text"])
-                ids = pc.binary_join_element_wise(given, learned, end, b"")
-                n_given = pc.divide(pc.binary_length(given), pa.scalar(ID_BYTES, pa.int32()))
-                yield pa.StructArray.from_arrays([ids, n_given], ["token_ids", "prompt_tokens"])
-
-        return (
-            rows.select(example_id, F.lit("") if prompt is None else prompt, response)
-            .toDF("example_id", "prompt", "text")
-            .select("example_id", encode(F.struct("prompt", "text")).alias("encoded"))
-            .select("example_id", "encoded.*")
-        )
+                yield pa.record_batch(
+                    {
+                        "example_id": chunk["example_id"],
+                        "token_ids": pc.binary_join_element_wise(given, learned, end, b""),
+                        "prompt_tokens": pc.divide(pc.binary_length(given), ID_BYTES),
+                    }
+                )
+
+        return tokenize

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spendlake.llm.packing import Limits, pack, sequences
+from spendlake.llm.packing import Limits, pack, pack_texts, sequences
 from spendlake.llm.tokens import Encoder, Vocabulary
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -19,8 +19,8 @@ FRAGMENTS = [*"ab1 \n\t\r.,'é😀  \x1c", "'s", "'ll", "  ", "\n\n", "the",
 
 @cache
 def encoders(name: str) -> tuple[Encoder, Tokenizer]:
-    definition = Vocabulary.from_file(name).definition
-    return Encoder(definition, {}), Tokenizer.from_str(definition)
+    tokenizer = Vocabulary.from_file(name).tokenizer
+    return Encoder(tokenizer), tokenizer
 
 
 def ids_of(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
@@ -44,7 +44,9 @@ def assert_within(pieces, limits: Limits) -> int:
 
 
 def examples_of(spark, sizes: list[tuple[int, int]]):
-    rows = [(k, bytes(4 * (prompt + response)), prompt) for k, (prompt, response) in enumerate(sizes)]
+    rows = [
+        (k, bytes(4 * (prompt + response)), prompt) for k, (prompt, response) in enumerate(sizes)
+    ]
     names = ["example_id", "token_ids", "prompt_tokens"]
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names)).coalesce(1)
 
@@ -61,7 +63,7 @@ def test_documents_can_be_put_together_again_and_leave_little_padding(spark):
     rng, limits = random.Random(5), Limits(512, 64, 512, max_padding=4)
     texts = [" ".join(prose(rng, n)) for n in [20_000, *rng.choices(range(300), k=150)]] + ODD_TEXTS
     corpus = samples.with_clashing_columns(documents(spark, enumerate(texts), n_parts=2))
-    pieces = pack(Vocabulary.from_file().examples(corpus), limits, pool_size=32).collect()
+    pieces = pack_texts(corpus, Vocabulary.from_file(), limits, pool_size=32).collect()
 
     by_document = grouped(pieces, "example_id", "start")
     for key, text in enumerate(texts):
@@ -74,7 +76,9 @@ def test_documents_can_be_put_together_again_and_leave_little_padding(spark):
 def test_instructions_stay_whole_and_complementary_ones_share_a_sequence(spark):
     rng, limits = random.Random(6), Limits(tokens=1000, segments=8, loss_tokens=400)
     shapes = [(180, 10), (10, 120), (30, 20)]
-    sizes = [(rng.randrange(2 * p), 1 + rng.randrange(2 * r)) for p, r in shapes for _ in range(300)]
+    sizes = [
+        (rng.randrange(2 * p), 1 + rng.randrange(2 * r)) for p, r in shapes for _ in range(300)
+    ]
     pieces = pack(examples_of(spark, sizes), limits).collect()
     assert sorted((p.length - p.loss_tokens, p.loss_tokens) for p in pieces) == sorted(sizes)
     fewest = max(sum(map(sum, sizes)) / 1000, len(sizes) / 8, sum(r for _, r in sizes) / 400)
@@ -96,7 +100,7 @@ def test_lengths_that_do_not_combine_are_cut_only_if_padding_is_limited(spark):
 
 def test_prompts_bear_no_loss_and_null_or_repeated_ids_are_examples_too(spark):
     rows = documents(spark, [(None, "yes"), (1, None), (1, None)]).selectExpr("*", "'Is it?' q")
-    pieces = pack(Vocabulary.from_file().examples(rows, prompt="q")).collect()
+    pieces = pack_texts(rows, Vocabulary.from_file(), prompt="q").collect()
     assert sorted((p.length, p.loss_tokens) for p in pieces) == [(4, 1), (4, 1), (5, 2)]
 
 
@@ -108,4 +112,4 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert pack(Vocabulary.from_file().examples(documents(spark, []))).collect() == []
+    assert pack_texts(documents(spark, []), Vocabulary.from_file()).collect() == []

@@ -5,7 +5,6 @@ from array import array
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendlake.llm import recipe
@@ -45,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert (kept.keys(), docs.dtypes) == (expected, columns), name
     assert kept[2].text == texts[2].removesuffix(menu) and kept[2].n_chars == len(kept[2].text)
 
-    tokenizer, ids = Tokenizer.from_str(Vocabulary.from_file().definition), {}
+    tokenizer, ids = Vocabulary.from_file().tokenizer, {}
     for piece in sorted(packing(spark, docs, export).collect()):
         ids.setdefault(piece.doc_id, []).extend(array("I", piece.token_ids))
     decoded = {key: tokenizer.decode(tokens[:-1]) for key, tokens in ids.items()}
