@@ -85,7 +85,7 @@ def verdicts(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     return join_lookup(distinct_requests(log), checked, ["statement"]).selectExpr(
         "request_id",
         "statement",
-        f"if(status = '{COMPLETED}', 'allowed', coalesce(status, '{MISSING}')) AS verdict",
+        f"nvl2(status, if(status = '{COMPLETED}', 'allowed', 'refused'), '{MISSING}') AS verdict",
         "problem AS reason",
     )
 
