@@ -161,7 +161,8 @@ def _packed(
         for placed in batched(placements, _PIECES_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*placed, strict=True))), schema=arrow_schema)
 
-    return rows.mapInArrow(pack_partition, schema)
+    # In this order, a task that is redone packs exactly as it did the first time.
+    return rows.sortWithinPartitions(*rows.columns).mapInArrow(pack_partition, schema)
 
 
 def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = 1024) -> DataFrame:
