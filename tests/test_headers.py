@@ -41,3 +41,12 @@ def test_a_header_gets_the_same_silver_name_from_any_layer(header):
 )
 def test_the_surest_period_column_wins(names, expected):
     assert headers.period_column(names) == expected
+
+
+def test_the_column_expressions_agree_on_every_latin_1_character(spark):
+    raw = [f"{letter}Valor{letter} Ano Mês{letter}" for letter in map(chr, range(256))]
+    rows = spark.createDataFrame([(raw,)], ["raw"])
+    (described,) = rows.select(headers.described_headers(rows.raw)).first()
+    rules = (str, headers.staged_name, headers.clean_name, headers.silver_name)
+    names = ([rule(header) for rule in rules] for header in raw)
+    assert described == [(*row, headers.silver_type(row[-1]) or "string") for row in names]
