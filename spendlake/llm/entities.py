@@ -56,7 +56,7 @@ _SECRET = (
     rf"{_KEY}*+"
 )
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALISED = r"\p{Lu}\p{L}++"
+_CAPITALISED = r"\p{Lu}\p{L}{1,63}+"
 
 
 @dataclass(frozen=True)
