@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.csv import ENCODING, split_fields, split_records, split_values
 from spendlake.functions.headers import described_headers, period_column_of
 from spendlake.operators.joins import join_lookup
-from spendlake.sources.csv_pieces import cut_at_records
+from spendlake.sources.csv_pieces import cut_at_records, stretches_of
 from spendlake.sources.drop_folder import DropFolder, is_candidate
 
 # The most that a task holds of one file at a time.
@@ -45,9 +45,9 @@ def _parsed(texts: DataFrame) -> DataFrame:
     return rows.withColumns(defects).drop("lines", "has_header")
 
 
-def _parsed_in_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
+def _parsed_in_pieces(stretches: DataFrame) -> DataFrame:
     """`_parsed` for large files. Each piece gets its file's header and defects."""
-    pieces = cut_at_records(lines, piece_bytes)
+    pieces = cut_at_records(stretches)
     header_piece = F.when(F.col("first").isNotNull(), F.col("piece"))
     files = (
         _parsed(pieces.withColumn("has_header", F.lit(True)))
@@ -82,13 +82,14 @@ class _Archive:
     def small_texts(self, limit: int) -> DataFrame:
         return self._texts(F.length("file_bytes") <= limit)
 
-    def large_lines(self, limit: int) -> DataFrame | None:
+    def large_stretches(self, limit: int) -> DataFrame | None:
         large = self._texts(F.length("file_bytes") > limit)
         if large.isEmpty():
             return None
         lines = F.regexp_extract_all("text", F.lit(r"[^\n]*+\n|[^\n]++"), 0)
         numbered = large.select("file_path", F.posexplode(lines).alias("number", "line"))
-        return numbered.withColumn("block", F.expr(f"number div {_LINES_PER_BLOCK}"))
+        block = F.expr(f"number div {_LINES_PER_BLOCK}")
+        return stretches_of(numbered.withColumn("block", block), limit)
 
     def without(self, others: DataFrame) -> "_Archive":
         paths = others.select("file_path")
@@ -119,19 +120,19 @@ class CsvFiles:
         return replace(self, source=self.source.without(others))
 
     @cached_property
-    def _large_lines(self) -> DataFrame | None:
-        return self.source.large_lines(self.piece_bytes)
+    def _large_stretches(self) -> DataFrame | None:
+        return self.source.large_stretches(self.piece_bytes)
 
     @property
     def has_cut_files(self) -> bool:
-        return self._large_lines is not None
+        return self._large_stretches is not None
 
     @cached_property
     def _pieces(self) -> DataFrame:
         small = self.source.small_texts(self.piece_bytes)
         pieces = _parsed(small.withColumn("has_header", F.lit(True)))
         if self.has_cut_files:
-            pieces = pieces.unionByName(_parsed_in_pieces(self._large_lines, self.piece_bytes))
+            pieces = pieces.unionByName(_parsed_in_pieces(self._large_stretches))
         return _once(pieces, "headers", described_headers(F.coalesce("first", F.array())))
 
     def outlines(self) -> DataFrame:

@@ -17,11 +17,12 @@ _STRETCH = ["file_path", "block", "stretch"]
 _TASK_BYTES = 64 << 20
 
 
-def _stretches(lines: DataFrame, stretch_bytes: int) -> DataFrame:
+def stretches_of(lines: DataFrame, stretch_bytes: int) -> DataFrame:
+    """From lines with their ends, numbered within ordered blocks, to each stretch's `text`."""
     in_block = Window.partitionBy("file_path", "block").orderBy("number")
     reached = F.sum(F.length("line")).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))
-    return (
+    return checkpoint(
         lines.withColumn("stretch", F.floor(reached / stretch_bytes))
         .groupBy(*_STRETCH)
         .agg(F.array_join(in_order.line, "").alias("text"))
@@ -51,6 +52,7 @@ def _cuts(stretches: DataFrame) -> DataFrame:
         .withColumn("cut", F.when(begins_open, F.col("inside")).otherwise(F.col("outside")))
         .select(
             *_STRETCH,
+            "length",
             "cut",
             (F.count_if(closes).over(file) - closes.cast("int")).alias("piece"),
             F.last("is_open").over(whole_file).alias("ends_open"),
@@ -58,19 +60,17 @@ def _cuts(stretches: DataFrame) -> DataFrame:
     )
 
 
-def cut_at_records(lines: DataFrame, piece_bytes: int) -> DataFrame:
-    """From lines with their ends, numbered within ordered blocks, to each `piece`'s `text`.
+def cut_at_records(stretches: DataFrame) -> DataFrame:
+    """Each `piece` of the stretches' files, with its `text`.
 
     A file that `ends_open` inside a quote can give no rows, so its pieces are left empty.
     """
-    stretches, found = checkpoint_and_measure(
-        _stretches(lines, piece_bytes), size=F.zeroifnull(F.sum(F.length("text")))
-    )
-    n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, found["size"] // _TASK_BYTES)
+    cuts, found = checkpoint_and_measure(_cuts(stretches), size=F.zeroifnull(F.sum("length")))
+    n_tasks = max(cuts.sparkSession.sparkContext.defaultParallelism, found["size"] // _TASK_BYTES)
     halves = F.expr("if(ends_open, array(''), array(left(text, cut), substr(text, cut + 1)))")
     in_order = F.sort_array(F.collect_list(F.struct("block", "stretch", "half")))
     return checkpoint(
-        join_lookup(stretches, _cuts(stretches), _STRETCH)
+        join_lookup(stretches, cuts, _STRETCH)
         .select(*_STRETCH, "ends_open", "piece", "cut", F.posexplode(halves).alias("later", "half"))
         .withColumn("piece", F.expr("piece + if(cut > 0, later, 0)"))
         .repartition(n_tasks, "file_path", "piece")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.csv import ENCODING
 from spendlake.operators.joins import join_lookup
+from spendlake.sources.csv_pieces import stretches_of
 from spendlake.sources.folders import HIDDEN_PREFIXES, Folder
 from spendlake.sources.parquet import no_rows
 from spendlake.sources.scratch import checkpoint, scratch_folder
@@ -80,25 +81,31 @@ class DropFolder:
         files = self._read("binaryFile", F.col("file_size") <= limit)
         return files.select("file_path", F.decode("content", ENCODING).alias("text"))
 
-    def large_lines(self, limit: int) -> DataFrame | None:
-        """Each `line` of the longer files, by `block` and `number`; None if there are none.
+    def large_stretches(self, limit: int) -> DataFrame | None:
+        """The longer files as `stretches_of` their lines; None if there are none.
 
         Spark drops line ends, a byte order mark, and the rest of a block that it fails to read.
         Counting the bytes tells which of these happened, so a file comes exactly or not at all.
         """
         if self._summary.largest <= limit:
             return None
-        lines = self._read("text", F.col("file_size") > limit)
-        place = F.struct("block", "number")
-        missing = F.first("file_size") - F.sum(F.octet_length("value") + 1)
-        files = lines.groupBy("file_path").agg(
-            missing.alias("missing"), F.min(place).alias("first"), F.max(place).alias("last")
+        line = F.concat(F.decode(F.col("value").cast("binary"), ENCODING), F.lit("\n"))
+        lines = self._read("text", F.col("file_size") > limit).withColumn("line", line)
+        stretches, place = stretches_of(lines, limit), F.struct("block", "stretch")
+        missing = F.col("size") - F.col("n_read")
+        files = (
+            stretches.groupBy("file_path")
+            .agg(F.sum(F.length("text")), F.min(place), F.max(place))
+            .toDF("file_path", "n_read", "first", "last")
+            .join(self._candidates, "file_path")
+            .where(missing.isin(-1, 0, 2, 3))
         )
-        mark = F.when((place == F.col("first")) & (F.col("missing") > 0), _BYTE_ORDER_MARK)
-        end = F.when((place != F.col("last")) | (F.col("missing") % 3 == 0), "\n")
-        line = F.concat_ws("", mark, F.decode(F.col("value").cast("binary"), ENCODING), end)
-        whole = join_lookup(lines, files.where("missing IN (-1, 0, 2, 3)"), ["file_path"], "inner")
-        return whole.select("file_path", "block", "number", line.alias("line"))
+        had_mark = (place == F.col("first")) & (missing > 0)
+        had_no_end = (place == F.col("last")) & missing.isin(-1, 2)
+        text = F.left("text", F.length("text") - had_no_end.cast("int"))
+        exact = F.concat_ws("", F.when(had_mark, _BYTE_ORDER_MARK), text)
+        whole = join_lookup(stretches, files, ["file_path"], "inner")
+        return whole.withColumn("text", exact).select(stretches.columns)
 
     @cached_property
     def _candidates(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from spendlake.functions.csv import NULL_TOKENS
 from spendlake.operators.file_checks import load_report, money_totals, staging_rows
+from spendlake.session import session_settings
 from spendlake.sources.archive import restore_folder
 from spendlake.sources.csv_files import CsvFiles
 from spendlake.sources.drop_folder import list_folder
@@ -79,7 +80,9 @@ def test_bytes_become_staging_rows_without_python_or_shuffle(spark, tmp_path, ca
 
 def test_one_large_file_is_shared_among_the_tasks(spark, tmp_path):
     drop_folder(tmp_path, {"large.csv": HEADER + '2025/01;"1,\n00"\n' * 20_000})
-    rows = staging_rows(open_files(spark, tmp_path, piece_bytes=4_000))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30001"}):
+        rows = staging_rows(open_files(spark, tmp_path, piece_bytes=4_000))
+    assert bag(rows.select("valor_pago_r")) == {("1,\n00",): 20_000}
     per_task = bag(rows.selectExpr("spark_partition_id()"))
     assert per_task.total() == 20_000
     assert len(per_task) == min(spark.sparkContext.defaultParallelism, 81)
