@@ -140,7 +140,8 @@ def _placements(pool: _Pool, sequence_id: int) -> Iterator[tuple]:
         for piece in pool.fill_sequence():
             length, _, loss_tokens = piece.demand
             counts = piece.start, length, loss_tokens, piece.example_tokens, sequence_id, offset
-            yield piece.example_id, *counts, piece.ids
+            # Arrow never releases a memoryview that it has converted.
+            yield piece.example_id, *counts, bytes(piece.ids)
             offset += length
         sequence_id += 1
 
