@@ -4,6 +4,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ Batches = Iterator[pa.RecordBatch]
 # Ids travel as binary strings of little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 300_000, 32
+_REMEMBERED_PIECES, _REMEMBERED_BYTES = 300_000, 64
 _PIECES_PER_CALL = 2_000
-_CHUNK_BYTES = 2 << 20
+
+# How byte-level vocabularies spell a blank.
+_BLANK_TOKEN = "Ġ"
 
 _OTHER, _BLANK, _LINE_FEED, _MARK, _ALPHANUMERIC = range(5)
 _BYTE_CLASSES = bytes(
@@ -55,12 +58,17 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
+        self._openers = np.array(
+            [n for token, n in tokenizer.get_vocab().items() if token[0] == _BLANK_TOKEN]
+        )
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = self._tokenizer.pre_tokenizer
         self._may_cut = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
+            and not any(" " in token or token.isalpha() for token in self._special)
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -68,8 +76,8 @@ class Encoder:
         texts = texts.fill_null("")
         data, origins = bytes_of(texts)
         cuts = _safe_cuts(data) & self._may_cut
-        for token in self._tokenizer.get_added_tokens_decoder().values():
-            for row in np.flatnonzero(pc.match_substring(texts, token.content)):
+        for token in self._special:
+            for row in np.flatnonzero(pc.match_substring(texts, token)):
                 cuts[origins[row] : origins[row + 1]] = False
         cuts[origins[origins > 0] - 1] = False
         cuts[origins[origins < len(data) - 1] + 1] = False
@@ -85,17 +93,29 @@ class Encoder:
     def _encode_pieces(self, distinct: pa.Array) -> pa.Array:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, pieces))
-        new = [k for k, found in enumerate(ids) if found is None]
-        for begin in range(0, len(new), _PIECES_PER_CALL):
-            some = new[begin : begin + _PIECES_PER_CALL]
-            spelled = [pieces[k].decode(errors="replace") for k in some]
-            encoded = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            for k, encoding in zip(some, encoded, strict=True):
-                ids[k] = array("I", encoding.ids).tobytes()
-                if len(self._known) < _REMEMBERED_PIECES and len(pieces[k]) <= _REMEMBERED_LENGTH:
-                    self._known[pieces[k]] = ids[k]
+        words, others = {}, {}
+        for k in (k for k, found in enumerate(ids) if found is None):
+            text = pieces[k].decode(errors="replace")
+            (words if self._may_cut and text[0] == " " and text[1:].isalpha() else others)[k] = text
+
+        for new, encode in ((words, self._encode_together), (others, self._encode_apart)):
+            for some in batched(new, _PIECES_PER_CALL):
+                for k, found in zip(some, encode([new[k] for k in some]), strict=True):
+                    ids[k] = found
+                    if len(self._known) < _REMEMBERED_PIECES and len(found) <= _REMEMBERED_BYTES:
+                        self._known[pieces[k]] = found
         return pa.array(ids, pa.binary())
 
+    def _encode_apart(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encoded]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Words that each begin with their only blank are told apart by the tokens that do."""
+        (ids,) = self._encode_apart(["".join(words)])
+        starts = np.flatnonzero(np.isin(np.frombuffer(ids, np.uint32), self._openers)) * ID_BYTES
+        return [ids[start:end] for start, end in pairwise([*starts.tolist(), len(ids)])]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -126,7 +146,7 @@ class Vocabulary:
         def tokenize(batches: Batches) -> Batches:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             encoder = Encoder(shared.value)
-            for chunk in chunks(batches, _CHUNK_BYTES):
+            for chunk in chunks(batches):
                 given, learned = encoder.encode(chunk["prompt"]), encoder.encode(chunk["text"])
                 yield pa.record_batch(
                     {
