@@ -11,6 +11,7 @@ from spendlake.llm.decontamination import Decontaminator
 from spendlake.llm.jaccard import JaccardJoin
 from spendlake.llm.licenses import LicenseScanner
 from spendlake.llm.lines import remove_repeated_lines
+from spendlake.llm.memory import use_small_batches
 from spendlake.llm.packing import Limits, pack_texts, sequences
 from spendlake.llm.pii import KEY_VARIABLE, Pseudonymizer
 from spendlake.llm.search import quantized, top_k
@@ -115,4 +116,5 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = build_session(f"spendlake {args.job.__name__}", args.master)
+    use_small_batches(spark)
     args.job(spark.read.parquet(args.input), args).write.parquet(args.output)

@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spendlake.llm.arrays import binary_column, bytes_of, mix, ranges, run_heads
+from spendlake.llm.memory import release_freed_memory
 
-# About a million words of prose, and three million at the very most.
-TEXT_BYTES_PER_BUCKET = 6 << 20
+# About 650,000 words of prose, and two million at the very most.
+TEXT_BYTES_PER_BUCKET = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
         """The fields of all records in the parcels."""
+        release_freed_memory()
         counts = parcels["n"].to_numpy().astype(np.int64)
         firsts = np.cumsum(counts) - counts
         fields = []

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.decontamination import Decontaminator
+from spendlake.llm.memory import use_small_batches
 from spendlake.llm.packing import Limits, pack_texts
 from spendlake.llm.tokens import Vocabulary
 from spendlake.llm.toxicity import ToxicityLearner, ToxicityModel
@@ -13,6 +14,8 @@ DOCUMENT_LIMITS = Limits(tokens=2048, segments=256, loss_tokens=2048, max_paddin
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the export. The session is made ready for long texts on the way."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

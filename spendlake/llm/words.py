@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spendlake.llm.arrays import binary_column, bytes_of, lists_by_owner, mix, offsets_of, ranges
+from spendlake.llm.memory import release_freed_memory
 
 # Tasks work on this much text at a time, which bounds their arrays whatever the batch size.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # Stretches of a text's words: `start` counts from 0 and `end` is the first word after them.
 SPANS_TYPE = "array<struct<start:int,end:int>>"
@@ -43,6 +44,7 @@ def chunks[Batch: (pa.Array, pa.RecordBatch)](
         begins = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
         _, firsts, counts = np.unique(begins // size, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, counts)
+        release_freed_memory()
 
 
 class Words:
