@@ -118,10 +118,14 @@ class LicenseScanner:
 
     @staticmethod
     def _windows(known: DataFrame, spans: Column) -> DataFrame:
-        """The windows that hold enough known shingles to match any template of their span."""
+        """The windows that hold enough known shingles to match any template of their span.
+
+        The number of tasks is stated, because few bytes here stand for much hashing later.
+        """
         half = F.expr("pos div span")
+        n_tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            known.repartition("doc_id")
+            known.repartition(n_tasks, "doc_id")
             .select("doc_id", "pos", "shingle", F.inline(spans))
             .withColumn("window", F.explode(F.sequence(F.greatest(half - 1, F.lit(0)), half)))
             .groupBy("doc_id", "span", "n_bands", "fewest", "window")
