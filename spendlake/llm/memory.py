@@ -7,12 +7,12 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send text to Python 8 MB at a time, unless the session has chosen a size itself.
+    """Send text to Python 2 MB at a time, unless the session has chosen a size itself.
 
     Each task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+        spark.conf.set(_BATCH_SETTING, "2m")
 
 
 def release_freed_memory() -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from spendlake.llm.tokens import ID_BYTES, Batches, Vocabulary
 
 _COUNTS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
-_PIECES_PER_BATCH = 2_000
+_PIECES_PER_BATCH = 250
 
 # The product is divided by this power of the demand's length. At 0 large pieces go first and the
 # small ones left over run out of segments; at 1 only shape counts and the large ones are left over.

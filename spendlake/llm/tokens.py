@@ -22,7 +22,8 @@ Batches = Iterator[pa.RecordBatch]
 ID_BYTES = 4
 
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 300_000, 64
-_PIECES_PER_CALL = 2_000
+_PIECES_PER_CALL = 1_000
+_CHUNK_BYTES = 1 << 20
 
 # How byte-level vocabularies spell a blank.
 _BLANK_TOKEN = "Ġ"
@@ -58,9 +59,8 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
-        self._openers = np.array(
-            [n for token, n in tokenizer.get_vocab().items() if token[0] == _BLANK_TOKEN]
-        )
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._opens_word = np.array([(token or "").startswith(_BLANK_TOKEN) for token in tokens])
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = self._tokenizer.pre_tokenizer
         self._may_cut = (
@@ -113,7 +113,7 @@ class Encoder:
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """Words that each begin with their only blank are told apart by the tokens that do."""
         (ids,) = self._encode_apart(["".join(words)])
-        starts = np.flatnonzero(np.isin(np.frombuffer(ids, np.uint32), self._openers)) * ID_BYTES
+        starts = np.flatnonzero(self._opens_word[np.frombuffer(ids, np.uint32)]) * ID_BYTES
         return [ids[start:end] for start, end in pairwise([*starts.tolist(), len(ids)])]
 
 
@@ -146,7 +146,7 @@ class Vocabulary:
         def tokenize(batches: Batches) -> Batches:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             encoder = Encoder(shared.value)
-            for chunk in chunks(batches):
+            for chunk in chunks(batches, _CHUNK_BYTES):
                 given, learned = encoder.encode(chunk["prompt"]), encoder.encode(chunk["text"])
                 yield pa.record_batch(
                     {
