@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+NO_CHILD = -1
+
 _NO_SCORE = -np.iinfo(np.int64).max
 _MARGIN = 1e-6
 
@@ -17,47 +19,66 @@ _MARGIN = 1e-6
 class Page(NamedTuple):
     """A node. Each entry is a vector; in an inner page it routes to a child page below it."""
 
+    ids: np.ndarray
     vectors: np.ndarray
     parent_distances: np.ndarray
     covering_radii: np.ndarray
-    children: np.ndarray | None
-
-
-class MTree:
-    """The squared length of every vector and query must be below 2**63."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_size: int):
-        order = np.argsort(ids)
-        self.ids, self.vectors, self._page_size = ids[order], vectors[order], page_size
-        squares = np.square(self.vectors, dtype=float).sum(axis=1)
-        self.squared_radius = squares.max()
-        self._points = np.column_stack([self.vectors, np.sqrt(self.squared_radius - squares)])
-        self._random = np.random.default_rng(0)
-        self.pages: list[Page] = []
-        self.root, _ = self._load(np.arange(len(ids)), router=0)
-
-    def _load(self, members: np.ndarray, router: int) -> tuple[int, float]:
-        """Build the subtree below a routing vector; returns its page and its covering radius."""
-        reach = np.linalg.norm(self._points[members] - self._points[router], axis=1)
-        if len(members) <= self._page_size:
-            page = Page(members, reach, np.zeros(len(members)), None)
-        else:
-            pivots, nearest = self._cluster(self._points[members])
-            below = [self._load(members[nearest == k], members[p]) for k, p in enumerate(pivots)]
-            children, radii = map(np.array, zip(*below, strict=True))
-            page = Page(members[pivots], reach[pivots], radii, children)
-        self.pages.append(page)
-        return len(self.pages) - 1, reach.max()
-
-    def _cluster(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sampled pivots and each point's nearest. Points that will not part are dealt out."""
-        n_pivots = min(self._page_size, len(points), 2 * len(points) // self._page_size + 1)
-        pivots = self._random.choice(len(points), n_pivots, replace=False)
-        nearest = (points @ points[pivots].T).argmax(axis=1)
-        if np.bincount(nearest).max() > 0.95 * len(points):
-            nearest = np.arange(len(points)) % n_pivots
-        nearest[pivots] = np.arange(n_pivots)
-        return pivots, nearest
+    children: np.ndarray
+
+    @property
+    def is_leaf(self) -> bool:
+        return self.children[0] == NO_CHILD
+
+
+class MTree(NamedTuple):
+    """Pages, each after its children and so the root last, and the sphere that they lie on."""
+
+    pages: list[Page]
+    squared_radius: float
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
+        """The same tree in whatever order the vectors come.
+
+        The squared length of every vector, and later of every query, must be below 2**63.
+        """
+        squares = np.square(vectors, dtype=float).sum(axis=1)
+        points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+        pages, random = [], np.random.default_rng(0)
+
+        def load(members: np.ndarray, router: int) -> tuple[int, float]:
+            """Build the subtree below a routing vector; returns its page and covering radius."""
+            reach = np.linalg.norm(points[members] - points[router], axis=1)
+            if len(members) <= page_size:
+                entries = np.arange(len(members))
+                children, radii = np.full(len(members), NO_CHILD), np.zeros(len(members))
+            else:
+                entries, nearest = _cluster(points[members], page_size, random)
+                below = [load(members[nearest == k], members[p]) for k, p in enumerate(entries)]
+                children, radii = map(np.array, zip(*below, strict=True))
+            held = members[entries]
+            pages.append(Page(ids[held], vectors[held], reach[entries], radii, children))
+            return len(pages) - 1, reach.max()
+
+        load(np.argsort(ids), router=ids.argmin())
+        return cls(pages, squares.max())
+
+    @property
+    def width(self) -> int:
+        return self.pages[0].vectors.shape[1]
+
+
+def _cluster(
+    points: np.ndarray, page_size: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled pivots and each point's nearest. Points that will not part are dealt out."""
+    n_pivots = min(page_size, len(points), 2 * len(points) // page_size + 1)
+    pivots = random.choice(len(points), n_pivots, replace=False)
+    nearest = (points @ points[pivots].T).argmax(axis=1)
+    if np.bincount(nearest).max() > 0.95 * len(points):
+        nearest = np.arange(len(points)) % n_pivots
+    nearest[pivots] = np.arange(n_pivots)
+    return pivots, nearest
 
 
 class BestFirstSearch:
@@ -81,10 +102,8 @@ class BestFirstSearch:
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, vector id and score of every result."""
-        everyone, root = np.arange(len(self._queue)), self._tree.root
-        self._queue[:, root] = 0
-        self._to_router[:, [root]] = self._distances(everyone, self._products(everyone, [0]))
-        n_opened = 1
+        everyone, n_opened = np.arange(len(self._queue)), 1
+        self._queue[:, -1] = 0
         while np.isfinite(self._queue).any():
             best = np.argpartition(self._queue, n_opened - 1, axis=1)[:, :n_opened]
             opened = np.zeros(self._queue.shape, bool)
@@ -100,7 +119,7 @@ class BestFirstSearch:
 
     def _products(self, visitors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         self.n_products += len(visitors) * len(vectors)
-        return (self._queries[visitors] @ self._tree.vectors[vectors].T).astype(np.int64)
+        return (self._queries[visitors] @ vectors.T).astype(np.int64)
 
     def _distances(self, visitors: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self._squares[visitors, None] - 2.0 * scores, 0))
@@ -112,8 +131,8 @@ class BestFirstSearch:
         wanted = gaps - page.covering_radii <= self._reach[visitors, None]
         visitors, entries = visitors[wanted.any(axis=1)], wanted.any(axis=0)
         scores = self._products(visitors, page.vectors[entries])
-        if page.children is None:
-            self._keep_best(visitors, scores, self._tree.ids[page.vectors[entries]])
+        if page.is_leaf:
+            self._keep_best(visitors, scores, page.ids[entries])
         else:
             cells = np.ix_(visitors, page.children[entries])
             self._to_router[cells] = self._distances(visitors, scores)

@@ -1,8 +1,9 @@
-"""Exact top-k search by inner product, with one M-tree per shard of the vectors.
+"""Exact top-k search by inner product, in a table of M-tree pages.
 
 Vectors are dealt into shards and queries into blocks by the hashes of their ids, so equal vectors
-cause no skew and no task grows with the table. A task builds a shard's tree and searches it for one
-block of queries. Nothing is broadcast, and only `k` rows per query and shard reach the final merge.
+cause no skew and no task grows with the table. Each shard's tree is built once and stored. A task
+then searches one tree for one block of queries. Nothing is broadcast, and only `k` rows per query
+and shard reach the final merge.
 """
 
 from math import ceil
@@ -13,8 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.arrays import ranges, run_heads
 from spendlake.llm.corpus import Corpus
-from spendlake.llm.mtree import BestFirstSearch, MTree
+from spendlake.llm.mtree import NO_CHILD, BestFirstSearch, MTree, Page
+from spendlake.sources.scratch import store
+
+# One row per entry of a page. Entries of leaves have no `child`.
+INDEX_SCHEMA = """shard int, squared_radius double, page long, slot long, vec_id long,
+    vector array<long>, parent_distance double, covering_radius double, child long"""
 
 # Two vectors whose squared lengths are below this have a product that fits 64 bits.
 _GREATEST_SQUARE = 9e18
@@ -33,67 +40,111 @@ def quantized(embedding: Column | str, scale: int = 256) -> Column:
     return F.when(square < _GREATEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
 
 
-def _matrix(vectors: pa.ChunkedArray, n_columns: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), n_columns), np.int64)
-    filled = np.arange(n_columns) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors cut or padded to a tree's width. What is cut off would only meet zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), max(lengths.max(), width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
+
+
+def _index_shard(shard: pa.Table, page_size: int) -> pa.Table:
+    width = pc.max(pc.list_value_length(shard["vector"])).as_py()
+    tree = MTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), page_size)
+    sizes = np.array([len(page.ids) for page in tree.pages])
+    ids, vectors, parent_distances, radii, children = map(np.concatenate, zip(*tree.pages))
+    borders = np.arange(len(ids) + 1, dtype=np.int32) * width
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(ids)),
+            "squared_radius": np.full(len(ids), tree.squared_radius),
+            "page": np.repeat(np.arange(len(sizes)), sizes),
+            "slot": ranges(np.zeros_like(sizes), sizes),
+            "vec_id": ids,
+            "vector": pa.ListArray.from_arrays(borders, vectors.ravel()),
+            "parent_distance": parent_distances,
+            "covering_radius": radii,
+            "child": pa.array(children, mask=children == NO_CHILD),
+        }
+    )
+
+
+def _tree_of(entries: pa.Table) -> MTree:
+    entries = entries.sort_by([("page", "ascending"), ("slot", "ascending")])
+    fields = (
+        entries["vec_id"].to_numpy(),
+        _matrix(entries["vector"], len(entries["vector"][0])),
+        entries["parent_distance"].to_numpy(),
+        entries["covering_radius"].to_numpy(),
+        entries["child"].fill_null(NO_CHILD).to_numpy(),
+    )
+    borders = np.flatnonzero(run_heads(entries["page"].to_numpy()))[1:]
+    pages = map(Page, *(np.split(field, borders) for field in fields))
+    return MTree(list(pages), entries["squared_radius"][0].as_py())
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int, page_size: int) -> pa.Table:
+def _search_tree(pages: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
-    if len(shard) and len(queries):
-        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (shard, queries))
-        tree = MTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), page_size)
+    if len(pages):
+        tree = _tree_of(pages)
         for begin in range(0, len(queries), _QUERIES_IN_STEP):
             some = queries.slice(begin, _QUERIES_IN_STEP)
-            ids, vectors = some["vec_id"].to_numpy(), _matrix(some["vector"], width)
+            ids, vectors = some["vec_id"].to_numpy(), _matrix(some["vector"], tree.width)
             found.append(BestFirstSearch(tree, ids, vectors, k).run())
     return pa.table(list(np.hstack(found)), _FOUND)
 
 
-def _usable(rows: DataFrame) -> Corpus:
+def _dealt(rows: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
+    """The usable vectors, each with the number of its `part`, and how many parts there are."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return Corpus.of(rows.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id", "vector")
+    usable = Corpus.of(rows.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id", "vector")
+    n_parts = max(ceil(usable.n_rows / rows_per_part), 1)
+    return usable.rows.withColumn(part, F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")), n_parts
+
 
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
-def _dealt(side: Corpus, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    return side.rows.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id"), n_own).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
+
+def build_index(vectors: DataFrame, shard_rows: int = 16_384, page_size: int = 128) -> DataFrame:
+    """The pages of the trees over all vectors: a plain table, to be stored and searched often.
+
+    The rows have a `vec_id` and an integer `vector`, as `quantized` makes them; other columns are
+    not looked at. Null vectors and those with a null component take no part. Null and repeated ids
+    follow the rule of `spendlake.llm.corpus`. No rows give no pages. `shard_rows` bounds a task's
+    memory; it and `page_size` change no result of a search.
+    """
+    if shard_rows < 1 or page_size < 2:
+        raise ValueError("A shard must hold at least one vector, and a page two entries")
+    shards, _ = _dealt(vectors, "shard", shard_rows)
+    return shards.groupBy("shard").applyInArrow(
+        lambda shard: _index_shard(shard, page_size), INDEX_SCHEMA
     )
 
 
-def top_k(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 5,
-    *,
-    shard_rows: int = 16_384,
-    block_rows: int = 16_384,
-    page_size: int = 128,
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 16_384
 ) -> DataFrame:
     """Each query's `k` greatest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have a `vec_id` and an integer `vector`, as `quantized` makes them; other columns
-    are not looked at. A vector with the query's own id is no candidate, ties go to the smaller id,
-    and a query with fewer candidates gets them all. Null vectors and those with a null component
-    take no part, and a shorter vector counts as padded with zeros. Null and repeated ids follow
-    the rule of `spendlake.llm.corpus`. No rows give no rows.
-
-    `shard_rows` and `block_rows` bound a task's memory; they and `page_size` change no result.
+    `index` is a stored result of `build_index`, whose rules hold for the queries too. A vector with
+    the query's own id is no candidate, ties go to the smaller id, and a query with fewer candidates
+    gets them all. A shorter vector counts as padded with zeros. No pages or no queries give no
+    rows. `block_rows` bounds a task's memory and changes no result.
     """
-    if min(k, shard_rows, block_rows) < 1 or page_size < 2:
-        raise ValueError("Sizes must be positive, and a page must hold at least two entries")
-    indexed, asked = _usable(vectors), _usable(queries)
-    n_shards = max(ceil(indexed.n_rows / shard_rows), 1)
-    n_blocks = max(ceil(asked.n_rows / block_rows), 1)
-    shards = _dealt(indexed, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
-    blocks = _dealt(asked, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    found = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, page_size),
-        "query_id long, vec_id long, score long",
+    if min(k, block_rows) < 1:
+        raise ValueError("A search needs at least one result per query and one query per block")
+    blocks, n_blocks = _dealt(queries, "block", block_rows)
+    (n_shards,) = index.agg(F.zeroifnull(F.max("shard")) + 1).first()
+    trees = index.withColumn("block", _each_of(n_blocks)).groupBy("shard", "block")
+    asked = blocks.withColumn("shard", _each_of(n_shards)).groupBy("shard", "block")
+    found = trees.cogroup(asked).applyInArrow(
+        lambda pages, block: _search_tree(pages, block, k), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """`search_index` on an index of the vectors that is built in the shared folder."""
+    return search_index(store(build_index(vectors), "vector-index"), queries, k)

@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlake.llm.mtree import BestFirstSearch, MTree
-from spendlake.llm.search import quantized, top_k
+from spendlake.llm.search import build_index, quantized, search_index
+from spendlake.sources.scratch import store
 
 
 def best(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
@@ -20,11 +21,16 @@ def best(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
     ]
 
 
-def search(spark, rows, **options):
+def integer_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
     vectors = table.select("vec_id", quantized("embedding").alias("vector"))
-    vectors = vectors.selectExpr("*", "0 shard")
-    return sorted(top_k(vectors, vectors.where("vec_id % 5 = 0"), **options).collect())
+    return vectors.selectExpr("*", "0 shard", "0 block")
+
+
+def search(spark, rows, block_rows=100, **options):
+    vectors = integer_vectors(spark, rows)
+    index = store(build_index(vectors, **options), "index")
+    return sorted(search_index(index, vectors.where("vec_id % 5 = 0"), 5, block_rows).collect())
 
 
 @settings(deadline=None)
@@ -35,7 +41,7 @@ def search(spark, rows, **options):
 )
 def test_the_tree_is_exact_among_ties_and_huge_products(points, scale, page_size):
     ids, vectors = np.arange(len(points)), np.array(points) * scale + (scale > 1)
-    found = BestFirstSearch(MTree(ids, vectors, page_size), ids, vectors, 3).run()
+    found = BestFirstSearch(MTree.build(ids, vectors, page_size), ids, vectors, 3).run()
     expected = best(dict(enumerate(vectors.tolist())), ids, 3)
     assert list(zip(*found)) == [(query, key, score) for query, _, key, score in expected]
 
@@ -46,7 +52,7 @@ def test_the_bounds_spare_most_products_on_clustered_vectors():
     points += rng.normal(0, 0.05, (8000, 16))
     vectors = (256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.int64)
     ids = np.arange(8000)
-    walk = BestFirstSearch(MTree(ids, vectors, 64), ids[:50], vectors[:50], 5)
+    walk = BestFirstSearch(MTree.build(ids, vectors, 64), ids[:50], vectors[:50], 5)
     _, found, _ = walk.run()
     scores = vectors[:50] @ vectors.T - 10**9 * np.eye(50, 8000, dtype=np.int64)
     assert found.tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
@@ -67,3 +73,26 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
 def test_few_and_no_candidates(spark):
     assert search(spark, [(0, [1.0]), (1, [-1.0])]) == [(0, 1, 1, -65536)]
     assert search(spark, []) == []
+
+
+def test_a_tree_does_not_depend_on_the_order_of_its_vectors():
+    rng = np.random.default_rng(10)
+    ids, vectors, order = np.arange(300), rng.integers(-9, 9, (300, 4)), rng.permutation(300)
+    one, other = MTree.build(ids, vectors, 8), MTree.build(ids[order], vectors[order], 8)
+    np.testing.assert_equal(one, other)
+
+
+def test_a_stored_index_holds_each_vector_once_and_serves_queries_of_any_width(spark):
+    rows = [(key, [key / 256, 1.0]) for key in range(40)]
+    index = store(build_index(integer_vectors(spark, rows), 20, 4), "index")
+    assert sorted(row.vec_id for row in index.collect() if row.child is None) == list(range(40))
+    queries = integer_vectors(spark, [(100, [1.0, 0.0, 7.0]), (101, [-1.0]), (102, [])])
+    assert sorted(search_index(index, queries, k=1).collect()) == [
+        (100, 1, 39, 39 * 256),
+        (101, 1, 0, 0),
+        (102, 1, 0, 0),
+    ]
+
+
+def test_vectors_without_components_tie_at_zero(spark):
+    assert search(spark, [(0, []), (2, []), (1, [])]) == [(0, 1, 1, 0), (0, 2, 2, 0)]
