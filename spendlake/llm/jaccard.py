@@ -25,7 +25,7 @@ from spendlake.llm.corpus import Corpus, let
 from spendlake.llm.incidence import shared_shingles
 from spendlake.llm.tiles import spanning_links, tile_links
 from spendlake.operators.components import connected_components
-from spendlake.operators.joins import join_lookup
+from spendlake.operators.joins import Lookup, join_lookup
 from spendlake.sources.scratch import store
 
 _SHINGLES_PER_ROW = 1_000
@@ -44,6 +44,22 @@ class SimilarPairs:
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Each `doc_id` with its `class_id` and `n_links`, the documents that it is linked with.
+
+        The counts come from the sizes of classes, so no group of copies is expanded into pairs.
+        """
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("size"))
+        sizes = Lookup.of(sizes.where("size > 1"), ["class_id"])
+        size = F.ifnull("size", F.lit(1))
+        ends = self.links.selectExpr("stack(2, a, b, b, a) AS (class_id, partner)")
+        across = sizes.join_to(store(ends, "link-ends")).groupBy("partner").agg(F.sum(size))
+        members = sizes.join_to(self.members)
+        n_twins = F.when(F.col("twins_link"), size - 1).otherwise(0)
+        return join_lookup(members, across.toDF("class_id", "n_others"), ["class_id"]).select(
+            "doc_id", "class_id", (n_twins + F.zeroifnull("n_others")).alias("n_links")
+        )
+
 
 @dataclass(frozen=True)
 class JaccardJoin:

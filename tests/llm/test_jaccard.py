@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -77,6 +77,10 @@ def test_pairs_of_classes_expand_to_exactly_all_links(spark):
     expected = all_links({key: shingles(text, 3) for key, text in texts.items()}, threshold)
     assert sorted(tuple(sorted((a.doc_id, b.doc_id))) for a, b in found) == sorted(expected)
 
+    n_links = Counter(key for link in expected for key in link)
+    counted = pairs.link_counts().select("doc_id", "n_links").collect()
+    assert sorted(counted) == sorted((key, n_links[key]) for key in texts)
+
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "same text"), (1, "Same  text"), (1, "Same  text"), (None, "x"), (4, ""), (5, "")]
