@@ -14,7 +14,7 @@ from spendlake.llm.lines import remove_repeated_lines
 from spendlake.llm.memory import use_small_batches
 from spendlake.llm.packing import Limits, pack_texts, sequences
 from spendlake.llm.pii import KEY_VARIABLE, Pseudonymizer
-from spendlake.llm.search import quantized, top_k
+from spendlake.llm.search import build_index, quantized, search_index, top_k
 from spendlake.llm.substrings import remove_repeated_passages
 from spendlake.llm.tokens import Vocabulary
 from spendlake.llm.toxicity import ToxicityLearner
@@ -26,11 +26,20 @@ def _table(beside: DataFrame, path: str) -> DataFrame:
     return beside.sparkSession.read.parquet(path)
 
 
+def _vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", quantized("embedding"))
+
+
 def near_dedup(rows: DataFrame, args: Namespace) -> DataFrame:
     """Keep one document of each group of near copies."""
     return JaccardJoin(args.width, args.threshold).deduplicate(rows)
 
 
+def near_links(rows: DataFrame, args: Namespace) -> DataFrame:
+    """Count the near copies of each document."""
+    return JaccardJoin(args.width, args.threshold).pairs(rows).link_counts()
+
+
 def passage_dedup(rows: DataFrame, args: Namespace) -> DataFrame:
     """Remove the passages that an earlier document holds."""
     return remove_repeated_passages(rows, args.width)
@@ -68,10 +77,17 @@ def chats(rows: DataFrame, args: Namespace) -> DataFrame:
     return TranscriptModel.fit(_table(rows, args.labelled)).format_chats(rows)
 
 
+def index(rows: DataFrame, args: Namespace) -> DataFrame:
+    """Build the M-trees of a table of embeddings, for later searches with --indexed."""
+    return build_index(_vectors(rows))
+
+
 def search(rows: DataFrame, args: Namespace) -> DataFrame:
     """Find each query's embeddings of the greatest inner product."""
-    sides = (rows, _table(rows, args.queries))
-    return top_k(*(side.withColumn("vector", quantized("embedding")) for side in sides), args.k)
+    queries = _vectors(_table(rows, args.queries))
+    if args.indexed:
+        return search_index(rows, queries, args.k)
+    return top_k(_vectors(rows), queries, args.k)
 
 
 def pack(rows: DataFrame, args: Namespace) -> DataFrame:
@@ -98,6 +114,7 @@ def _parser() -> ArgumentParser:
         return command
 
     add(near_dedup, width=5, threshold=Fraction(4, 5))
+    add(near_links, width=5, threshold=Fraction(4, 5))
     add(passage_dedup, width=13)
     add(line_dedup, width=3)
     add(decontaminate, "benchmark", width=13).add_argument("--spans", action="store_true")
@@ -105,7 +122,9 @@ def _parser() -> ArgumentParser:
     add(pseudonymize)
     add(licenses)
     add(chats, "labelled")
-    add(search, "queries", k=5)
+    add(index)
+    searching = add(search, "queries", k=5)
+    searching.add_argument("--indexed", action="store_true", help="the input is a stored index")
     packing = add(pack, "vocabulary", end_id=1, tokens=2048, segments=128)
     packing.add_argument("--loss-tokens", type=int, help="default: as many as tokens")
     packing.add_argument("--max-padding", type=int, help="cut examples to fill longer gaps")

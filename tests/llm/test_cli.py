@@ -13,6 +13,7 @@ TEXT = "User: write to jo@example.org\nAssistant: no\nAll rights reserved"
 OPENINGS = [{"line": 0, "role": "user"}, {"line": 1, "role": "assistant"}]
 COMMANDS = {
     "near-dedup --threshold 0.9": ("doc_id", [0]),
+    "near-links": ("n_links", [1, 1]),
     "passage-dedup --width 4": ("n_removed", [0, 9]),
     "line-dedup": ("n_lines_removed", [0, 3]),
     "decontaminate {table} --spans": ("text", ["", ""]),
@@ -37,3 +38,11 @@ def test_a_command_writes_its_result(spark, tmp_path, monkeypatch, command):
     main([name, table, output, *options])
     column, expected = COMMANDS[command]
     assert sorted(pq.read_table(output)[column].to_pylist()) == expected
+
+
+def test_a_stored_index_is_searched_by_a_later_command(spark, tmp_path):
+    table, index, output = (str(tmp_path / name) for name in ("table.parquet", "index", "output"))
+    pq.write_table(pa.table({"vec_id": [0, 1, 2], "embedding": [[1.0], [2.0], [3.0]]}), table)
+    main(["index", table, index])
+    main(["search", index, output, table, "--indexed", "--k", "1"])
+    assert pq.read_table(output).sort_by("query_id")["vec_id"].to_pylist() == [2, 2, 1]
