@@ -1,17 +1,19 @@
 """Serving a whole log of requests.
 
 Spark plans SQL in the application's own process, so that is where statements are submitted:
-each distinct one once, a bounded number at a time. The requests and the results' rows stay on
-the executors, and the outcomes are joined back to the requests there.
+each distinct one once, a bounded number at a time. Of those that differ only in layout or aliases,
+one runs for all. The requests and the results' rows stay on the executors, and the outcomes are
+joined back to the requests there.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,31 +45,59 @@ _OUTCOME_COLUMNS = "statement string, status string, problem string"
 _ROWS_PER_PART = 1 << 33
 
 
-def _statements(log: DataFrame) -> DataFrame:
-    return log.select(statement_of("parameters").alias("statement")).distinct()
+class _Plan:
+    """A key under which queries are equal if Spark reads them as the same computation."""
+
+    def __init__(self, query: AllowedQuery):
+        self._query, self._hash = query, query.result.semanticHash()
+
+    def __hash__(self) -> int:
+        return self._hash
+
+    def __eq__(self, other: "_Plan") -> bool:
+        ours, theirs = self._query, other._query
+        same_rule = ours.has_own_limit == theirs.has_own_limit
+        return same_rule and ours.result.sameSemantics(theirs.result)
+
+
+def attempt_all(
+    desk: QuestionDesk, statements: Sequence[str], use: Callable[[AllowedQuery], object]
+) -> dict[str, Outcome]:
+    """How each distinct statement ends. All are checked, but only the first of each plan is run."""
+    runners: dict[_Plan, str] = {}
+    run_by: dict[str, str] = {}
+    lock = Lock()
+
+    def attempt(statement: str) -> Outcome:
+        def use_if_first(query: AllowedQuery) -> object:
+            plan = _Plan(query)
+            with lock:
+                run_by[statement] = runners.setdefault(plan, statement)
+            return use(query) if run_by[statement] == statement else None
+
+        outcome = desk.attempt(statement, use_if_first)
+        if outcome.status == TIMED_OUT:
+            _log.warning("%s: %.200s", outcome.problem, statement)
+        return outcome
+
+    ended = map_concurrently(desk.spark, attempt, statements, desk.workers)
+    outcomes = dict(zip(statements, ended, strict=True))
+    return {statement: outcomes[run_by.get(statement, statement)] for statement in statements}
 
 
 def _outcomes(
-    desk: QuestionDesk,
-    statements: DataFrame,
-    use: Callable[[AllowedQuery, Row], object],
-    value_type: str,
+    desk: QuestionDesk, log: DataFrame, use: Callable[[AllowedQuery], object], value_type: str
 ) -> DataFrame:
-    """Attempt each `statement`, several side by side, and store `status`, `problem` and `value`."""
+    """Attempt each `statement` of the log, and store its `status`, `problem` and `value`."""
     spark, folder = desk.spark, scratch_folder(desk.spark, "outcomes")
     schema = StructType.fromDDL(f"{_OUTCOME_COLUMNS}, value {value_type}")
-
-    def attempt(row: Row) -> Outcome:
-        outcome = desk.attempt(row.statement, lambda query: use(query, row))
-        if outcome.status == TIMED_OUT:
-            _log.warning("%s: %.200s", outcome.problem, row.statement)
-        return outcome
+    statements = log.select(statement_of("parameters").alias("statement")).distinct().dropna()
 
     desk.guard.refresh()
     paths = []
-    for rows in batched(statements.dropna().toLocalIterator(), STATEMENTS_AT_A_TIME):
-        outcomes = zip(rows, map_concurrently(spark, attempt, rows, desk.workers), strict=True)
-        records = [{"statement": row.statement, **outcome._asdict()} for row, outcome in outcomes]
+    for rows in batched(statements.toLocalIterator(), STATEMENTS_AT_A_TIME):
+        outcomes = attempt_all(desk, [row.statement for row in rows], use)
+        records = [{"statement": text, **outcome._asdict()} for text, outcome in outcomes.items()]
         paths.append(f"{folder}/{len(paths)}")
         table = pa.Table.from_pylist(records, to_arrow_schema(schema))
         parquet_writer(spark.createDataFrame(table, schema).coalesce(1)).save(paths[-1])
@@ -81,7 +111,7 @@ def _count_rows(result: DataFrame) -> int:
 
 def verdicts(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     """Per request, whether its statement is 'allowed', 'refused' or 'missing'. None is run."""
-    checked = _outcomes(desk, _statements(log), lambda query, row: None, "string")
+    checked = _outcomes(desk, log, lambda query: None, "string")
     return join_lookup(distinct_requests(log), checked, ["statement"]).selectExpr(
         "request_id",
         "statement",
@@ -92,7 +122,7 @@ def verdicts(desk: QuestionDesk, log: DataFrame) -> DataFrame:
 
 def answers(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     """Per request, the reply: its statement's first row, that there is none, or an error."""
-    outcomes = _outcomes(desk, _statements(log), lambda query, row: first_row_text(query), "string")
+    outcomes = _outcomes(desk, log, first_row_text, "string")
     answer = F.struct(*reply(F.col("value"), F.col("problem"))).alias("reply")
     unanswerable = F.struct(*reply(F.lit(""), F.lit(NO_STATEMENT)))
     return (
@@ -109,11 +139,11 @@ def delivered_rows(desk: QuestionDesk, log: DataFrame, limit: int = DEFAULT_LIMI
     who else sends it. One that is ended at the time limit is logged and gives no row.
     """
 
-    def deliver(query: AllowedQuery, row: Row) -> tuple[bool, int]:
+    def deliver(query: AllowedQuery) -> tuple[bool, int]:
         return query.has_own_limit, _count_rows(query.result)
 
     wants_all = asks_for_all("input_text")
-    outcomes = _outcomes(desk, _statements(log), deliver, "struct<own: boolean, n_rows: bigint>")
+    outcomes = _outcomes(desk, log, deliver, "struct<own: boolean, n_rows: bigint>")
     served = outcomes.where(F.col("status") == COMPLETED).select("statement", "value.*")
     requests = distinct_requests(log, wants_all.alias("wants_all"))
     return join_lookup(requests, served, ["statement"], "inner").selectExpr(
@@ -130,10 +160,10 @@ def run_report(desk: QuestionDesk, log: DataFrame) -> DataFrame:
     'missing' with a `detail`.
     """
 
-    def run_in_full(query: AllowedQuery, row: Row) -> int:
+    def run_in_full(query: AllowedQuery) -> int:
         return _count_rows(query.result)
 
-    outcomes = _outcomes(desk, _statements(log), run_in_full, "bigint")
+    outcomes = _outcomes(desk, log, run_in_full, "bigint")
     return join_lookup(distinct_requests(log), outcomes, ["statement"]).select(
         "request_id",
         "statement",
@@ -150,13 +180,13 @@ def export_results(desk: QuestionDesk, log: DataFrame, folder: str) -> DataFrame
     are written, and shifted by the sizes of the partitions before it when they are read.
     """
 
-    def store(query: AllowedQuery, row: Row) -> str:
+    def store(query: AllowedQuery) -> str:
         result_id = f"r{uuid4().hex}"
         numbered = row_texts(query.result).withColumn("row_id", F.monotonically_increasing_id())
         parquet_writer(numbered).save(f"{folder}/rows/result_id={result_id}")
         return result_id
 
-    outcomes = _outcomes(desk, _statements(log), store, "string")
+    outcomes = _outcomes(desk, log, store, "string")
     index = outcomes.withColumnRenamed("value", "result_id")
     parquet_writer(index).mode("append").save(f"{folder}/statements")
 

@@ -15,7 +15,7 @@ from spendlake.operators.silver import to_silver
 from spendlake.queries import requests
 from spendlake.queries.sql_checks import sql_for
 from spendlake.service import serving
-from spendlake.service.desk import QuestionDesk
+from spendlake.service.desk import QuestionDesk, first_row_text
 from spendlake.session import session_settings
 from spendlake.sources.export import REQUESTS
 from tests.compare import connect, fetch, values
@@ -183,3 +183,23 @@ def test_a_failure_beyond_the_cap_counts_whoever_else_asks(spark, desk_on, awkwa
     statement = f"SELECT 1 / (x - 500) FROM ({numbered}) t"
     calls = [request(number, statement, input_text=text) for number, text in enumerate(questions)]
     assert serving.delivered_rows(desk_on(awkward), frame(spark, calls, REQUESTS)).isEmpty()
+
+
+def test_statements_of_one_plan_share_a_run_and_others_do_not(desk_on, awkward):
+    alike = [
+        "SELECT COUNT(*) FROM ft_gastos WHERE mes = 1",
+        "select count(*) AS n\nfrom ft_gastos f /* January */ where f.mes = 1;",
+    ]
+    failing = ["SELECT 1 / 0", "select 1/0 AS x"]
+    others = ["SELECT COUNT(*) FROM ft_gastos WHERE mes = 2", "SELECT 1.0", "SELECT 1.00"]
+    runs = []
+
+    def run(query):
+        runs.append(query)
+        return first_row_text(query)
+
+    outcomes = serving.attempt_all(desk_on(awkward), [*alike, *failing, *others, "DROP"], run)
+    assert len(runs) == 2 + len(others)
+    for statement, outcome in outcomes.items():
+        alone = desk_on(awkward).attempt(statement, first_row_text)
+        assert (outcome.status, outcome.value) == (alone.status, alone.value)
