@@ -1,11 +1,12 @@
-"""Respelling the few forms of standard SQL that Spark lacks.
+"""Respelling the few forms of standard SQL that Spark lacks, and sorting nulls last.
 
 Literals, quoted names and comments are set aside first, so that nothing in them is taken for SQL.
 The guard checks the respelled text, and so relies on nothing that happens here.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 _LONGEST_RESPELLING = 1 << 20
 
@@ -27,6 +28,10 @@ _SPELLINGS = {
 _QUANTIFIED = re.compile(r"(?i)(<>|!=|<=|>=|=|<|>)\s*(ALL|ANY|SOME)\s*(?=\()")
 _BEFORE_OPERAND = set("( , SELECT DISTINCT WHERE HAVING ON BY AND OR NOT WHEN THEN ELSE".split())
 _NESTING = {"(": 1, "CASE": 1, ")": -1, "END": -1}
+_AROUND_SORT_KEYS = re.compile(
+    r"(?i)(?P<nulls>\bNULLS\s+(?:FIRST|LAST)\s*)?(?P<border>[(),;]|\|>|\Z"
+    r"|(?<![\w.])(?:LIMIT|OFFSET|WINDOW|ROWS|RANGE)\b(?=\s*+(?!(?:ASC|DESC|NULLS|LIMIT)\b)[\w(]))"
+)
 
 
 def _tokens(text: str, start: int, end: int) -> Iterable[re.Match]:
@@ -93,6 +98,26 @@ def _without_computed_values(text: str) -> str:
     return text
 
 
+def _open_sort_keys(text: str) -> Iterator[int]:
+    """The end of each key of an ORDER BY that does not say where its nulls go."""
+    for order in re.finditer(r"(?i)\bORDER\s+BY\b", text):
+        depth = 0
+        for found in _AROUND_SORT_KEYS.finditer(text, order.end()):
+            border = found["border"]
+            if depth == 0 and border != "(":
+                if not found["nulls"]:
+                    yield found.start()
+                if border != ",":
+                    break
+            depth += (border == "(") - (border == ")")
+
+
+def _with_nulls_last(text: str) -> str:
+    """Spark's ascending order begins with nulls, which would make them the reply's first row."""
+    cuts = [0, *sorted(_open_sort_keys(text)), len(text)]
+    return " NULLS LAST ".join(text[start:end] for start, end in pairwise(cuts))
+
+
 def to_spark_sql(statement: str) -> str:
     """The statement with the same meaning in Spark's dialect."""
     set_aside: list[str] = []
@@ -108,5 +133,5 @@ def to_spark_sql(statement: str) -> str:
         set_aside[number] = set_aside[number].replace("\\", "\\\\")
     for pattern, spelling in _SPELLINGS.items():
         text = re.sub(rf"(?i)\b{pattern}\b", spelling, text)
-    text = _without_quantifiers(_without_computed_values(text))
+    text = _without_quantifiers(_without_computed_values(_with_nulls_last(text)))
     return re.sub(r"\0(\d+)\0", lambda found: set_aside[int(found[1])], text)

@@ -23,6 +23,17 @@ STATEMENTS = [
     f"SELECT m FROM (VALUES (1), (3)) t (m) WHERE 2 > ALL (SELECT n FROM {NUMBERS} WHERE n = m)",
     "SELECT a, b FROM (VALUES (abs(-1), 'x'), (2, upper('y'))) AS t (a, b) ORDER BY a",
 ]
+ORDERS = [
+    f"SELECT n FROM {NUMBERS} ORDER BY n",
+    f"SELECT n FROM {NUMBERS} ORDER BY nullif(n % 2, 0) asc, n DESC NULLS FIRST; -- end",
+    f"SELECT n FROM {NUMBERS} order by n nulls first limit 2",
+    f"SELECT n FROM {NUMBERS} ORDER BY 1 OFFSET 1 ROW FETCH FIRST ROW ONLY",
+    f'SELECT n AS "range" FROM {NUMBERS} ORDER BY range ASC LIMIT 1',
+    f"SELECT (SELECT n FROM {NUMBERS} ORDER BY n LIMIT 1), 'ORDER BY a, b'",
+    "SELECT n, SUM(n) OVER (ORDER BY n ROWS 1 PRECEDING), RANK() OVER (ORDER BY -n) AS place "
+    f"FROM {NUMBERS} ORDER BY place",
+    f"SELECT PERCENTILE_CONT(0.5) WITHIN GROUP (ORDER BY n) FROM {NUMBERS}",
+]
 
 
 @pytest.fixture
@@ -35,6 +46,11 @@ def test_a_standard_form_gives_the_standard_result(run, statement):
     assert run(statement) == duckdb.sql(statement).fetchall()
 
 
+@pytest.mark.parametrize("statement", ORDERS)
+def test_nulls_come_last_unless_the_statement_places_them(run, statement):
+    assert run(statement) == duckdb.sql(statement).fetchall()
+
+
 @pytest.mark.parametrize("condition", SUBQUERIES)
 def test_any_and_all_follow_three_valued_logic(run, condition):
     subquery = f"(SELECT n FROM {NUMBERS} WHERE {condition})"
