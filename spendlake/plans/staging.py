@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,19 +172,30 @@ def extract_to_bronze(
     """Copy all of staging, unchanged, into the bronze folder of the run's local day.
 
     Earlier extracts stay untouched; with `replace_day`, one from the same day gives way to this
-    one. A retry with the same run time adds nothing. If a day's first extract was stopped, its
-    retry replaces whatever that left behind.
+    one. A retry with the same run time adds nothing, wherever the run was stopped: a day's first
+    extract replaces what it left behind, and a later one is written aside and then moved in.
     """
     spark, day = staging.sparkSession, local_day(run_time)
     run = f"{as_utc(run_time):%Y%m%dT%H%M%S.%f}"
-    journal = Folder(spark, f"{bronze_folder}/_runs")
-    is_finished, is_first = ((journal / f"{run}.{step}").exists() for step in ("finished", "first"))
+    journal, target = (Folder(spark, bronze_folder) / name for name in ("_runs", day_folder(day)))
+    is_first, is_written, is_finished = (
+        (journal / f"{run}.{step}").exists() for step in ("first", "written", "finished")
+    )
     if is_finished and not replace_day:
         log.info("The extract of %s is already in bronze", run_time)
         return
-    if not is_first and Folder(spark, f"{bronze_folder}/{day_folder(day)}").is_empty():
-        journal.publish_note(f"{run}.first", "")
+
     extract = staging.withColumn(EXTRACT_DATE, F.lit(day.isoformat()).cast("date"))
-    write_extracts(extract, bronze_folder, replace_day or is_first)
+    if replace_day or is_first:
+        write_extracts(extract, bronze_folder, replace_days=True)
+    elif target.is_empty():
+        journal.publish_note(f"{run}.first", "")
+        write_extracts(extract, bronze_folder)
+    else:
+        if not is_written:
+            draft = f"{run}-{uuid4().hex}"
+            write_extracts(extract, f"{journal.path}/{draft}")
+            journal.publish_note(f"{run}.written", draft)
+        (journal / journal.read_note(f"{run}.written") / day_folder(day)).move_files_into(target)
     if not is_finished:
         journal.publish_note(f"{run}.finished", "")

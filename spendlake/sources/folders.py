@@ -64,6 +64,17 @@ class Folder:
             *(False, False, self.spark._jsc.hadoopConfiguration()),
         )
 
+    def _try_rename(self, target: "Folder") -> bool:
+        is_free = not target.exists()
+        return is_free and self._file_system.rename(self._hadoop_path, target._hadoop_path)
+
+    def move_files_into(self, target: "Folder") -> None:
+        """Move the visible files into an existing folder. After a stop, this moves the rest."""
+        for name in self.names():
+            file, place = self / name, target / name
+            if not file._try_rename(place):
+                raise OSError(f"{file.path} cannot be moved to {place.path}")
+
     def read_note(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -79,5 +90,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+        if not draft._try_rename(target):
             raise FileExistsError(f"{target.path} was written by another job in the meantime")

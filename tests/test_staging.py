@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlake.plans.staging import Layout, extract_to_bronze, load_folder, load_history
-from spendlake.sources.bronze import read_day, write_extracts
+from spendlake.sources.bronze import read_all_days, read_day, write_extracts
+from spendlake.sources.folders import Folder
 from spendlake.sources.tables import VersionedTable
 from tests.compare import bag, files_in, values
 from tests.exports import HEADER, NOON, drop_folder
@@ -109,6 +110,29 @@ def test_a_retried_extract_adds_nothing_even_if_its_end_was_not_noted(spark, lak
         assert values(read_day(spark, lake.bronze, NOON.date()), "id") == [0, 1]
 
 
+@pytest.mark.parametrize("n_renames", range(4))
+def test_a_later_extract_of_a_day_is_added_once_wherever_it_stops(
+    spark, lake, monkeypatch, n_renames
+):
+    """It publishes a note, its two files and another note, each by a rename."""
+    rename, renamed = Folder._try_rename, []
+
+    def rename_or_stop(source, target):
+        if len(renamed) == n_renames:
+            raise InterruptedError
+        renamed.append(target)
+        return rename(source, target)
+
+    later = spark.range(1, 3, numPartitions=2), lake.bronze, NOON + timedelta(hours=1)
+    extract_to_bronze(spark.range(1), lake.bronze, NOON)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "_try_rename", rename_or_stop)
+        extract_to_bronze(*later)
+    extract_to_bronze(*later)
+    assert values(read_day(spark, lake.bronze, NOON.date()), "id") == [0, 1, 2]
+    assert read_all_days(spark, lake.bronze).count() == 3
+
+
 def test_only_a_missing_day_is_tolerated(spark, lake):
     damaged = Path(lake.bronze, "year=2026/month=01/day=15")
     damaged.mkdir(parents=True)
