@@ -37,11 +37,17 @@ GENDERED_ENDING = r"(?<=..)(?:ова?|ева?|ина?|ский|ская|ος|ο
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
 _KEY = r"[\w+/\-]"
 
 # Where two kinds match at one place, the first listed wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]{0,255}+@(?:[\p{L}\p{N}\-]{1,63}\.){1,8}\p{L}{2,24}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    "ipv6_address": (
+        r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+        rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+    ),
     "card": r"\d{4}(?:[ \-]?\d{4}){3}|3[47]\d\d[ \-]?\d{6}[ \-]?\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}|\d{3}\.\d{3}\.\d{3}-\d\d",
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -50,6 +56,7 @@ PATTERNS = {
         r"|\+\d(?:[ .\-]?\d){7,13}"
     ),
 }
+_NUMBERS = ("card", "national_id", "ip_address", "phone")
 _SECRET = (
     rf"(?={_KEY}{{12}})(?:{KEY_PREFIX}{_KEY}{{16}}"
     r"""|(?<=(?i:token|secret|password|key)["']? {0,3}[=:] {0,3}["']?))"""
@@ -83,8 +90,9 @@ class Detector:
         persons = F.array_join(F.regexp_extract_all(text, F.lit(person)), " ")
         names = F.array_join(F.array_distinct(F.split(persons, "[ -]")), "|")
         anyone = let(names, lambda n: F.when(n != "", F.concat_ws("|", n, F.upper(n))))
-        numbers = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-        fixed = rf"{PATTERNS['email']}|(?=[\d+(])(?:{numbers})|{_SECRET}"
+        numbers = "|".join(PATTERNS[kind] for kind in _NUMBERS)
+        others = "|".join(pattern for kind, pattern in PATTERNS.items() if kind not in _NUMBERS)
+        fixed = rf"{others}|(?=[\d+(])(?:{numbers})|{_SECRET}"
         return F.format_string(f"{_START}(?:%s){_END}", F.concat_ws("|", F.lit(fixed), anyone))
 
     def entity(self, mention: Column) -> Column:
@@ -102,6 +110,7 @@ class Detector:
                 F.when(kind == "secret", mention)
                 .when(kind == "phone", F.right(digits, F.lit(10)))
                 .when(kind.isin("card", "national_id"), digits)
+                .when(kind == "iban", F.replace(mention, F.lit(" ")))
                 .when(kind == "family_name", stem)
                 .otherwise(F.lower(mention))
             )

@@ -27,7 +27,7 @@ _ATTEMPTS_PER_PASS = 8
 
 @dataclass(frozen=True)
 class Pseudonymizer:
-    """Replaces names, e-mail and IP addresses, phone, card and national numbers, and secrets.
+    """Replaces names, e-mail and IP addresses, phone, card, bank and national numbers, and secrets.
 
     Given names keep their gender and script, family names their script and gendered ending, and
     numbers their layout. Different entities of a kind get different surrogates. None is a real

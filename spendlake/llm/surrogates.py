@@ -27,6 +27,7 @@ ALPHABETS = {
     r"\p{L}": "bcdfghklmnprstvz",
 }
 _HEX = "0123456789abcdef"
+_CPF_DIGITS = 11
 
 
 def keyed_digest(key: bytes, message: Column) -> Column:
@@ -75,7 +76,7 @@ def _scrambled(text: Column, seed: Column, alphabets: Mapping[str, str] = ALPHAB
     return F.array_join(F.transform(_characters(text), replaced), "")
 
 
-def _with_check_digit(digits: Column) -> Column:
+def _valid_card(digits: Column) -> Column:
     """The number with its last digit set so that it passes Luhn's test."""
     body = F.left(digits, F.length(digits) - 1)
     weighted = F.transform(_characters(F.reverse(body)), lambda d, k: d.cast("int") * (2 - k % 2))
@@ -83,6 +84,39 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
+def _valid_cpf(digits: Column) -> Column:
+    """A Brazilian taxpayer's number with its last two digits set by the rule modulo 11."""
+
+    def extended(body: Column) -> Column:
+        weighted = F.transform(_characters(F.reverse(body)), lambda d, k: d.cast("int") * (k + 2))
+        total = F.aggregate(weighted, F.lit(0), lambda total, n: total + n)
+        return F.concat(body, (total * 10 % 11 % 10).cast("string"))
+
+    return let(extended(F.left(digits, F.length(digits) - 2)), extended)
+
+
+def _valid_iban(account: Column) -> Column:
+    """An account with the two digits after its country set by the rule modulo 97 (ISO 13616)."""
+    country, number = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
+    rotated = _characters(F.concat(number, country, F.lit("00")))
+    remainder = F.aggregate(
+        F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int")),
+        F.lit(0),
+        lambda remainder, n: (remainder * F.when(n > 9, 100).otherwise(10) + n) % 97,
+    )
+    return F.format_string("%s%02d%s", country, 98 - remainder, number)
+
+
+def _with_check_digits(entity: Column, new: Column) -> Column:
+    is_cpf = (entity.kind == "national_id") & (F.length(entity.value) == _CPF_DIGITS)
+    return (
+        F.when(entity.kind == "card", _valid_card(new))
+        .when(entity.kind == "iban", _valid_iban(new))
+        .when(is_cpf, _valid_cpf(new))
+        .otherwise(new)
+    )
+
+
 def _ip_address(value: Column, seed: Column, n_extra: Column) -> Column:
     """Octets keep their number of digits. With none free any will do, and at last a longer one."""
 
@@ -102,12 +136,14 @@ def _ip_address(value: Column, seed: Column, n_extra: Column) -> Column:
 def surrogate(key: bytes, entity: Column, attempt: Column) -> Column:
     """The candidate of that number for an entity of any kind but a given name.
 
-    A card keeps its network's digit, an access key its prefix and an address its top-level domain.
+    A card keeps its network's digit, an account its country, an access key its prefix, an e-mail
+    address its top-level domain and an IPv6 address its first group. Check digits are valid.
     """
     kind, value = entity.kind, entity.value
     n_extra = F.floor(attempt / ATTEMPTS_PER_LENGTH).cast("int")
     layout = (
         F.when(kind == "card", "^(.)(.*)()$")
+        .when(kind.isin("iban", "ipv6_address"), "^(....)(.*)()$")
         .when(kind == "secret", f"^({KEY_PREFIX}?)(.*)()$")
         .when(kind == "email", r"^()(.*)(\.[^.]*)$")
         .otherwise("^()(.*)()$")
@@ -117,11 +153,11 @@ def surrogate(key: bytes, entity: Column, attempt: Column) -> Column:
     body = F.concat(body, F.repeat(filler, n_extra))
 
     def drawn(seed: Column) -> Column:
-        is_hex = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
+        is_hex = kind.isin("secret", "ipv6_address") & value.rlike(r"^[\p{XDigit}:]+$")
         digits = _scrambled(body, seed, {r"\d": _HEX[:10], r"\p{L}": _HEX[10:]})
         new = F.concat(head, F.when(is_hex, digits).otherwise(_scrambled(body, seed)), tail)
         return F.when(kind == "ip_address", _ip_address(value, seed, n_extra)).otherwise(
-            let(new, lambda new: F.when(kind == "card", _with_check_digit(new)).otherwise(new))
+            let(new, lambda new: _with_check_digits(entity, new))
         )
 
     return let(keyed_digest(key, F.concat_ws(":", kind, attempt.cast("string"), value)), drawn)
@@ -132,8 +168,8 @@ def spelled_like(mention: Column, entity: Column, new: Column) -> Column:
     n_old = F.length(entity.value)
 
     def digit(character: Column, position: Column) -> Column:
-        n_after = F.regexp_count(F.substr(mention, position + 2), F.lit(r"\d"))
-        is_replaced = character.between("0", "9") & (n_after < n_old)
+        n_after = F.regexp_count(F.substr(mention, position + 2), F.lit(r"[\dA-Z]"))
+        is_replaced = character.rlike(r"[\dA-Z]") & (n_after < n_old)
         return F.when(is_replaced, F.substr(new, n_old - n_after, F.lit(1))).otherwise(character)
 
     def letter(character: Column, position: Column) -> Column:
@@ -145,6 +181,6 @@ def spelled_like(mention: Column, entity: Column, new: Column) -> Column:
     word = F.array_append(F.transform(_characters(new), letter), F.substr(mention, n_old + 1))
     return (
         F.when(entity.kind.isin("secret", "ip_address"), new)
-        .when(entity.kind.isin("phone", "card", "national_id"), F.array_join(number, ""))
+        .when(entity.kind.isin("phone", "card", "national_id", "iban"), F.array_join(number, ""))
         .otherwise(F.array_join(word, ""))
     )

@@ -22,6 +22,11 @@ SHAPES = {
     "4000 1234 5678 9010": r"4\d{3}( \d{4}){3}",
     "4000123456789010": r"4\d{15}",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
+    "123.456.789-09": r"\d{3}\.\d{3}\.\d{3}-\d\d",
+    "GB00 MADE 0000 1111 2222 33": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
+    "GB00MADE00001111222233": r"GB\d\d[A-Z]{4}\d{14}",
+    "2001:db8::8a2e:7334": r"2001:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4}",
+    "2001:DB8:0:1:2:3:4:FF": r"2001:[A-F]{2}\d(:\d){5}:[A-F]{2}",
     "192.0.2.17": r"[12]\d\d\.\d\.\d\.\d\d",
     'token = "00ff00ff00ff00ff00ff"': r'token = "[0-9a-f]{20}"',
     "ghp_MadeUpMadeUpMadeUp00": r"ghp_(?:[A-Z][a-z]+){6}\d\d",
@@ -29,6 +34,7 @@ SHAPES = {
 PEOPLE = "Maria Quelle met Dr. John Oster. Ms Quelle paid; OSTER thanked Maria."
 CYRILLIC = "Ольга Петрова и Иван Петров"
 CLEAN = "Version 1.2.3.4.5 of 2024-01-02 cost 1,234.56 in New York. The key: none. See a@b."
+CLEAN += " At 12:30:45 face::add ran, see 2024:12:31 and EU27 DATA."
 TEXTS = [*SHAPES, "jo.doe7@mail.example.org", PEOPLE, CYRILLIC, CLEAN, *ODD_TEXTS]
 TEXTS.append("word " * 100_000 + "192.0.2.17")
 
@@ -65,6 +71,17 @@ def test_a_card_number_passes_luhns_test(replaced):
     assert sum(sum(divmod(digit * (1 + k % 2), 10)) for k, digit in enumerate(number)) % 10 == 0
 
 
+def test_an_account_and_a_taxpayers_number_get_valid_check_digits(replaced):
+    account = replaced["GB00MADE00001111222233"]
+    assert account == replaced["GB00 MADE 0000 1111 2222 33"].replace(" ", "")
+    assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+    number = list(map(int, digits(replaced["123.456.789-09"])))
+    for place in (9, 10):
+        remainder = sum(digit * (place + 1 - k) for k, digit in enumerate(number[:place])) % 11
+        assert number[place] == (11 - remainder if remainder > 1 else 0)
+
+
 def test_people_keep_their_gender_and_their_later_mentions(replaced):
     pattern = r"(\w+) (\w+) met Dr\. (\w+) (\w+)\. Ms \2 paid; (\w+) thanked \1\."
     found = re.fullmatch(pattern, replaced[PEOPLE])
