@@ -27,7 +27,7 @@ def _creative_commons(terms: str, name: str) -> list[Notice]:
 
 
 # The usual one-line declarations, and sentences from the licenses' own standard headers.
-NOTICES = (
+_WORDINGS = (
     Notice("MIT", "under the MIT License"),
     Notice(
         "MIT",
@@ -68,5 +68,13 @@ NOTICES = (
     *_creative_commons("BY-NC", "Attribution-NonCommercial"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+# Source files mostly declare their license by its identifier alone.
+_TAGS = {name: Notice(name, f"SPDX-License-Identifier: {name}") for name, _ in _WORDINGS}
+
+NOTICES = (
+    *_WORDINGS,
+    *_TAGS.values(),
     Notice("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -65,3 +65,10 @@ def test_the_bands_just_meet_the_chance_of_a_miss():
 def test_a_notice_shorter_than_a_shingle_is_refused(spark):
     with pytest.raises(ValueError):
         LicenseScanner([Notice("MIT", "MIT License")]).scan(documents(spark, []))
+
+
+def test_an_identifier_tag_declares_its_own_license_only(spark):
+    names = ["MIT", "GPL-2.0", "LGPL-3.0", "BSD-3-Clause", "CC-BY-NC-SA-4.0", "Made-Up-1.0"]
+    files = documents(spark, enumerate(f"// SPDX-License-Identifier: {n}\nint x;" for n in names))
+    found = LicenseScanner().scan(files).select("doc_id", "license").collect()
+    assert sorted(found) == list(enumerate(names[:-1]))
