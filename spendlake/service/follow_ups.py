@@ -18,7 +18,7 @@ from spendlake.operators.star import Star
 from spendlake.service.intents import PARTS, as_struct, plain_intent, with_parts
 from spendlake.service.phrases import UNKNOWN, with_phrases
 from spendlake.service.vocabulary import OFF_LIMITS, PLAIN
-from spendlake.sources.scratch import checkpoint
+from spendlake.sources.scratch import store
 
 IDLE_SECONDS = 600
 
@@ -34,7 +34,7 @@ def _read(log: DataFrame, star: Star) -> DataFrame:
         & (F.array_size(named) == F.array_size("said"))
     )
     is_follow_up = is_plain & (F.get("words", 0).eqNullSafe("e") | (F.array_size("said") == 1))
-    return with_parts(with_phrases(messages, PLAIN, star)).select(
+    return with_parts(with_phrases(store(messages, "messages"), PLAIN, star)).select(
         "request_id",
         "session_id",
         *(F.unix_micros("requested_at").alias(end) for end in ("began", "ended")),
@@ -62,8 +62,9 @@ def _inherit(rows: DataFrame, group: str, order: Sequence[str], idle_seconds: fl
 def _chained(messages: DataFrame, idle_seconds: float) -> DataFrame:
     order = ["began", "request_id"]
     piece = F.struct("session_id", F.spark_partition_id().alias("number"))
-    sliced = checkpoint(messages).repartitionByRange("session_id", *order)
-    within = checkpoint(_inherit(sliced.withColumn("slice", piece), "slice", order, idle_seconds))
+    sliced = store(messages, "readings").repartitionByRange("session_id", *order)
+    within = _inherit(sliced.withColumn("slice", piece), "slice", order, idle_seconds)
+    within = store(within, "chains")
 
     state = F.struct("origin", *_INHERITED)
     summaries = within.groupBy("slice").agg(
@@ -94,10 +95,9 @@ def read_follow_ups(
     """
     intent = plain_intent(budget_year)
     is_complete = F.col("origin.is_plain") & F.col("measure").isNotNull()
-    return checkpoint(
-        _chained(_read(log, star), idle_seconds).select(
-            "request_id",
-            F.col("origin.request_id").alias("first_request_id"),
-            F.when(is_complete, as_struct(intent)).alias("intent"),
-        )
+    follow_ups = _chained(_read(log, star), idle_seconds).select(
+        "request_id",
+        F.col("origin.request_id").alias("first_request_id"),
+        F.when(is_complete, as_struct(intent)).alias("intent"),
     )
+    return store(follow_ups, "follow-ups")
