@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spendlake.operators import joins
 from spendlake.operators.silver import to_silver
 from spendlake.operators.star import Star
 from spendlake.plans.gold import Gold
@@ -13,6 +14,7 @@ from spendlake.service.desk import QuestionDesk
 from spendlake.service.questions import read_questions
 from spendlake.service.translation import translate_requests
 from spendlake.service.vocabulary import MONTHS
+from spendlake.session import session_settings
 from spendlake.sources.export import REQUESTS
 from tests.exports import NOON, frame, raw_row, request
 
@@ -92,3 +94,36 @@ def test_rankings_over_many_tiles_agree_with_their_statements(spark, desk, star,
         expected = [row[1:] or (None, row[0]) for row in stated]
         found = [(row.id, *row["values"]) for row in rows if row.request_id == asked.request_id]
         assert found == expected, asked.input_text
+
+
+def shuffled_rows(plan):
+    """How many rows the exchanges of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_long_list_is_not_shuffled_once_per_request(spark, star):
+    n_requests, n_lines = 200, star.fact.count()
+    asked = read_questions(log_of(spark, ["Quero todos os lançamentos"] * n_requests), 2025)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        rows = results.with_results(asked, star, F.col("label")).select("request_id", "position")
+        found = sorted(rows.collect())
+    assert found == [(n, at + 1) for n in range(n_requests) for at in range(n_lines)]
+    assert 0 < shuffled_rows(rows._jdf.queryExecution().executedPlan()) < len(found) / 4
+
+
+def test_lists_come_whole_across_pages_stripes_and_batches(spark, monkeypatch):
+    for name, size in {"_PAGE_LINES": 3, "_STRIPES": 2, "_ROWS_PER_BATCH": 2}.items():
+        monkeypatch.setattr(joins, name, size)
+    lengths = [0, 1, 3, 4, 6, 7, 20]
+    lines = [(n, at + 1, f"{n}.{at}") for n in [*lengths, 30] for at in range(n)]
+    lines = spark.createDataFrame(lines, "list int, position int, text string")
+    rows = [(n, reader) for n in [*lengths, None] for reader in (1, 1, 2, 3, 4, 5, None)]
+    rows = spark.createDataFrame(rows, "list int, reader int")
+    found, expected = joins.join_lists(rows, lines, "list"), rows.join(lines, "list", "left")
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
