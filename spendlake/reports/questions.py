@@ -20,7 +20,7 @@ from spendlake.model import (
 )
 from spendlake.operators.filters import in_valid_period
 from spendlake.operators.joins import Lookup
-from spendlake.operators.star import Star, stack_ids
+from spendlake.operators.star import Star, least_name, stack_ids
 from spendlake.session import map_concurrently
 
 CUBE_COLUMNS = (*PERIOD, "id_orgao", "id_gestao")
@@ -75,7 +75,7 @@ def dimension_totals(star: Star) -> DataFrame:
 
     The fact is summed once, by combination of ids, and those totals feed all four.
     """
-    names = star.members().groupBy("dimension", "id").agg(F.min("nome").alias("nome"))
+    names = star.members().groupBy("dimension", "id").agg(least_name("nome"))
     combinations = star.fact.groupBy("ano", *FACT_IDS).agg(row_count(), *measure_totals())
     return (
         stack_ids(combinations, "ano", "n_rows", *MEASURES)

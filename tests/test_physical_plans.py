@@ -74,6 +74,16 @@ def test_totals_by_dimension_scan_once_for_money_and_once_for_names(spark, typic
     assert plan_of(spending.totals_by_dimension(spark, typical)).count("FileScan") == 2
 
 
+@pytest.mark.parametrize(
+    "query", [spending.totals_by_dimension, spending.top_orgaos_by_paid, spending.month_detail]
+)
+def test_only_distinct_names_are_sorted(spark, awkward, plan_of, query):
+    plan = plan_of(query(spark, awkward))
+    scanning_stages = [above.rpartition("Exchange ")[2] for above in plan.split("FileScan")[:-1]]
+    assert len(scanning_stages) > 1
+    assert not any("Sort" in stage for stage in scanning_stages)
+
+
 def test_a_batch_is_shuffled_once_and_consults_only_its_own_files(spark, awkward, plan_of):
     rows = staging_rows(spark, awkward)
     stored = store(unseen_rows(rows, None), "seen")
